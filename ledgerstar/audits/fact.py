@@ -25,7 +25,7 @@ from ledgerstar.functions.columns import named
 from ledgerstar.functions.dates import ONE_DAY
 from ledgerstar.functions.money import TOTAL, to_cents, total
 from ledgerstar.operators.calendar import in_calendar
-from ledgerstar.plans.initial import run_initial_load
+from ledgerstar.plans.initial import ensure_loaded
 from ledgerstar.sources.tables import BankSources, open_sources
 from ledgerstar.storage.tables import Warehouse
 
@@ -107,8 +107,7 @@ def reconcile_ledger_totals(
     The warehouse is loaded first, unless it already has a fact.
     """
     warehouse, sources = Warehouse(spark, warehouse_dir), open_sources(spark, source_dir)
-    if not warehouse.table(FACT_ACCOUNT_MONTH).exists:
-        run_initial_load(warehouse, sources)
+    ensure_loaded(warehouse, sources)
     return reconcile(warehouse.read(FACT_ACCOUNT_MONTH), sources)
 
 

@@ -117,3 +117,17 @@ reach AS (
     UNION
     SELECT customer_id, there FROM reach JOIN link ON here = other)
 SELECT customer_id, min(other) AS person_id, count(*) AS registrations FROM reach GROUP BY ALL"""
+
+REJECTED_ACCOUNT_MONTHS_SQL = f"""
+WITH {POSTING}, {snapshot("fact")}
+SELECT account_id, date_key,
+       'missing ' || concat_ws(', ', if(c.id IS NULL, 'customer', NULL),
+                                     if(u.id IS NULL, 'currency', NULL),
+                                     if(e.id IS NULL, 'employee', NULL)) AS reason,
+       current_balance, inflow_amount, outflow_amount
+FROM fact
+JOIN src_account a ON a.id = account_id
+LEFT JOIN src_customer c ON c.id = customer_id
+LEFT JOIN src_currency u ON u.id = currency_id
+LEFT JOIN src_employee e ON e.id = employee_id
+WHERE c.id IS NULL OR u.id IS NULL OR e.id IS NULL"""

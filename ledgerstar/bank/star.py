@@ -118,3 +118,9 @@ def read_star(
         key = spec.surrogate_key or "date_key"
         rows = lookup(rows, warehouse.read(spec).selectExpr(key, *expressions), key, skew_from=fact)
     return rows.drop(*keys)
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Make the six tables, as they are now, available to Spark SQL under their names."""
+    for spec in STAR_TABLES:
+        warehouse.read(spec).createOrReplaceTempView(spec.name)

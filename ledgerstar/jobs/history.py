@@ -12,7 +12,7 @@ from ledgerstar.bank.accounts import ACCOUNT_HISTORY, accounts_on, all_accounts,
 from ledgerstar.bank.customers import CUSTOMER_HISTORY, daily_changes
 from ledgerstar.bank.schedule import END_OF_APRIL, MID_APRIL, MID_MAY, nightly_run_time
 from ledgerstar.bank.star import ACCOUNT, CUSTOMER, DIM_ACCOUNT, DIMENSIONS, Dimension
-from ledgerstar.operators.history import detect_changes
+from ledgerstar.operators.history import detect_changes, versions_on
 from ledgerstar.plans.dimensions import enable_history, load_dimension
 from ledgerstar.plans.history import merge_accounts, merge_changes
 from ledgerstar.session import run_together
@@ -118,6 +118,13 @@ def replay_account_history(
     )
 
 
+def dim_account_as_of(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, day: date = MID_MAY
+) -> DataFrame:
+    """Rebuild the account history, and return each account's version that was valid on ``day``."""
+    return versions_on(replay_account_history(spark, source_dir, warehouse_dir), day)
+
+
 def merge_dim_customer(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

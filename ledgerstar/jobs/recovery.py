@@ -13,13 +13,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerstar.audits.star import star_figures
 from ledgerstar.bank.accounts import accounts_on
 from ledgerstar.bank.schedule import END_OF_APRIL, INITIAL_LOAD_DAY, MID_APRIL
 from ledgerstar.bank.snapshot import ACCOUNT_MONTH, FLOW_AMOUNTS
 from ledgerstar.bank.star import ACCOUNT, DIM_ACCOUNT, FACT_ACCOUNT_MONTH
 from ledgerstar.plans.dimensions import load_dimension
 from ledgerstar.plans.history import merge_accounts
-from ledgerstar.plans.initial import run_initial_load, star_figures
+from ledgerstar.plans.initial import run_initial_load
 from ledgerstar.plans.refresh import go_live, refresh_fact
 from ledgerstar.plans.watermark import LOAD_WATERMARK, read_watermark
 from ledgerstar.sources.tables import open_sources

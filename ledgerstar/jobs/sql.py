@@ -172,6 +172,10 @@ _EVERY_MERGE = """SELECT row_number() OVER (ORDER BY workday)::INT, workday, wor
                   FROM src_account_extract GROUP BY workday"""
 REPLAY_ACCOUNT_HISTORY_SQL = f"WITH RECURSIVE {merged_accounts(_EVERY_MERGE)} {_KEYED_VERSIONS}"
 
+DIM_ACCOUNT_AS_OF_SQL = f"""
+SELECT DISTINCT ON (account_id) * FROM ({REPLAY_ACCOUNT_HISTORY_SQL})
+WHERE valid_from <= '2019-05-15' ORDER BY valid_from DESC"""
+
 MERGE_DIM_CUSTOMER_SQL = f"""
 WITH RECURSIVE edit AS (
     SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY day) AS step

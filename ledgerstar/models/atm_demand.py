@@ -1,8 +1,8 @@
 """Forecasting how many withdrawals each ATM will see per day.
 
 Most ATMs see too few withdrawals to learn a pattern of their own. So a forecast is the ATM's own
-level times the network's factors for the weekday and for the day of the month, which captures
-paydays. Recent days weigh more than old ones.
+level times the network's factors for the season, the weekday and the day of the month, which
+captures paydays. Recent days weigh more than old ones.
 """
 
 from __future__ import annotations
@@ -10,72 +10,55 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerstar.bank.channels import atm_locations, atm_withdrawals
 from ledgerstar.bank.schedule import END_OF_MAY
 from ledgerstar.functions.columns import named
 from ledgerstar.models.panel import history_through
-from ledgerstar.operators.calendar import date_spine
+from ledgerstar.operators.calendar import fill_months
 from ledgerstar.sources.tables import open_sources
 from ledgerstar.storage.scratch import stage
 
 HALF_LIFE_DAYS = 120
-# Beyond this many half lives a day's weight is too small to show in a forecast.
-HALF_LIVES_OF_MEMORY = 30
+# After thirty half lives a day's weight is a billionth, too small to show in a forecast.
+MEMORY = timedelta(days=30 * HALF_LIFE_DAYS)
 # A factor starts at 1 with the weight of this many withdrawals, so thin data cannot swing it.
 PRIOR_WITHDRAWALS = 20
+SEASON_YEARS = 3
 
 
 def forecast_demand(withdrawals: DataFrame, atms: DataFrame, month_end: date) -> DataFrame:
     """A ``forecast`` for each ATM and ``forecast_date`` of the month after ``month_end``."""
-
-    def weight(day: str) -> str:
-        return f"pow(0.5, datediff(DATE'{month_end}', {day}) / {HALF_LIFE_DAYS})"
-
-    history = stage(
+    weight = f"pow(0.5, datediff(DATE'{month_end}', date_key) / {HALF_LIFE_DAYS})"
+    totals = stage(
         history_through(withdrawals, month_end)
-        .groupingSets([["location_id"], ["transaction_date"]], "location_id", "transaction_date")
-        .agg(*named(seen=f"sum({weight('transaction_date')})")),
-        first_day="min(transaction_date)",
-    )
-    forgotten = month_end - timedelta(days=HALF_LIFE_DAYS * HALF_LIVES_OF_MEMORY)
-    first_day = max(history.figures["first_day"] or month_end, forgotten)
-    network = history.rows.selectExpr("transaction_date AS date_key", "seen")
+        .selectExpr("location_id", "transaction_date AS date_key")
+        .where(f"date_key > DATE'{month_end - MEMORY}'")
+        .groupingSets([["location_id"], ["date_key"]], "location_id", "date_key")
+        .agg(*named(seen=f"sum({weight})"))
+    ).rows
+    # A month without any withdrawal is taken to be missing from the ledger, not to be quiet.
+    network = fill_months(totals.where("date_key IS NOT NULL").select("date_key", "seen"))
     days = stage(
-        date_spine(withdrawals.sparkSession, first_day, month_end)
-        .join(network, "date_key", "left")
-        .selectExpr(
-            "dayofweek(date_key) AS weekday",
-            "day(date_key) AS day",
-            f"{weight('date_key')} AS weight",
-            "coalesce(seen, 0) AS seen",
-        ),
-        exposure="sum(weight)",
-        daily_rate="sum(seen) / sum(weight)",
+        network.fillna(0).selectExpr("*", f"{weight} AS weight"),
+        daily_rate="coalesce(sum(seen) / sum(weight), 0)",
+        scale=f"coalesce({_season_factor(month_end)} / sum(weight), 0)",
     )
+    weekdays, month_days = _day_factors(days.rows, days.figures["daily_rate"])
 
-    def factor(expected: str) -> str:
-        expected = f"{days.figures['daily_rate']}D * sum({expected})"
-        return f"(sum(seen) + {PRIOR_WITHDRAWALS}) / ({expected} + {PRIOR_WITHDRAWALS})"
-
-    weekdays = days.rows.groupBy("weekday").agg(*named(weekday_factor=factor("weight")))
-    month_days = (
-        days.rows.join(weekdays, "weekday")
-        .groupBy("day")
-        .agg(*named(day_factor=factor("weight * weekday_factor")))
-    )
-    levels = history.rows.selectExpr("location_id", f"seen / {days.figures['exposure']}D AS level")
     next_month = f"sequence(DATE'{month_end}' + 1, last_day(DATE'{month_end}' + 1))"
+    level = f"coalesce(seen, 0) * {days.figures['scale']}D"
     return (
-        atms.join(levels, "location_id", "left")
-        .selectExpr("*", f"explode({next_month}) AS forecast_date")
-        .selectExpr("*", "dayofweek(forecast_date) AS weekday", "day(forecast_date) AS day")
-        .join(weekdays.hint("broadcast"), "weekday", "left")
-        .join(month_days.hint("broadcast"), "day", "left")
+        atms.join(totals.select("location_id", "seen"), "location_id", "left")
+        .selectExpr("*", f"explode({next_month}) AS date_key")
+        .transform(_with_day_kinds)
+        .join(F.broadcast(weekdays), "weekday", "left")
+        .join(F.broadcast(month_days), "day", "left")
         .selectExpr(
             "location_id",
-            "forecast_date",
-            "coalesce(level, 0) * coalesce(weekday_factor, 1) * coalesce(day_factor, 1) AS forecast",
+            "date_key AS forecast_date",
+            f"{level} * coalesce(weekday_factor, 1) * coalesce(day_factor, 1) AS forecast",
         )
     )
 
@@ -96,3 +79,36 @@ def forecast_atm_withdrawals(
         .join(actuals, ["location_id", "forecast_date"], "left")
         .selectExpr("location_id", "forecast_date", "coalesce(actual, 0) AS actual", "forecast")
     )
+
+
+def _with_day_kinds(days: DataFrame) -> DataFrame:
+    return days.selectExpr("*", "dayofweek(date_key) AS weekday", "day(date_key) AS day")
+
+
+def _day_factors(days: DataFrame, daily_rate: float) -> tuple[DataFrame, DataFrame]:
+    """The factors of the 7 weekdays, and those of the 31 days of a month on top of them."""
+
+    def factor(exposure: str) -> str:
+        expected = f"{daily_rate}D * sum({exposure})"
+        return f"(sum(seen) + {PRIOR_WITHDRAWALS}) / ({expected} + {PRIOR_WITHDRAWALS})"
+
+    days = _with_day_kinds(days)
+    weekdays = days.groupBy("weekday").agg(*named(weekday_factor=factor("weight")))
+    month_days = (
+        days.join(F.broadcast(weekdays), "weekday")
+        .groupBy("day")
+        .agg(*named(day_factor=factor("weight * weekday_factor")))
+    )
+    return weekdays, month_days
+
+
+def _season_factor(month_end: date) -> str:
+    """Aggregate: how far the coming month exceeded the level before it, in earlier years."""
+    actual, expected = [str(PRIOR_WITHDRAWALS)], [str(PRIOR_WITHDRAWALS)]
+    for years in range(1, SEASON_YEARS + 1):
+        then = f"last_day(add_months(DATE'{month_end}', {-12 * years}))"
+        before, following = f"date_key <= {then}", f"last_day(date_key) = last_day({then} + 1)"
+        level = f"sum(IF({before}, seen, NULL)) / sum(IF({before}, weight, NULL))"
+        actual.append(f"IF(bool_or({before}), sum(IF({following}, seen / weight, 0)), 0)")
+        expected.append(f"coalesce({level} * count_if({following}), 0)")
+    return f"({' + '.join(actual)}) / ({' + '.join(expected)})"

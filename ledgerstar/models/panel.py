@@ -12,7 +12,6 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from ledgerstar.bank.snapshot import dated_through, posted_through
@@ -68,10 +67,15 @@ def fit_and_score(panel: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     examples, positives = staged.figures["examples"], staged.figures["positives"]
     if positives in (0, examples):
-        rate = (positives + 1) / (examples + 2)
-        return staged.rows.where("cutoff = 0").selectExpr("account_id", f"{rate}D AS probability")
-
-    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(staged.rows)
-    model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-5).fit(rows.where("cutoff > 0"))
-    scored = model.transform(rows.where("cutoff = 0"))
-    return scored.select("account_id", vector_to_array(scored.probability)[1].alias("probability"))
+        probability = f"{(positives + 1) / (examples + 2)}D"
+    else:
+        probability = _fit_logistic(staged.rows.where("cutoff > 0"), features)
+    return staged.rows.where("cutoff = 0").selectExpr("account_id", f"{probability} AS probability")
+
+
+def _fit_logistic(examples: DataFrame, features: Sequence[str]) -> str:
+    """Fit a logistic regression, and return it as SQL so that scoring stays in generated code."""
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+    model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-5).fit(vectors)
+    terms = [f"{weight}D * {name}" for weight, name in zip(model.coefficients, features, strict=True)]
+    return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"

@@ -51,7 +51,7 @@ def cluster(rows: DataFrame, coordinates: Sequence[str], segments: int) -> DataF
         means=f"array({', '.join(f'avg({value})' for value in coordinates)})",
         spreads=f"array({', '.join(f'stddev_pop({value})' for value in coordinates)})",
     )
-    if not staged.row_count:
+    if not any(staged.figures["spreads"]):
         return staged.rows.withColumn("segment", F.lit(0))
     scales = zip(coordinates, staged.figures["means"], staged.figures["spreads"], strict=True)
     point = [(F.expr(value) - mean) / (spread or 1.0) for value, mean, spread in scales]

@@ -55,6 +55,19 @@ def date_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
     return days.selectExpr(f"date_add(DATE'{first}', int(id)) AS date_key")
 
 
+def fill_months(days: DataFrame) -> DataFrame:
+    """Complete the months of rows with one ``date_key`` each; the added days hold nulls."""
+    by_day = "map_from_entries(collect_list(struct(date_key, _row)))"
+    return (
+        days.selectExpr("date_key", "struct(* EXCEPT (date_key)) AS _row")
+        .groupBy(*named(month_end="last_day(date_key)"))
+        .agg(*named(by_day=by_day))
+        .selectExpr("explode(sequence(trunc(month_end, 'month'), month_end)) AS date_key", "by_day")
+        .selectExpr("date_key", "by_day[date_key] AS _row")
+        .select("date_key", "_row.*")
+    )
+
+
 def with_calendar_attributes(days: DataFrame) -> DataFrame:
     """Add the calendar's attributes to rows that have a ``date_key``."""
     return days.select("*", *named(**CALENDAR_ATTRIBUTES))

@@ -104,8 +104,9 @@ def apply_changes(open_versions: DataFrame, changes: DataFrame, rules: HistoryRu
     """Apply any number of days of changes to the open versions, in a single shuffle.
 
     ``changes`` holds the natural key, the attributes, the day on which they take effect as
-    ``valid_from``, and ``modified_date``, with at most one row per member and day. That bounds a
-    member's window by the calendar. The result is as if the days were merged one by one:
+    ``valid_from``, and ``modified_date``. One row per member and day bounds a member's window by
+    the calendar; a member with more is marked ``is_ambiguous``. The result is as if the days were
+    merged one by one:
 
     * a different overwritten attribute replaces the open version's;
     * then a different versioned attribute closes that version and opens another;
@@ -125,6 +126,7 @@ def apply_changes(open_versions: DataFrame, changes: DataFrame, rules: HistoryRu
     flagged = timeline.selectExpr(
         "*",
         f"row_number() OVER ({in_order}) = 1 AS _is_first",
+        f"lag(IF(_is_change, valid_from, NULL)) OVER ({in_order}) <=> valid_from AS _is_repeat",
         f"{_any([changed(name) for name in rules.versioned])} AS _versions",
         *[f"{changed(name)} AS _overwrites_{name}" for name in rules.overwritten],
     ).selectExpr(
@@ -144,6 +146,7 @@ def apply_changes(open_versions: DataFrame, changes: DataFrame, rules: HistoryRu
         f"{latest(fixed, '_opens')} AS _opened",
         f"{latest(['modified_date', '_is_change'], _any(['_opens', *overwrites]))} AS _touched",
         *[f"{latest([n], f'_opens OR _overwrites_{n}')} AS _held_{n}" for n in rules.overwritten],
+        f"bool_or(_is_repeat) OVER ({so_far}) AS is_ambiguous",
         f"lead(struct(_opens, {closing})) OVER ({in_order}) AS _next",
     )
     return states.where("_next IS NULL OR _next._opens").selectExpr(
@@ -153,6 +156,7 @@ def apply_changes(open_versions: DataFrame, changes: DataFrame, rules: HistoryRu
         f"coalesce(_next.valid_from, {END_OF_TIME}) AS valid_to",
         "IF(_next IS NULL, _touched.modified_date, _next.modified_date) AS modified_date",
         "_next IS NOT NULL OR _touched._is_change AS is_changed",
+        "is_ambiguous",
     )
 
 

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more than this share of the rows is spread out. At most 1 / share keys can have it.
-HOT_KEY_SHARE = 0.001
-MAX_SALTS = 1024
+from ledgerstar.session import small_table
+
+# The share of the rows that is looked at to find frequent keys. Results never depend on it.
+SKEW_SAMPLE = 0.01
+# Bounds the list of frequent keys. A key that misses it has under 1 / 10,000 of the rows.
+MAX_HOT_KEYS = 10_000
+# A frequent key is cut into parts of this many to a shuffle partition, so that they even out.
+PARTS_PER_PARTITION = 4
 
 
 def lookup(
@@ -34,18 +41,20 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), F.expr(condition), how).drop("_table_key")
 
-    hot_keys = _frequent_values(rows if skew_from is None else skew_from, key)
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    is_hot = F.col(key).isin(hot_keys) | F.col(key).isNull()
+    parts = PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_keys = F.broadcast(_hot_keys(rows if skew_from is None else skew_from, key, parts))
     # The salt comes from the row's content, so a retried task sends each row to the same place.
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    last_salt = F.when(F.col("_table_key").isin(hot_keys), salts - 1).otherwise(0)
-    copies = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(copies, F.expr(f"_salt = _table_salt AND {condition}"), how)
-        .drop("_table_key", "_table_salt", "_salt")
+    salts = F.expr(f"IF({key} IS NULL, {parts}, coalesce(_salts, 1))")
+    salted = rows.join(hot_keys, key, "left").select(
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+    )
+    copies = (
+        table.join(hot_keys.withColumnRenamed(key, "_table_key"), "_table_key", "left")
+        .withColumn("_table_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
+        .drop("_salts")
     )
+    joined = salted.join(copies, F.expr(f"_salt = _table_salt AND {condition}"), how)
+    return joined.drop("_table_key", "_table_salt", "_salt")
 
 
 def as_of_join(rows: DataFrame, changes: DataFrame, key: str, time: str) -> DataFrame:
@@ -73,6 +82,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(estimate)) <= limit
 
 
-def _frequent_values(rows: DataFrame, column: str) -> list:
-    """Every value above ``HOT_KEY_SHARE``, and possibly some others, from a fixed-size summary."""
-    return rows.select(column).dropna().freqItems([column], HOT_KEY_SHARE).first()[0]
+def _hot_keys(rows: DataFrame, key: str, parts: int) -> DataFrame:
+    """The keys that fill more than one of ``parts`` equal parts, and how many as ``_salts``."""
+    counts = rows.select(key).sample(SKEW_SAMPLE, seed=0).dropna().rollup(key).count()
+    largest = dict(counts.where("count > 1").orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    sampled = largest.pop(None, 0)
+    salts = [(value, math.ceil(parts * count / sampled)) for value, count in largest.items()]
+    columns = f"{key} {rows.schema[key].dataType.simpleString()}, _salts int"
+    return small_table(rows.sparkSession, [pair for pair in salts if pair[1] > 1], columns)

@@ -21,11 +21,15 @@ DEFAULT_ROWS_PER_SLICE = 2_000_000
 # Below this size a slice costs more to schedule than to sort.
 SMALLEST_USEFUL_SLICE = 50_000
 # Bounds the cut points, the sample they come from and every broadcast in this module.
-MAX_SLICES = 100_000
+MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 20
 # monotonically_increasing_id() keeps a row's position in its partition in the low 33 bits.
 POSITION_MASK = (1 << 33) - 1
 RANK_SALTS = 64
+_TO_THE_MICROSECOND = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def assign_surrogate_keys(
@@ -143,7 +147,7 @@ def _cut_points(rows: DataFrame, order_by: Sequence[str], slices: int, row_count
     (cuts,) = (
         keys.sample(fraction, seed=0)
         .agg(F.sort_array(F.collect_list(F.struct(*order_by))).alias("sample"))
-        .selectExpr(f"to_json(array_compact({evenly_spaced}))")
+        .select(F.to_json(F.array_compact(F.expr(evenly_spaced)), _TO_THE_MICROSECOND))
         .first()
     )
     return F.sort_array(F.from_json(F.lit(cuts), f"array<{keys.schema.simpleString()}>"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerstar.bank.accounts import ACCOUNT_HISTORY
 from ledgerstar.bank.star import DIM_ACCOUNT
 from ledgerstar.operators.changes import delete_matching
-from ledgerstar.operators.constraints import enforce, primary_key_violations
+from ledgerstar.operators.constraints import ConstraintViolation, enforce
 from ledgerstar.operators.history import (
     HistoryRules,
     apply_changes,
@@ -27,11 +27,14 @@ def merge_changes(
 ) -> int:
     """Merge one or many days of changes into a dimension; returns how many versions were added.
 
-    See :func:`ledgerstar.operators.history.apply_changes` for the rules. Closed and opened
-    versions are published together, so no member is ever left without an open version.
+    See :func:`ledgerstar.operators.history.apply_changes` for the rules. The merge is refused if
+    a member has several changes on one day, or if the result has a repeated key or a broken chain
+    of versions. Closed and opened versions are published together, so no member is ever left
+    without an open version.
     """
     outcome = apply_changes(versions_on(table.read(), None), changes, rules)
-    return _store_versions(table, outcome.where("is_changed"), rules, rules.surrogate_key, marks)
+    touched = outcome.where("is_changed OR is_ambiguous")
+    return _store_versions(table, touched, rules, rules.surrogate_key, marks)
 
 
 def rebuild_members(
@@ -64,7 +67,6 @@ def merge_accounts(
     added. Accounts missing from the snapshot stay open. Touched rows are stamped with
     ``run_time``, by default the present. Returns how many versions were added.
     """
-    enforce("account snapshot", primary_key_violations(accounts, ["account_id"]))
     changes = accounts.selectExpr(
         "*",
         f"DATE'{workday}' AS valid_from",
@@ -79,7 +81,15 @@ def _store_versions(
     """Key the versions that have no key, replace the stored rows they match, check and publish."""
     key, stored = rules.surrogate_key, table.read()
     with Scratch(table.spark) as scratch:
-        staged = scratch.stage(versions, added=f"count_if({key} IS NULL)")
+        staged = scratch.stage(
+            versions,
+            added=f"count_if({key} IS NULL)",
+            ambiguous=f"min(IF(is_ambiguous, {rules.natural_key}, NULL))",
+        )
+        if (member := staged.figures["ambiguous"]) is not None:
+            raise ConstraintViolation(
+                f"{table.spec.name}: several source rows for {rules.natural_key} {member} on one day"
+            )
         if not staged.row_count:
             table.set_marks(marks)
             return 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,6 @@ from ledgerstar.bank.accounts import all_accounts
 from ledgerstar.bank.channels import with_atm_flag
 from ledgerstar.bank.snapshot import monthly_snapshot, posted_through
 from ledgerstar.bank.star import DIM_DATE, DIMENSIONS, FACT_ACCOUNT_MONTH, STAR_TABLES
-from ledgerstar.functions.columns import named
 from ledgerstar.operators.calendar import build_calendar
 from ledgerstar.plans.dimensions import draft_dimension
 from ledgerstar.plans.facts import REJECTED_ACCOUNT_MONTHS, draft_whole_fact, stage_change_set
@@ -67,21 +66,10 @@ def run_initial_load(
         tables[spec].publish(draft, marks={LOAD_ID: load_id})
 
 
-def star_figures(warehouse: Warehouse) -> DataFrame:
-    """The final check: each stored table's rows, different primary keys and highest key."""
-
-    def figures(spec: TableSpec) -> DataFrame:
-        key = spec.surrogate_key
-        return warehouse.read(spec).agg(
-            *named(
-                table_name=f"'{spec.name}'",
-                row_count="count(*)",
-                distinct_keys=f"count(DISTINCT {key or 'date_key'})",
-                max_key=f"max({key})" if key else "CAST(NULL AS bigint)",
-            )
-        )
-
-    return reduce(DataFrame.union, map(figures, STAR_TABLES))
+def ensure_loaded(warehouse: Warehouse, sources: BankSources) -> None:
+    """Run the initial load, unless the warehouse already has fact rows."""
+    if not warehouse.table(FACT_ACCOUNT_MONTH).partitions:
+        run_initial_load(warehouse, sources)
 
 
 def _draft_dimensions(

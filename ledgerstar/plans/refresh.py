@@ -28,9 +28,11 @@ from ledgerstar.storage.scratch import Scratch
 from ledgerstar.storage.tables import Warehouse
 
 
-def go_live(warehouse: Warehouse, sources: BankSources, load_day: date) -> None:
+def go_live(
+    warehouse: Warehouse, sources: BankSources, load_day: date, load_id: str | None = None
+) -> None:
     """Load the star from what was posted through ``load_day``, and start refreshing from there."""
-    run_initial_load(warehouse, sources, load_day)
+    run_initial_load(warehouse, sources, load_day, load_id)
     set_watermark(warehouse, load_day)
 
 

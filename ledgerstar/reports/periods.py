@@ -9,7 +9,7 @@ from ledgerstar.bank.snapshot import FLOW_AMOUNTS, FLOW_TOTALS, by_account_month
 from ledgerstar.functions.columns import named
 from ledgerstar.functions.dates import iso_year, sunday_week
 from ledgerstar.functions.money import running_total
-from ledgerstar.operators.calendar import with_calendar_attributes
+from ledgerstar.operators.calendar import CALENDAR_ATTRIBUTES, fill_months, with_calendar_attributes
 from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.tables import open_sources
 
@@ -18,19 +18,11 @@ def ledger_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """The date dimension for the months that have postings, with each day's posting counts."""
     counts = (
         dated_in_calendar(open_sources(spark, source_dir).ledger)
-        .groupBy("transaction_date")
-        .agg(*named(counts="struct(count(*) AS transactions, count_if(amount < 0) AS outflows)"))
-    )
-    days = (
-        counts.groupBy(*named(month_end="last_day(transaction_date)"))
-        .agg(*named(by_day="map_from_entries(collect_list(struct(transaction_date, counts)))"))
-        .selectExpr("explode(sequence(trunc(month_end, 'month'), month_end)) AS date_key", "by_day")
-    )
-    return with_calendar_attributes(days).selectExpr(
-        "* EXCEPT (by_day)",
-        "coalesce(by_day[date_key].transactions, 0) AS transactions",
-        "coalesce(by_day[date_key].outflows, 0) AS outflows",
+        .groupBy(*named(date_key="transaction_date"))
+        .agg(*named(transactions="count(*)", outflows="count_if(amount < 0)"))
     )
+    days = with_calendar_attributes(fill_months(counts).fillna(0))
+    return days.select("date_key", *CALENDAR_ATTRIBUTES, "transactions", "outflows")
 
 
 def calendar_activity_profile(spark: SparkSession, source_dir: str) -> DataFrame:

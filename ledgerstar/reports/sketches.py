@@ -23,6 +23,7 @@ KLL_SIZE = 2000
 PERCENTS = (5, 25, 50, 75, 95)
 # A frequent-items sketch that tracks this many keys miscounts by under 0.04% of the rows.
 TRACKED_KEYS = 10_000
+SKETCHES_PER_MERGE = 1000
 
 ACTIVE_CUSTOMER_SKETCHES = TableSpec(
     "fact",
@@ -89,17 +90,29 @@ def approx_heavy_keys(spark: SparkSession, source_dir: str, share: float = 0.003
     """The accounts and locations that hold about ``share`` of a year's postings, or more."""
     most = math.ceil(2 / share)
     tracked = max(TRACKED_KEYS, 10 * most)
-    return (
+    keys = ("account", "location")
+    # Sketches are merged in two steps, so that no task has to read those of the whole ledger.
+    partial_sketches = (
         dated_in_calendar(open_sources(spark, source_dir).ledger)
-        .groupBy(*named(year="year(transaction_date)"))
+        .selectExpr("*", f"spark_partition_id() div {SKETCHES_PER_MERGE} AS merge_group")
+        .groupBy(*named(year="year(transaction_date)"), "merge_group")
+        .agg(
+            *named(
+                row_count="count(*)",
+                **{key: f"approx_top_k_accumulate({key}_id, {tracked})" for key in keys},
+            )
+        )
+    )
+    tops = ", ".join(f"'{key}', approx_top_k_estimate({key}, {most})" for key in keys)
+    return (
+        partial_sketches.groupBy("year")
         .agg(
             *named(
-                year_rows="count(*)",
-                accounts=f"approx_top_k(account_id, {most}, {tracked})",
-                locations=f"approx_top_k(location_id, {most}, {tracked})",
+                year_rows="sum(row_count)",
+                **{key: f"approx_top_k_combine({key}, {tracked})" for key in keys},
             )
         )
-        .selectExpr("*", "stack(2, 'account', accounts, 'location', locations) AS (key_type, top)")
+        .selectExpr("year", "year_rows", f"stack({len(keys)}, {tops}) AS (key_type, top)")
         .selectExpr("*", "inline(top) AS (key_id, estimated_rows)")
         .where(f"key_id IS NOT NULL AND estimated_rows >= {share} * year_rows")
         .select("year", "key_type", "key_id", "year_rows", "estimated_rows")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,4 +33,6 @@ def write_delimited(rows: DataFrame, path: str, folder_by: str, sort_by: Sequenc
 
 def read_delimited(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what :func:`write_delimited` wrote. A record that doesn't fit fails the job."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    # An unquoted empty field is always null. A marker that no text equals keeps "" from being so.
+    reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex)
+    return reader.csv(path, multiLine=True, mode="FAILFAST")

@@ -21,6 +21,12 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern, sorted."""
+        depth = pattern.count("/") + 1
+        matches = self._fs.globStatus(self._child(pattern)) or []
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -18,11 +18,11 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import cached_property
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ledgerstar.functions.columns import named
 from ledgerstar.operators.changes import upsert_by_key
@@ -52,10 +52,10 @@ class TableSpec:
     surrogate_key: str | None = None
     partition_by: str | None = None
 
-    @cached_property
+    @property
     def schema(self) -> StructType:
         """The declared columns, constraints included."""
-        return StructType.fromDDL(self.ddl)
+        return _parse_ddl(self.ddl)
 
     def with_columns(self, ddl: str) -> TableSpec:
         """The same table with more columns."""
@@ -115,7 +115,7 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The table's current columns, constraints included."""
-        return StructType.fromDDL(self.version.ddl)
+        return _parse_ddl(self.version.ddl)
 
     @property
     def highest_key(self) -> int:
@@ -140,7 +140,7 @@ class Table:
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """A draft's rows, for checks before it is published."""
-        schema = without_constraints(StructType.fromDDL(draft.ddl))
+        schema = without_constraints(_parse_ddl(draft.ddl))
         if not draft.folders:
             return conform_schema(self.spark.range(0).limit(0).drop("id"), schema)
         paths = [posixpath.join(self.path, folder) for folder in draft.folders]
@@ -158,7 +158,7 @@ class Table:
         Raises :class:`ConstraintViolation` if a required column holds a null.
         """
         ddl = ddl or self.version.ddl
-        schema, partition = StructType.fromDDL(ddl), self.spec.partition_by
+        schema, partition = _parse_ddl(ddl), self.spec.partition_by
         rows = conform_schema(rows, schema)
         if partition:
             # Large partitions are split over many tasks, and small ones make a single file.
@@ -247,17 +247,27 @@ class Table:
     def add_columns(self, ddl: str) -> None:
         """Add the nullable columns that the table lacks. Stored rows read as null in them."""
         schema = self.schema
-        added = [column for column in StructType.fromDDL(ddl) if column.name not in schema.names]
+        added = [column for column in _parse_ddl(ddl) if column.name not in schema.names]
         if any(not column.nullable for column in added):
             raise ValueError(f"{self.spec.name}: an added column cannot be required")
         self._alter(StructType([*schema, *added]))
 
     def allow_nulls(self, columns: Collection[str]) -> None:
         """Stop requiring some columns."""
-        schema = self.schema
-        for name in columns:
-            schema[name].nullable = True
-        self._alter(schema)
+        relaxed = [
+            StructField(column.name, column.dataType, column.nullable or column.name in columns)
+            for column in self.schema
+        ]
+        self._alter(StructType(relaxed))
+
+    def unused_folders(self) -> list[str]:
+        """The paths of replaced and refused data, which this version of the table does not need.
+
+        They can be expired once no job is writing to the table or reading an older version.
+        """
+        pattern = f"load=*/{self.spec.partition_by}=*" if self.spec.partition_by else "load=*"
+        unused = set(Folder(self.spark, self.path).names(pattern)) - set(self.version.folders)
+        return [posixpath.join(self.path, folder) for folder in sorted(unused)]
 
     def _alter(self, schema: StructType) -> None:
         if schema != self.schema:
@@ -294,5 +304,10 @@ class Warehouse:
         return self.table(spec).read()
 
 
+@cache
+def _parse_ddl(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
+
 def _partition_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])

@@ -16,14 +16,14 @@ from ledgerstar.bank.snapshot import (
     ACCOUNT_MONTH,
     FLOW_AMOUNTS,
     FLOW_TOTALS,
+    close_months,
     dated_through,
-    monthly_snapshot,
-    posted_through,
+    monthly_activity,
 )
 from ledgerstar.bank.star import FACT_ACCOUNT_MONTH
 from ledgerstar.functions.columns import named
-from ledgerstar.functions.dates import ONE_DAY
-from ledgerstar.functions.money import TOTAL, to_cents, total
+from ledgerstar.functions.dates import through
+from ledgerstar.functions.money import TOTAL, running_total, to_cents, total
 from ledgerstar.operators.calendar import in_calendar
 from ledgerstar.plans.initial import ensure_loaded
 from ledgerstar.sources.tables import BankSources, open_sources
@@ -31,6 +31,7 @@ from ledgerstar.storage.tables import Warehouse
 
 # Two balances are each rounded by up to half a cent.
 ROUNDING_TOLERANCE = "0.01"
+_FIGURES = "struct(current_balance, inflow_amount, outflow_amount)"
 
 
 def reconcile(fact: DataFrame, sources: BankSources) -> DataFrame:
@@ -57,29 +58,11 @@ def reconcile(fact: DataFrame, sources: BankSources) -> DataFrame:
     return ledger_totals.join(fact_totals, ["date_key", "disposition"], "full")
 
 
-def stale_rows(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The account-months of ``rebuilt`` that are 'missing' from ``stored`` or 'changed' in it."""
-    figures = "struct(current_balance, inflow_amount, outflow_amount)"
-
-    def delta(name: str) -> str:
-        return f"CAST(rebuilt.{name} - coalesce(stored.{name}, 0) AS {TOTAL})"
-
-    return (
-        rebuilt.selectExpr(*ACCOUNT_MONTH, f"{figures} AS rebuilt")
-        .join(stored.selectExpr(*ACCOUNT_MONTH, f"{figures} AS stored"), [*ACCOUNT_MONTH], "left")
-        .selectExpr(
-            *ACCOUNT_MONTH,
-            "IF(stored IS NULL, 'missing', 'changed') AS status",
-            f"{to_cents('stored.current_balance')} AS stored_balance",
-            f"{to_cents('rebuilt.current_balance')} AS rebuilt_balance",
-            f"{delta('inflow_amount')} AS inflow_delta",
-            f"{delta('outflow_amount')} AS outflow_delta",
-        )
-        .where(
-            """status = 'missing' OR stored_balance IS DISTINCT FROM rebuilt_balance
-               OR inflow_delta <> 0 OR outflow_delta <> 0"""
-        )
-    )
+def stale_rows(fact: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The account-months of ``rebuilt`` that are 'missing' from ``fact`` or 'changed' in it."""
+    stored = fact.selectExpr(*ACCOUNT_MONTH, f"{_FIGURES} AS stored")
+    expected = rebuilt.selectExpr(*ACCOUNT_MONTH, f"{_FIGURES} AS rebuilt")
+    return _differences(expected.join(stored, list(ACCOUNT_MONTH), "left"))
 
 
 def rollforward_gaps(fact: DataFrame) -> DataFrame:
@@ -116,8 +99,7 @@ def audit_stale_fact_rows(
 ) -> DataFrame:
     """The months through ``month_end`` that a load on that day got wrong for want of postings."""
     sources = open_sources(spark, source_dir)
-    closed = dated_through(sources.ledger, month_end)
-    stale = stale_rows(monthly_snapshot(posted_through(closed, month_end)), monthly_snapshot(closed))
+    stale = _differences(_then_and_now(dated_through(sources.ledger, month_end), month_end))
     return stale.join(complete_accounts(sources).select("account_id"), "account_id")
 
 
@@ -132,7 +114,45 @@ def audit_balance_rollforward(
     A jump shows where late postings entered a balance without entering any month's flows.
     """
     sources = open_sources(spark, source_dir)
-    loaded = monthly_snapshot(dated_through(posted_through(sources.ledger, month_end), month_end))
-    refreshed = monthly_snapshot(dated_through(sources.ledger, workday), month_end + ONE_DAY)
-    gaps = rollforward_gaps(loaded.union(refreshed))
+    fact = (
+        _then_and_now(dated_through(sources.ledger, workday), month_end)
+        .selectExpr(*ACCOUNT_MONTH, f"IF(date_key > DATE'{month_end}', rebuilt, stored) AS figures")
+        .where("figures IS NOT NULL")
+        .select(*ACCOUNT_MONTH, "figures.*")
+    )
+    gaps = rollforward_gaps(fact)
     return gaps.join(complete_accounts(sources).select("account_id"), "account_id")
+
+
+def _then_and_now(ledger: DataFrame, load_day: date) -> DataFrame:
+    """Each account-month's figures as ``stored`` on ``load_day``, if at all, and as ``rebuilt``.
+
+    Both come from the same pass over the ledger.
+    """
+    was_posted = through("posted_at", load_day)
+    activity = monthly_activity(
+        ledger,
+        was_loaded=f"bool_or({was_posted})",
+        net_then=f"sum(IF({was_posted}, amount, NULL))",
+        inflow_then=total("amount", f"amount > 0 AND {was_posted}"),
+    )
+    balance = to_cents(running_total("net_then", "account_id", "date_key"))
+    stored = f"""struct(balance_then AS current_balance, inflow_then AS inflow_amount,
+                        CAST(coalesce(net_then, 0) - inflow_then AS {TOTAL}) AS outflow_amount)"""
+    return close_months(activity.selectExpr("*", f"{balance} AS balance_then")).selectExpr(
+        *ACCOUNT_MONTH, f"IF(was_loaded, {stored}, NULL) AS stored", f"{_FIGURES} AS rebuilt"
+    )
+
+
+def _differences(pairs: DataFrame) -> DataFrame:
+    def delta(name: str) -> str:
+        return f"CAST(rebuilt.{name} - coalesce(stored.{name}, 0) AS {TOTAL})"
+
+    return pairs.where("stored IS DISTINCT FROM rebuilt").selectExpr(
+        *ACCOUNT_MONTH,
+        "IF(stored IS NULL, 'missing', 'changed') AS status",
+        f"{to_cents('stored.current_balance')} AS stored_balance",
+        f"{to_cents('rebuilt.current_balance')} AS rebuilt_balance",
+        f"{delta('inflow_amount')} AS inflow_delta",
+        f"{delta('outflow_amount')} AS outflow_delta",
+    )

@@ -14,6 +14,7 @@ from ledgerstar.functions.columns import named
 from ledgerstar.functions.dates import ONE_DAY, through
 from ledgerstar.functions.money import running_total, to_cents, total
 from ledgerstar.operators.calendar import CALENDAR_END, CALENDAR_START, in_calendar
+from ledgerstar.sources.tables import ARRIVAL_PARTITION
 
 ACCOUNT_MONTH = ("account_id", "date_key")
 
@@ -40,7 +41,12 @@ FLOW_TOTALS = {name: total(name) for name in FLOW_AMOUNTS}
 
 def posted_through(ledger: DataFrame, day: date | None) -> DataFrame:
     """The ledger as it stood at the end of ``day``, or all of it if ``day`` is None."""
-    return ledger if day is None else ledger.where(through("posted_at", day))
+    return ledger if day is None else ledger.where(_arrived_by(ledger, day))
+
+
+def posted_after(ledger: DataFrame, day: date | None) -> DataFrame:
+    """The postings that arrived after ``day``, or all of them if ``day`` is None."""
+    return ledger if day is None else ledger.where(f"NOT {_arrived_by(ledger, day)}")
 
 
 def dated_through(ledger: DataFrame, day: date) -> DataFrame:
@@ -124,3 +130,9 @@ def closing_balances(postings: DataFrame) -> DataFrame:
         f"{running_total('net_amount', 'account_id', 'balance_date')} AS closing_balance",
         "lead(balance_date) OVER (PARTITION BY account_id ORDER BY balance_date) AS next_date",
     )
+
+
+def _arrived_by(ledger: DataFrame, day: date) -> str:
+    if ARRIVAL_PARTITION in ledger.columns:
+        return f"{ARRIVAL_PARTITION} <= DATE'{day}'"
+    return through("posted_at", day)

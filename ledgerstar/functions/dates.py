@@ -57,5 +57,5 @@ def ordinal_suffix(day: str) -> str:
 
 
 def through(timestamp: str, day: date) -> str:
-    """Whether a zoneless timestamp is on or before ``day``, in a form that Parquet can prune by."""
+    """Whether a zoneless timestamp is on or before ``day``."""
     return f"{timestamp} < TIMESTAMP_NTZ'{day + ONE_DAY}'"

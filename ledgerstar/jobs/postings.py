@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.bank.schedule import INITIAL_LOAD_DAY
+from ledgerstar.bank.snapshot import posted_after, posted_through
 from ledgerstar.functions.columns import named
-from ledgerstar.functions.dates import through
 from ledgerstar.functions.money import total
 from ledgerstar.plans.postings import (
     DELIVERED_POSTINGS,
@@ -47,9 +47,8 @@ def assign_ledger_keys(
 ) -> DataFrame:
     """Give every posting a consecutive key, in two loads: through ``load_day``, and the rest."""
     warehouse, ledger = Warehouse(spark, warehouse_dir), open_sources(spark, source_dir).ledger
-    is_early = through("posted_at", load_day)
-    append_keyed_postings(warehouse, ledger.where(is_early), load_no=1)
-    append_keyed_postings(warehouse, ledger.where(f"NOT {is_early}"), load_no=2)
+    append_keyed_postings(warehouse, posted_through(ledger, load_day), load_no=1)
+    append_keyed_postings(warehouse, posted_after(ledger, load_day), load_no=2)
     return warehouse.read(KEYED_LEDGER).select("id", "load_no", "ledger_key")
 
 

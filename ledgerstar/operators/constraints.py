@@ -16,7 +16,8 @@ from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 from ledgerstar.functions.columns import named
 from ledgerstar.functions.money import cast_or_fail
-from ledgerstar.operators.joins import lookup
+from ledgerstar.operators.joins import fits_broadcast, lookup
+from ledgerstar.storage.scratch import stage
 
 EXAMPLES_IN_ERROR = 5
 
@@ -123,7 +124,10 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def orphans(rows: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """The rows whose ``column`` is not null and is no parent's key."""
     known = parents.selectExpr(f"{parent_key} AS {column}")
-    return lookup(rows.where(f"{column} IS NOT NULL"), known, column, "left_anti")
+    if fits_broadcast(known):
+        return lookup(rows.where(f"{column} IS NOT NULL"), known, column, "left_anti")
+    # The unknown values are usually few enough to broadcast, which spares the rows a shuffle.
+    return lookup(rows, stage(_unknown_values(rows, known, column)).rows, column, "left_semi")
 
 
 def primary_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -136,8 +140,7 @@ def primary_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def foreign_key_violations(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """A ``(rule, value)`` row for each value of ``key`` that no parent has, for :func:`enforce`."""
-    used = rows.select(key).dropna().distinct()
-    return used.join(parents.select(key), key, "left_anti").selectExpr(
+    return _unknown_values(rows, parents, key).selectExpr(
         f"'unknown {key}' AS rule", f"CAST({key} AS string) AS value"
     )
 
@@ -148,3 +151,7 @@ def enforce(subject: str, *violations: DataFrame) -> None:
     if found:
         examples = "; ".join(f"{row.rule}: {row.value}" for row in found)
         raise ConstraintViolation(f"{subject}: {examples}")
+
+
+def _unknown_values(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    return rows.select(key).dropna().distinct().join(parents.select(key), key, "left_anti")

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ROWS_PER_SLICE_SETTING = "spark.ledgerstar.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 2_000_000
@@ -22,7 +23,7 @@ DEFAULT_ROWS_PER_SLICE = 2_000_000
 SMALLEST_USEFUL_SLICE = 50_000
 # Bounds the cut points, the sample they come from and every broadcast in this module.
 MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 20
+SAMPLES_PER_SLICE = 50
 # monotonically_increasing_id() keeps a row's position in its partition in the low 33 bits.
 POSITION_MASK = (1 << 33) - 1
 RANK_SALTS = 64
@@ -46,7 +47,7 @@ def assign_surrogate_keys(
     if slices == 1:
         return rows.repartition(1).sortWithinPartitions(*order_by).withColumn(key, F.expr(position))
 
-    sliced = _with_slice(rows, order_by, _cut_points(rows, order_by, slices, row_count), slices)
+    sliced = _with_slice(rows, order_by, _cut_points(rows, order_by, slices, row_count))
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy("_slice")
@@ -78,29 +79,33 @@ def running_totals(
 
     full_order = [group, *order_by]
     cuts = _cut_points(rows, full_order, slices, row_count)
-    sliced = _with_slice(rows, full_order, cuts, slices)
+    sliced = _with_slice(rows, full_order, cuts)
 
     # Only a group that holds a cut point spans slices, so this has at most two rows per cut.
-    cut_groups = rows.sparkSession.range(1).select(F.inline(cuts)).select(group)
+    cut_keys = F.inline(_literal_keys(rows, full_order, cuts))
+    cut_groups = rows.sparkSession.range(0, 1, numPartitions=1).select(cut_keys).select(group)
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.join(F.broadcast(cut_groups), group, "left_semi")
         .groupBy(group, "_slice")
         .agg(F.count("*").alias("_rows"), F.sum(amount).alias("_total"))
         .select(
-            group,
-            "_slice",
+            F.col("_slice").alias("_into_slice"),
+            F.col(group).alias("_continued"),
             F.sum("_rows").over(earlier).alias("_rows_before"),
             F.sum("_total").over(earlier).alias("_total_before"),
         )
+        .where("_rows_before > 0")
     )
+    # The group comes first because Spark sorts fastest when the first key varies within a task.
     within_slice = _accumulate(
-        sliced.repartitionById(slices, "_slice"), ["_slice", group], order_by, amount
+        sliced.repartitionById(slices, "_slice"), [group, "_slice"], order_by, amount
     )
-    return within_slice.join(F.broadcast(carried), [group, "_slice"], "left").selectExpr(
+    continues = F.expr(f"_slice = _into_slice AND {group} = _continued")
+    return within_slice.join(F.broadcast(carried), continues, "left").selectExpr(
         *rows.columns,
         "position + coalesce(_rows_before, 0) AS position",
-        "coalesce(running_total + _total_before, running_total, _total_before) AS running_total",
+        "coalesce(_total_before + running_total, running_total, _total_before) AS running_total",
     )
 
 
@@ -138,28 +143,35 @@ def _slice_count(spark: SparkSession, row_count: int) -> int:
     return min(max(for_size, for_cores, 1), MAX_SLICES)
 
 
-def _cut_points(rows: DataFrame, order_by: Sequence[str], slices: int, row_count: int) -> Column:
-    """A literal, sorted array of at most ``slices - 1`` sort keys that split the rows evenly."""
-    keys = rows.select(*order_by)
+def _cut_points(rows: DataFrame, order_by: Sequence[str], slices: int, row_count: int) -> list[str]:
+    """At most ``slices - 1`` ascending sort keys, as JSON, that split the rows evenly."""
     fraction = min(1.0, SAMPLES_PER_SLICE * slices / row_count)
     evenly_spaced = f"""transform(sequence(1L, {slices - 1}),
                                   cut -> get(sample, int(cut * size(sample) div {slices})))"""
-    (cuts,) = (
-        keys.sample(fraction, seed=0)
+    cuts = (
+        rows.select(*order_by)
+        .sample(fraction, seed=0)
         .agg(F.sort_array(F.collect_list(F.struct(*order_by))).alias("sample"))
-        .select(F.to_json(F.array_compact(F.expr(evenly_spaced)), _TO_THE_MICROSECOND))
-        .first()
+        .selectExpr(f"explode(array_compact({evenly_spaced})) AS cut")
+        .select(F.to_json("cut", _TO_THE_MICROSECOND))
     )
-    return F.sort_array(F.from_json(F.lit(cuts), f"array<{keys.schema.simpleString()}>"))
+    return [cut for (cut,) in cuts.collect()]
 
 
-def _with_slice(rows: DataFrame, order_by: Sequence[str], cuts: Column, slices: int) -> DataFrame:
-    """Add ``_slice``: how many cut points are at or below the row, found by bisection."""
-    sort_key = F.struct(*order_by)
-    strides = F.lit([1 << power for power in reversed(range((slices - 1).bit_length()))])
+def _literal_keys(rows: DataFrame, order_by: Sequence[str], cuts: Sequence[str]) -> Column:
+    key_type = StructType([rows.schema[name] for name in order_by])
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{key_type.simpleString()}>")
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = passed + stride
-        return F.when(F.get(cuts, reached - 1) <= sort_key, reached).otherwise(passed)
 
-    return rows.withColumn("_slice", F.aggregate(strides, F.lit(0), advance))
+def _with_slice(rows: DataFrame, order_by: Sequence[str], cuts: Sequence[str]) -> DataFrame:
+    """Add ``_slice``: how many cut points are at or below the row.
+
+    It is found by bisection, one binary digit per step, in a form that Spark can compile.
+    """
+    sort_key, so_far = F.struct(*order_by), F.col("_slice")
+    sliced = rows.withColumn("_slice", F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        midpoints = _literal_keys(rows, order_by, cuts[2**power - 1 :: 2 ** (power + 1)])
+        digit = F.when(F.get(midpoints, so_far) <= sort_key, 1).otherwise(0)
+        sliced = sliced.withColumn("_slice", so_far * 2 + digit)
+    return sliced

@@ -1,10 +1,10 @@
 """Balances brought forward, which spare a refresh from reading the whole ledger.
 
 A closing balance depends on all of an account's history. The fact's own balance is no starting
-point, because it is rounded and misses late postings. This table holds each account's exact sum
-of the postings both dated and posted before the first day of some month. Postings are only ever
-added, with the time of their arrival, so that sum can no longer change. The rest of the ledger
-is selected by two conditions on stored columns, which let Parquet skip the old files.
+point, because it is rounded and misses late postings. This table stands in for all the postings
+that had arrived by some month's end: one exact sum per account for those dated by then, and the
+few that are dated ahead as they are. Postings are only ever added, with the time of their arrival,
+so it cannot go stale, and a refresh needs only what has arrived since.
 """
 
 from __future__ import annotations
@@ -13,13 +13,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from ledgerstar.bank.snapshot import dated_through, posted_after, posted_through
 from ledgerstar.functions.columns import named
-from ledgerstar.functions.dates import ONE_DAY, through
-from ledgerstar.operators.calendar import CALENDAR_START
-from ledgerstar.storage.tables import Table, TableSpec, Warehouse
+from ledgerstar.functions.dates import ONE_DAY
+from ledgerstar.operators.calendar import CALENDAR_END, CALENDAR_START
+from ledgerstar.storage.tables import TableSpec, Warehouse
 
 BROUGHT_FORWARD = TableSpec(
-    "integration", "balance_brought_forward", "account_id bigint NOT NULL, amount decimal(28,6)"
+    "integration",
+    "balance_brought_forward",
+    """account_id bigint NOT NULL, transaction_date date NOT NULL, id bigint, location_id bigint,
+       amount decimal(28,6)""",
 )
 _SETTLED_THROUGH = "settled_through"
 
@@ -27,31 +31,32 @@ _SETTLED_THROUGH = "settled_through"
 def condensed_ledger(warehouse: Warehouse, ledger: DataFrame, first_month: date) -> DataFrame:
     """A short ledger with the same balances and flows as ``ledger`` from ``first_month`` on.
 
-    ``first_month`` is the first day of a month that has begun. The stored balances are moved up
-    to it first. If they are already past it, the ledger is returned as it is.
+    ``first_month`` is the first day of a month that has begun, and ``ledger`` has all postings
+    that arrived before it. The stored balances are moved up to that day first. If they are
+    already past it, the ledger is returned as it is.
     """
     table = warehouse.table(BROUGHT_FORWARD)
-    wanted = first_month - ONE_DAY
-    settled = date.fromisoformat(table.mark(_SETTLED_THROUGH, date.min.isoformat()))
-    if first_month <= CALENDAR_START or wanted < settled:
+    columns = table.schema.names
+    settled, month_end = table.day_mark(_SETTLED_THROUGH), first_month - ONE_DAY
+    if first_month <= CALENDAR_START or (settled and settled > month_end):
         return ledger
-    if wanted > settled:
-        known = _condense(table, ledger, settled) if table.exists else ledger
-        balances = known.where(f"account_id IS NOT NULL AND {_is_settled(wanted)}")
-        table.replace(
-            balances.groupBy("account_id").agg(*named(amount="sum(amount)")),
-            marks={_SETTLED_THROUGH: wanted.isoformat()},
-        )
-    return _condense(table, ledger, wanted)
-
-
-def _is_settled(day: date) -> str:
-    return f"(transaction_date <= DATE'{day}' AND {through('posted_at', day)})"
-
-
-def _condense(table: Table, ledger: DataFrame, settled: date) -> DataFrame:
-    openings = table.read().selectExpr(
-        "*", f"DATE'{settled}' AS transaction_date", f"TIMESTAMP_NTZ'{settled}' AS posted_at"
+    if settled != month_end:
+        arrivals = posted_through(posted_after(ledger, settled), month_end).select(*columns)
+        known = arrivals.union(table.read()) if settled else arrivals
+        table.replace(_settle(known, month_end), {_SETTLED_THROUGH: month_end.isoformat()})
+    return posted_after(ledger, month_end).select(*columns).union(table.read())
+
+
+def _settle(postings: DataFrame, day: date) -> DataFrame:
+    """Add up each account's postings dated through ``day``, and keep the later ones."""
+    is_ahead = f"transaction_date > DATE'{day}'"
+    kept_apart = named(
+        transaction_date=f"greatest(transaction_date, DATE'{day}')",
+        id=f"IF({is_ahead}, id, NULL)",
+        location_id=f"IF({is_ahead}, location_id, NULL)",
+    )
+    return (
+        dated_through(postings.where("account_id IS NOT NULL"), CALENDAR_END)
+        .groupBy("account_id", *kept_apart)
+        .agg(*named(amount="sum(amount)"))
     )
-    recent = ledger.where(f"NOT {_is_settled(settled)}")
-    return recent.unionByName(openings, allowMissingColumns=True)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 
 from ledgerstar.bank.accounts import overdraft_versions
 from ledgerstar.bank.channels import IS_ATM_CHANNEL, location_channels, with_channel
+from ledgerstar.bank.snapshot import dated_in_calendar
+from ledgerstar.functions.columns import named
 from ledgerstar.operators.calendar import in_calendar
 from ledgerstar.operators.changes import delete_matching, update_from
-from ledgerstar.operators.history import valid_on
+from ledgerstar.operators.history import END_OF_TIME, valid_on
 from ledgerstar.operators.joins import lookup
 from ledgerstar.operators.ordering import assign_surrogate_keys
 from ledgerstar.session import run_together
-from ledgerstar.sources.ledger_lines import parse_ledger_lines
+from ledgerstar.sources.ledger_lines import FIELDS, parse_ledger_lines
 from ledgerstar.sources.tables import SOURCE_SCHEMAS, BankSources
 from ledgerstar.storage.scratch import Scratch
 from ledgerstar.storage.tables import TableSpec, Warehouse
@@ -110,22 +112,39 @@ def load_transaction_fact(warehouse: Warehouse, sources: BankSources) -> None:
 
     Postings outside the calendar, or without such a version, are quarantined with a reason.
     """
+    ledger = sources.ledger.select(*FIELDS)
+    with Scratch(warehouse.spark) as scratch:
+        versions = scratch.stage(overdraft_versions(sources).drop("currency_id")).rows
+
+        def store_accepted() -> None:
+            on_its_date = valid_on("transaction_date")
+            postings = with_channel(dated_in_calendar(ledger), sources)
+            rows = lookup(postings, versions, "account_id", "inner", where=on_its_date, skew_from=ledger)
+            dated = rows.selectExpr("*", "last_day(transaction_date) AS date_key")
+            warehouse.table(FACT_TRANSACTION).replace(dated)
+
+        def store_rejected() -> None:
+            warehouse.table(REJECTED_POSTINGS).replace(_unversioned(ledger, versions, scratch))
+
+        run_together(warehouse.spark, store_accepted, store_rejected)
+
+
+def _unversioned(ledger: DataFrame, versions: DataFrame, scratch: Scratch) -> DataFrame:
+    """The postings that the posting-level fact cannot take, with the ``reason``.
+
+    Only the accounts used before their first version are joined back to the ledger. They are
+    usually few enough to broadcast, which saves shuffling the ledger a second time.
+    """
+    first_use = ledger.groupBy("account_id").agg(*named(first_use="min(transaction_date)"))
+    opening = versions.groupBy("account_id").agg(*named(opened_on="min(valid_from)"))
+    used_early = scratch.stage(
+        first_use.join(opening, "account_id", "left")
+        .where("opened_on IS NULL OR first_use < opened_on")
+        .selectExpr("account_id", f"coalesce(opened_on, {END_OF_TIME}) AS opened_on")
+    )
     reason = f"""CASE WHEN account_id IS NULL THEN 'no account'
                       WHEN transaction_date IS NULL THEN 'no date'
                       WHEN NOT {in_calendar("transaction_date")} THEN 'outside calendar'
-                      WHEN valid_from IS NULL THEN 'no account version' END"""
-    postings = with_channel(sources.ledger.drop("posted_at"), sources)
-    with Scratch(warehouse.spark) as scratch:
-        versions = scratch.stage(overdraft_versions(sources).drop("currency_id")).rows
-        rows = lookup(
-            postings,
-            versions,
-            "account_id",
-            where=valid_on("transaction_date"),
-            skew_from=sources.ledger,
-        ).selectExpr("*", "last_day(transaction_date) AS date_key", f"{reason} AS reason")
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.table(FACT_TRANSACTION).replace(rows.where("reason IS NULL")),
-            lambda: warehouse.table(REJECTED_POSTINGS).replace(rows.where("reason IS NOT NULL")),
-        )
+                      WHEN transaction_date < opened_on THEN 'no account version' END"""
+    checked = lookup(ledger, used_early.rows, "account_id").selectExpr("*", f"{reason} AS reason")
+    return checked.where("reason IS NOT NULL")

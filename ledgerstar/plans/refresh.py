@@ -86,8 +86,8 @@ def refresh_fact(
         return 0
 
     first_month = _month_after(since)
-    ledger = condensed_ledger(warehouse, sources.ledger, first_month)
-    seen = dated_through(posted_through(ledger, None if see_later_postings else workday), workday)
+    arrived = posted_through(sources.ledger, None if see_later_postings else workday)
+    seen = dated_through(condensed_ledger(warehouse, arrived, first_month), workday)
     snapshot = monthly_snapshot(
         with_atm_flag(seen, sources), first_month, last_date="max(transaction_date)"
     )

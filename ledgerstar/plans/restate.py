@@ -18,10 +18,10 @@ from ledgerstar.bank.snapshot import (
     close_months,
     combine_activity,
     monthly_activity,
+    posted_after,
     posted_through,
 )
 from ledgerstar.functions.columns import named
-from ledgerstar.functions.dates import through
 from ledgerstar.plans.facts import (
     REJECTED_ACCOUNT_MONTHS,
     stage_change_set,
@@ -94,10 +94,8 @@ def restate_by_arrival(warehouse: Warehouse, sources: BankSources, workday: date
     The fact then equals a full load of the ledger as it stood on ``workday``. The first run loads
     everything. Returns how many fact rows were written.
     """
-    postings = posted_through(sources.ledger, workday)
-    if stored := warehouse.table(ACCOUNT_MONTH_ACTIVITY).mark(ARRIVAL_WATERMARK):
-        watermark = date.fromisoformat(stored)
-        if workday <= watermark:
-            return 0
-        postings = postings.where(f"NOT {through('posted_at', watermark)}")
+    watermark = warehouse.table(ACCOUNT_MONTH_ACTIVITY).day_mark(ARRIVAL_WATERMARK)
+    if watermark and workday <= watermark:
+        return 0
+    postings = posted_through(posted_after(sources.ledger, watermark), workday)
     return apply_postings(warehouse, sources, postings, {ARRIVAL_WATERMARK: workday.isoformat()})

@@ -63,16 +63,18 @@ def atm_monthly_cash(spark: SparkSession, source_dir: str) -> DataFrame:
 def atm_reliant_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers whose every outflow in a quarter, on any account, was an ATM withdrawal."""
     sources = open_sources(spark, source_dir)
-    outflows = dated_in_calendar(sources.ledger).where("amount < 0")
-    owners = all_accounts(sources).select("account_id", "customer_id")
+    outflows = with_atm_flag(dated_in_calendar(sources.ledger).where("amount < 0"), sources)
+    quarter = quarter_end("transaction_date")
     return (
-        lookup(with_atm_flag(outflows, sources), owners, "account_id", "inner", skew_from=outflows)
-        .groupBy("customer_id", *named(quarter_end=quarter_end("transaction_date")))
+        outflows.groupBy("account_id", *named(quarter_end=quarter, atm="IF(is_atm, location_id, NULL)"))
+        .agg(*named(outflows="count(*)"))
+        .join(all_accounts(sources), "account_id")
+        .groupBy("customer_id", "quarter_end")
         .agg(
             *named(
-                withdrawals="count(*)",
-                atms_used="count(DISTINCT IF(is_atm, location_id, NULL))",
-                only_atms="bool_and(is_atm)",
+                withdrawals="sum(outflows)",
+                atms_used="count(DISTINCT atm)",
+                only_atms="bool_and(atm IS NOT NULL)",
             )
         )
         .where("only_atms")

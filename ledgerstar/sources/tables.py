@@ -35,6 +35,10 @@ SOURCE_SCHEMAS = {
     "src_ledger_line": "line_id bigint, file_name string, raw_line string",
 }
 
+# Spark cannot skip Parquet data by a zoneless timestamp. A large ledger should therefore be kept
+# in folders posted_on=<day of posted_at>; incremental loads then open only the new ones.
+ARRIVAL_PARTITION = "posted_on"
+
 
 def _source(name: str, description: str) -> property:
     return property(lambda sources: sources.table(name), doc=description)
@@ -81,6 +85,8 @@ def open_source_database(spark: SparkSession, database: str) -> BankSources:
     """Sources kept as tables of a database in any of the session's catalogs."""
 
     def open_table(name: str) -> DataFrame:
-        return spark.table(f"{database}.{name}").to(StructType.fromDDL(SOURCE_SCHEMAS[name]))
+        table, schema = spark.table(f"{database}.{name}"), StructType.fromDDL(SOURCE_SCHEMAS[name])
+        is_partitioned = ARRIVAL_PARTITION in table.columns
+        return table.to(schema.add(ARRIVAL_PARTITION, "date") if is_partitioned else schema)
 
     return BankSources(spark, open_table)

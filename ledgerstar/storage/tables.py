@@ -131,6 +131,10 @@ class Table:
         """A note published with the table's rows."""
         return self.version.marks.get(name, default)
 
+    def day_mark(self, name: str) -> date | None:
+        """A note that holds an ISO date."""
+        return date.fromisoformat(text) if (text := self.mark(name)) else None
+
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions without listing the others' files."""
         folders = self.version.folders

@@ -48,12 +48,17 @@ class LedgerLineStream(StreamJob):
         table = self.warehouse.table(NEW_POSTINGS)
         if parsed.figures["lowest"] is None or not self.lacks(table, batch_id):
             return
-        # Ids rise with time, so this lets Parquet skip nearly all of the ledger.
-        in_range = f"id BETWEEN {parsed.figures['lowest']} AND {parsed.figures['highest']}"
-        stored = table.read().where(in_range).selectExpr("id", "line_id AS stored_line_id")
+        valid = table.conform(parsed.rows.where("status = 'ok'"))
+
+        def with_same_id(postings: DataFrame) -> DataFrame:
+            # Ids tend to rise with time, so the range lets Parquet skip most of a large table.
+            in_range = f"id BETWEEN {parsed.figures['lowest']} AND {parsed.figures['highest']}"
+            return postings.where(in_range).join(valid.select("id").distinct(), "id", "left_semi")
+
+        stored = with_same_id(table.read()).selectExpr("id", "line_id AS stored_line_id")
         winners = scratch.stage(
-            first_per_group(table.conform(parsed.rows.where("status = 'ok'")), ["id"], ["line_id"])
-            .join(self.sources.ledger.where(in_range), "id", "left_anti")
+            first_per_group(valid, ["id"], ["line_id"])
+            .join(with_same_id(self.sources.ledger), "id", "left_anti")
             .join(stored, "id", "left")
             .where("stored_line_id IS NULL OR line_id < stored_line_id"),
             displacing="count(stored_line_id)",

@@ -39,14 +39,20 @@ def test_top_accounts_are_cut_before_the_shuffle(spark, awkward_dir):
     assert "row_number(), 10, Partial" in plan_of(top_accounts_by_outflow(spark, awkward_dir))
 
 
-def test_balances_brought_forward_replace_old_postings(warehouse, sources):
+@pytest.mark.parametrize("by_arrival", [False, True])
+def test_balances_brought_forward_replace_old_postings(spark, warehouse, sources, tmp_path, by_arrival):
+    ledger = sources.ledger
+    if by_arrival:
+        around_month_ends = ledger.where("year(posted_at) = 2019 AND day(posted_at) NOT BETWEEN 4 AND 27")
+        days = around_month_ends.selectExpr("*", "CAST(posted_at AS date) AS posted_on")
+        days.write.parquet(str(tmp_path / "src_ledger.parquet"), partitionBy="posted_on")
+        ledger = open_sources(spark, str(tmp_path)).ledger
     for month in (date(2019, 2, 1), date(2019, 5, 1), date(2019, 3, 1), date(2019, 5, 1)):
-        condensed = condensed_ledger(warehouse, sources.ledger, month)
-        expected = monthly_snapshot(sources.ledger, month)
-        assert tuples(monthly_snapshot(condensed, month)) == tuples(expected)
-    assert condensed.count() < sources.ledger.count() / 2
-    skips_old_files = "Or(GreaterThan(transaction_date,2019-04-30),GreaterThanOrEqual(posted_at,2019-05-01"
-    assert skips_old_files in plan_of(condensed)
+        condensed = condensed_ledger(warehouse, ledger, month)
+        found, expected = [monthly_snapshot(with_atm_flag(rows, sources), month) for rows in (condensed, ledger)]
+        assert tuples(found) == tuples(expected)
+    assert condensed.count() < ledger.count() / 2
+    assert ("PartitionFilters: [isnotnull(posted_on" in plan_of(condensed)) == by_arrival
 
 
 def test_the_star_loads_when_nothing_fits_a_broadcast_or_one_task(spark, awkward_dir, setting):

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.operators.calendar import in_calendar
-from ledgerstar.operators.constraints import orphans, repeated_keys
+from ledgerstar.operators.constraints import incomplete_rows, orphans, repeated_keys
 from ledgerstar.sources.tables import open_sources
 
 # Check name: (table, key columns)
@@ -68,8 +68,8 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         )
 
     def unknown_ids(table: str, column: str, parent: str) -> DataFrame:
-        rows = sources.table(table).select("id", column)
-        return report(orphans(rows, column, sources.table(parent), "id"), table, column, "missing_id")
+        rows, parents = sources.table(table).select("id", column), sources.table(parent)
+        return report(orphans(rows, column, parents, "id"), table, column, "missing_id")
 
     ids = reduce(DataFrame.union, [unknown_ids(*foreign_key) for foreign_key in FOREIGN_KEYS])
     off_calendar = sources.ledger.where(f"NOT {in_calendar('transaction_date')}")
@@ -80,18 +80,13 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """The source rows that lack a value which the fact needs for one of its keys."""
     sources = open_sources(spark, source_dir)
-
-    def incomplete_rows(table: str, columns: list[str]) -> DataFrame:
-        names = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in columns)
-        return (
-            sources.table(table)
-            .where(" OR ".join(f"{name} IS NULL" for name in columns))
-            .selectExpr(
-                f"'{table}' AS table_name",
-                "id AS row_id",
-                f"concat_ws(',', {names}) AS null_columns",
-                f"{' + '.join(f'int({name} IS NULL)' for name in columns)} AS null_count",
-            )
+    checks = [
+        incomplete_rows(sources.table(table), columns).selectExpr(
+            f"'{table}' AS table_name",
+            "id AS row_id",
+            "null_columns",
+            "size(split(null_columns, ',')) AS null_count",
         )
-
-    return reduce(DataFrame.union, [incomplete_rows(*item) for item in REQUIRED_FOR_FACT.items()])
+        for table, columns in REQUIRED_FOR_FACT.items()
+    ]
+    return reduce(DataFrame.union, checks)

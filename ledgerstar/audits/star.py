@@ -10,6 +10,7 @@ from ledgerstar.bank.star import FACT_ACCOUNT_MONTH, STAR_TABLES
 from ledgerstar.functions.columns import named
 from ledgerstar.operators.constraints import (
     foreign_key_violations,
+    incomplete_rows,
     length_limits,
     repeated_keys,
     required_columns,
@@ -47,11 +48,10 @@ def constraint_report(warehouse: Warehouse) -> DataFrame:
     offenders = {}
     for spec in STAR_TABLES:
         table, key = warehouse.table(spec), _primary_key(spec)
-        rows = table.read()
-        nulls = [f"{name} IS NULL" for name in required_columns(table.schema)]
+        rows, required = table.read(), required_columns(table.schema)
         too_long = [f"length({name}) > {n}" for name, n in length_limits(table.schema).items()]
         offenders[spec.name, "primary key"] = repeated_keys(rows, [key])
-        offenders[spec.name, "required columns"] = rows.where(" OR ".join(nulls))
+        offenders[spec.name, "required columns"] = incomplete_rows(rows, required)
         if spec != FACT_ACCOUNT_MONTH:
             offenders[spec.name, "text length"] = rows.where(" OR ".join(too_long))
             unknown = foreign_key_violations(fact, rows, key)

@@ -35,7 +35,8 @@ FLOWS = """sum(inflow)::DECIMAL(28,6) AS inflow_amount,
            sum(outflow)::DECIMAL(28,6) AS outflow_amount"""
 
 BALANCE_AND_FLOWS = """current_balance::DECIMAL(18,2) AS current_balance,
-    inflow_amount::DECIMAL(18,6) AS inflow_amount, outflow_amount::DECIMAL(18,6) AS outflow_amount"""
+    inflow_amount::DECIMAL(18,6) AS inflow_amount,
+    outflow_amount::DECIMAL(18,6) AS outflow_amount"""
 
 SEVEN_MEASURES = """current_balance::DECIMAL(18,2) AS current_balance,
     inflows::INT AS inflow_transactions_quantity, inflow_amount::DECIMAL(18,6) AS inflow_amount,

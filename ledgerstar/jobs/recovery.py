@@ -51,7 +51,7 @@ def run_until(table: TableSpec, warehouse: Warehouse, load: Callable[[Warehouse]
 
 
 def initial_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stop the initial load between the dimensions and the fact, resume it, and check all tables."""
+    """Stop the initial load between dimensions and fact, resume it, and check all six tables."""
     warehouse = Warehouse(spark)
     load = partial(run_initial_load, sources=open_sources(spark, source_dir), load_id="drill")
     run_until(FACT_ACCOUNT_MONTH, warehouse, load)

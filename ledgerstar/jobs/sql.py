@@ -267,7 +267,8 @@ accepted AS (
     FROM written w JOIN complete_account a ON a.id = account_id AND run = 0
     UNION ALL
     SELECT w.*, customer_id, employee_id, w.workday
-    FROM written w JOIN complete_extract e ON e.id = account_id AND e.workday = w.workday AND run > 0)
+    FROM written w
+    JOIN complete_extract e ON e.id = account_id AND e.workday = w.workday AND run > 0)
 SELECT account_id, date_key, customer_id, employee_id, valid_from, allowed_overdraft,
        current_balance::DECIMAL(18,2) AS current_balance
 FROM accepted JOIN account_version USING (account_id)

@@ -77,5 +77,6 @@ def _fit_logistic(examples: DataFrame, features: Sequence[str]) -> str:
     """Fit a logistic regression, and return it as SQL so that scoring stays in generated code."""
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-5).fit(vectors)
-    terms = [f"{weight}D * {name}" for weight, name in zip(model.coefficients, features, strict=True)]
-    return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
+    weights = zip(features, model.coefficients, strict=True)
+    log_odds = " + ".join(f"{name} * {weight}D" for name, weight in weights)
+    return f"1 / (1 + exp(-({log_odds} + {model.intercept}D)))"

@@ -45,9 +45,11 @@ def score_months(months: DataFrame) -> DataFrame:
         trust = f"{others} / ({others} + {PRIOR_MONTHS})"
         return f"coalesce({trust} * ({size} - {usual}) / sqrt({blended}), 0)"
 
-    deviations = sizes.selectExpr(*months.columns, *[f"{deviation(f'_{s}')} AS z_{s}" for s in SIGNALS])
+    deviations = sizes.selectExpr("*", *[f"{deviation(f'_{s}')} AS z_{s}" for s in SIGNALS])
     mean_square = f"({' + '.join(f'z_{s} * z_{s}' for s in SIGNALS)}) / {len(SIGNALS)}"
-    candidates = [f"struct(round(abs(z_{s}), 6) AS size, '{s}' AS name, z_{s} AS z)" for s in SIGNALS]
+    candidates = [
+        f"struct(round(abs(z_{s}), 6) AS size, '{s}' AS name, z_{s} AS z)" for s in SIGNALS
+    ]
     return deviations.selectExpr(
         *months.columns,
         f"round(sqrt({mean_square}), 6) AS score",

@@ -121,6 +121,13 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where("row_count > 1")
 
 
+def incomplete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with a null in any of ``columns``, which ``null_columns`` lists with commas."""
+    names = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in columns)
+    has_null = " OR ".join(f"{name} IS NULL" for name in columns)
+    return rows.where(has_null).selectExpr("*", f"concat_ws(',', {names}) AS null_columns")
+
+
 def orphans(rows: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """The rows whose ``column`` is not null and is no parent's key."""
     known = parents.selectExpr(f"{parent_key} AS {column}")
@@ -145,6 +152,11 @@ def foreign_key_violations(rows: DataFrame, parents: DataFrame, key: str) -> Dat
     )
 
 
+def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A ``(rule, value)`` row for each row that lacks a required value, for :func:`enforce`."""
+    return incomplete_rows(rows, columns).selectExpr("'null in' AS rule", "null_columns AS value")
+
+
 def enforce(subject: str, *violations: DataFrame) -> None:
     """Evaluate all checks in one job, and raise :class:`ConstraintViolation` if any has a row."""
     found = reduce(DataFrame.union, violations).orderBy("rule", "value").take(EXAMPLES_IN_ERROR)

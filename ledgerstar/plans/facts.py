@@ -14,7 +14,9 @@ from ledgerstar.operators.changes import delete_matching
 from ledgerstar.operators.constraints import (
     enforce,
     foreign_key_violations,
+    null_violations,
     primary_key_violations,
+    required_columns,
 )
 from ledgerstar.operators.history import versions_on
 from ledgerstar.operators.joins import lookup
@@ -136,13 +138,15 @@ def stage_change_set(
 def draft_whole_fact(
     fact: Table, changes: ChangeSet, dimensions: DimensionRows, calendar: DataFrame
 ) -> Draft:
-    """Key the accepted rows from 1, check their primary and foreign keys, and write them."""
+    """Key the accepted rows from 1, check keys and required columns, and write them."""
     rows = changes.keyed(after=0)
     parents = {dimension.surrogate_key: dimensions[dimension] for dimension in DIMENSIONS}
     parents["date_key"] = calendar
+    required = [name for name in required_columns(fact.schema) if name != fact.spec.surrogate_key]
     enforce(
         fact.spec.name,
         primary_key_violations(rows, [fact.spec.surrogate_key]),
+        null_violations(changes.accepted, required),
         *[foreign_key_violations(changes.accepted, parents[key], key) for key in parents],
     )
     return fact.write(rows)

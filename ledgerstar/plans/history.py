@@ -87,9 +87,8 @@ def _store_versions(
             ambiguous=f"min(IF(is_ambiguous, {rules.natural_key}, NULL))",
         )
         if (member := staged.figures["ambiguous"]) is not None:
-            raise ConstraintViolation(
-                f"{table.spec.name}: several source rows for {rules.natural_key} {member} on one day"
-            )
+            problem = f"several source rows for {rules.natural_key} {member} on one day"
+            raise ConstraintViolation(f"{table.spec.name}: {problem}")
         if not staged.row_count:
             table.set_marks(marks)
             return 0

@@ -117,9 +117,14 @@ def load_transaction_fact(warehouse: Warehouse, sources: BankSources) -> None:
         versions = scratch.stage(overdraft_versions(sources).drop("currency_id")).rows
 
         def store_accepted() -> None:
-            on_its_date = valid_on("transaction_date")
-            postings = with_channel(dated_in_calendar(ledger), sources)
-            rows = lookup(postings, versions, "account_id", "inner", where=on_its_date, skew_from=ledger)
+            rows = lookup(
+                with_channel(dated_in_calendar(ledger), sources),
+                versions,
+                "account_id",
+                "inner",
+                where=valid_on("transaction_date"),
+                skew_from=ledger,
+            )
             dated = rows.selectExpr("*", "last_day(transaction_date) AS date_key")
             warehouse.table(FACT_TRANSACTION).replace(dated)
 

@@ -13,7 +13,7 @@ from ledgerstar.bank.snapshot import dated_through, monthly_snapshot, posted_thr
 from ledgerstar.functions.columns import named
 from ledgerstar.functions.dates import ONE_DAY
 from ledgerstar.operators.calendar import CALENDAR_START
-from ledgerstar.plans.brought_forward import condensed_ledger
+from ledgerstar.plans.brought_forward import condensed_ledger, forget_balances
 from ledgerstar.plans.facts import (
     MATCH_ACCOUNT_MONTH,
     stage_change_set,
@@ -33,6 +33,7 @@ def go_live(
 ) -> None:
     """Load the star from what was posted through ``load_day``, and start refreshing from there."""
     run_initial_load(warehouse, sources, load_day, load_id)
+    forget_balances(warehouse)
     set_watermark(warehouse, load_day)
 
 

@@ -84,7 +84,7 @@ def apply_postings(
             keep_unknown_accounts=True,
         )
         upsert_fact(warehouse, changes)
-    activity.publish(draft, keep=activity.version.folders, marks=marks)
+    activity.publish(draft, activity.version.folders, {ARRIVAL_WATERMARK: None, **marks})
     return changes.counts.accepted
 
 
@@ -94,7 +94,10 @@ def restate_by_arrival(warehouse: Warehouse, sources: BankSources, workday: date
     The fact then equals a full load of the ledger as it stood on ``workday``. The first run loads
     everything. Returns how many fact rows were written.
     """
-    watermark = warehouse.table(ACCOUNT_MONTH_ACTIVITY).day_mark(ARRIVAL_WATERMARK)
+    activity = warehouse.table(ACCOUNT_MONTH_ACTIVITY)
+    watermark = activity.day_mark(ARRIVAL_WATERMARK)
+    if activity.exists and not watermark:
+        raise RuntimeError("A stream has added postings, which a restatement would count again")
     if watermark and workday <= watermark:
         return 0
     postings = posted_through(posted_after(sources.ledger, watermark), workday)

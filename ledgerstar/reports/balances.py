@@ -126,12 +126,14 @@ def quarter_end_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     accumulated per currency. So idle accounts are carried forward without a row per quarter.
     """
     sources = open_sources(spark, source_dir)
+    balance = to_cents(running_total("net", "account_id", "quarter_end"))
+    previous = "lag(balance, 1, 0) OVER (PARTITION BY account_id ORDER BY quarter_end)"
     quarters = (
         dated_through(sources.ledger, CALENDAR_END)
         .groupBy("account_id", *named(quarter_end=quarter_end("transaction_date")))
         .agg(*named(net=total("amount")))
-        .selectExpr("*", f"{to_cents(running_total('net', 'account_id', 'quarter_end'))} AS now")
-        .selectExpr("*", "lag(now, 1, 0) OVER (PARTITION BY account_id ORDER BY quarter_end) AS was")
+        .selectExpr("*", f"{balance} AS balance")
+        .selectExpr("*", f"{previous} AS previous")
     )
     changes = (
         quarters.join(complete_accounts(sources), "account_id")
@@ -139,9 +141,9 @@ def quarter_end_balances(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(
             *named(
                 active_accounts="count(*)",
-                deposits="sum(greatest(now, 0) - greatest(was, 0))",
-                overdrawn_amount="sum(least(now, 0) - least(was, 0))",
-                overdrawn_accounts="count_if(now < 0) - count_if(was < 0)",
+                deposits="sum(greatest(balance, 0) - greatest(previous, 0))",
+                overdrawn_amount="sum(least(balance, 0) - least(previous, 0))",
+                overdrawn_accounts="count_if(balance < 0) - count_if(previous < 0)",
             )
         )
     )

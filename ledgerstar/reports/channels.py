@@ -32,9 +32,10 @@ def atm_monthly_cash(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cash that each ATM paid out per month and currency, and its heaviest day."""
     sources = open_sources(spark, source_dir)
     currencies = all_accounts(sources).select("account_id", "currency_id")
-    withdrawals = lookup(
-        atm_withdrawals(dated_in_calendar(sources.ledger), sources), currencies, "account_id", "inner"
-    ).selectExpr("*", "last_day(transaction_date) AS date_key")
+    at_atms = atm_withdrawals(dated_in_calendar(sources.ledger), sources)
+    withdrawals = lookup(at_atms, currencies, "account_id", "inner").selectExpr(
+        "*", "last_day(transaction_date) AS date_key"
+    )
     atm_month = ["location_id", "currency_id", "date_key"]
     # One pass gives both a row per day, to find the peak, and a row per account, to count them.
     subtotals = withdrawals.groupingSets(
@@ -64,9 +65,9 @@ def atm_reliant_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers whose every outflow in a quarter, on any account, was an ATM withdrawal."""
     sources = open_sources(spark, source_dir)
     outflows = with_atm_flag(dated_in_calendar(sources.ledger).where("amount < 0"), sources)
-    quarter = quarter_end("transaction_date")
+    keys = named(quarter_end=quarter_end("transaction_date"), atm="IF(is_atm, location_id, NULL)")
     return (
-        outflows.groupBy("account_id", *named(quarter_end=quarter, atm="IF(is_atm, location_id, NULL)"))
+        outflows.groupBy("account_id", *keys)
         .agg(*named(outflows="count(*)"))
         .join(all_accounts(sources), "account_id")
         .groupBy("customer_id", "quarter_end")

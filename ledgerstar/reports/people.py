@@ -30,7 +30,8 @@ from ledgerstar.sources.tables import open_sources
 def customer_monthly_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's monthly flows and total balance per currency, idle accounts included."""
     sources = open_sources(spark, source_dir)
-    balance = running_total("inflow_amount + outflow_amount", "customer_id, currency_id", "date_key")
+    net = "inflow_amount + outflow_amount"
+    balance = running_total(net, "customer_id, currency_id", "date_key")
     return (
         monthly_activity(sources.ledger)
         .join(complete_accounts(sources), "account_id")
@@ -60,14 +61,14 @@ def regional_flow_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("currency_id", "year", "region", "city_id")
         .agg(*named(customers="count(*)", **FLOW_TOTALS))
     )
-    keys = ["currency_id", "year", "region", "city_id"]
+    period, place = ["currency_id", "year"], ["region", "city_id"]
     level = """CASE WHEN grouping(region) = 1 THEN 'total'
                     WHEN grouping(city_id) = 1 THEN 'region'
                     ELSE 'city' END"""
     return (
-        by_city.groupingSets([keys, keys[:3], keys[:2]], *keys)
+        by_city.groupingSets([period + place, [*period, "region"], period], *period, *place)
         .agg(*named(rollup_level=level, customers="sum(customers)", **FLOW_TOTALS))
-        .select("currency_id", "year", "rollup_level", "region", "city_id", "customers", *FLOW_TOTALS)
+        .select(*period, "rollup_level", *place, "customers", *FLOW_TOTALS)
     )
 
 

@@ -30,7 +30,9 @@ def calendar_activity_profile(spark: SparkSession, source_dir: str) -> DataFrame
     return (
         ledger_calendar(spark, source_dir)
         .groupBy("year", "week_of_month", "weekday", "dow_in_month", "is_weekend")
-        .agg(*named(days="int(count(*))", transactions="sum(transactions)", outflows="sum(outflows)"))
+        .agg(
+            *named(days="int(count(*))", transactions="sum(transactions)", outflows="sum(outflows)")
+        )
         .selectExpr("*", "transactions / days AS per_day")
     )
 
@@ -61,7 +63,8 @@ def year_over_year_flows(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("currency_id", "date_key")
         .agg(*named(**FLOW_TOTALS))
     )
-    a_year_earlier = """OVER (PARTITION BY currency_id ORDER BY year(date_key) * 12 + month(date_key)
+    a_year_earlier = """OVER (PARTITION BY currency_id
+                              ORDER BY year(date_key) * 12 + month(date_key)
                               RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)"""
     year_to_date = running_total(
         "inflow_amount + outflow_amount", "currency_id, year(date_key)", "date_key"

@@ -71,7 +71,8 @@ def approx_balance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = open_sources(spark, source_dir)
     cents = cast_or_fail("current_balance * 100", "bigint")
     percentiles = ", ".join(
-        f"{percent}, kll_sketch_get_quantile_bigint(sketch, {percent / 100}D)" for percent in PERCENTS
+        f"{percent}, kll_sketch_get_quantile_bigint(sketch, {percent / 100}D)"
+        for percent in PERCENTS
     )
     return (
         monthly_snapshot(sources.ledger)
@@ -80,9 +81,8 @@ def approx_balance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("currency_id", "date_key")
         .agg(*named(accounts="count(*)", sketch=f"kll_sketch_agg_bigint({cents}, {KLL_SIZE})"))
         .selectExpr("*", f"stack({len(PERCENTS)}, {percentiles}) AS (percent, cents)")
-        .selectExpr(
-            "currency_id", "date_key", "percent", "accounts", f"{to_cents('cents * 0.01')} AS balance"
-        )
+        .selectExpr("*", f"{to_cents('cents * 0.01')} AS balance")
+        .select("currency_id", "date_key", "percent", "accounts", "balance")
     )
 
 

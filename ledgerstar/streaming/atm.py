@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.bank.channels import atm_withdrawals
@@ -10,7 +12,7 @@ from ledgerstar.functions.money import total
 from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.tables import open_sources
 from ledgerstar.storage.scratch import Scratch
-from ledgerstar.storage.tables import TableSpec, Warehouse
+from ledgerstar.storage.tables import Table, TableSpec, Warehouse
 from ledgerstar.streaming.job import StreamJob
 from ledgerstar.streaming.replay import replay_in_order
 
@@ -112,22 +114,20 @@ class AtmBurstStream(StreamJob):
         if since is None:
             return
         is_reopened = f"last_posted_at >= TIMESTAMP_NTZ'{since}'"
-        months = {month for month in runs.partitions if month >= first_month}
-        singles = withdrawals.selectExpr(
-            "account_id",
-            "location_id",
-            "posted_at AS first_posted_at",
-            "posted_at AS last_posted_at",
-            "1 AS withdrawals",
-            "-amount AS cash_out",
-        )
-        pieces = runs.read(months).where(is_reopened).drop("date_key").unionByName(singles)
+
+        def reopened_months(table: Table) -> set[date]:
+            return {month for month in table.partitions if month >= first_month}
+
+        def replace_reopened(table: Table, rows: DataFrame) -> None:
+            months = reopened_months(table)
+            kept = table.read(months).where(f"NOT {is_reopened}")
+            table.replace_partitions(kept.union(table.conform(rows)), months, self.marks(batch_id))
+
+        reopened = runs.read(reopened_months(runs)).where(is_reopened).drop("date_key")
         with Scratch(self.spark) as scratch:
-            merged = scratch.stage(merge_runs(pieces)).rows
-            for table, rows in ((self.warehouse.table(ATM_BURSTS), _bursts(merged)), (runs, merged)):
-                stale = {month for month in table.partitions if month >= first_month}
-                kept = table.read(stale).where(f"NOT {is_reopened}")
-                table.replace_partitions(kept.union(table.conform(rows)), stale, self.marks(batch_id))
+            merged = scratch.stage(merge_runs(reopened.unionByName(_as_runs(withdrawals)))).rows
+            replace_reopened(self.warehouse.table(ATM_BURSTS), _bursts(merged))
+            replace_reopened(runs, merged)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(ATM_BURSTS).drop("date_key")
@@ -167,10 +167,21 @@ def stream_atm_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_atm_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the whole ledger, and return runs of three or more withdrawals ten minutes apart."""
+    """Stream the whole ledger, and return each run of three or more quick withdrawals."""
     return replay_in_order(AtmBurstStream(Warehouse(spark), open_sources(spark, source_dir)))
 
 
+def _as_runs(withdrawals: DataFrame) -> DataFrame:
+    return withdrawals.selectExpr(
+        "account_id",
+        "location_id",
+        "posted_at AS first_posted_at",
+        "posted_at AS last_posted_at",
+        "1 AS withdrawals",
+        "-amount AS cash_out",
+    )
+
+
 def _bursts(runs: DataFrame) -> DataFrame:
     totals = named(withdrawals="sum(withdrawals)", atms_used="count(*)", cash_out=total("cash_out"))
     return runs.groupBy(*_RUN).agg(*totals).where(f"withdrawals >= {SHORTEST_BURST}")

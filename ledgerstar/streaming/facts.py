@@ -41,7 +41,7 @@ class FactStream(StreamJob):
     feeds = ("src_ledger",)
 
     def prepare(self) -> None:
-        load_missing_dimensions(self.warehouse, self.sources)
+        _prepare_star(self.warehouse, self.sources)
 
     def apply(self, batch_id: int, postings: DataFrame) -> None:
         if self.lacks(self.warehouse.table(ACCOUNT_MONTH_ACTIVITY), batch_id):
@@ -64,13 +64,11 @@ class WarehouseStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse, sources: BankSources):
         super().__init__(warehouse, sources)
-        self._customers = CustomerHistoryStream(warehouse, sources)
-        self._accounts = AccountHistoryStream(warehouse, sources)
-        # Their batch numbers are this query's, so they are recorded under its name.
-        self._customers.name = self._accounts.name = self.name
+        self._customers = CustomerHistoryStream(warehouse, sources, part_of=self)
+        self._accounts = AccountHistoryStream(warehouse, sources, part_of=self)
 
     def prepare(self) -> None:
-        load_missing_dimensions(self.warehouse, self.sources)
+        _prepare_star(self.warehouse, self.sources)
         self._customers.prepare()
         self._accounts.prepare()
         owners = self.warehouse.table(CURRENT_ACCOUNTS)
@@ -127,3 +125,12 @@ def stream_whole_warehouse(
         strict=True,
     )
     return replay(WarehouseStream(Warehouse(spark), sources), deliveries)
+
+
+def _prepare_star(warehouse: Warehouse, sources: BankSources) -> None:
+    """Load missing dimensions, and refuse a fact whose balances a stream could not continue."""
+    is_loaded = warehouse.table(FACT_ACCOUNT_MONTH).partitions
+    if is_loaded and not warehouse.table(ACCOUNT_MONTH_ACTIVITY).exists:
+        raise RuntimeError("Restate the fact through the day before the stream begins first")
+    warehouse.table(ACCOUNT_MONTH_ACTIVITY).create()
+    load_missing_dimensions(warehouse, sources)

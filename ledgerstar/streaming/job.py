@@ -24,10 +24,14 @@ class StreamJob(ABC):
     name: str
     feeds: tuple[str, ...]
 
-    def __init__(self, warehouse: Warehouse, sources: BankSources):
+    def __init__(
+        self, warehouse: Warehouse, sources: BankSources, part_of: StreamJob | None = None
+    ):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.sources = sources
+        # A job that runs inside another one gets that query's batch numbers.
+        self._batch_mark = f"{(part_of or self).name}_batch"
 
     def prepare(self) -> None:
         """Store what the first batch builds on, unless it is there."""
@@ -64,11 +68,11 @@ class StreamJob(ABC):
 
     def lacks(self, table: Table, batch_id: int) -> bool:
         """Whether a batch has yet to be applied to a table."""
-        return table.mark(self.name, -1) < batch_id
+        return table.mark(self._batch_mark, -1) < batch_id
 
     def marks(self, batch_id: int) -> Marks:
         """What to publish with a table's rows to record that it has a batch."""
-        return {self.name: batch_id}
+        return {self._batch_mark: batch_id}
 
     def _read_feed(self, landing_dir: str, feed: str, files_per_batch: int | None) -> DataFrame:
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[feed])

@@ -21,7 +21,9 @@ OVERDRAFT_ALERTS = TableSpec(
     "overdraft_alerts",
     f"{_POSTING}, balance_after decimal(28,6) NOT NULL, allowed_overdraft decimal(18,2) NOT NULL",
 )
-MOVEMENT_LOG = TableSpec("integration", "movement_log", f"{_POSTING}, amount decimal(18,6) NOT NULL")
+MOVEMENT_LOG = TableSpec(
+    "integration", "movement_log", f"{_POSTING}, amount decimal(18,6) NOT NULL"
+)
 LIVE_BALANCES = TableSpec(
     "integration",
     "live_balances",
@@ -100,15 +102,18 @@ class OverdraftAlertStream(StreamJob):
 
 
 def stream_overdraft_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the whole ledger, and return the postings that took an account beyond its overdraft."""
+    """Stream the whole ledger, and return the postings that broke an account's overdraft."""
     return replay_in_order(OverdraftAlertStream(Warehouse(spark), open_sources(spark, source_dir)))
 
 
-def _crossings(movements: DataFrame, positions: DataFrame, row_count: int | None = None) -> DataFrame:
+def _crossings(
+    movements: DataFrame, positions: DataFrame, row_count: int | None = None
+) -> DataFrame:
     totals = running_totals(movements, "account_id", ["posted_at", "id"], "amount", row_count)
     starts = positions.select("account_id", "opening", "allowed_overdraft")
     return (
         lookup(totals.where("amount < 0"), starts, "account_id", "inner", skew_from=movements)
         .selectExpr("*", "opening + running_total AS balance_after")
-        .where("balance_after < -allowed_overdraft AND balance_after - amount >= -allowed_overdraft")
+        .where("balance_after < -allowed_overdraft")
+        .where("balance_after - amount >= -allowed_overdraft")
     )

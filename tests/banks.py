@@ -12,10 +12,13 @@ from pyspark.sql.types import StructType
 from ledgerstar.sources.tables import SOURCE_SCHEMAS
 
 WORKDAYS = [date(2019, *day) for day in ((4, 15), (4, 30), (5, 15), (5, 31), (6, 15), (6, 30))]
-NAMES = ["Ana", " Ana  ", "ANA", "", 'Jo "Q", Jr', "two\nlines", "cr\r\nlf", "back\\", "𠮷é", "x" * 101]
+NAMES = ["Ana", " Ana  ", "ANA", "", 'Jo "Q", Jr', "two\nlines", "cr\r\nlf", "back\\"]
+NAMES += ["𠮷é", "x" * 101]
+TITLES = ["Teller", None]
 NUMBERS = [None, "", "A-1", "a-1", "A-1 ", "7", "𠮷𠮷𠮷𠮷𠮷", "QZ" + "9" * 19]
 OVERDRAFTS = [None, Decimal(0), Decimal(0), Decimal("50.00"), Decimal("120.50"), Decimal("-10.00")]
 NATIONAL_IDS = [None, "", "000", "n/a", "C1", "c1", "C2", "C3", "C4", "5551", "C" + "4" * 15]
+BIRTHDAYS = [None, date(1900, 1, 1), date(1988, 2, 29), date(1999, 4, 15), date(2019, 5, 1)]
 PHONES = [None, "", "0-0", "n/a", "555-1", "(555) 1", "555 2", "5553", "555.4", "5" * 21]
 AMOUNTS = ["0", "0.005", "-0.005", "0.000001", "-50", "50", "-50", "-20.25", "99.999999", "-120.5"]
 EDGE_DATES = ["1970-01-01", "1999-12-31", "2000-01-01", "2000-12-31", "2016-02-29", "2029-12-31"]
@@ -42,7 +45,8 @@ def tiny_bank():
 
     def posting(number, account, day, amount, location, posted=None):
         posted_at = datetime.fromisoformat(f"{posted or day} 12:00")
-        return number, account, date.fromisoformat(day), amount and Decimal(amount), location, posted_at
+        amount = amount and Decimal(amount)
+        return number, account, date.fromisoformat(day), amount, location, posted_at
 
     def account(number, overdraft):
         return number, overdraft and Decimal(overdraft), 1, 1, 1
@@ -103,13 +107,14 @@ def awkward_bank(seed):
     locations, accounts = range(1, 11), [*range(1, 30), 2**40]
 
     def person():
-        born = pick([None, date(1900, 1, 1), date(1988, 2, 29), date(1999, 4, 15), date(2019, 5, 1)])
+        born = pick(BIRTHDAYS)
         gender = pick(["F", "f", "M", " ", None])
         details = pick(NATIONAL_IDS), born, pick(PHONES), chance.random() < 0.8, usually(cities)
         return pick(NAMES), pick(NAMES), gender, *details
 
     def account():
-        return pick(NUMBERS), pick(OVERDRAFTS), usually(customers), usually([1, 2]), usually(employees)
+        terms = pick(NUMBERS), pick(OVERDRAFTS)
+        return *terms, usually(customers), usually([1, 2]), usually(employees)
 
     def drift(old, new, rate):
         return tuple(n if chance.random() < rate else o for o, n in zip(old, new, strict=True))
@@ -120,11 +125,15 @@ def awkward_bank(seed):
         "src_city": [
             (n, pick(NAMES), pick(["North", "north", "South", None]), Decimal(n)) for n in cities
         ],
-        "src_currency": [(1, "007", "Crown", "C ", None), (2, "007", None, None, "X"), (3, *[None] * 4)],
+        "src_currency": [
+            (1, "007", "Crown", "C ", None),
+            (2, "007", None, None, "X"),
+            (3, None, None, None, None),
+        ],
         "src_location_type": list(enumerate(["ATM", "ATM", "atm", "ATM ", None, "Branch"])),
         "src_location": list(zip(locations, [0, 0, 1, 2, 3, 4, 5, None, 77, 1], strict=True)),
         "src_employee": [
-            (n, "E", pick(NAMES), None, pick(["Teller", None]), None, "S", "F", None, usually(cities))
+            (n, "E", pick(NAMES), None, pick(TITLES), None, "S", "F", None, usually(cities))
             for n in [*employees, 50, 51]
         ],
         "src_customer": [(customer, *row) for customer, row in people.items()],
@@ -142,7 +151,8 @@ def awkward_bank(seed):
         customer = pick([*customers, 1, 1, 1, 200, 9999])
         edited = drift(people.get(customer) or person(), person(), 0.3)
         people[customer] = edited
-        changed_at = datetime(2019, pick([4, 5, 6]), pick([1, 2, 15, 30]), pick([0, 23]), pick([0, 59]))
+        day = 2019, pick([4, 5, 6]), pick([1, 2, 15, 30])
+        changed_at = datetime(*day, pick([0, 23]), pick([0, 59]))
         update = update_id, customer, changed_at, *drift(edited, [None] * 8, 0.05)
         tables["src_customer_update"] += [update] * pick([1, 1, 1, 2])
     tables["src_ledger"] = _awkward_ledger(chance, [*states, *[1] * 15], locations, usually)
@@ -161,7 +171,8 @@ def _awkward_ledger(chance, accounts, locations, usually):
         posted_at = datetime.combine(day, pick([time(0), time(9, 55), time(23, 50), time.max]))
         for _ in range(pick([1, 1, 1, 2, 5])):
             late = posted_at.date() - timedelta(days=pick([-20, -1, 1, 7, 8, 31, 32, 100]))
-            dated = pick([posted_at.date()] * 9 + [late, late, date.fromisoformat(pick(EDGE_DATES)), None])
+            edge = date.fromisoformat(pick(EDGE_DATES))
+            dated = pick([posted_at.date()] * 9 + [late, late, edge, None])
             amount = Decimal(pick(AMOUNTS)) if account != 2 and chance.random() < 0.95 else None
             rows.append((account, dated, amount, usually([*locations, 1, 1, 1, 3]), posted_at))
             posted_at += timedelta(seconds=pick([0, 60, 600, 600, 600.000001]))
@@ -175,19 +186,19 @@ def _awkward_lines(chance):
     def field(good, bad):
         return pick(["{}", "{}", " {} "]).format(pick(good if chance.random() < 0.9 else bad))
 
+    bad_ids = ["-1", "1.0", "١٢", "1" * 19, "7\n", "\t7"]
+    dates = ["", "2019-07-04", "20190704", "02/29/2020", "0001-01-01", "1582-10-10", "99991231"]
+    bad_dates = ["2019-02-29", "0000-01-01", "2019-7-4", "13/01/2019", "2019-07-04 10:15:00"]
+    amounts = ["", "-0", "12", "-0.0000005", "1.00000049999", "999999999999.9999994", "1".zfill(51)]
+    bad_amounts = ["999999999999.9999995", "1" * 60, "+1", "1e3", ".5", "5.", "NaN", "--1"]
+
     def line():
-        bad_ids = ["-1", "1.0", "١٢", "1" * 19, "7\n", "\t7"]
+        ids = [chance.randrange(3950, 4080), f"00{chance.randrange(3950, 4080)}"]
         fields = [
-            field([chance.randrange(3950, 4080), f"00{chance.randrange(3950, 4080)}"], [*bad_ids, ""]),
+            field(ids, [*bad_ids, ""]),
             field(["", 1, "9" * 18], bad_ids),
-            field(
-                ["", "2019-07-04", "20190704", "02/29/2020", "0001-01-01", "1582-10-10", "99991231"],
-                ["2019-02-29", "0000-01-01", "2019-7-4", "13/01/2019", "2019-07-04 10:15:00"],
-            ),
-            field(
-                ["", "-0", "12", "-0.0000005", "1.00000049999", "999999999999.9999994", "0" * 50 + "1"],
-                ["999999999999.9999995", "1" * 60, "+1", "1e3", ".5", "5.", "NaN", "--1"],
-            ),
+            field(dates, bad_dates),
+            field(amounts, bad_amounts),
             field(["", 2], bad_ids),
         ]
         whole = ",".join(fields)

@@ -16,7 +16,8 @@ def test_calendar_has_the_declared_columns(spark):
 
 def test_every_day_of_thirty_years(spark):
     days = build_calendar(spark).orderBy("date_key").collect()
-    assert (len(days), days[0].date_key, days[-1].date_key) == (10958, date(2000, 1, 1), date(2029, 12, 31))
+    assert len(days) == 10958
+    assert (days[0].date_key, days[-1].date_key) == (date(2000, 1, 1), date(2029, 12, 31))
     week_of_year = week_of_month = 0
     occurrences = Counter()
     for row in days:
@@ -31,10 +32,12 @@ def test_every_day_of_thirty_years(spark):
         assert (row.weekday, row.is_weekend) == (day.isoweekday() % 7 + 1, day.isoweekday() > 5)
         assert (row.week_day_name, row.month_year) == (f"{day:%A}", f"{day:%b%Y}")
         assert row.first_day_of_quarter <= day <= row.last_day_of_quarter
-    assert [r.date_key for r in days if r.week_of_year == 54] == [date(2000, 12, 31), date(2028, 12, 31)]
+    week_54 = [row.date_key for row in days if row.week_of_year == 54]
+    assert week_54 == [date(2000, 12, 31), date(2028, 12, 31)]
 
 
 def test_a_partial_period_keeps_its_true_bounds(spark):
     (row,) = build_calendar(spark, date(2020, 2, 22), date(2020, 2, 22)).collect()
     assert (row.day_suffix, row.quarter_name, row.mmyyyy) == ("nd", "First", "022020")
-    assert (row.last_day_of_month, row.last_day_of_quarter) == (date(2020, 2, 29), date(2020, 3, 31))
+    assert row.last_day_of_month == date(2020, 2, 29)
+    assert row.last_day_of_quarter == date(2020, 3, 31)

@@ -36,6 +36,7 @@ def test_upsert_matches_on_the_whole_key(spark, rows):
 
 
 def test_first_and_last_per_group_put_nulls_first(spark):
-    rows = small_table(spark, [(1, None, "p"), (1, "a", "q"), (1, "b", None), (2, None, "r")], COLUMNS)
+    values = [(1, None, "p"), (1, "a", "q"), (1, "b", None), (2, None, "r")]
+    rows = small_table(spark, values, COLUMNS)
     assert tuples(changes.first_per_group(rows, ["id"], ["a"])) == [(1, None, "p"), (2, None, "r")]
     assert tuples(changes.last_per_group(rows, ["id"], ["a"])) == [(1, "b", None), (2, None, "r")]

@@ -33,7 +33,8 @@ def test_long_chains_stars_and_random_links(spark):
         (-1, -1),
         (1, 0),
     ]
-    assert tuples(connected_components(small_table(spark, links, "a long, b long"))) == union_find(links)
+    components = connected_components(small_table(spark, links, "a long, b long"))
+    assert tuples(components) == union_find(links)
 
 
 def test_no_links(spark):

@@ -39,7 +39,8 @@ def test_profile_counts_length_in_code_points(spark, schema):
 
 def test_enforce_names_the_offending_values(spark):
     rows = small_table(spark, [(1,), (1,), (7,), (None,), (None,)], "id long")
-    with pytest.raises(constraints.ConstraintViolation, match=r"t: repeated id: \{1\}; unknown id: 7$"):
+    message = r"t: repeated id: \{1\}; unknown id: 7$"
+    with pytest.raises(constraints.ConstraintViolation, match=message):
         constraints.enforce(
             "t",
             constraints.primary_key_violations(rows, ["id"]),

@@ -5,7 +5,12 @@ from datetime import date, datetime
 
 import pytest
 
-from ledgerstar.operators.history import HistoryRules, apply_changes, history_violations, versions_on
+from ledgerstar.operators.history import (
+    HistoryRules,
+    apply_changes,
+    history_violations,
+    versions_on,
+)
 from ledgerstar.session import small_table
 from tests.support import tuples
 
@@ -13,7 +18,8 @@ OPEN = date.max
 RULES = HistoryRules(
     "id", "key", versioned={"cap": "0", "city": None}, overwritten={"name": "''"}, carried=("note",)
 )
-CHANGE = "id long, name string, cap int, city int, note int, valid_from date, modified_date timestamp_ntz"
+CHANGE = """id long, name string, cap int, city int, note int,
+            valid_from date, modified_date timestamp_ntz"""
 FIELDS = ["id", "name", "cap", "city", "note", "valid_from", "modified_date"]
 
 

@@ -52,10 +52,10 @@ def test_lookup_with_an_interval(spark, setting, limit):
 
 
 def test_as_of_join_takes_the_latest_change_even_if_null(spark):
-    rows = small_table(spark, [(1, 1), (1, 3), (1, 6), (2, 1), (2, 2), (None, 9)], "key long, day int")
-    changes = small_table(
-        spark, [(1, None, "a"), (1, 3, "b"), (1, 5, None), (2, 2, "c")], "key long, day int, v string"
-    )
+    days = [(1, 1), (1, 3), (1, 6), (2, 1), (2, 2), (None, 9)]
+    values = [(1, None, "a"), (1, 3, "b"), (1, 5, None), (2, 2, "c")]
+    rows = small_table(spark, days, "key long, day int")
+    changes = small_table(spark, values, "key long, day int, value string")
     assert tuples(as_of_join(rows, changes, "key", "day")) == [
         (None, 9, None),
         (1, 1, "a"),

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from ledgerstar.audits.fact import stale_rows
 from ledgerstar.audits.star import constraint_report
 from ledgerstar.bank.accounts import accounts_on, all_accounts
 from ledgerstar.bank.channels import with_atm_flag
@@ -38,7 +39,8 @@ from tests.banks import tiny_bank, write_bank
 from tests.support import tuples
 
 JAN, FEB, MAR, APR = date(2019, 1, 31), date(2019, 2, 28), date(2019, 3, 31), date(2019, 4, 30)
-MID_APRIL, ALWAYS, OPEN, NOW = date(2019, 4, 15), date(1753, 1, 1), date.max, datetime(2019, 5, 1, 2)
+MID_APRIL, NOW = date(2019, 4, 15), datetime(2019, 5, 1, 2)
+ALWAYS, OPEN = date(1753, 1, 1), date.max
 
 # Fact key, account, account key, month, balance, then count and sum of inflows, outflows and cash.
 FIRST_FACT = [
@@ -90,7 +92,8 @@ def test_load_then_refresh_merge_and_repair(warehouse, bank):
     sources = bank()
     run_initial_load(warehouse, sources, MAR)
     seed_watermark(warehouse)
-    assert {path.name for path in Path(warehouse.root).iterdir()} == {"dimension", "fact", "integration"}
+    namespaces = {path.name for path in Path(warehouse.root).iterdir()}
+    assert namespaces == {"dimension", "fact", "integration"}
     assert (fact_rows(warehouse), read_watermark(warehouse)) == (FIRST_FACT, MAR)
     closed_files = set(warehouse.read(FACT_ACCOUNT_MONTH).inputFiles())
 
@@ -104,6 +107,9 @@ def test_load_then_refresh_merge_and_repair(warehouse, bank):
     assert closed_files < set(warehouse.read(FACT_ACCOUNT_MONTH).inputFiles())
     assert refresh_fact(warehouse, sources, MID_APRIL) == 0
 
+    rebuilt = monthly_snapshot(sources.ledger.where("account_id = 3"))
+    stale = stale_rows(warehouse.read(FACT_ACCOUNT_MONTH), rebuilt)
+    assert tuples(stale) == [(3, MAR, "changed", -10, 50, 60, 0)]
     refresh_fact(warehouse, sources, MAR, watermark=FEB, see_later_postings=True)
     seed_watermark(warehouse)
     assert fact_rows(warehouse)[-1] == (12, 3, 3, MAR, 50, 1, 60, 1, -10, 1, -10)
@@ -111,6 +117,14 @@ def test_load_then_refresh_merge_and_repair(warehouse, bank):
     assert constraint_report(warehouse).where("violations > 0").isEmpty()
 
 
+def test_loading_again_takes_in_a_corrected_ledger(warehouse, bank):
+    corrected = bank(src_ledger=[march_posting(20, 1, 5)])
+    for sources, balance in ((bank(), "120.01"), (corrected, "125.01")):
+        go_live(warehouse, sources, MAR)
+        refresh_fact(warehouse, sources, MID_APRIL)
+        assert fact_rows(warehouse)[-1][3:5] == (APR, Decimal(balance))
+
+
 def test_matching_on_five_keys_counts_a_changed_account_twice(warehouse, bank):
     sources = bank()
     go_live(warehouse, sources, MAR)
@@ -138,7 +152,8 @@ def test_a_resumed_initial_load_keeps_finished_tables(spark, warehouse, bank):
     account_files = warehouse.read(DIM_ACCOUNT).inputFiles()
     assert account_files and not fact_rows(warehouse)
     load(warehouse)
-    assert (fact_rows(warehouse), warehouse.read(DIM_ACCOUNT).inputFiles()) == (FIRST_FACT, account_files)
+    assert fact_rows(warehouse) == FIRST_FACT
+    assert warehouse.read(DIM_ACCOUNT).inputFiles() == account_files
     load(warehouse, load_id="second")
     assert fact_rows(warehouse) == FIRST_FACT
     register_views(warehouse)
@@ -155,7 +170,8 @@ def test_an_overflow_leaves_the_earlier_star_whole(warehouse, bank):
 
 
 def test_a_missing_member_is_quarantined_or_refuses_a_strict_load(warehouse, bank):
-    sources = bank(src_account=[(7, "A-007", None, 404, 1, None)], src_ledger=[march_posting(20, 7, 5)])
+    ownerless = (7, "A-007", None, 404, 1, None)
+    sources = bank(src_account=[ownerless], src_ledger=[march_posting(20, 7, 5)])
     run_initial_load(warehouse, sources, MAR)
     assert tuples(warehouse.read(REJECTED_ACCOUNT_MONTHS)) == [
         (7, MAR, "missing customer, employee", 5, 5, 0, None)
@@ -180,7 +196,7 @@ def test_the_constraint_report_finds_damage(warehouse, bank):
     ("dimension", "further", "message"),
     [
         (ACCOUNT, {"src_account": [(1, "again", None, 1, 1, 1)]}, "1 rows repeat"),
-        (CUSTOMER, {"src_customer": [(2, None, "X", None, None, None, None, True, 1)]}, "first_name"),
+        (CUSTOMER, {"src_customer": [(2, None, "X", *[None] * 4, True, 1)]}, "first_name"),
     ],
 )
 def test_bad_members_refuse_a_dimension(warehouse, bank, dimension, further, message):
@@ -229,12 +245,13 @@ def test_restating_corrects_closed_months_once(warehouse, bank, monkeypatch):
     monkeypatch.setattr("ledgerstar.plans.restate.LOADS_BEFORE_COMPACTION", 2)
     sources = bank()
     load_missing_dimensions(warehouse, sources)
-    written = [restate_by_arrival(warehouse, sources, day) for day in (MAR, MID_APRIL, MID_APRIL, APR)]
-    assert written == [5, 2, 0, 2]
+    workdays = (MAR, MID_APRIL, MID_APRIL, APR)
+    assert [restate_by_arrival(warehouse, sources, day) for day in workdays] == [5, 2, 0, 2]
     assert [row[3:5] for row in fact_rows(warehouse) if row[1] == 3] == [(MAR, 50), (APR, 49)]
 
 
 def test_watermarks_are_kept_per_fact(warehouse):
     seed_watermark(warehouse)
     set_watermark(warehouse, APR, fact=DIM_ACCOUNT)
-    assert tuples(warehouse.read(LOAD_WATERMARK)) == [("dim_account", APR), ("fact_account_month", None)]
+    stored = tuples(warehouse.read(LOAD_WATERMARK))
+    assert stored == [("dim_account", APR), ("fact_account_month", None)]

@@ -32,11 +32,13 @@ FACTS = {
                    AND transaction_date = forecast_date AND amount < 0) AS actual
         FROM (SELECT id AS location_id, DATE '2019-06-01' + unnest(range(30))::INT AS forecast_date
               FROM src_location
-              WHERE location_type_id IN (SELECT id FROM src_location_type WHERE name = 'ATM')) grid""",
+              WHERE location_type_id IN (SELECT id FROM src_location_type WHERE name = 'ATM')
+        ) grid""",
     segment_accounts: f"""
         WITH {POSTING}
         SELECT account_id, count(*) / count(DISTINCT date_key) AS per_month,
-               avg((amount > 0)::INT) AS inflow_share, avg((amount < 0 AND is_atm)::INT) AS atm_share
+               avg((amount > 0)::INT) AS inflow_share,
+               avg((amount < 0 AND is_atm)::INT) AS atm_share
         FROM posting WHERE {KNOWN} AND in_calendar AND amount <> 0 GROUP BY account_id""",
 }
 HISTORY_ENDS = {
@@ -61,10 +63,11 @@ def test_rows_and_outcomes_are_exact(spark, awkward_dir, model):
 @pytest.mark.parametrize("model", HISTORY_ENDS)
 def test_later_postings_have_no_influence(spark, awkward_dir, tmp_path, model):
     tables, end = awkward_bank(seed=7), HISTORY_ENDS[model]
-    tables["src_ledger"] = [r for r in tables["src_ledger"] if r[2] and max(r[2], r[5].date()) <= end]
-    from_history = tuples(model(spark, write_bank(tmp_path, tables)))
-    from_everything = tuples(model(spark, awkward_dir))
-    assert [r[-1] for r in from_history] == pytest.approx([r[-1] for r in from_everything], abs=1e-9)
+    dated = [row for row in tables["src_ledger"] if row[2] and row[2] <= end]
+    tables["src_ledger"] = [row for row in dated if row[5].date() <= end]
+    from_history = [row[-1] for row in tuples(model(spark, write_bank(tmp_path, tables)))]
+    from_everything = [row[-1] for row in tuples(model(spark, awkward_dir))]
+    assert from_history == pytest.approx(from_everything, abs=1e-9)
 
 
 @pytest.mark.parametrize("model", [*FACTS, score_unusual_account_months])
@@ -96,7 +99,7 @@ def test_forecast_explains_most_of_the_variance(spark, large_dir):
 
 def test_segments_are_compact(spark, large_dir):
     accounts = segment_accounts(spark, large_dir).toArrow().to_pandas()
-    points = np.column_stack([np.log(accounts.per_month), accounts.inflow_share, accounts.atm_share])
+    points = np.c_[np.log(accounts.per_month), accounts.inflow_share, accounts.atm_share]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(accounts.segment) == set(range(5))
     means = np.array([points[accounts.segment == segment].mean(axis=0) for segment in range(5)])
@@ -116,7 +119,8 @@ def test_planted_months_rank_first(spark, tmp_path):
         (number, account, date(2018, month, 3), Decimal(amount), place, datetime(2018, month, 3))
         for number, (account, month, amount, place) in enumerate(movements)
     ]
-    ranked = score_unusual_account_months(spark, write_bank(tmp_path, tables)).sort("priority").collect()
+    scored = score_unusual_account_months(spark, write_bank(tmp_path, tables))
+    ranked = scored.sort("priority").collect()
     assert [row.priority for row in ranked] == list(range(1, 26))
     assert [(r.account_id, r.date_key.month, r.main_signal, r.direction) for r in ranked[:2]] == [
         (1, 5, "outflow_amount_atm", "more"),

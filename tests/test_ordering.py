@@ -24,9 +24,10 @@ def postings(spark):
     for number in range(4000):
         is_hot = number % 2
         account = 7 if is_hot else chance.choice([None, *range(40)])
-        posted_at = start + timedelta(microseconds=number // 1000 if is_hot else chance.randrange(10**9))
+        delay = timedelta(microseconds=number // 1000 if is_hot else chance.randrange(10**9))
         is_null = (is_hot and number < 1500) or chance.random() < 0.1
-        rows.append((number, account, posted_at, None if is_null else Decimal(chance.randint(-9, 9))))
+        amount = None if is_null else Decimal(chance.randint(-9, 9))
+        rows.append((number, account, start + delay, amount))
     chance.shuffle(rows)
     return small_table(spark, rows, "id long, account long, at timestamp_ntz, amount decimal(18,6)")
 
@@ -62,7 +63,8 @@ def test_running_totals_equal_a_window(postings, setting, rows_per_slice):
 
 def test_a_dominant_group_is_spread_over_tasks(postings, setting):
     setting(ROWS_PER_SLICE_SETTING, 250)
-    totals = running_totals(postings.where("account IS NOT NULL"), "account", ["at", "id"], "amount")
+    rows = postings.where("account IS NOT NULL")
+    totals = running_totals(rows, "account", ["at", "id"], "amount")
     per_task = totals.selectExpr("position", "spark_partition_id() AS task").groupBy("task").count()
     assert max(count for _, count in tuples(per_task)) < 500
 

@@ -26,7 +26,8 @@ def sources(spark, awkward_dir, setting):
 def test_the_snapshot_reads_four_ledger_columns_once(sources):
     plan = plan_of(monthly_snapshot(with_atm_flag(sources.ledger, sources)))
     assert plan.count("src_ledger.parquet") == 1
-    assert "<account_id:bigint,transaction_date:date,amount:decimal(18,6),location_id:bigint>" in plan
+    columns = "account_id:bigint,transaction_date:date,amount:decimal(18,6),location_id:bigint"
+    assert f"ReadSchema: struct<{columns}>" in plan
     assert plan.count("Exchange hashpartitioning") == 2 and "SinglePartition" not in plan
 
 
@@ -40,17 +41,17 @@ def test_top_accounts_are_cut_before_the_shuffle(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("by_arrival", [False, True])
-def test_balances_brought_forward_replace_old_postings(spark, warehouse, sources, tmp_path, by_arrival):
+def test_balances_replace_old_postings(spark, warehouse, sources, tmp_path, by_arrival):
     ledger = sources.ledger
     if by_arrival:
-        around_month_ends = ledger.where("year(posted_at) = 2019 AND day(posted_at) NOT BETWEEN 4 AND 27")
-        days = around_month_ends.selectExpr("*", "CAST(posted_at AS date) AS posted_on")
+        some = ledger.where("year(posted_at) = 2019 AND day(posted_at) NOT BETWEEN 4 AND 27")
+        days = some.selectExpr("*", "CAST(posted_at AS date) AS posted_on")
         days.write.parquet(str(tmp_path / "src_ledger.parquet"), partitionBy="posted_on")
         ledger = open_sources(spark, str(tmp_path)).ledger
     for month in (date(2019, 2, 1), date(2019, 5, 1), date(2019, 3, 1), date(2019, 5, 1)):
         condensed = condensed_ledger(warehouse, ledger, month)
-        found, expected = [monthly_snapshot(with_atm_flag(rows, sources), month) for rows in (condensed, ledger)]
-        assert tuples(found) == tuples(expected)
+        found = monthly_snapshot(with_atm_flag(condensed, sources), month)
+        assert tuples(found) == tuples(monthly_snapshot(with_atm_flag(ledger, sources), month))
     assert condensed.count() < ledger.count() / 2
     assert ("PartitionFilters: [isnotnull(posted_on" in plan_of(condensed)) == by_arrival
 

@@ -4,12 +4,12 @@ from functools import partial
 
 import pytest
 
+from ledgerstar.jobs.customers import upsert_customers
 from ledgerstar.jobs.postings import (
     archive_vanished_accounts,
     assign_ledger_keys,
     backfill_ledger_channel,
 )
-from ledgerstar.jobs.customers import upsert_customers
 from ledgerstar.jobs.recovery import run_until
 from ledgerstar.plans import customers, postings
 from ledgerstar.sources.tables import open_sources
@@ -21,7 +21,9 @@ def sources(spark, awkward_dir):
     return open_sources(spark, awkward_dir)
 
 
-@pytest.mark.parametrize("job", [archive_vanished_accounts, assign_ledger_keys, backfill_ledger_channel])
+@pytest.mark.parametrize(
+    "job", [archive_vanished_accounts, assign_ledger_keys, backfill_ledger_channel]
+)
 def test_a_second_run_changes_nothing(spark, awkward_dir, warehouse, job):
     first = tuples(job(spark, awkward_dir, warehouse.root))
     assert tuples(job(spark, awkward_dir, warehouse.root)) == first
@@ -29,7 +31,8 @@ def test_a_second_run_changes_nothing(spark, awkward_dir, warehouse, job):
 
 def test_archiving_resumes_between_its_two_writes(warehouse, sources):
     warehouse.table(postings.LEDGER_COPY).replace(sources.ledger)
-    archive = partial(postings.archive_accounts, accounts=sources.spark.sql("SELECT 1L AS account_id"))
+    busiest = sources.spark.sql("SELECT 1L AS account_id")
+    archive = partial(postings.archive_accounts, accounts=busiest)
     assert run_until(postings.LEDGER_COPY, warehouse, archive)
     assert warehouse.read(postings.LEDGER_COPY).count() == sources.ledger.count()
     archive(warehouse)
@@ -42,7 +45,8 @@ def test_every_posting_is_loaded_or_quarantined(warehouse, sources):
     postings.load_transaction_fact(warehouse, sources)
     loaded = warehouse.read(postings.FACT_TRANSACTION)
     rejected = warehouse.read(postings.REJECTED_POSTINGS)
-    assert tuples(loaded.select("id").union(rejected.select("id"))) == tuples(sources.ledger.select("id"))
+    stored = loaded.select("id").union(rejected.select("id"))
+    assert tuples(stored) == tuples(sources.ledger.select("id"))
     reasons = {row.reason for row in rejected.collect()}
     assert reasons == {"no account", "no date", "outside calendar", "no account version"}
 

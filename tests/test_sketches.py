@@ -56,7 +56,8 @@ def test_active_customers(spark, folder):
     exact = tuples(run_sql(folder, statement))
     estimated = tuples(sketches.approx_active_customers(spark, folder))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.03, abs=1)
+    true_counts = [row[3] for row in exact]
+    assert [row[3] for row in estimated] == pytest.approx(true_counts, rel=0.03, abs=1)
 
 
 def test_balance_quantiles(spark, folder):

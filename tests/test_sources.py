@@ -11,12 +11,13 @@ from ledgerstar.sources.tables import open_source_database
 from tests.support import tuples
 
 JULY_4 = date(2019, 7, 4)
+LARGEST = Decimal("999999999999.999999")
 READABLE = {
     "1,2,2019-07-04,-3.5,4": (1, 2, JULY_4, Decimal("-3.5"), 4),
     " 007 ,, 20190704 , , ": (7, None, JULY_4, None, None),
     "1,,07/04/2019,-0.0000005,": (1, None, JULY_4, Decimal("-0.000001"), None),
     f"1,,0001-01-01,{'0' * 99}1.0000004{'9' * 99},": (1, None, date.min, Decimal(1), None),
-    f"{'9' * 18},,,999999999999.9999994,": (10**18 - 1, None, None, Decimal("999999999999.999999"), None),
+    f"{'9' * 18},,,999999999999.9999994,": (10**18 - 1, None, None, LARGEST, None),
 }
 UNREADABLE = {
     "blank": [None, "", "   "],
@@ -24,7 +25,7 @@ UNREADABLE = {
     "bad_field_count": ["\t", "1;2;3;4;5", "1,2,2019-07-04,3,50,4", "x" * 5000],
     "bad_id": [",,,,", "ID,,,,", '"1",,,,', "١,,,,", f"{'1' * 19},,,,", "1,-2,bad,,", "1,,,,4\n"],
     "bad_date": ["1,,2019-02-29,bad,", "1,,0000-01-01,,", "1,,2019-7-4,,", "1,,31/12/2019,,"],
-    "bad_amount": [f"1,,,{text}," for text in ("999999999999.9999995", "1" * 60, "+1", "1e3", ".5", "5.")],
+    "bad_amount": [f"1,,,{text}," for text in (f"{LARGEST}5", "1" * 60, "+1", "1e3", ".5", "5.")],
 }
 
 
@@ -38,13 +39,16 @@ def test_readable_lines(spark):
 
 
 def test_unreadable_lines_get_the_first_status_that_applies(spark):
-    expected = {line: (status, *[None] * 5) for status, lines in UNREADABLE.items() for line in lines}
+    expected = {
+        line: (status, *[None] * 5) for status, lines in UNREADABLE.items() for line in lines
+    }
     assert parse(spark, expected) == expected
 
 
 def test_delimited_text_round_trips_and_is_sorted(spark, tmp_path):
-    texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', '"a"', "\\", '\\"', "a\nb", "a\rb", "a\r\nb"]
-    texts += ["\n", "\r", "a\r", "\t", "#x", "﻿x", "a\x00b", "𠮷é ", "null", "x" * 70_000]
+    texts = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', '"a"', "\\", '\\"']
+    texts += ["a\nb", "a\rb", "a\r\nb", "\n", "\r", "a\r"]
+    texts += ["\t", "#x", "\ufeffx", "a\x00b", "𠮷é ", "null", "x" * 70_000]
     rows = [(-number, text, text, 2018 + number % 2) for number, text in enumerate(texts)]
     columns = "id long, middle string, last string"
     path = tmp_path / "export"
@@ -59,6 +63,7 @@ def test_delimited_text_round_trips_and_is_sorted(spark, tmp_path):
 
 def test_sources_from_a_catalog_database_get_the_declared_types(spark):
     spark.sql("CREATE DATABASE operations")
-    spark.sql("SELECT 'ATM' AS Name, 2 AS ID, 0 AS other").write.saveAsTable("operations.src_location_type")
+    stored = spark.sql("SELECT 'ATM' AS Name, 2 AS ID, 0 AS other")
+    stored.write.saveAsTable("operations.src_location_type")
     types = open_source_database(spark, "operations").location_types
     assert (types.dtypes, tuples(types)) == ([("id", "bigint"), ("name", "string")], [(2, "ATM")])

@@ -6,11 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerstar.audits.star import constraint_report
+from ledgerstar.bank.schedule import END_OF_APRIL, INITIAL_LOAD_DAY
+from ledgerstar.bank.snapshot import posted_after
 from ledgerstar.bank.sql import POSTING, snapshot
 from ledgerstar.bank.star import DIM_ACCOUNT, FACT_ACCOUNT_MONTH
 from ledgerstar.jobs.recovery import Interruption
 from ledgerstar.jobs.sql import MERGE_DIM_CUSTOMER_SQL
 from ledgerstar.operators.ordering import ROWS_PER_SLICE_SETTING
+from ledgerstar.plans.initial import run_initial_load
+from ledgerstar.plans.restate import restate_by_arrival
 from ledgerstar.session import run_together
 from ledgerstar.sources.tables import open_sources
 from ledgerstar.storage.tables import Warehouse
@@ -41,7 +45,7 @@ EXPECTED = {
 
 
 def run_with_failures(job_class, sources, folder):
-    """Deliver the feed in three arbitrary parts. The second fails once before each table's write."""
+    """Deliver the feed in three arbitrary parts; the second fails once at each of its tables."""
     (feed,) = job_class.feeds
     rows = sources.table(feed).selectExpr("*", "int(rand(1) * 3) AS part")
     failed = set()
@@ -52,7 +56,8 @@ def run_with_failures(job_class, sources, folder):
             raise Interruption
 
     def run(before_publish=None):
-        job = job_class(Warehouse(sources.spark, str(folder / "warehouse"), before_publish), sources)
+        warehouse = Warehouse(sources.spark, str(folder / "warehouse"), before_publish)
+        job = job_class(warehouse, sources)
         job.start(str(folder)).awaitTermination()
         return job
 
@@ -71,7 +76,8 @@ def run_with_failures(job_class, sources, folder):
 @pytest.fixture(scope="module")
 def results(spark, awkward_dir, tmp_path_factory):
     sources = open_sources(spark, awkward_dir)
-    runs = [partial(run_with_failures, j, sources, tmp_path_factory.mktemp(j.name)) for j in EXPECTED]
+    new_folder = tmp_path_factory.mktemp
+    runs = [partial(run_with_failures, job, sources, new_folder(job.name)) for job in EXPECTED]
     spark.conf.set(ROWS_PER_SLICE_SETTING, 300)
     try:
         return dict(zip(EXPECTED, run_together(spark, *runs), strict=True))
@@ -93,7 +99,8 @@ def test_a_stored_version_keeps_its_key(spark, awkward_dir, warehouse):
     for batch_id, month in enumerate((4, 6, 5)):
         job.apply(batch_id, sources.account_extracts.where(f"month(workday) = {month}"))
         for row in warehouse.read(DIM_ACCOUNT).collect():
-            assert keys.setdefault((row.account_id, row.valid_from), row.account_key) == row.account_key
+            version = row.account_id, row.valid_from
+            assert keys.setdefault(version, row.account_key) == row.account_key
     assert len(set(keys.values())) == len(keys)
 
 
@@ -111,7 +118,10 @@ def test_a_posting_waits_for_its_account_and_then_its_customer(spark, warehouse,
     posting = sources.ledger.where("account_id = 6")
     extract = sources.account_extracts.where("id = 6").replace(1, 2, "customer_id")
     update = sources.customers.selectExpr(
-        "1L AS update_id", "2L AS customer_id", "TIMESTAMP_NTZ'2019-05-01' AS changed_at", "* EXCEPT (id)"
+        "1L AS update_id",
+        "2L AS customer_id",
+        "TIMESTAMP_NTZ'2019-05-01' AS changed_at",
+        "* EXCEPT (id)",
     )
     job = WarehouseStream(warehouse, sources)
     job.prepare()
@@ -120,6 +130,26 @@ def test_a_posting_waits_for_its_account_and_then_its_customer(spark, warehouse,
         feeds = [rows if rows is arriving else rows.limit(0) for rows in (update, extract, posting)]
         job.apply(batch_id, *feeds)
         states += tuples(job.result().select("current_balance", "status", "reason"))
-    assert states == [(25, "held", "missing account"), (25, "held", "missing customer"), (25, "loaded", None)]
-    assert tuples(warehouse.read(FACT_ACCOUNT_MONTH).select("customer_key", "account_key")) == [(2, 6)]
+    assert states == [
+        (25, "held", "missing account"),
+        (25, "held", "missing customer"),
+        (25, "loaded", None),
+    ]
+    keys = warehouse.read(FACT_ACCOUNT_MONTH).select("customer_key", "account_key")
+    assert tuples(keys) == [(2, 6)]
     assert constraint_report(warehouse).where("violations > 0").isEmpty()
+
+
+def test_a_stream_takes_over_from_batch_loads_after_a_restatement(spark, warehouse, tmp_path):
+    folder = write_bank(tmp_path / "bank", tiny_bank())
+    sources = open_sources(spark, folder)
+    job = FactStream(warehouse, sources)
+    run_initial_load(warehouse, sources, INITIAL_LOAD_DAY)
+    with pytest.raises(RuntimeError, match="Restate the fact"):
+        job.prepare()
+    restate_by_arrival(warehouse, sources, INITIAL_LOAD_DAY)
+    job.prepare()
+    job.apply(0, posted_after(sources.ledger, INITIAL_LOAD_DAY))
+    assert_same(job.result().toArrow(), run_sql(folder, sql.STREAM_FACT_MONTHLY_SQL))
+    with pytest.raises(RuntimeError, match="would count again"):
+        restate_by_arrival(warehouse, sources, END_OF_APRIL)

@@ -13,9 +13,8 @@ from ledgerstar.storage.tables import TableSpec
 from tests.support import plan_of, tuples
 
 MARCH, APRIL = date(2019, 3, 31), date(2019, 4, 30)
-SPEC = TableSpec(
-    "fact", "sample", "key long NOT NULL, name varchar(5) NOT NULL, month date NOT NULL", "key", "month"
-)
+COLUMNS = "key long NOT NULL, name varchar(5) NOT NULL, month date NOT NULL"
+SPEC = TableSpec("fact", "sample", COLUMNS, surrogate_key="key", partition_by="month")
 FIRST_ROWS = [(1, "a", MARCH), (2, "a", APRIL), (3, "b", APRIL)]
 
 

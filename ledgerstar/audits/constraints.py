@@ -1,4 +1,4 @@
-"""Key and reference checks on the source tables. Each returns the offenders."""
+"""Constraint checks on the source tables. Each returns the offenders."""
 
 from __future__ import annotations
 

@@ -31,7 +31,9 @@ from ledgerstar.storage.tables import Warehouse
 
 # Two balances are each rounded by up to half a cent.
 ROUNDING_TOLERANCE = "0.01"
-_FIGURES = "struct(current_balance, inflow_amount, outflow_amount)"
+_FIGURES = f"""struct({to_cents("current_balance")} AS current_balance,
+                      CAST(inflow_amount AS {TOTAL}) AS inflow_amount,
+                      CAST(outflow_amount AS {TOTAL}) AS outflow_amount)"""
 
 
 def reconcile(fact: DataFrame, sources: BankSources) -> DataFrame:
@@ -151,8 +153,8 @@ def _differences(pairs: DataFrame) -> DataFrame:
     return pairs.where("stored IS DISTINCT FROM rebuilt").selectExpr(
         *ACCOUNT_MONTH,
         "IF(stored IS NULL, 'missing', 'changed') AS status",
-        f"{to_cents('stored.current_balance')} AS stored_balance",
-        f"{to_cents('rebuilt.current_balance')} AS rebuilt_balance",
+        "stored.current_balance AS stored_balance",
+        "rebuilt.current_balance AS rebuilt_balance",
         f"{delta('inflow_amount')} AS inflow_delta",
         f"{delta('outflow_amount')} AS outflow_delta",
     )

@@ -106,7 +106,10 @@ def _initial_load(args: argparse.Namespace) -> None:
 
 def _workday(args: argparse.Namespace) -> None:
     """Merge the workday's account extract, then refresh the fact."""
-    print(f"{run_workday(*_open(args), args.workday, args.run_time)} fact rows written")
+    warehouse, sources = _open(args)
+    if accounts_on(sources, args.workday).isEmpty():
+        raise SystemExit(f"The account extract of {args.workday} has not arrived")
+    print(f"{run_workday(warehouse, sources, args.workday, args.run_time)} fact rows written")
 
 
 def _merge_accounts(args: argparse.Namespace) -> None:

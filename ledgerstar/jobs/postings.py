@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerstar.bank.accounts import accounts_on, all_accounts
 from ledgerstar.bank.schedule import INITIAL_LOAD_DAY
 from ledgerstar.bank.snapshot import posted_after, posted_through
 from ledgerstar.functions.columns import named
@@ -63,9 +64,9 @@ def archive_vanished_accounts(
     _ensure_ledger_copy(warehouse, sources.ledger)
     (latest,) = sources.account_extracts.selectExpr("max(workday)").first()
     if latest:
-        remaining = sources.account_extracts.where(f"workday = DATE'{latest}'")
-        vanished = sources.accounts.join(remaining, "id", "left_anti")
-        archive_accounts(warehouse, vanished.selectExpr("id AS account_id"))
+        remaining = accounts_on(sources, latest)
+        vanished = all_accounts(sources).join(remaining, "account_id", "left_anti")
+        archive_accounts(warehouse, vanished)
 
     def amounts(rows: DataFrame, archived: bool) -> DataFrame:
         return rows.selectExpr("posted_at", "amount", f"{archived} AS archived")

@@ -45,7 +45,10 @@ def usage_profiles(sources: BankSources) -> DataFrame:
 
 
 def cluster(rows: DataFrame, coordinates: Sequence[str], segments: int) -> DataFrame:
-    """Add ``segment``, from 0, by k-means on the standardised values of some SQL expressions."""
+    """Add ``segment`` by k-means on the standardised values of some SQL expressions.
+
+    Segments are numbered from 0 by their centre's first coordinate.
+    """
     staged = stage(
         rows,
         means=f"array({', '.join(f'avg({value})' for value in coordinates)})",
@@ -57,10 +60,13 @@ def cluster(rows: DataFrame, coordinates: Sequence[str], segments: int) -> DataF
     point = [(F.expr(value) - mean) / (spread or 1.0) for value, mean, spread in scales]
     points = staged.rows.withColumn("features", array_to_vector(F.array(*point)))
     k_means = partial(KMeans, k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    starts = [k_means(seed=seed, predictionCol="segment") for seed in range(STARTS)]
-    models = run_together(rows.sparkSession, *[partial(start.fit, points) for start in starts])
+    fits = [partial(k_means(seed=seed).fit, points) for seed in range(STARTS)]
+    models = run_together(rows.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    segment = numbers[F.col("prediction")].alias("segment")
+    return best.transform(points).select(*rows.columns, segment)
 
 
 def segment_accounts(spark: SparkSession, source_dir: str, segments: int = 5) -> DataFrame:

@@ -116,39 +116,8 @@ def apply_changes(open_versions: DataFrame, changes: DataFrame, rules: HistoryRu
     Returns the given versions and the added ones, whose surrogate key is null. ``is_changed``
     marks the rows that have to be stored, and ``is_new_member`` a member's very first version.
     """
-    timeline = _timeline(open_versions, changes, rules)
-    in_order = f"PARTITION BY {rules.natural_key} ORDER BY _is_change, valid_from"
-    so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
-
-    def changed(name: str) -> str:
-        return rules.differs(name, f"lag({name}) OVER ({in_order})", name)
-
-    flagged = timeline.selectExpr(
-        "*",
-        f"row_number() OVER ({in_order}) = 1 AS _is_first",
-        f"lag(IF(_is_change, valid_from, NULL)) OVER ({in_order}) <=> valid_from AS _is_repeat",
-        f"{_any([changed(name) for name in rules.versioned])} AS _versions",
-        *[f"{changed(name)} AS _overwrites_{name}" for name in rules.overwritten],
-    ).selectExpr(
-        "*", "_is_first OR _versions AS _opens", "_is_first AND _is_change AS is_new_member"
-    )
-
-    def latest(columns: list[str], condition: str) -> str:
-        value = f"CASE WHEN {condition} THEN struct({', '.join(columns)}) END"
-        return f"last({value}, true) OVER ({so_far})"
-
-    # After each row of the timeline: the open version's state, and the change that closes it.
-    fixed = [rules.surrogate_key, *rules.versioned, *rules.carried, "valid_from", "is_new_member"]
-    overwrites = [f"_overwrites_{name}" for name in rules.overwritten]
-    closing = ", ".join(["valid_from", "modified_date", *rules.overwritten, *overwrites])
-    states = flagged.selectExpr(
-        rules.natural_key,
-        f"{latest(fixed, '_opens')} AS _opened",
-        f"{latest(['modified_date', '_is_change'], _any(['_opens', *overwrites]))} AS _touched",
-        *[f"{latest([n], f'_opens OR _overwrites_{n}')} AS _held_{n}" for n in rules.overwritten],
-        f"bool_or(_is_repeat) OVER ({so_far}) AS is_ambiguous",
-        f"lead(struct(_opens, {closing})) OVER ({in_order}) AS _next",
-    )
+    states = _states(_mark_differences(_timeline(open_versions, changes, rules), rules), rules)
+    # A version's last row holds its final state, except for what the closing change overwrites.
     return states.where("_next IS NULL OR _next._opens").selectExpr(
         rules.natural_key,
         *[f"IF(_next._overwrites_{n}, _next.{n}, _held_{n}.{n}) AS {n}" for n in rules.overwritten],
@@ -184,15 +153,64 @@ def _timeline(open_versions: DataFrame, changes: DataFrame, rules: HistoryRules)
     shared = [rules.natural_key, *rules.attributes, "valid_from", "modified_date"]
     stored = open_versions.selectExpr(*shared, rules.surrogate_key, "false AS _is_change")
     incoming = changes.selectExpr(*shared, f"NULL AS {rules.surrogate_key}", "true AS _is_change")
-    start = f"""first(valid_from) OVER (PARTITION BY {rules.natural_key}
-                                        ORDER BY _is_change, valid_from ROWS UNBOUNDED PRECEDING)"""
     return (
         stored.union(incoming)
-        .selectExpr("*", f"{start} AS _start")
+        .selectExpr("*", f"first(valid_from) {_so_far(rules)} AS _start")
         .where("valid_from >= _start")
-        .drop("_start")
     )
 
 
+def _mark_differences(timeline: DataFrame, rules: HistoryRules) -> DataFrame:
+    """Add ``_opens`` for the rows that open a version, and ``_overwrites_<attribute>``.
+
+    A row can be compared with the one before it instead of with the stored version, because that
+    row either became the stored value or counted as equal to it.
+    """
+
+    def changed(name: str) -> str:
+        return rules.differs(name, f"lag({name}) {_in_order(rules)}", name)
+
+    return timeline.selectExpr(
+        "*",
+        f"row_number() {_in_order(rules)} = 1 AS _is_first",
+        f"lag(IF(_is_change, valid_from, NULL)) {_in_order(rules)} <=> valid_from AS _is_repeat",
+        f"{_any([changed(name) for name in rules.versioned])} AS _versions",
+        *[f"{changed(name)} AS _overwrites_{name}" for name in rules.overwritten],
+    ).selectExpr(
+        "*", "_is_first OR _versions AS _opens", "_is_first AND _is_change AS is_new_member"
+    )
+
+
+def _states(marked: DataFrame, rules: HistoryRules) -> DataFrame:
+    """The open version as it stands after each row, and the ``_next`` row.
+
+    Values are wrapped in structs so that a null value is carried forward like any other.
+    """
+
+    def latest(columns: list[str], condition: str) -> str:
+        value = f"CASE WHEN {condition} THEN struct({', '.join(columns)}) END"
+        return f"last({value}) IGNORE NULLS {_so_far(rules)}"
+
+    fixed = [rules.surrogate_key, *rules.versioned, *rules.carried, "valid_from", "is_new_member"]
+    overwrites = [f"_overwrites_{name}" for name in rules.overwritten]
+    closing = ", ".join(["_opens", "valid_from", "modified_date", *rules.overwritten, *overwrites])
+    return marked.selectExpr(
+        rules.natural_key,
+        f"{latest(fixed, '_opens')} AS _opened",
+        f"{latest(['modified_date', '_is_change'], _any(['_opens', *overwrites]))} AS _touched",
+        *[f"{latest([n], f'_opens OR _overwrites_{n}')} AS _held_{n}" for n in rules.overwritten],
+        f"bool_or(_is_repeat) {_so_far(rules)} AS is_ambiguous",
+        f"lead(struct({closing})) {_in_order(rules)} AS _next",
+    )
+
+
+def _in_order(rules: HistoryRules, frame: str = "") -> str:
+    return f"OVER (PARTITION BY {rules.natural_key} ORDER BY _is_change, valid_from {frame})"
+
+
+def _so_far(rules: HistoryRules) -> str:
+    return _in_order(rules, "ROWS UNBOUNDED PRECEDING")
+
+
 def _any(conditions: list[str]) -> str:
     return f"({' OR '.join(conditions) or 'false'})"

@@ -45,9 +45,11 @@ def assign_surrogate_keys(
     slices = _slice_count(rows.sparkSession, row_count)
     position = f"{after}L + (monotonically_increasing_id() & {POSITION_MASK}) + 1"
     if slices == 1:
+        # The count has shown that all rows fit into one small slice.
         return rows.repartition(1).sortWithinPartitions(*order_by).withColumn(key, F.expr(position))
 
     sliced = _with_slice(rows, order_by, _cut_points(rows, order_by, slices, row_count))
+    # This window and the broadcast hold one row per slice.
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy("_slice")

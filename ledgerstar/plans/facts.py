@@ -82,7 +82,10 @@ class ChangeSet:
 
 def stored_dimensions(warehouse: Warehouse) -> DimensionRows:
     """The published rows of the four keyed dimensions."""
-    return {dimension: warehouse.read(dimension.spec) for dimension in DIMENSIONS}
+    tables = {dimension: warehouse.table(dimension.spec) for dimension in DIMENSIONS}
+    if missing := [table.path for table in tables.values() if not table.exists]:
+        raise FileNotFoundError(f"Load the dimensions before the fact: {', '.join(missing)}")
+    return {dimension: table.read() for dimension, table in tables.items()}
 
 
 def lookup_keys(accounts: DataFrame, dimensions: DimensionRows, day: date | None) -> DataFrame:

@@ -18,6 +18,7 @@ from ledgerstar.operators.history import (
     with_open_history,
 )
 from ledgerstar.operators.ordering import assign_surrogate_keys
+from ledgerstar.plans.dimensions import enable_history
 from ledgerstar.storage.scratch import Scratch
 from ledgerstar.storage.tables import Marks, Table, Warehouse
 
@@ -32,6 +33,8 @@ def merge_changes(
     of versions. Closed and opened versions are published together, so no member is ever left
     without an open version.
     """
+    if "valid_to" not in table.schema.names:
+        enable_history(table)
     outcome = apply_changes(versions_on(table.read(), None), changes, rules)
     touched = outcome.where("is_changed OR is_ambiguous")
     return _store_versions(table, touched, rules, rules.surrogate_key, marks)

@@ -86,7 +86,7 @@ def refresh_fact(
     if workday <= since:
         return 0
 
-    first_month = _month_after(since)
+    dimensions, first_month = stored_dimensions(warehouse), _month_after(since)
     arrived = posted_through(sources.ledger, None if see_later_postings else workday)
     seen = dated_through(condensed_ledger(warehouse, arrived, first_month), workday)
     snapshot = monthly_snapshot(
@@ -97,7 +97,7 @@ def refresh_fact(
             scratch,
             snapshot.where(f"last_date > DATE'{since}'"),
             all_accounts(sources) if accounts is None else accounts,
-            stored_dimensions(warehouse),
+            dimensions,
             workday,
         )
         upsert_fact(warehouse, changes, match_on)
@@ -115,6 +115,7 @@ def run_workday(
 ) -> int:
     """One workday's load: merge its account extract, then refresh the extracted accounts.
 
+    The watermark passes over accounts that the extract lacks, so wait until it has arrived whole.
     Returns how many fact rows were written.
     """
     accounts = accounts_on(sources, workday)

@@ -13,7 +13,8 @@ from tests.banks import awkward_bank, write_bank
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A failed task is tried a second time, as on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",

@@ -23,6 +23,18 @@ def test_load_workday_and_check(source_dir, warehouse, capsys):
     assert capsys.readouterr().out.endswith("/date_key=2019-04-30\n")
 
 
+def test_a_workday_waits_for_its_extract(source_dir, warehouse):
+    places = ["--sources", source_dir, "--warehouse", warehouse.root]
+    with pytest.raises(SystemExit, match="has not arrived"):
+        main(["workday", *places, "--workday", "2019-04-29"])
+
+
+def test_a_refresh_needs_a_loaded_warehouse(source_dir, warehouse):
+    places = ["--sources", source_dir, "--warehouse", warehouse.root]
+    with pytest.raises(FileNotFoundError, match="dim_account"):
+        main(["refresh", *places, "--workday", "2019-04-30"])
+
+
 def test_run_writes_a_report(spark, source_dir, tmp_path):
     output = str(tmp_path / "report")
     main(["run", "dormant_accounts", "--sources", source_dir, "--output", output])

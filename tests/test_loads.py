@@ -230,12 +230,14 @@ def test_an_extract_that_contradicts_itself_is_refused(warehouse, bank):
     assert warehouse.table(DIM_ACCOUNT).version == version
 
 
-def test_a_placeholder_is_added_once_and_filled_in_by_a_merge(warehouse, bank):
+@pytest.mark.parametrize("history", [True, False])
+def test_a_placeholder_is_added_once_and_filled_in_by_a_merge(warehouse, bank, history):
     sources = bank()
-    load_dimension(warehouse, ACCOUNT, sources)
+    load_dimension(warehouse, ACCOUNT, sources, history)
     assert [add_inferred_accounts(warehouse, sources.ledger) for _ in range(2)] == [2, 0]
     merge_accounts(warehouse, accounts_on(sources, APR), APR, NOW)
-    assert tuples(warehouse.read(DIM_ACCOUNT).where("account_id = 6")) == [
+    versions = warehouse.read(DIM_ACCOUNT).where("account_id = 6")
+    assert tuples(versions.selectExpr("* EXCEPT (first_posted_at)", "first_posted_at")) == [
         (6, 6, "A-006", None, ALWAYS, APR, NOW, datetime(2019, 4, 30, 12)),
         (10, 6, "A-006", 50, APR, OPEN, NOW, None),
     ]

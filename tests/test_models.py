@@ -102,6 +102,7 @@ def test_segments_are_compact(spark, large_dir):
     points = np.c_[np.log(accounts.per_month), accounts.inflow_share, accounts.atm_share]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(accounts.segment) == set(range(5))
+    assert np.log(accounts.per_month).groupby(accounts.segment).mean().is_monotonic_increasing
     means = np.array([points[accounts.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == accounts.segment).mean() > 0.98

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from ledgerstar.operators.ordering import (
     ROWS_PER_SLICE_SETTING,
@@ -13,6 +14,7 @@ from ledgerstar.operators.ordering import (
     running_totals,
 )
 from ledgerstar.session import small_table
+from ledgerstar.storage.tables import TableSpec
 from tests.support import tuples
 
 
@@ -40,6 +42,22 @@ def test_keys_are_consecutive_in_sort_order(postings, setting, rows_per_slice):
     assert tuples(keyed) == tuples(expected)
 
 
+def test_keys_and_counts_survive_tasks_that_fail_halfway(postings, setting, warehouse):
+    def fail_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    setting(ROWS_PER_SLICE_SETTING, 1000)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    keyed = assign_surrogate_keys(postings.select("id"), "key", ["id"])
+    table = warehouse.table(TableSpec("fact", "keyed", "id long, key long", surrogate_key="key"))
+    assert table.replace(keyed.mapInArrow(fail_first_attempt, keyed.schema)) == 4000
+    assert table.highest_key == 4000
+    assert tuples(table.read()) == [(n, n + 1) for n in range(4000)]
+
+
 def test_keys_survive_a_later_filter(postings, setting):
     setting(ROWS_PER_SLICE_SETTING, 500)
     keyed = assign_surrogate_keys(postings, "key", ["id"])

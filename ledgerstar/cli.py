@@ -9,7 +9,6 @@ from datetime import date, datetime
 
 from ledgerstar.audits.star import constraint_report
 from ledgerstar.bank.accounts import accounts_on
-from ledgerstar.bank.star import STAR_TABLES
 from ledgerstar.catalog import find_jobs
 from ledgerstar.plans.history import merge_accounts
 from ledgerstar.plans.refresh import go_live, refresh_fact, run_workday
@@ -143,11 +142,9 @@ def _check(args: argparse.Namespace) -> int:
 
 
 def _unused(args: argparse.Namespace) -> None:
-    """List the star's data folders that have been replaced, for a retention policy to expire."""
-    warehouse = Warehouse(build_session(), args.warehouse)
-    for spec in STAR_TABLES:
-        for folder in warehouse.table(spec).unused_folders():
-            print(folder)
+    """List the data folders that have been replaced, for a retention policy to expire."""
+    for folder in Warehouse(build_session(), args.warehouse).unused_folders():
+        print(folder)
 
 
 def _stream(args: argparse.Namespace) -> None:

@@ -16,6 +16,10 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def make(self) -> None:
+        """Create the folder, unless it exists."""
+        self._fs.mkdirs(self._new_path(self.path))
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files matching a glob pattern, if there is one."""
         matches = self._fs.globStatus(self._child(pattern))
@@ -56,7 +60,7 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, posixpath.join(parent, f"{label}-{uuid.uuid4().hex}"))
         self._made = self._new_path(self.path)
-        self._fs.mkdirs(self._made)
+        self.make()
 
     def remove(self) -> None:
         """Remove the folder that this object made, with everything in it."""

@@ -8,10 +8,10 @@ import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstar.functions.columns import named
 from ledgerstar.storage.files import TemporaryFolder
+from ledgerstar.storage.parquet import write_and_measure
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,9 +47,7 @@ def stage(rows: DataFrame, path: str | None = None, **figures: str) -> Staged:
     """
     spark = rows.sparkSession
     path = path or new_shared_folder(spark, "staged")
-    observation = Observation()
-    rows.observe(observation, *named(_rows="count(*)", **figures)).write.parquet(path)
-    observed = dict(observation.get)
+    observed = write_and_measure(rows, path, {"_rows": "count(*)", **figures})
     return Staged(spark.read.schema(rows.schema).parquet(path), observed.pop("_rows"), observed)
 
 

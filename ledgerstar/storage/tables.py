@@ -21,10 +21,9 @@ from datetime import date
 from functools import cache
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from ledgerstar.functions.columns import named
 from ledgerstar.operators.changes import upsert_by_key
 from ledgerstar.operators.constraints import (
     ConstraintViolation,
@@ -33,10 +32,14 @@ from ledgerstar.operators.constraints import (
     without_constraints,
 )
 from ledgerstar.storage.files import Folder
+from ledgerstar.storage.parquet import write_and_measure
 from ledgerstar.storage.scratch import new_shared_folder
 
 Marks = Mapping[str, Any]
 
+FOLDERS_PER_MERGE = 100
+_MERGED = "merged_folders"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -168,18 +171,15 @@ class Table:
             # Large partitions are split over many tasks, and small ones make a single file.
             rows = rows.hint("rebalance", partition)
         required = required_columns(schema)
-        measured = named(
-            _rows="count(*)",
-            _highest_key=f"coalesce(max({self.spec.surrogate_key or 0}), 0)",
-            _partitions=f"collect_set({partition or 0})",
+        measures = {
+            "_rows": "count(*)",
+            "_highest_key": f"coalesce(max({self.spec.surrogate_key or 0}), 0)",
+            "_partitions": f"collect_set({partition or 0})",
             **{f"_null_{name}": f"count_if({name} IS NULL)" for name in required},
             **figures,
-        )
-        load, observation = f"load={uuid.uuid4()}", Observation()
-        rows.observe(observation, *measured).write.parquet(
-            posixpath.join(self.path, load), partitionBy=partition
-        )
-        seen = observation.get
+        }
+        load = f"load={uuid.uuid4()}"
+        seen = write_and_measure(rows, posixpath.join(self.path, load), measures, partition)
         if nulls := {name: seen[f"_null_{name}"] for name in required if seen[f"_null_{name}"]}:
             raise ConstraintViolation(f"{self.spec.name}: nulls in required columns: {nulls}")
         if partition:
@@ -221,8 +221,23 @@ class Table:
         return self._store(rows, (), marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
-        """Add rows without rewriting the stored ones; returns how many were written."""
-        return self._store(rows, self.version.folders, marks)
+        """Add rows; returns how many were written."""
+        draft = self.write(rows)
+        self.append_draft(draft, marks)
+        return draft.row_count
+
+    def append_draft(self, draft: Draft, marks: Marks | None = None) -> None:
+        """Add rows that are already written.
+
+        So that a stream does not leave a folder per batch, recent folders are merged once there
+        are many. A merged folder is never merged again.
+        """
+        merged = [name for name in self.mark(_MERGED, []) if name in self.version.folders]
+        recent = [name for name in self.version.folders if name not in merged]
+        if len(recent) >= FOLDERS_PER_MERGE:
+            combined = self.write(self.read_draft(Draft(self.version.ddl, recent)))
+            self.publish(combined, merged, {_MERGED: [*merged, *combined.folders]})
+        self.publish(draft, self.version.folders, marks)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[date], marks: Marks | None = None
@@ -269,9 +284,13 @@ class Table:
 
         They can be expired once no job is writing to the table or reading an older version.
         """
-        pattern = f"load=*/{self.spec.partition_by}=*" if self.spec.partition_by else "load=*"
-        unused = set(Folder(self.spark, self.path).names(pattern)) - set(self.version.folders)
-        return [posixpath.join(self.path, folder) for folder in sorted(unused)]
+        folder = Folder(self.spark, self.path)
+        needed = set(self.version.folders)
+        needed_loads = {name.partition("/")[0] for name in needed}
+        unused = [load for load in folder.names("load=*") if load not in needed_loads]
+        for load in needed_loads - needed:
+            unused += [name for name in folder.names(f"{load}/*=*") if name not in needed]
+        return [posixpath.join(self.path, name) for name in sorted(unused)]
 
     def _alter(self, schema: StructType) -> None:
         if schema != self.schema:
@@ -307,6 +326,12 @@ class Warehouse:
         """A table's stored rows; none if it has never been published."""
         return self.table(spec).read()
 
+    def unused_folders(self) -> list[str]:
+        """:meth:`Table.unused_folders` of every table that has been published."""
+        stored = [name.split("/") for name in Folder(self.spark, self.root).names("*/*/_versions")]
+        tables = [self.table(TableSpec(namespace, name, ddl="")) for namespace, name, _ in stored]
+        return [folder for table in tables for folder in table.unused_folders()]
+
 
 @cache
 def _parse_ddl(ddl: str) -> StructType:

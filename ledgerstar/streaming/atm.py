@@ -88,7 +88,7 @@ class AtmHourlyStream(StreamJob):
         with Scratch(self.spark) as scratch:
             counted = scratch.stage(hours).rows
             hourly.upsert(counted, ["location_id", "hour_start"], draft.figures["months"])
-        visits.publish(draft, visits.version.folders, self.marks(batch_id))
+        visits.append_draft(draft, self.marks(batch_id))
 
     def result(self) -> DataFrame:
         return self.warehouse.read(ATM_HOURLY).drop("date_key")

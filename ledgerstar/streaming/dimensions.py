@@ -59,7 +59,7 @@ class HistoryStream(StreamJob):
         if not draft.row_count:
             return
         if self.lacks(log, batch_id):
-            log.publish(draft, log.version.folders, self.marks(batch_id))
+            log.append_draft(draft, self.marks(batch_id))
 
         changes = self.changes(log.read_draft(draft))
         applied_through = table.mark(CHANGES_THROUGH, "")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerstar.sources.tables import SOURCE_SCHEMAS, BankSources
+from ledgerstar.storage.files import Folder
 from ledgerstar.storage.tables import Marks, Table, Warehouse
 
 
@@ -75,7 +76,9 @@ class StreamJob(ABC):
         return {self._batch_mark: batch_id}
 
     def _read_feed(self, landing_dir: str, feed: str, files_per_batch: int | None) -> DataFrame:
+        folder = Folder(self.spark, posixpath.join(landing_dir, feed))
+        folder.make()
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[feed])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(posixpath.join(landing_dir, feed)).selectExpr(f"struct(*) AS {feed}")
+        return reader.parquet(folder.path).selectExpr(f"struct(*) AS {feed}")

@@ -55,7 +55,7 @@ class OverdraftAlertStream(StreamJob):
             )
             self._store_alerts(batch_id, log, movements, positions)
             if self.lacks(log, batch_id):
-                log.publish(movements, log.version.folders, self.marks(batch_id))
+                log.append_draft(movements, self.marks(batch_id))
             balances.replace(positions.rows, self.marks(batch_id))
 
     def result(self) -> DataFrame:

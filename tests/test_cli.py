@@ -1,7 +1,10 @@
 """The command line, from the first load to a stream."""
 
+from pathlib import Path
+
 import pytest
 
+from ledgerstar.bank.star import STAR_TABLES
 from ledgerstar.cli import main
 from ledgerstar.streaming.atm import ATM_HOURLY
 from tests.banks import tiny_bank, write_bank
@@ -20,7 +23,10 @@ def test_load_workday_and_check(source_dir, warehouse, capsys):
     assert main(["check", "--warehouse", warehouse.root]) == 0
     assert capsys.readouterr().out == "1 fact rows written\n3 fact rows written\n"
     main(["unused", "--warehouse", warehouse.root])
-    assert capsys.readouterr().out.endswith("/date_key=2019-04-30\n")
+    unused = capsys.readouterr().out.splitlines()
+    assert {Path(folder).parent.name for folder in unused} >= {"dim_account", "fact_account_month"}
+    needed = [file for spec in STAR_TABLES for file in warehouse.read(spec).inputFiles()]
+    assert not [folder for folder in unused for file in needed if folder in file]
 
 
 def test_a_workday_waits_for_its_extract(source_dir, warehouse):

@@ -153,3 +153,16 @@ def test_a_stream_takes_over_from_batch_loads_after_a_restatement(spark, warehou
     assert_same(job.result().toArrow(), run_sql(folder, sql.STREAM_FACT_MONTHLY_SQL))
     with pytest.raises(RuntimeError, match="would count again"):
         restate_by_arrival(warehouse, sources, END_OF_APRIL)
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, awkward_dir, warehouse, tmp_path):
+    sources = open_sources(spark, awkward_dir)
+    job = CurrentCustomerStream(warehouse, sources)
+    query = job.start(str(tmp_path / "landing zone"), interval="1 second")
+    try:
+        feed_dir = str(tmp_path / "landing zone" / "src_customer_update")
+        sources.customer_updates.write.parquet(feed_dir, mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(job.result().toArrow(), run_sql(awkward_dir, sql.STREAM_CURRENT_CUSTOMERS_SQL))

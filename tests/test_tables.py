@@ -9,18 +9,19 @@ import pytest
 from ledgerstar.operators.constraints import ConstraintViolation
 from ledgerstar.session import small_table
 from ledgerstar.storage.scratch import Scratch, shared_root, stage
-from ledgerstar.storage.tables import TableSpec
+from ledgerstar.storage.tables import TableSpec, Warehouse
 from tests.support import plan_of, tuples
 
 MARCH, APRIL = date(2019, 3, 31), date(2019, 4, 30)
 COLUMNS = "key long NOT NULL, name varchar(5) NOT NULL, month date NOT NULL"
+PLAIN_COLUMNS = "key long, name string, month date"
 SPEC = TableSpec("fact", "sample", COLUMNS, surrogate_key="key", partition_by="month")
 FIRST_ROWS = [(1, "a", MARCH), (2, "a", APRIL), (3, "b", APRIL)]
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: small_table(spark, values, "key long, name string, month date")
+    return lambda *values: small_table(spark, values, PLAIN_COLUMNS)
 
 
 @pytest.fixture
@@ -56,6 +57,18 @@ def test_upsert_rewrites_only_the_named_partitions(table, rows):
     assert not any(replaced in file for file in table.read().inputFiles())
 
 
+def test_many_appends_are_merged_once(warehouse, rows, monkeypatch):
+    monkeypatch.setattr("ledgerstar.storage.tables.FOLDERS_PER_MERGE", 3)
+    log = warehouse.table(TableSpec("integration", "log", COLUMNS))
+    folders = []
+    for number in range(8):
+        log.append(rows((number, "a", MARCH)), {"batch": number})
+        folders.append(log.version.folders)
+    assert [len(names) for names in folders] == [1, 2, 3, 2, 3, 4, 3, 4]
+    assert folders[3][0] == folders[7][0]
+    assert (tuples(log.read()), log.mark("batch")) == ([(n, "a", MARCH) for n in range(8)], 7)
+
+
 def test_a_filter_on_the_month_prunes_partitions(table):
     plan = plan_of(table.read().where(f"month = DATE'{APRIL}'"))
     assert "PartitionFilters: [isnotnull(month" in plan
@@ -104,6 +117,17 @@ def test_scratch_removes_its_own_files_only(spark):
     assert kept.rows.count() == 3
 
 
+@pytest.mark.parametrize("values", [FIRST_ROWS, []])
+def test_a_lost_listener_event_does_not_stall_a_write(spark, tmp_path, monkeypatch, values):
+    monkeypatch.setattr("ledgerstar.storage.parquet.SECONDS_TO_WAIT_FOR_FIGURES", 0.2)
+    deaf = spark.newSession()
+    stage(deaf.range(1))
+    deaf._jsparkSession.listenerManager().clear()
+    table = Warehouse(deaf, str(tmp_path)).table(SPEC)
+    assert table.replace(small_table(deaf, values, PLAIN_COLUMNS)) == len(values)
+    assert (tuples(table.read()), table.highest_key) == (values, len(values))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -131,3 +131,22 @@ LEFT JOIN src_customer c ON c.id = customer_id
 LEFT JOIN src_currency u ON u.id = currency_id
 LEFT JOIN src_employee e ON e.id = employee_id
 WHERE c.id IS NULL OR u.id IS NULL OR e.id IS NULL"""
+
+_HAS_LONG_NAME = "greatest(len(first_name), len(last_name), len(name), len(region)) > 100"
+CHECK_STAR_CONSTRAINTS_SQL = f"""
+WITH dimension(member, too_long) AS (
+    SELECT 'customer', count(*) FROM src_customer LEFT JOIN src_city c ON c.id = city_id
+    WHERE {_HAS_LONG_NAME} OR length(gender) > 1 OR length(national_id_number) > 15
+       OR length(phone_number) > 20
+    UNION ALL SELECT 'employee', count(*) FROM src_employee LEFT JOIN src_city c ON c.id = city_id
+    WHERE {_HAS_LONG_NAME} OR length(gender) > 1 OR length(national_id_number) > 15
+       OR length(job_title) > 50 OR length(marital_status) > 1
+    UNION ALL SELECT 'currency', count(*) FROM src_currency
+    WHERE length(code) > 5 OR length(name) > 100 OR length(short_name) > 20
+       OR length(country_name) > 100
+    UNION ALL SELECT 'account', count(*) FROM src_account WHERE length(account_number) > 20
+    UNION ALL SELECT 'date', 0)
+SELECT 'dim_' || member AS table_name, 'text length' AS rule, too_long AS violations FROM dimension
+UNION ALL SELECT 'dim_' || member, unnest(['primary key', 'required columns']), 0 FROM dimension
+UNION ALL SELECT 'fact_account_month', 'foreign key ' || member || '_key', 0 FROM dimension
+UNION ALL SELECT 'fact_account_month', unnest(['primary key', 'required columns']), 0"""

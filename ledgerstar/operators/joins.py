@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +9,9 @@ from ledgerstar.session import small_table
 
 # The share of the rows that is looked at to find frequent keys. Results never depend on it.
 SKEW_SAMPLE = 0.01
-# Bounds the list of frequent keys. A key that misses it has under 1 / 10,000 of the rows.
+# A key is frequent only above 1 / 10,000 of the rows, so there are never more than this many.
 MAX_HOT_KEYS = 10_000
-# A frequent key is cut into parts of this many to a shuffle partition, so that they even out.
+# A frequent key is cut into parts of a quarter of a shuffle partition, so that they even out.
 PARTS_PER_PARTITION = 4
 
 
@@ -84,9 +82,10 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def _hot_keys(rows: DataFrame, key: str, parts: int) -> DataFrame:
     """The keys that fill more than one of ``parts`` equal parts, and how many as ``_salts``."""
-    counts = rows.select(key).sample(SKEW_SAMPLE, seed=0).dropna().rollup(key).count()
-    largest = dict(counts.where("count > 1").orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    sampled = largest.pop(None, 0)
-    salts = [(value, math.ceil(parts * count / sampled)) for value, count in largest.items()]
-    columns = f"{key} {rows.schema[key].dataType.simpleString()}, _salts int"
-    return small_table(rows.sparkSession, [pair for pair in salts if pair[1] > 1], columns)
+    counts = rows.select(key).sample(SKEW_SAMPLE, seed=0).dropna().groupBy(key).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    hot = counts.where("count > 1").where(share > 1 / min(parts, MAX_HOT_KEYS))
+    # Both sides of the join must see the same sample, so its outcome is fixed here.
+    salts = hot.select(key, F.ceil(share * parts)).collect()
+    columns = f"{key} {rows.schema[key].dataType.simpleString()}, _salts bigint"
+    return small_table(rows.sparkSession, salts, columns)

@@ -88,7 +88,9 @@ def refresh_fact(
 
     dimensions, first_month = stored_dimensions(warehouse), _month_after(since)
     arrived = posted_through(sources.ledger, None if see_later_postings else workday)
-    seen = dated_through(condensed_ledger(warehouse, arrived, first_month), workday)
+    # A repair goes back to the ledger itself, and leaves the balances brought forward alone.
+    postings = arrived if watermark else condensed_ledger(warehouse, arrived, first_month)
+    seen = dated_through(postings, workday)
     snapshot = monthly_snapshot(
         with_atm_flag(seen, sources), first_month, last_date="max(transaction_date)"
     )

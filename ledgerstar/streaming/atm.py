@@ -11,7 +11,7 @@ from ledgerstar.functions.columns import named
 from ledgerstar.functions.money import total
 from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.tables import open_sources
-from ledgerstar.storage.scratch import Scratch
+from ledgerstar.storage.scratch import Scratch, Staged
 from ledgerstar.storage.tables import Table, TableSpec, Warehouse
 from ledgerstar.streaming.job import StreamJob
 from ledgerstar.streaming.replay import replay_in_order
@@ -109,14 +109,22 @@ class AtmBurstStream(StreamJob):
         if not self.lacks(runs, batch_id):
             return
         withdrawals = atm_withdrawals(postings.where("account_id IS NOT NULL"), self.sources)
-        reach = f"min(posted_at) - {_PAUSE}"
-        since, first_month = withdrawals.selectExpr(f"string({reach})", _month_end(reach)).first()
-        if since is None:
-            return
-        is_reopened = f"last_posted_at >= TIMESTAMP_NTZ'{since}'"
+        reach = f"min(first_posted_at) - {_PAUSE}"
+        with Scratch(self.spark) as scratch:
+            singles = scratch.stage(
+                _as_runs(withdrawals), since=f"string({reach})", first_month=_month_end(reach)
+            )
+            if singles.row_count:
+                self._extend_runs(batch_id, runs, singles, scratch)
+
+    def result(self) -> DataFrame:
+        return self.warehouse.read(ATM_BURSTS).drop("date_key")
+
+    def _extend_runs(self, batch_id: int, runs: Table, singles: Staged, scratch: Scratch) -> None:
+        is_reopened = f"last_posted_at >= TIMESTAMP_NTZ'{singles.figures['since']}'"
 
         def reopened_months(table: Table) -> set[date]:
-            return {month for month in table.partitions if month >= first_month}
+            return {month for month in table.partitions if month >= singles.figures["first_month"]}
 
         def replace_reopened(table: Table, rows: DataFrame) -> None:
             months = reopened_months(table)
@@ -124,13 +132,9 @@ class AtmBurstStream(StreamJob):
             table.replace_partitions(kept.union(table.conform(rows)), months, self.marks(batch_id))
 
         reopened = runs.read(reopened_months(runs)).where(is_reopened).drop("date_key")
-        with Scratch(self.spark) as scratch:
-            merged = scratch.stage(merge_runs(reopened.unionByName(_as_runs(withdrawals)))).rows
-            replace_reopened(self.warehouse.table(ATM_BURSTS), _bursts(merged))
-            replace_reopened(runs, merged)
-
-    def result(self) -> DataFrame:
-        return self.warehouse.read(ATM_BURSTS).drop("date_key")
+        merged = scratch.stage(merge_runs(reopened.unionByName(singles.rows))).rows
+        replace_reopened(self.warehouse.table(ATM_BURSTS), _bursts(merged))
+        replace_reopened(runs, merged)
 
 
 def merge_runs(pieces: DataFrame) -> DataFrame:

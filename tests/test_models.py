@@ -11,7 +11,12 @@ from ledgerstar.models.atm_demand import forecast_atm_withdrawals
 from ledgerstar.models.dormancy import predict_dormancy
 from ledgerstar.models.overdrawn import predict_overdrawn_accounts
 from ledgerstar.models.segments import segment_accounts
-from ledgerstar.models.unusual_months import score_unusual_account_months
+from ledgerstar.models.unusual_months import (
+    PRIOR_MONTHS,
+    PRIOR_VARIANCE,
+    SIGNALS,
+    score_unusual_account_months,
+)
 from tests.banks import awkward_bank, tiny_bank, write_bank
 from tests.support import assert_same, run_sql, tuples
 
@@ -109,6 +114,21 @@ def test_segments_are_compact(spark, large_dir):
     assert distances[np.arange(len(points)), accounts.segment].sum() < 0.35 * (points**2).sum()
 
 
+def test_scores_equal_leaving_each_month_out_in_turn(spark, awkward_dir):
+    scored = score_unusual_account_months(spark, awkward_dir).toArrow().to_pandas()
+    months = f"WITH {POSTING} SELECT DISTINCT account_id, date_key FROM posting WHERE in_calendar"
+    assert len(scored) == run_sql(awkward_dir, f"{months} AND {KNOWN}").num_rows
+    assert scored.sort_values("priority").score.is_monotonic_decreasing
+    for _, account in scored.groupby("account_id"):
+        sizes = np.log1p(account[list(SIGNALS)].astype(float).abs().to_numpy())
+        for position, score in enumerate(account.score):
+            others = np.delete(sizes, position, axis=0)
+            trust = len(others) / (len(others) + PRIOR_MONTHS)
+            spread = np.sqrt(trust * others.var(axis=0) + (1 - trust) * PRIOR_VARIANCE)
+            deviations = trust * (sizes[position] - others.mean(axis=0)) / spread
+            assert score == pytest.approx(np.sqrt((deviations**2).mean()), abs=1e-6)
+
+
 def test_planted_months_rank_first(spark, tmp_path):
     """Account 1 is small and account 2 large; each has one month out of character."""
     movements = [(1, 5, -900, 2)] * 6 + [(2, 9, 9_000_000, 1), (3, 1, 10**9, 1)]

@@ -28,7 +28,8 @@ def lookup(
 
     The table is broadcast if its estimated size is within the session's broadcast limit.
     Otherwise both sides are shuffled, with the rows of frequent and null keys spread over many
-    tasks; finding those keys takes one pass over the key column.
+    tasks; finding those keys takes one pass over the key column. Identical rows stay together, so
+    keep their id in ``rows`` even if nothing else needs it.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``where`` is a further join condition
     on the columns of both sides. In a chain of lookups, pass the chain's input as ``skew_from``

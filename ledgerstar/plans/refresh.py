@@ -85,6 +85,8 @@ def refresh_fact(
     since = max(watermark or stored or date.min, CALENDAR_START - ONE_DAY)
     if workday <= since:
         return 0
+    if stored and workday < stored and _month_after(workday) <= workday:
+        raise ValueError(f"A repair that ends in mid-month would undo what was loaded to {stored}")
 
     dimensions, first_month = stored_dimensions(warehouse), _month_after(since)
     arrived = posted_through(sources.ledger, None if see_later_postings else workday)

@@ -78,7 +78,7 @@ def flows_by_historical_region(spark: SparkSession, source_dir: str) -> DataFram
     ``moved_transactions`` counts the postings that the customer table alone would put elsewhere.
     """
     sources = open_sources(spark, source_dir)
-    postings = dated_in_calendar(sources.ledger).select("account_id", "transaction_date", "amount")
+    postings = dated_in_calendar(sources.ledger).drop("location_id", "posted_at")
     owners = all_accounts(sources).select("account_id", "customer_id", "currency_id")
     days = (
         lookup(postings, owners, "account_id", "inner")

@@ -40,7 +40,7 @@ def calendar_activity_profile(spark: SparkSession, source_dir: str) -> DataFrame
 def weekly_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flows per week and currency, once in weeks that begin on Sunday and once in ISO weeks."""
     sources = open_sources(spark, source_dir)
-    postings = dated_in_calendar(sources.ledger).select("account_id", "transaction_date", "amount")
+    postings = dated_in_calendar(sources.ledger).drop("location_id", "posted_at")
     currencies = all_accounts(sources).select("account_id", "currency_id")
     weeks = f"""stack(2, 'sunday', year(day), tinyint({sunday_week("day", "year")}),
                          'iso', {iso_year("day")}, tinyint(weekofyear(day)))"""

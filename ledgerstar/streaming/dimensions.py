@@ -7,8 +7,9 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.bank.accounts import ACCOUNT_HISTORY, extract_changes
-from ledgerstar.bank.customers import CUSTOMER_HISTORY, daily_changes, with_city
+from ledgerstar.bank.customers import CUSTOMER_HISTORY, EDIT_ORDER, daily_changes, with_city
 from ledgerstar.bank.star import ACCOUNT, CUSTOMER, Dimension
+from ledgerstar.operators.changes import last_per_group
 from ledgerstar.operators.history import HistoryRules
 from ledgerstar.plans.customers import LAST_EDIT_COLUMNS, keep_latest_edits
 from ledgerstar.plans.dimensions import load_dimension
@@ -116,7 +117,8 @@ class CurrentCustomerStream(StreamJob):
     def apply(self, batch_id: int, updates: DataFrame) -> None:
         table = self.warehouse.table(DIM_CURRENT_CUSTOMER)
         if self.lacks(table, batch_id):
-            keep_latest_edits(table, with_city(updates, self.sources.cities), self.marks(batch_id))
+            latest = last_per_group(updates, ["customer_id"], EDIT_ORDER)
+            keep_latest_edits(table, with_city(latest, self.sources.cities), self.marks(batch_id))
 
     def result(self) -> DataFrame:
         return self.warehouse.read(DIM_CURRENT_CUSTOMER).drop("update_id")

@@ -106,6 +106,8 @@ def test_load_then_refresh_merge_and_repair(warehouse, bank):
         assert fact_rows(warehouse) == [*FIRST_FACT, *END_OF_APRIL_ROWS]
     assert closed_files < set(warehouse.read(FACT_ACCOUNT_MONTH).inputFiles())
     assert refresh_fact(warehouse, sources, MID_APRIL) == 0
+    with pytest.raises(ValueError, match="would undo"):
+        refresh_fact(warehouse, sources, MID_APRIL, watermark=FEB)
 
     rebuilt = monthly_snapshot(sources.ledger.where("account_id = 3"))
     stale = stale_rows(warehouse.read(FACT_ACCOUNT_MONTH), rebuilt)

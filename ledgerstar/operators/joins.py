@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ def lookup(
     key: str,
     how: str = "left",
     *,
+    spread_by: str | Sequence[str] | None = None,
     where: str | None = None,
     skew_from: DataFrame | None = None,
 ) -> DataFrame:
@@ -28,8 +31,9 @@ def lookup(
 
     The table is broadcast if its estimated size is within the session's broadcast limit.
     Otherwise both sides are shuffled, with the rows of frequent and null keys spread over many
-    tasks; finding those keys takes one pass over the key column. Identical rows stay together, so
-    keep their id in ``rows`` even if nothing else needs it.
+    tasks; finding those keys takes one pass over the key column. Rows are spread by the columns in
+    ``spread_by``, which should tell them apart. The default is all columns, and then none of them
+    can be pruned from the scan.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``where`` is a further join condition
     on the columns of both sides. In a chain of lookups, pass the chain's input as ``skew_from``
@@ -44,8 +48,9 @@ def lookup(
     hot_keys = F.broadcast(_hot_keys(rows if skew_from is None else skew_from, key, parts))
     # The salt comes from the row's content, so a retried task sends each row to the same place.
     salts = F.expr(f"IF({key} IS NULL, {parts}, coalesce(_salts, 1))")
+    identity = [spread_by] if isinstance(spread_by, str) else spread_by or rows.columns
     salted = rows.join(hot_keys, key, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+        *rows.columns, F.pmod(F.xxhash64(*identity), salts).alias("_salt")
     )
     copies = (
         table.join(hot_keys.withColumnRenamed(key, "_table_key"), "_table_key", "left")

@@ -16,6 +16,11 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's absolute URI, for libraries that do not know Hadoop's default store."""
+        return self._fs.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def make(self) -> None:
         """Create the folder, unless it exists."""
         self._fs.mkdirs(self._new_path(self.path))
@@ -40,11 +45,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Like :meth:`create`, in UTF-8."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         pending, target = self._child(f"_pending-{uuid.uuid4().hex}"), self._child(name)
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(pending, target):

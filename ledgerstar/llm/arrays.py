@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -40,3 +41,10 @@ def join_lists(lists: pa.ListArray, picks: np.ndarray, offsets: np.ndarray) -> p
     """Row ``i`` is the lists ``picks[offsets[i]:offsets[i + 1]]``, one after the other."""
     picked = lists.take(picks)
     return list_array(picked.offsets.to_numpy()[offsets], picked.values)
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of all texts in a row, and the offsets of the texts in it."""
+    whole = list_array(np.array([0, len(texts)]), texts.cast(pa.binary()))
+    data = np.frombuffer(pc.binary_join(whole, b"")[0].as_py(), np.uint8)
+    return data, offsets_of(pc.binary_length(texts).to_numpy())

@@ -10,31 +10,31 @@ from __future__ import annotations
 
 import heapq
 import json
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
-from ledgerstar.llm.arrays import join_lists, list_array, offsets_of, run_starts
+from ledgerstar.llm.arrays import (
+    bytes_of,
+    first_of_run,
+    join_lists,
+    list_array,
+    offsets_of,
+    run_starts,
+)
 from ledgerstar.llm.inputs import read_vocabulary, whole_text
+from ledgerstar.llm.pretokens import split_words
 from ledgerstar.llm.tasks import MEGABYTE, Columns, map_blocks
 
-TEXT_PER_INDEX = 8 * MEGABYTE
+TEXT_PER_INDEX = 6 * MEGABYTE
 NONE = -1
 
-# The byte-level split into words, for ASCII. Other text needs the tokenizer's Unicode tables.
-_ASCII_WORDS = re.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
-)
-_UNICODE_WORDS = ByteLevel(add_prefix_space=False)
-
 
 def encode_texts(
     documents: DataFrame, tokenizer_path: str | None = None, carry: Sequence[str] = ("doc_id",)
@@ -144,16 +144,10 @@ class Vocabulary:
         return np.where(self.sorted_pairs[found] == pairs, self.sorted_ranks[found], NONE)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Equal chunks are split once, and equal words are merged once."""
-        chunks, chunk_offsets = _chunks(texts)
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
-        specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        split = pa.array((_words(chunk, specials) for chunk in distinct), pa.list_(pa.string()), size=len(distinct))
-        words = split.values.dictionary_encode()
-        word_ids = _PairIndex(self, words.dictionary).merge_all()
-        chunk_ids = join_lists(word_ids, words.indices, split.offsets.to_numpy())
-        return join_lists(chunk_ids, chunks.indices, chunk_offsets)
+        """The ids of each text. Equal words are merged once."""
+        words, offsets = split_words(texts, self.special_ids)
+        words = words.dictionary_encode()
+        return join_lists(_PairIndex(self, words.dictionary).merge_all(), words.indices, offsets)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids."""
@@ -172,7 +166,7 @@ class _PairIndex:
     """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
-        data, self.offsets = _bytes_of(words)
+        data, self.offsets = bytes_of(words)
         self.vocabulary = vocabulary
         self.symbols = vocabulary.byte_ids[data]
         self.following, self.preceding = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
@@ -234,34 +228,6 @@ class _PairIndex:
             self.occurrences[rank].append(at[start:end])
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 of all texts in a row, and the offsets of the texts in it."""
-    whole = list_array(np.array([0, len(texts)]), texts.cast(pa.binary()))
-    data = np.frombuffer(pc.binary_join(whole, b"")[0].as_py(), np.uint8)
-    return data, offsets_of(pc.binary_length(texts).to_numpy())
-
-
-def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts wherever a blank or line feed follows visible ASCII, which no word spans."""
-    data, offsets = _bytes_of(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks.dictionary_encode(), cuts.searchsorted(offsets)
-
-
-def _words(chunk: str, specials: re.Pattern) -> list[str]:
-    parts = specials.split(chunk)
-    if len(parts) > 1:
-        split = ([part] if n % 2 else _words(part, specials) for n, part in enumerate(parts))
-        return list(chain.from_iterable(split))
-    if chunk.isascii():
-        return _ASCII_WORDS.findall(chunk)
-    return [chunk[start:end] for _, (start, end) in _UNICODE_WORDS.pre_tokenize_str(chunk)]
-
-
 def _byte_alphabet() -> list[str]:
     """How tokenizer files spell each byte: as itself if visible, else by a letter from U+0100."""
     spare = iter(range(0x100, 0x200))
@@ -272,14 +238,12 @@ def _byte_alphabet() -> list[str]:
 def _require_plain_byte_level(file: dict) -> None:
     model, splitter = file["model"], file["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    added = file["added_tokens"]
     if (
         (model["type"], splitter.get("type"), file["normalizer"]) != ("BPE", "ByteLevel", None)
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(map(model.get, options))
-        or any(
-            token["single_word"] or token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"])
-            for token in file["added_tokens"]
-        )
+        or any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
     ):
-        raise ValueError("Only byte-level BPE without normalisation or further options is supported")
+        raise ValueError("Only byte-level BPE without a normaliser or further options is supported")

@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.columns import named
-from ledgerstar.llm.arrays import run_starts
-from ledgerstar.llm.arrays import list_array
+from ledgerstar.llm.arrays import list_array, run_starts
 from ledgerstar.llm.inputs import one_row_per_id, whole_text
 from ledgerstar.llm.links import LINK_SUMMARY, link_classes, summarise_links, with_originals
 from ledgerstar.llm.tasks import MEGABYTE, Columns, Workspace, map_blocks, map_groups, task_count

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import batched
 
@@ -72,6 +74,8 @@ class _Encoder:
     """A tokenizer that, if it ignores white space, is asked about each different word once."""
 
     def __init__(self, file: str):
+        # A task has one core, and more threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         settings = {**json.loads(file), "truncation": None, "padding": None}
         self._tokenizer = Tokenizer.from_str(json.dumps(settings))
         whole, by_word = self._ask([_SPACING_PROBE]), self._ask(_SPACING_PROBE.split())
@@ -94,7 +98,7 @@ class _Encoder:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return join_lists(ids.take(entry), words.codes, words.offsets)
 
-    def _ask(self, texts) -> pa.ListArray:
+    def _ask(self, texts: Sequence[str]) -> pa.ListArray:
         lists = (
             encoding.ids
             for some in batched(texts, TEXTS_PER_CALL)

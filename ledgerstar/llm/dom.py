@@ -24,7 +24,9 @@ SILENT_TAGS = frozenset(
     video""".split()
 )
 # Elements without an end tag, and those that only frame the page.
-IGNORED_TAGS = frozenset("area base body col embed head html img input link meta source track wbr".split())
+IGNORED_TAGS = frozenset(
+    "area base body col embed head html img input link meta source track wbr".split()
+)
 # The open elements that a start tag closes, besides a paragraph.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -78,7 +80,8 @@ class Node:
     def is_built_like(self, other: Node) -> bool:
         """Whether the two subtrees differ only in their text."""
         return (
-            (self.label, self.role, len(self.children)) == (other.label, other.role, len(other.children))
+            (self.label, self.role) == (other.label, other.role)
+            and len(self.children) == len(other.children)
             and all(map(Node.is_built_like, self.children, other.children))
         )
 
@@ -162,7 +165,8 @@ class _TreeBuilder(HTMLParser):
         node = self._open.pop()
         siblings = self._open[-1].children
         # Nameless containers are told apart only by their position, so they are never folded.
-        if siblings and node.label not in ("div", "section", "td") and node.is_built_like(siblings[-1]):
+        can_repeat = siblings and node.label not in ("div", "section", "td")
+        if can_repeat and node.is_built_like(siblings[-1]):
             for earlier, later in zip(siblings[-1].walk(), node.walk(), strict=True):
                 earlier.blocks += later.blocks
         elif node.blocks or node.children:
@@ -180,7 +184,8 @@ def _describe(tag: str, attributes: tuple[tuple[str, str | None], ...]) -> tuple
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = sorted({word.lower() for word in _WORD.findall(names)})
     kinds = (tag, values.get("role"), values.get("itemprop"))
-    if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
+    is_marked_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    if is_marked_hidden or _INVISIBLE.search(values.get("style", "")):
         role = "hidden"
     elif "main" in kinds:
         role = "main"

@@ -34,7 +34,7 @@ _CHARACTER_KINDS = (
 )
 _KINDS = len(_CHARACTER_KINDS) + 1
 _KIND_OF_BYTE = np.array(
-    [sum(n for n, kind in enumerate(_CHARACTER_KINDS, 1) if chr(byte) in kind) for byte in range(256)],
+    [sum(n for n, kind in enumerate(_CHARACTER_KINDS, 1) if chr(b) in kind) for b in range(256)],
     np.int32,
 )
 TEXT_FEATURES = _KINDS + 5 + WORD_BUCKETS
@@ -44,7 +44,8 @@ def with_views(documents: DataFrame) -> DataFrame:
     """``doc_id``, the ``content`` features of the whole text, and hashed ``metadata`` values."""
     size_class = "floor(log2(greatest(double(n_chars), 0) + 1))"
     values = {"source": "source", "lang": "lang", "size": size_class}
-    buckets = [F.expr(f"pmod(hash('{name}', {value}), {METADATA_BUCKETS})") for name, value in values.items()]
+    hashes = (f"pmod(hash('{name}', {sql}), {METADATA_BUCKETS})" for name, sql in values.items())
+    buckets = map(F.expr, hashes)
     described = documents.select("doc_id", F.array(*buckets).alias("metadata"), "text")
     carry = ["doc_id", "metadata"]
     return map_blocks(described, _content, "content array<float>", carry=carry, sized_by="text")
@@ -80,7 +81,8 @@ def _content(block: pa.RecordBatch) -> Columns:
     of_words = np.stack(counts, axis=1) / np.maximum(words.counts, 1)[:, None]
     shape = SHAPE_WEIGHT * np.sqrt(np.hstack([characters, of_words]))
     matrix = np.hstack([shape, np.sqrt(_shares(words.counts, buckets, WORD_BUCKETS))])
-    return {"content": list_array(np.arange(texts + 1) * TEXT_FEATURES, matrix.astype(np.float32).ravel())}
+    flat = matrix.astype(np.float32).ravel()
+    return {"content": list_array(np.arange(texts + 1) * TEXT_FEATURES, flat)}
 
 
 def _shares(lengths: np.ndarray, kind: np.ndarray, kinds: int) -> np.ndarray:

@@ -131,10 +131,11 @@ def jaccard_join(
         trie = work.stage(_node_sizes(leaves, climbs)).rows
         climbed = _climb(leaves, trie, forest).join(originals.drop("paths", "original"), "doc_id")
         placed = work.stage(_in_blocks(work.stage(climbed).rows, block_shingles)).rows
-        seats = work.stage(_seats(work.stage(_block_pairs(leaves, placed, climbs)).rows, block_shingles)).rows
+        pairs = work.stage(_block_pairs(leaves, placed, climbs)).rows
+        seats = work.stage(_seats(pairs, block_shingles)).rows
         seated = placed.join(seats, "block").join(texts, "doc_id")
         verified = map_groups(
-            seated.select("host", "turn", "is_host", "doc_id", "copies", "text").groupBy("host", "turn"),
+            seated.drop("block", "climb").groupBy("host", "turn"),
             partial(_verify, forest=forest),
             LINK_SUMMARY,
         )
@@ -232,7 +233,7 @@ def _block_pairs(leaves: DataFrame, placed: DataFrame, climbs: range) -> DataFra
 
 
 def _seats(pairs: DataFrame, block_shingles: int) -> DataFrame:
-    """Which blocks each task reads. A host takes its guests in turns, a block's weight at a time."""
+    """Which blocks each task reads. A host takes its guests in turns of a block's weight."""
     before = "sum(guest.weight) OVER (PARTITION BY host ORDER BY guest) - guest.weight"
     return (
         pairs.withColumn("turn", F.expr(f"({before}) div {block_shingles}"))
@@ -262,7 +263,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     text, position = words.windows(width)
     runs = np.lib.stride_tricks.sliding_window_view(words.codes, width)
     runs = np.ascontiguousarray(runs[words.offsets[text] + position])
-    spelled = pa.Array.from_buffers(pa.binary(runs[0].nbytes), len(runs), [None, pa.py_buffer(runs)])
+    buffers = [None, pa.py_buffer(runs)]
+    spelled = pa.Array.from_buffers(pa.binary(runs[0].nbytes), len(runs), buffers)
     numbers = spelled.dictionary_encode().indices.to_numpy().astype(np.int64)
     pairs = np.sort(numbers * len(texts) + text)
     shingle, text = np.divmod(pairs[run_starts(pairs)], len(texts))

@@ -139,7 +139,8 @@ def near_duplicate_vectors(
     ids, sample = vectors.sample(sample_size)
     wanted = math.ceil(math.sqrt(vectors.count / vectors_per_cell))
     index = MultiIndex.fit(sample, min(wanted, len(sample) // SAMPLES_PER_CENTROID + 1), threshold)
-    index = _tuned(index, vectors, ids[:tuning_vectors], _units(sample[:tuning_vectors]), target_recall)
+    probes = ids[:tuning_vectors], _units(sample[:tuning_vectors])
+    index = _tuned(index, vectors, *probes, target_recall)
 
     with Workspace(embeddings.sparkSession) as work:
         placed = map_blocks(
@@ -155,7 +156,8 @@ def near_duplicate_vectors(
         visits = originals.selectExpr("*", "posexplode(cells) AS (step, cell)")
         tiles = _tiles(visits, work.stage(_cuts(visits, tile_size)).rows)
         verified = map_groups(tiles.groupBy("cell", "row", "column"), index.verify, LINK_SUMMARY)
-        return stage(link_classes(members, "vec_id", work.stage(verified).rows).union(unusable)).rows
+        linked = link_classes(members, "vec_id", work.stage(verified).rows)
+        return stage(linked.union(unusable)).rows
 
 
 def _tuned(
@@ -173,13 +175,16 @@ def _tuned(
     return index
 
 
-def _measured_recall(index: MultiIndex, vectors: Vectors, ids: np.ndarray, units: np.ndarray) -> float:
+def _measured_recall(
+    index: MultiIndex, vectors: Vectors, ids: np.ndarray, units: np.ndarray
+) -> float:
     """Of the links that brute force finds for some vectors, the share that the index finds."""
     cells = index.traverse(units)
 
     def count(block: pa.RecordBatch) -> Columns:
         others = _units(as_matrix(block["embedding"], index.dimension))
-        linked = (units @ others.T >= index.threshold) & (ids[:, None] != block["vec_id"].to_numpy())
+        is_other = ids[:, None] != block["vec_id"].to_numpy()
+        linked = is_other & (units @ others.T >= index.threshold)
         has_link = linked.any(axis=0)
         left, right = np.nonzero(linked[:, has_link])
         found = _meet(cells, left, index.traverse(others[has_link]), right)
@@ -193,13 +198,15 @@ def _measured_recall(index: MultiIndex, vectors: Vectors, ids: np.ndarray, units
         block_size=VECTORS_PER_BLOCK * index.dimension,
     )
     links, found = counted.agg(F.sum("links"), F.sum("found")).first()
-    log.info("Visits to %d of %d cells find %d of %d links", index.visits, index.cells, found, links)
+    log.info("%d of %d cells give %d of %d links", index.visits, index.cells, found, links)
     return found / links if links else 1.0
 
 
 def _cuts(visits: DataFrame, tile_size: int) -> DataFrame:
     """Into how many ``rows`` each cell's residents are cut, and ``columns`` its visitors."""
-    sizes = named(rows=f"ceil(count_if(step = 0) / {tile_size})", columns=f"ceil(count(*) / {tile_size})")
+    sizes = named(
+        rows=f"ceil(count_if(step = 0) / {tile_size})", columns=f"ceil(count(*) / {tile_size})"
+    )
     return visits.groupBy("cell").agg(*sizes).where("rows > 0")
 
 

@@ -162,7 +162,9 @@ def _places(keyed: DataFrame, row_count: int) -> DataFrame:
     )
 
 
-def _brute_force(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+def _brute_force(
+    vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> DataFrame:
     dimension = queries.shape[1]
 
     def search(block: pa.RecordBatch) -> Columns:
@@ -175,7 +177,8 @@ def _brute_force(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray,
 
 def _reach(places: DataFrame, truth: DataFrame, target_recall: float) -> int:
     """How far to each side the windows must go to hold that share of the true neighbours."""
-    origins = places.where("stored = 0").selectExpr("curve", "vec_id AS query_id", "place AS origin")
+    asking = places.where("stored = 0")
+    origins = asking.selectExpr("curve", "vec_id AS query_id", "place AS origin")
     # There is a row for each tuning query, neighbour and curve, however large the input is.
     wanted = origins.join(F.broadcast(truth), "query_id")
     nearest_curve = (

@@ -23,6 +23,7 @@ from ledgerstar.storage.scratch import stage
 
 # ``open_fill`` is set on the first item of each bin that goes on to the next level.
 _PLACES = "part bigint, bin bigint, offset bigint, open_fill bigint"
+_MOVES = f"item bigint, {_PLACES}"
 
 
 def pack_pieces(
@@ -67,7 +68,7 @@ def pack_pieces(
             leftovers = levels[-1].where("open_fill > 0").selectExpr(
                 f"part div {fan_in} AS part", "bin AS item", "open_fill AS length"
             )
-            merged = map_groups(leftovers.groupBy("part"), packer.pack_bins, f"item bigint, {_PLACES}")
+            merged = map_groups(leftovers.groupBy("part"), packer.pack_bins, _MOVES)
             levels.append(work.stage(merged).rows)
         final = levels.pop()
         while levels:
@@ -126,7 +127,8 @@ class _Packer:
         is_open = fill < self.nearly_full * self.capacity
         is_open[np.argsort(fill, kind="stable")[self.max_open :]] = False
         open_fill = np.where(is_open[bins] & (offsets == 0), fill[bins], 0)
-        return items, {"part": items["part"], "bin": bins, "offset": offsets, "open_fill": open_fill}
+        places = {"bin": bins, "offset": offsets, "open_fill": open_fill}
+        return items, {"part": items["part"], **places}
 
 
 def _follow(places: DataFrame, above: DataFrame) -> DataFrame:

@@ -61,14 +61,17 @@ def score_quality(
     with Workspace(documents.sparkSession) as work:
         viewed = work.stage(with_views(rows).join(known, "doc_id", "left"), labelled="count(label)")
         labelled = viewed.rows.where("label IS NOT NULL")
-        sample = bounded_sample(labelled, "doc_id", max_labelled, viewed.figures["labelled"]).toArrow()
+        count = viewed.figures["labelled"]
+        sample = bounded_sample(labelled, "doc_id", max_labelled, count).toArrow()
         lessons = [sample.slice(0, 0)] * len(_VIEWS)
         model = Ensemble.fit(sample, lessons)
         for exchange in range(exchanges):
             # Each exchange draws on its own share of the corpus, so no document is taught twice.
-            pool = viewed.rows.where(f"label IS NULL AND pmod(hash(doc_id), {exchanges}) = {exchange}")
+            is_due = f"pmod(hash(doc_id), {exchanges}) = {exchange}"
+            pool = viewed.rows.where(f"label IS NULL AND {is_due}")
             taught = _pseudo_labels(work, pool, model, confidence, round(growth * len(sample)))
-            lessons = [pa.concat_tables([old, new.cast(old.schema)]) for old, new in zip(lessons, reversed(taught), strict=True)]
+            swapped = zip(lessons, reversed(taught), strict=True)
+            lessons = [pa.concat_tables([old, new.cast(old.schema)]) for old, new in swapped]
             model = Ensemble.fit(sample, lessons)
         scored = map_blocks(viewed.rows, model.score, _SCORES, carry=["doc_id"])
         return stage(scored.withColumn("kept", F.col("score") >= threshold)).rows
@@ -99,7 +102,9 @@ class Linear:
     intercept: float
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1) -> Linear:
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1
+    ) -> Linear:
         """Logistic regression with a ridge penalty, by Newton's method."""
         centre = features.mean(axis=0, dtype=float)
         design = np.hstack([features - centre, np.ones((len(labels), 1))])
@@ -145,7 +150,8 @@ class Ensemble:
         """The chance of label 1 by each view, and by both."""
         content, metadata = map(Linear.log_odds, self.views, view_matrices(block))
         both = self.blend.log_odds(np.stack([content, metadata], axis=1))
-        return {"content_score": _chance(content), "metadata_score": _chance(metadata), "score": _chance(both)}
+        log_odds = {"content_score": content, "metadata_score": metadata, "score": both}
+        return {name: _chance(values) for name, values in log_odds.items()}
 
 
 def _calibrated(
@@ -155,7 +161,8 @@ def _calibrated(
     fold = np.append(np.arange(len(labels)) % FOLDS, np.full(len(verdicts), FOLDS))
     rows, targets = np.vstack([features, taught]), np.append(labels, verdicts)
     weights = np.where(fold < FOLDS, 1, PSEUDO_LABEL_WEIGHT)
-    fits = [Linear.fit(rows[fold != n], targets[fold != n], weights[fold != n]) for n in range(FOLDS)]
+    others = (fold != n for n in range(FOLDS))
+    fits = [Linear.fit(rows[used], targets[used], weights[used]) for used in others]
     held_out = np.choose(fold[: len(labels)], [fit.log_odds(features) for fit in fits])[:, None]
     scale = Linear.fit(held_out, labels)
     if scale.slopes[0] < 0:

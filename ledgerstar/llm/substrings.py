@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.arrays import first_of_run, list_array, offsets_of, run_starts
@@ -36,6 +36,7 @@ TEXT_PER_BUCKET = 8 * MEGABYTE
 _PLACES = "bucket int, doc_id array<bigint>, position array<int>"
 _PROBES = f"{_PLACES}, settled array<boolean>, key array<int>"
 _EXTENSIONS = f"{_PLACES}, settled array<boolean>, high array<bigint>, low array<bigint>"
+_MARKS = "doc_id bigint, _positions array<int>"
 _RESULT = "text string, n_words bigint, n_removed bigint, repeats array<struct<start:int,end:int>>"
 
 
@@ -59,9 +60,12 @@ def remove_repeats(documents: DataFrame, window: int = 13, carry: Sequence[str]
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     search = _Search(window, task_count(spark, size, TEXT_PER_BUCKET))
     with Workspace(spark) as work:
-        probes = map_blocks(texts, search.probes, _PROBES, sized_by="text", block_size=TEXT_PER_BLOCK)
+        probes = map_blocks(
+            texts, search.probes, _PROBES, sized_by="text", block_size=TEXT_PER_BLOCK
+        )
         hits = work.stage(search.resolve(probes, search.hit_anchors)).rows
-        extended = map_blocks(texts.join(hits, "doc_id"), search.extend, _EXTENSIONS, sized_by="text")
+        with_hits = texts.join(hits, "doc_id")
+        extended = map_blocks(with_hits, search.extend, _EXTENSIONS, sized_by="text")
         matches = stage(search.resolve(extended, search.match_extensions)).rows
     marked = rows.join(matches, "doc_id", "left")
     return map_blocks(marked, search.cut, _RESULT, carry=["doc_id", *carry], sized_by="text")
@@ -91,7 +95,7 @@ class _Search:
             return self._packets(_spread(doc_id), doc_id=doc_id, position=position)
 
         answers = map_groups(self._by_bucket(packets), answer, _PLACES)
-        return map_groups(self._by_bucket(answers), _by_document, "doc_id bigint, _positions array<int>")
+        return map_groups(self._by_bucket(answers), _by_document, _MARKS)
 
     def probes(self, block: pa.RecordBatch) -> Columns:
         """Every rolling run of an anchor's length. Runs that repeat in the block count as hits."""
@@ -104,7 +108,8 @@ class _Search:
         is_alone = is_first & np.roll(is_first, -1)
         places = block["doc_id"].to_numpy()[text], position
         # A bucket's keys can be short, since a false hit fails to extend.
-        return self._send(places, order[is_first], order[~is_alone], prints, key=prints.astype(np.int32))
+        short = prints.astype(np.int32)
+        return self._send(places, order[is_first], order[~is_alone], prints, key=short)
 
     def hit_anchors(self, entries: Columns) -> np.ndarray:
         """The probes that find an anchor other than themselves, and the anchors that they find."""
@@ -180,7 +185,7 @@ class _Search:
         bucket = ((hashes >> 32) % self.buckets).astype(np.min_scalar_type(self.buckets))
         return _grouped("bucket", bucket, entries)
 
-    def _by_bucket(self, packets: DataFrame):
+    def _by_bucket(self, packets: DataFrame) -> GroupedData:
         return packets.repartitionById(self.buckets, "bucket").groupBy("bucket")
 
 

@@ -21,12 +21,17 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerstar.functions.columns import named
 from ledgerstar.llm.inputs import one_row_per_id, whole_text
 from ledgerstar.llm.tasks import MEGABYTE, Columns, Workspace, map_partitions
-from ledgerstar.llm.warc_format import BufferedFile, DamagedArchive, Record, compress_record, records_in_range
+from ledgerstar.llm.warc_format import (
+    BufferedFile,
+    DamagedArchive,
+    Record,
+    compress_record,
+    records_in_range,
+)
 from ledgerstar.operators.joins import lookup
 from ledgerstar.storage.files import Folder
 
@@ -35,7 +40,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 BYTES_PER_BATCH = 8 * MEGABYTE
 RECORDS_PER_BATCH = 4096
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 # The characters that may stand in a URI, besides letters and digits.
 _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]~"
 _RECORDS = "path string, offset bigint, headers map<string,string>, payload binary"
@@ -75,7 +82,8 @@ def write_warc(
             .agg(*named(first_id="min(page_id)", pages="count(*)"))
             .where("pages > 1")
         )
-        marked = lookup(rows, work.stage(repeated.drop("pages")).rows, "digest", spread_by="page_id")
+        firsts = work.stage(repeated.drop("pages")).rows
+        marked = lookup(rows, firsts, "digest", spread_by="page_id")
         write = partial(_write_archive, folder=target.uri, date=date, level=compression_level)
         written = map_partitions(marked, write, "records bigint")
         count = work.stage(written, records="coalesce(sum(records), 0)").figures["records"]
@@ -157,22 +165,26 @@ def _record_id(page_id: int, digest: str, date: str) -> str:
 
 def _read_ranges(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[Columns]:
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-        store, path = FileSystem.from_uri(split["path"])
         records, held = [], 0
-        with store.open_input_file(path) as file:
-            try:
-                for record in records_in_range(BufferedFile(file), split["start"], split["start"] + split_bytes):
-                    records.append(record)
-                    held += len(record.block)
-                    if held >= BYTES_PER_BATCH or len(records) == RECORDS_PER_BATCH:
-                        yield _as_columns(split["path"], records)
-                        records, held = [], 0
-            except DamagedArchive as error:
-                error.add_note(f"in {split['path']}")
-                raise
+        for record in _records_at(split["path"], split["start"], split["start"] + split_bytes):
+            records.append(record)
+            held += len(record.block)
+            if held >= BYTES_PER_BATCH or len(records) == RECORDS_PER_BATCH:
+                yield _as_columns(split["path"], records)
+                records, held = [], 0
         yield _as_columns(split["path"], records)
 
 
+def _records_at(uri: str, start: int, end: int) -> Iterator[Record]:
+    store, path = FileSystem.from_uri(uri)
+    with store.open_input_file(path) as file:
+        try:
+            yield from records_in_range(BufferedFile(file), start, end)
+        except DamagedArchive as error:
+            error.add_note(f"in {uri}")
+            raise
+
+
 def _as_columns(uri: str, records: list[Record]) -> Columns:
     return {
         "path": [unquote(uri)] * len(records),

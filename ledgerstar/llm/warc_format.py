@@ -41,8 +41,9 @@ class Record(NamedTuple):
 def compress_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     """One gzip member. Headers whose value is ``None`` are left out."""
     fields = {**headers, "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
-    return zlib.compress("\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE, level, GZIP)
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    head = "\r\n".join(["WARC/1.1", *lines]).encode()
+    return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, level, GZIP)
 
 
 def records_in_range(file: BufferedFile, start: int, end: int) -> Iterator[Record]:
@@ -124,5 +125,6 @@ class BufferedFile:
         """``length`` bytes from ``offset``, or fewer at the end of the file."""
         end = min(offset + length, self._size)
         if offset < self._start or end > self._start + len(self._data):
-            self._start, self._data = offset, self._file.read_at(max(length, 4 * LARGEST_READ), offset)
+            self._start = offset
+            self._data = self._file.read_at(max(length, 4 * LARGEST_READ), offset)
         return self._data[offset - self._start : end - self._start]

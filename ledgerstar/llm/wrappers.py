@@ -57,7 +57,8 @@ def extract_main_text(
     rows.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host")
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html"), host)
+    identity = F.col("page_id").cast("long"), F.col("url").cast("string")
+    rows = pages.select(*identity, whole_text("html"), host)
     share = f"greatest(octet_length(html), {cohort_bytes // cohort_pages})"
     cohorts = rows.groupBy("host").agg(*named(cohorts=f"ceil(sum({share}) / {cohort_bytes})"))
     dealt = lookup(rows, stage(cohorts.where("cohorts > 1")).rows, "host", spread_by="page_id")
@@ -70,7 +71,8 @@ def _extract_cohort(pages: pa.Table) -> Columns:
     pages = pages.sort_by([("page_id", "ascending"), ("html", "ascending")])
     trees = [_without_furniture(parse(html)) for html in pages["html"].to_pylist()]
     wrapper = Wrapper(trees)
-    return {"page_id": pages["page_id"], "url": pages["url"], "text": list(map(wrapper.main_text, trees))}
+    texts = [wrapper.main_text(tree) for tree in trees]
+    return {"page_id": pages["page_id"], "url": pages["url"], "text": texts}
 
 
 @dataclass(eq=False, slots=True)
@@ -111,7 +113,8 @@ class Wrapper:
     def main_text(self, tree: Node) -> str:
         """The varying text inside the article of one of the trees."""
         if articles := list(_outermost(tree, "article")):
-            blocks = [b for node in articles for b in self._content(node, TEMPLATE_EVIDENCE_IN_ARTICLE)]
+            evidence = TEMPLATE_EVIDENCE_IN_ARTICLE
+            blocks = [block for node in articles for block in self._content(node, evidence)]
             whole = [block for node in articles for block in self._content(node, None)]
             # An article that is mostly constant is a near copy of the others, and not their frame.
             blocks = blocks if 2 * _length(blocks) > _length(whole) else whole
@@ -144,7 +147,9 @@ class Wrapper:
         for node in top.walk():
             slot = self._slots[node]
             if slot.linked <= MENU_SHARE * slot.characters or node.tag == "h1":
-                yield from (b for b in node.blocks if not (evidence and slot.holds_template(b.text, evidence)))
+                for block in node.blocks:
+                    if not (evidence and slot.holds_template(block.text, evidence)):
+                        yield block
 
     def _densest(self, tree: Node) -> Node:
         needed = ARTICLE_SHARE * _length(self._content(tree, TEMPLATE_EVIDENCE))
@@ -183,7 +188,9 @@ def match_trees(node: Node, slot: Slot) -> tuple[int, Match]:
     return weight, match
 
 
-def _without_furniture(node: Node, page_length: int | None = None, in_content: bool = False) -> Node:
+def _without_furniture(
+    node: Node, page_length: int | None = None, in_content: bool = False
+) -> Node:
     """Prune a tree. A header inside the content holds the headline, and stays."""
     page_length = _text_below(node) if page_length is None else page_length
     in_content = in_content or node.role in ("article", "main")
@@ -197,7 +204,7 @@ def _without_furniture(node: Node, page_length: int | None = None, in_content: b
 
 
 def _frames_the_page(node: Node, page_length: int) -> bool:
-    """Whether an element that is named like furniture, such as 'with-sidebar', holds the article."""
+    """Whether an element named like furniture, such as 'with-sidebar', holds the article."""
     return any(inner.role == "main" for inner in node.walk()) or (
         any(inner.tag == "h1" for inner in node.walk())
         and any(inner.tag == "p" for inner in node.walk())

@@ -15,7 +15,8 @@ from ledgerstar.llm.queries import tokenize_documents
 from tests.llm.corpus import by_id, documents
 from tests.support import tuples
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 '!=0aasé²😀\0", "re", "ll", "<|endoftext|>", "<|", "the"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}'!=0aasé²😀\0"]
+FRAGMENTS += ["re", "ll", "<|endoftext|>", "<|", "the"]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
 REPEATABLE = settings(deadline=None, derandomize=True, database=None)
 

@@ -69,7 +69,8 @@ def test_packing_is_tight_and_independent_of_partitioning(spark):
     random = Random(9)
     lengths = [min(math.ceil(random.lognormvariate(6, 1)), 2048) for _ in range(4000)]
     pieces = pieces_of(spark, lengths)
-    one, other = (pack_pieces(p, partition_items=500).collect() for p in (pieces, pieces.repartition(5)))
+    layouts = pieces, pieces.repartition(5)
+    one, other = (pack_pieces(rows, partition_items=500).collect() for rows in layouts)
     assert sorted(one) == sorted(other)
     assert sorted(row.doc_id for row in one) == list(range(len(lengths)))
     assert len(sequence_fills(one, 2048)) <= 1.005 * sum(lengths) / 2048

@@ -49,7 +49,8 @@ def test_each_stage_makes_its_own_change_and_no_other(spark, tmp_path):
         assert sorted(docs.collect()) == wanted
 
     packed = pack(spark, docs, folder).collect()
-    assert sorted((*row[:4], row.ids) for row in packed) == list(expected_pieces(after_secrets, 2048))
+    pieces = sorted((*row[:4], row.ids) for row in packed)
+    assert pieces == list(expected_pieces(after_secrets, 2048))
     sequence_fills(packed, 2048)
 
 

@@ -38,7 +38,8 @@ def read_in_splits(archive, size):
 @pytest.mark.parametrize("size", [1, 2, 7, 100, 10_000])
 def test_every_split_gives_each_record_once_despite_decoys(size):
     nested = member(b"inner one") + member(b"inner two")
-    blocks = [b"", GZIP_MAGIC * 9, nested, gzip.compress(b"WARC/ but not"), Random(0).randbytes(500)]
+    noise = Random(0).randbytes(500)
+    blocks = [b"", GZIP_MAGIC * 9, nested, gzip.compress(b"WARC/ but not"), noise]
     archive = b"".join(member(block, level) for level in (0, 6) for block in blocks)
     assert read_in_splits(archive, size) == blocks * 2
 

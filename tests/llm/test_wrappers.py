@@ -19,7 +19,8 @@ LAYOUTS = {
         {body}<div class="ad-300">{noise}</div><p>Thank you for reading.</p>
         <section id=comments><article><p>{noise}</p></article></section></article></main>
         <aside>{noise}</aside><form><label>{noise}</label></form><footer>{noise}</footer>""",
-    "nameless": """{optional}<div>Welcome to our site, where we publish all that is fit to print</div>
+    "nameless": """{optional}
+        <div>Welcome to our site, where we publish all that is fit to print</div>
         <div><a href=/a>{noise}</a> | <a href=/b>More</a></div>
         <div><h1>{title}</h1>{body}<div>Tell your friends about us</div></div>
         <div>All rights reserved</div>""",
@@ -32,7 +33,7 @@ SINGLE_PAGES = [
     ("no  markup,\n1 < 2", "no markup, 1 < 2"),
     ("<p>a &amp;amp; <b>b</b>c&#233;&nbsp;d<br>e<p title='>'>f", "a &amp; bcé d e\nf"),
     ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c --><p>seen", "seen"),
-    ("<article>one<p>two</p>three<ul><li>four<li>four</ul></article>", "one\ntwo\nthree\nfour\nfour"),
+    ("<article>one<p>two</p>three<ul><li>four<li>four</ul>", "one\ntwo\nthree\nfour\nfour"),
     ("<p>a <span hidden>x</span><button>y</button> <a href=/>b</a> c d</p>", "a b c d"),
     ("</div></p><![bad]><p>kept", "kept"),
     ("<div>" * 5000 + "deep", "deep"),
@@ -71,7 +72,8 @@ def test_odd_pages_alone_on_their_hosts(spark):
 
 def test_copies_of_a_page_do_not_turn_it_into_template(spark):
     rows = [(page_id, None, "<div><p>same story</p></div>") for page_id in (None, 1, 1, 2, 3, 4)]
-    assert [row.text for row in extract_main_text(pages(spark, rows)).collect()] == ["same story"] * 6
+    found = extract_main_text(pages(spark, rows)).collect()
+    assert [row.text for row in found] == ["same story"] * 6
     assert extract_main_text(pages(spark, [])).count() == 0
 
 

@@ -2,12 +2,12 @@
 
 Most ATMs see too few withdrawals to learn a pattern of their own. So a forecast is the ATM's own
 level times the network's factors for the season, the weekday and the day of the month, which
-captures paydays. Recent days weigh more than old ones.
+captures paydays. All of history counts, but recent days weigh more than old ones.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,8 @@ from ledgerstar.sources.tables import open_sources
 from ledgerstar.storage.scratch import stage
 
 HALF_LIFE_DAYS = 120
-# After thirty half lives a day's weight is a billionth, too small to show in a forecast.
-MEMORY = timedelta(days=30 * HALF_LIFE_DAYS)
 # A factor starts at 1 with the weight of this many withdrawals, so thin data cannot swing it.
 PRIOR_WITHDRAWALS = 20
-SEASON_YEARS = 3
 
 
 def forecast_demand(withdrawals: DataFrame, atms: DataFrame, month_end: date) -> DataFrame:
@@ -34,21 +31,21 @@ def forecast_demand(withdrawals: DataFrame, atms: DataFrame, month_end: date) ->
     totals = stage(
         history_through(withdrawals, month_end)
         .selectExpr("location_id", "transaction_date AS date_key")
-        .where(f"date_key > DATE'{month_end - MEMORY}'")
         .groupingSets([["location_id"], ["date_key"]], "location_id", "date_key")
-        .agg(*named(seen=f"sum({weight})"))
+        .agg(*named(seen=f"sum({weight})", withdrawals="count(*)"))
     ).rows
     # A month without any withdrawal is taken to be missing from the ledger, not to be quiet.
-    network = fill_months(totals.where("date_key IS NOT NULL").select("date_key", "seen"))
+    network = fill_months(totals.where("date_key IS NOT NULL").drop("location_id"))
     days = stage(
         network.fillna(0).selectExpr("*", f"{weight} AS weight"),
-        daily_rate="coalesce(sum(seen) / sum(weight), 0)",
-        scale=f"coalesce({_season_factor(month_end)} / sum(weight), 0)",
+        daily_rate="coalesce(try_divide(sum(seen), sum(weight)), 0)",
+        exposure="coalesce(sum(weight), 0)",
     )
     weekdays, month_days = _day_factors(days.rows, days.figures["daily_rate"])
 
     next_month = f"sequence(DATE'{month_end}' + 1, last_day(DATE'{month_end}' + 1))"
-    level = f"coalesce(seen, 0) * {days.figures['scale']}D"
+    usual = f"coalesce(try_divide(seen, {days.figures['exposure']}D), 0)"
+    level = f"{usual} * {_season_factor(days.rows, month_end)}D"
     return (
         atms.join(totals.select("location_id", "seen"), "location_id", "left")
         .selectExpr("*", f"explode({next_month}) AS date_key")
@@ -102,13 +99,16 @@ def _day_factors(days: DataFrame, daily_rate: float) -> tuple[DataFrame, DataFra
     return weekdays, month_days
 
 
-def _season_factor(month_end: date) -> str:
-    """Aggregate: how far the coming month exceeded the level before it, in earlier years."""
-    actual, expected = [str(PRIOR_WITHDRAWALS)], [str(PRIOR_WITHDRAWALS)]
-    for years in range(1, SEASON_YEARS + 1):
-        then = f"last_day(add_months(DATE'{month_end}', {-12 * years}))"
-        before, following = f"date_key <= {then}", f"last_day(date_key) = last_day({then} + 1)"
-        level = f"sum(IF({before}, seen, NULL)) / sum(IF({before}, weight, NULL))"
-        actual.append(f"IF(bool_or({before}), sum(IF({following}, seen / weight, 0)), 0)")
-        expected.append(f"coalesce({level} * count_if({following}), 0)")
-    return f"({' + '.join(actual)}) / ({' + '.join(expected)})"
+def _season_factor(days: DataFrame, month_end: date) -> float:
+    """How far the coming month exceeded the level before it, over all earlier years."""
+    months = days.groupBy(*named(month="last_day(date_key)")).agg(
+        *named(seen="sum(seen)", weight="sum(weight)", actual="sum(withdrawals)", days="count(*)")
+    )
+    # This window holds one row per month.
+    before = "OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    expected = f"days * try_divide(sum(seen) {before}, sum(weight) {before}) AS expected"
+    seasons = months.selectExpr("*", expected).where(
+        f"month(month) = month(DATE'{month_end}' + 1) AND expected IS NOT NULL"
+    )
+    ratio = f"(sum(actual) + {PRIOR_WITHDRAWALS}) / (sum(expected) + {PRIOR_WITHDRAWALS})"
+    return seasons.selectExpr(f"coalesce({ratio}, 1)").first()[0]

@@ -12,7 +12,7 @@ from ledgerstar.functions.columns import named
 from ledgerstar.models.panel import WAS_KNOWN, fit_and_score, known_sum, months_by_cutoff
 from ledgerstar.sources.tables import open_sources
 
-CUTOFFS = (0, 3, 6, 9, 12)
+TRAINING_QUARTERS = 4
 LOOKBACK_MONTHS = 12
 
 FEATURES = {
@@ -28,12 +28,21 @@ FEATURES = {
 }
 
 
-def dormancy_risk(ledger: DataFrame, accounts: DataFrame, quarter_end: date) -> DataFrame:
-    """For accounts on which money moved this quarter, the ``probability`` that none does next."""
+def dormancy_risk(
+    ledger: DataFrame,
+    accounts: DataFrame,
+    quarter_end: date,
+    training_quarters: int = TRAINING_QUARTERS,
+) -> DataFrame:
+    """For accounts on which money moved this quarter, the ``probability`` that none does next.
+
+    ``training_quarters`` bounds the labelled rows: one per active account for each of that many
+    earlier quarter ends.
+    """
     months = months_by_cutoff(
         ledger.where("amount <> 0"),
         quarter_end,
-        CUTOFFS,
+        range(0, 3 * training_quarters + 1, 3),
         LOOKBACK_MONTHS,
         movements="count(*)",
         last_date="max(transaction_date)",
@@ -58,9 +67,15 @@ def dormancy_risk(ledger: DataFrame, accounts: DataFrame, quarter_end: date) ->
 
 
 def predict_dormancy(
-    spark: SparkSession, source_dir: str, quarter_end: date = INITIAL_LOAD_DAY
+    spark: SparkSession,
+    source_dir: str,
+    quarter_end: date = INITIAL_LOAD_DAY,
+    training_quarters: int = TRAINING_QUARTERS,
 ) -> DataFrame:
-    """Predict from history through ``quarter_end``, beside what the whole ledger says happened."""
+    """Predict from history through ``quarter_end``, beside what the whole ledger says happened.
+
+    The model learns from the last ``training_quarters`` quarter ends before it.
+    """
     sources = open_sources(spark, source_dir)
     in_next_quarter = f"""transaction_date > DATE'{quarter_end}'
                           AND transaction_date <= last_day(add_months(DATE'{quarter_end}', 3))"""
@@ -70,7 +85,7 @@ def predict_dormancy(
         .agg(*named(movements="count(*)"))
     )
     return (
-        dormancy_risk(sources.ledger, all_accounts(sources), quarter_end)
+        dormancy_risk(sources.ledger, all_accounts(sources), quarter_end, training_quarters)
         .join(still_used, "account_id", "left")
         .selectExpr("account_id", "movements IS NULL AS went_idle", "probability")
     )

@@ -29,10 +29,16 @@ FEATURES = {
 }
 
 
-def overdraft_risk(ledger: DataFrame, accounts: DataFrame, month_end: date) -> DataFrame:
-    """Each used account's ``probability`` of a negative balance a month after ``month_end``."""
+def overdraft_risk(
+    ledger: DataFrame, accounts: DataFrame, month_end: date, training_months: int = TRAINING_MONTHS
+) -> DataFrame:
+    """Each used account's ``probability`` of a negative balance a month after ``month_end``.
+
+    ``training_months`` bounds the labelled rows: one per account for each of that many earlier
+    month ends. Balances always add up all of history.
+    """
     months = months_by_cutoff(
-        ledger, month_end, range(TRAINING_MONTHS + 1), LOOKBACK_MONTHS, net="sum(amount)"
+        ledger, month_end, range(training_months + 1), LOOKBACK_MONTHS, net="sum(amount)"
     )
     nets = {f"net_{lag}": known_sum("net", lag, lag) for lag in range(LOOKBACK_MONTHS)}
     panel = (
@@ -57,14 +63,20 @@ def overdraft_risk(ledger: DataFrame, accounts: DataFrame, month_end: date) -> D
 
 
 def predict_overdrawn_accounts(
-    spark: SparkSession, source_dir: str, month_end: date = END_OF_MAY
+    spark: SparkSession,
+    source_dir: str,
+    month_end: date = END_OF_MAY,
+    training_months: int = TRAINING_MONTHS,
 ) -> DataFrame:
-    """Predict from history through ``month_end``, beside what the whole ledger says happened."""
+    """Predict from history through ``month_end``, beside what the whole ledger says happened.
+
+    The model learns from the last ``training_months`` month ends before it.
+    """
     sources = open_sources(spark, source_dir)
     outcomes = (
         sources.ledger.where(f"transaction_date <= last_day(add_months(DATE'{month_end}', 1))")
         .groupBy("account_id")
         .agg(*named(overdrawn=f"{total('amount')} < 0"))
     )
-    risks = overdraft_risk(sources.ledger, all_accounts(sources), month_end)
+    risks = overdraft_risk(sources.ledger, all_accounts(sources), month_end, training_months)
     return outcomes.join(risks, "account_id")

@@ -26,20 +26,23 @@ def location_channels(sources: BankSources) -> DataFrame:
 
 def with_channel(postings: DataFrame, sources: BankSources) -> DataFrame:
     """Add ``channel``, which is null if the location or its type is null or unknown."""
-    located = lookup(postings, _locations(sources), "location_id")
-    return lookup(located, _channels(sources), "location_type_id").drop("location_type_id")
+    located = lookup(postings, _locations(sources), "location_id", spread_by="id")
+    typed = lookup(located, _channels(sources), "location_type_id", spread_by="id")
+    return typed.drop("location_type_id")
 
 
 def with_atm_flag(postings: DataFrame, sources: BankSources) -> DataFrame:
     """Add ``is_atm``, which is never null."""
     atms = atm_locations(sources).selectExpr("location_id", "true AS _at_atm")
-    flagged = lookup(postings, atms, "location_id")
+    # A balance brought forward stands in for many postings, and has an account but no id.
+    flagged = lookup(postings, atms, "location_id", spread_by=["id", "account_id"])
     return flagged.selectExpr(*postings.columns, "_at_atm IS NOT NULL AS is_atm")
 
 
 def atm_withdrawals(postings: DataFrame, sources: BankSources) -> DataFrame:
     """The postings with a negative amount at an ATM."""
-    return lookup(postings.where("amount < 0"), atm_locations(sources), "location_id", "left_semi")
+    outflows = postings.where("amount < 0")
+    return lookup(outflows, atm_locations(sources), "location_id", "left_semi", spread_by="id")
 
 
 def _locations(sources: BankSources) -> DataFrame:

@@ -33,7 +33,7 @@ def atm_monthly_cash(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = open_sources(spark, source_dir)
     currencies = all_accounts(sources).select("account_id", "currency_id")
     at_atms = atm_withdrawals(dated_in_calendar(sources.ledger), sources)
-    withdrawals = lookup(at_atms, currencies, "account_id", "inner").selectExpr(
+    withdrawals = lookup(at_atms, currencies, "account_id", "inner", spread_by="id").selectExpr(
         "*", "last_day(transaction_date) AS date_key"
     )
     atm_month = ["location_id", "currency_id", "date_key"]

@@ -25,6 +25,7 @@ from ledgerstar.operators.calendar import in_calendar
 from ledgerstar.operators.joins import as_of_join, lookup
 from ledgerstar.operators.ordering import dense_ranks
 from ledgerstar.sources.tables import open_sources
+from ledgerstar.storage.scratch import stage
 
 
 def customer_monthly_position(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,10 +79,10 @@ def flows_by_historical_region(spark: SparkSession, source_dir: str) -> DataFram
     ``moved_transactions`` counts the postings that the customer table alone would put elsewhere.
     """
     sources = open_sources(spark, source_dir)
-    postings = dated_in_calendar(sources.ledger).drop("location_id", "posted_at")
+    postings = dated_in_calendar(sources.ledger)
     owners = all_accounts(sources).select("account_id", "customer_id", "currency_id")
     days = (
-        lookup(postings, owners, "account_id", "inner")
+        lookup(postings, owners, "account_id", "inner", spread_by="id")
         .groupBy("customer_id", "currency_id", "transaction_date")
         .agg(*named(transactions="count(*)", **FLOW_AMOUNTS))
     )
@@ -112,7 +113,8 @@ def age_band_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = open_sources(spark, source_dir)
     outflows = with_atm_flag(dated_in_calendar(sources.ledger).where("amount < 0"), sources)
     people = sources.customers.selectExpr("id AS customer_id", "date_of_birth", "gender")
-    owners = lookup(complete_accounts(sources), people, "customer_id", skew_from=sources.accounts)
+    spread = {"spread_by": "account_id", "skew_from": sources.accounts}
+    owners = lookup(complete_accounts(sources), people, "customer_id", **spread)
     age = completed_years("date_of_birth", "transaction_date")
     days = daily_activity(
         outflows, outflows="count(*)", amount="sum(amount)", cash="sum(IF(is_atm, amount, NULL))"
@@ -142,25 +144,15 @@ def employee_portfolio(
         .groupBy("account_id")
         .agg(*named(transactions="count(*)", balance="sum(amount)"))
     )
-    accounts = complete_accounts(sources)
-    sizes = accounts.groupBy("employee_id").agg(*named(accounts="count(*)"))
-    books = (
-        accounts.join(usage, "account_id", "left")
-        .groupBy("employee_id")
-        .agg(
-            *named(
-                customers="count(DISTINCT customer_id)",
-                transactions="sum(transactions)",
-                overdrawn_accounts="count_if(balance < 0)",
-            )
-        )
-    )
+    figures = {
+        "accounts": "count(*)",
+        "customers": "count(DISTINCT customer_id)",
+        "transactions": "sum(transactions)",
+        "overdrawn_accounts": "count_if(balance < 0)",
+    }
+    used = complete_accounts(sources).join(usage, "account_id", "left")
+    books = used.groupBy("employee_id").agg(*named(**figures))
     employees = sources.employees.selectExpr("id AS employee_id", "job_title")
-    sized = employees.join(sizes, "employee_id", "left").fillna(0, "accounts")
-    figures = ["customers", "transactions", "overdrawn_accounts"]
-    return (
-        dense_ranks(sized, "title_rank", group="job_title", highest_first="accounts")
-        .join(books, "employee_id", "left")
-        .fillna(0, figures)
-        .select(*sized.columns, *figures, "title_rank")
-    )
+    # Ranking reads its input twice.
+    sized = stage(employees.join(books, "employee_id", "left").fillna(0, list(figures))).rows
+    return dense_ranks(sized, "title_rank", group="job_title", highest_first="accounts")

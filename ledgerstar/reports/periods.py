@@ -40,12 +40,12 @@ def calendar_activity_profile(spark: SparkSession, source_dir: str) -> DataFrame
 def weekly_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flows per week and currency, once in weeks that begin on Sunday and once in ISO weeks."""
     sources = open_sources(spark, source_dir)
-    postings = dated_in_calendar(sources.ledger).drop("location_id", "posted_at")
+    postings = dated_in_calendar(sources.ledger)
     currencies = all_accounts(sources).select("account_id", "currency_id")
     weeks = f"""stack(2, 'sunday', year(day), tinyint({sunday_week("day", "year")}),
                          'iso', {iso_year("day")}, tinyint(weekofyear(day)))"""
     return (
-        lookup(postings, currencies, "account_id", "inner")
+        lookup(postings, currencies, "account_id", "inner", spread_by="id")
         .groupBy("currency_id", *named(day="transaction_date"))
         .agg(*named(transactions="count(*)", **FLOW_AMOUNTS))
         .selectExpr("*", f"{weeks} AS (scheme, year, week)")

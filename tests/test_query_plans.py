@@ -1,5 +1,6 @@
 """The plans that matter at scale keep their shape."""
 
+import re
 from datetime import date
 
 import pytest
@@ -12,7 +13,10 @@ from ledgerstar.operators.ordering import ROWS_PER_SLICE_SETTING
 from ledgerstar.plans.brought_forward import condensed_ledger
 from ledgerstar.reports.activity import top_accounts_by_outflow
 from ledgerstar.reports.balances import average_daily_balance
+from ledgerstar.reports.channels import atm_monthly_cash
 from ledgerstar.reports.overdrafts import overdrawn_spells
+from ledgerstar.reports.people import age_band_flows
+from ledgerstar.reports.periods import weekly_flows, year_over_year_flows
 from ledgerstar.sources.tables import open_sources
 from tests.support import assert_same, plan_of, run_sql, tuples
 
@@ -36,6 +40,16 @@ def test_steps_by_account_share_one_shuffle(spark, awkward_dir, report):
     assert plan_of(report(spark, awkward_dir)).count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize(
+    "report", [age_band_flows, atm_monthly_cash, weekly_flows, year_over_year_flows]
+)
+def test_salted_joins_read_no_unused_columns(spark, awkward_dir, sources, setting, report):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scans = "".join(re.findall("ReadSchema: .*", plan_of(report(spark, awkward_dir))))
+    assert "amount" in scans
+    assert not re.search("account_number|allowed_overdraft|posted_at", scans)
+
+
 def test_top_accounts_are_cut_before_the_shuffle(spark, awkward_dir):
     assert "row_number(), 10, Partial" in plan_of(top_accounts_by_outflow(spark, awkward_dir))
 

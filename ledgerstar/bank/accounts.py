@@ -18,6 +18,11 @@ ACCOUNT_HISTORY = HistoryRules(
     overwritten={"account_number": "''"},
     versioned={"allowed_overdraft": "0"},
 )
+OWNERSHIP_HISTORY = HistoryRules(
+    natural_key="account_id",
+    surrogate_key="ownership_key",
+    versioned={"customer_id": None, "currency_id": None, "employee_id": None},
+)
 
 
 def all_accounts(sources: BankSources) -> DataFrame:
@@ -40,7 +45,7 @@ def with_completeness(sources: BankSources) -> DataFrame:
     }
     for column, table in members.items():
         known = table.selectExpr(f"id AS {column}", f"true AS _known_{column}")
-        flagged = lookup(flagged, known, column, skew_from=accounts)
+        flagged = lookup(flagged, known, column, spread_by="account_id", skew_from=accounts)
     all_known = " AND ".join(f"_known_{column} IS NOT NULL" for column in members)
     return flagged.selectExpr(*accounts.columns, f"{all_known} AS is_complete")
 
@@ -56,6 +61,17 @@ def accounts_on(sources: BankSources, workday: date) -> DataFrame:
     return extract.drop("workday").distinct().withColumnRenamed("id", "account_id")
 
 
+def extract_workdays(sources: BankSources) -> list[date]:
+    """The workdays that have an extract, ascending."""
+    return sorted(day for (day,) in sources.account_extracts.select("workday").distinct().collect())
+
+
+def latest_accounts(sources: BankSources) -> DataFrame:
+    """The latest extract in the shape of the account table; no rows if there is none."""
+    workday = max(extract_workdays(sources), default=date.min)
+    return accounts_on(sources, workday).withColumnRenamed("account_id", "id")
+
+
 def extract_changes(extracts: DataFrame) -> DataFrame:
     """Extracts of any workdays as changes for ``ACCOUNT_HISTORY``. Copies count once."""
     return (

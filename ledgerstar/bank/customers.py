@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,14 @@ CUSTOMER_HISTORY = HistoryRules(
     versioned={"city_id": None, "is_active": None},
     carried=("gender", "national_id_number", "date_of_birth", "city_name", "region", "population"),
 )
+# The nightly merge brings the whole row up to date.
+NIGHTLY_CUSTOMER_HISTORY = replace(
+    CUSTOMER_HISTORY,
+    overwritten=dict.fromkeys(
+        ["first_name", "last_name", "phone_number", "gender", "national_id_number", "date_of_birth"]
+    ),
+    carried=("city_name", "region", "population"),
+)
 
 
 def with_city(people: DataFrame, cities: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgerstar.bank.customers import CUSTOMER_COLUMNS, with_city
+from ledgerstar.operators.history import HISTORY_COLUMNS
 from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.tables import BankSources
-from ledgerstar.storage.tables import TableSpec, Warehouse
+from ledgerstar.storage.tables import Table, TableSpec, Warehouse
 
 _CITY_COLUMNS = "city_name varchar(100), region varchar(100), population decimal(10,3)"
 
@@ -77,6 +78,17 @@ FACT_ACCOUNT_MONTH = TableSpec(
 )
 
 STAR_TABLES = (DIM_CUSTOMER, DIM_CURRENCY, DIM_EMPLOYEE, DIM_ACCOUNT, DIM_DATE, FACT_ACCOUNT_MONTH)
+# The mark that names the initial load from which a table's keys stem.
+LOAD_ID = "initial_load_id"
+
+# Who owned and served each account, and in which currency, over time.
+ACCOUNT_OWNERSHIP = TableSpec(
+    "integration",
+    "account_ownership",
+    f"""ownership_key bigint NOT NULL, account_id bigint NOT NULL, customer_id bigint,
+        currency_id bigint, employee_id bigint, {HISTORY_COLUMNS}""",
+    surrogate_key="ownership_key",
+)
 
 
 @dataclass(frozen=True)
@@ -105,6 +117,14 @@ ACCOUNT = Dimension(DIM_ACCOUNT, "account_id", lambda s: s.accounts)
 DIMENSIONS = (CUSTOMER, CURRENCY, EMPLOYEE, ACCOUNT)
 
 
+def open_star(warehouse: Warehouse) -> dict[TableSpec, Table]:
+    """The six tables. Raises :class:`RuntimeError` if a reload was committed while opening them."""
+    tables = {spec: warehouse.table(spec) for spec in STAR_TABLES}
+    if len({table.mark(LOAD_ID) for table in tables.values()}) > 1:
+        raise RuntimeError("The tables of the star stem from different loads; open them again")
+    return tables
+
+
 def read_star(
     warehouse: Warehouse, measures: Sequence[str], attributes: Mapping[TableSpec, Sequence[str]]
 ) -> DataFrame:
@@ -113,14 +133,15 @@ def read_star(
     ``attributes`` gives the SQL expressions to take from each dimension.
     """
     keys = [spec.surrogate_key for spec in attributes if spec.surrogate_key]
-    rows = fact = warehouse.read(FACT_ACCOUNT_MONTH).select("date_key", *keys, *measures)
+    star = open_star(warehouse)
+    rows = fact = star[FACT_ACCOUNT_MONTH].read().select("date_key", *keys, *measures)
     for spec, expressions in attributes.items():
         key = spec.surrogate_key or "date_key"
-        rows = lookup(rows, warehouse.read(spec).selectExpr(key, *expressions), key, skew_from=fact)
+        rows = lookup(rows, star[spec].read().selectExpr(key, *expressions), key, skew_from=fact)
     return rows.drop(*keys)
 
 
 def register_views(warehouse: Warehouse) -> None:
     """Make the six tables, as they are now, available to Spark SQL under their names."""
-    for spec in STAR_TABLES:
-        warehouse.read(spec).createOrReplaceTempView(spec.name)
+    for spec, table in open_star(warehouse).items():
+        table.read().createOrReplaceTempView(spec.name)

@@ -10,11 +10,13 @@ from datetime import date, datetime
 from ledgerstar.audits.star import constraint_report
 from ledgerstar.bank.accounts import accounts_on
 from ledgerstar.catalog import find_jobs
-from ledgerstar.plans.history import merge_accounts
-from ledgerstar.plans.refresh import go_live, refresh_fact, run_workday
+from ledgerstar.plans.history import merge_accounts, merge_customers
+from ledgerstar.plans.names import publish_names
+from ledgerstar.plans.postings import land_postings, load_delivery, with_landed_ledger
+from ledgerstar.plans.refresh import go_live, refresh_fact, run_night
 from ledgerstar.plans.restate import restate_by_arrival
 from ledgerstar.session import build_session
-from ledgerstar.sources.tables import BankSources, open_sources
+from ledgerstar.sources.tables import BankSources, open_source_database, open_sources
 from ledgerstar.storage.tables import Warehouse
 from ledgerstar.streaming.atm import AtmBurstStream, AtmHourlyStream
 from ledgerstar.streaming.dimensions import (
@@ -66,22 +68,35 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option}", required=True, **_REQUIRED_OPTIONS[option])
         return added
 
-    load_options = ("sources", "warehouse", "workday")
-    initial = command("initial-load", _initial_load, *load_options)
+    def load(name: str, handler: Callable, *options: str) -> argparse.ArgumentParser:
+        added = command(name, handler, "warehouse", *options)
+        place = added.add_mutually_exclusive_group(required=True)
+        place.add_argument("--sources", **_REQUIRED_OPTIONS["sources"])
+        place.add_argument("--source-database", help="catalog database of the source tables")
+        added.add_argument(
+            "--landed-ledger", action="store_true", help="read the ledger that land-ledger keeps"
+        )
+        return added
+
+    initial = load("initial-load", _initial_load, "workday")
     initial.add_argument("--load-id", help="repeat it to resume a load that stopped")
     for name, handler in (("workday", _workday), ("merge-accounts", _merge_accounts)):
-        command(name, handler, *load_options).add_argument(
+        load(name, handler, "workday").add_argument(
             "--run-time", type=datetime.fromisoformat, help="stamp for changed rows; default: now"
         )
-    refresh = command("refresh", _refresh, *load_options)
+    load("merge-customers", _merge_customers, "workday")
+    refresh = load("refresh", _refresh, "workday")
     refresh.add_argument(
         "--watermark", type=date.fromisoformat, help="repair what is dated after this day"
     )
-    command("restate", _restate, *load_options)
+    load("restate", _restate, "workday")
+    load("deliver", _deliver)
+    load("land-ledger", _land_ledger)
+    command("publish", _publish, "warehouse")
     command("check", _check, "warehouse")
     command("unused", _unused, "warehouse")
 
-    stream = command("stream", _stream, "sources", "warehouse", "landing")
+    stream = load("stream", _stream, "landing")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; default: stop once caught up")
     stream.add_argument("--files-per-batch", type=int)
@@ -95,7 +110,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def _open(args: argparse.Namespace) -> tuple[Warehouse, BankSources]:
     spark = build_session()
-    return Warehouse(spark, args.warehouse), open_sources(spark, args.sources)
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.source_database:
+        sources = open_source_database(spark, args.source_database)
+    else:
+        sources = open_sources(spark, args.sources)
+    return warehouse, with_landed_ledger(warehouse, sources) if args.landed_ledger else sources
 
 
 def _initial_load(args: argparse.Namespace) -> None:
@@ -104,11 +124,11 @@ def _initial_load(args: argparse.Namespace) -> None:
 
 
 def _workday(args: argparse.Namespace) -> None:
-    """Merge the workday's account extract, then refresh the fact."""
+    """Merge the workday's customer edits and account extract, then refresh the fact."""
     warehouse, sources = _open(args)
     if accounts_on(sources, args.workday).isEmpty():
         raise SystemExit(f"The account extract of {args.workday} has not arrived")
-    print(f"{run_workday(warehouse, sources, args.workday, args.run_time)} fact rows written")
+    print(f"{run_night(warehouse, sources, args.workday, args.run_time)} fact rows written")
 
 
 def _merge_accounts(args: argparse.Namespace) -> None:
@@ -118,11 +138,19 @@ def _merge_accounts(args: argparse.Namespace) -> None:
     print(f"{merge_accounts(warehouse, accounts, args.workday, args.run_time)} versions added")
 
 
+def _merge_customers(args: argparse.Namespace) -> None:
+    """Merge each customer's latest edit through the workday into the customer dimension."""
+    print(f"{merge_customers(*_open(args), args.workday)} versions added")
+
+
 def _refresh(args: argparse.Namespace) -> None:
-    """Recompute the account-months with postings dated since the watermark."""
-    is_repair = args.watermark is not None
+    """Recompute the months with postings dated since the watermark, and release held ones."""
     written = refresh_fact(
-        *_open(args), args.workday, watermark=args.watermark, see_later_postings=is_repair
+        *_open(args),
+        args.workday,
+        watermark=args.watermark,
+        see_later_postings=args.watermark is not None,
+        release_held=True,
     )
     print(f"{written} fact rows written")
 
@@ -132,6 +160,23 @@ def _restate(args: argparse.Namespace) -> None:
     print(f"{restate_by_arrival(*_open(args), args.workday)} fact rows written")
 
 
+def _deliver(args: argparse.Namespace) -> None:
+    """Carry the sources' delivered lines into the fact; lines that are already in add nothing."""
+    warehouse, sources = _open(args)
+    print(f"{load_delivery(warehouse, sources, sources.ledger_lines)} fact rows written")
+
+
+def _land_ledger(args: argparse.Namespace) -> None:
+    """Add the sources' postings to the ledger copy that has one folder per day of arrival."""
+    warehouse, sources = _open(args)
+    print(f"{land_postings(warehouse, sources.ledger)} postings landed")
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Point the names dimension.* and fact.* in the catalog at the star as it is now."""
+    publish_names(Warehouse(build_session(), args.warehouse))
+
+
 def _check(args: argparse.Namespace) -> int:
     """Check the stored star's constraints; the exit status is 1 if any is broken."""
     report = constraint_report(Warehouse(build_session(), args.warehouse))

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstar.bank.accounts import of_known_accounts
+from ledgerstar.bank.accounts import extract_workdays, of_known_accounts
 from ledgerstar.bank.schedule import (
     END_OF_APRIL,
     INITIAL_LOAD_DAY,
@@ -20,6 +20,7 @@ from ledgerstar.bank.schedule import (
 from ledgerstar.bank.snapshot import ACCOUNT_MONTH, FLOW_AMOUNTS, MEASURES
 from ledgerstar.bank.star import (
     DIM_ACCOUNT,
+    DIM_CURRENCY,
     DIM_CUSTOMER,
     DIM_EMPLOYEE,
     FACT_ACCOUNT_MONTH,
@@ -27,7 +28,7 @@ from ledgerstar.bank.star import (
 )
 from ledgerstar.plans.dimensions import load_missing_dimensions
 from ledgerstar.plans.facts import MATCH_FIVE_KEYS
-from ledgerstar.plans.refresh import go_live, refresh_fact, run_workday, touched_months
+from ledgerstar.plans.refresh import go_live, refresh_fact, run_night, run_workday, touched_months
 from ledgerstar.plans.restate import restate_by_arrival
 from ledgerstar.plans.watermark import read_watermark, set_watermark
 from ledgerstar.session import small_table
@@ -113,6 +114,39 @@ def run_workday_loads(
     )
 
 
+def run_nightly_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    load_day: date = INITIAL_LOAD_DAY,
+) -> DataFrame:
+    """Load the star, then run the whole nightly load for every workday that has an extract.
+
+    Returns each fact row with what its keys point to: the owner with their city and active flag,
+    the currency, the officer and the overdraft, all as on the night when it was last written.
+    """
+    warehouse, sources = Warehouse(spark, warehouse_dir), open_sources(spark, source_dir)
+    go_live(warehouse, sources, load_day)
+    for workday in extract_workdays(sources):
+        run_night(warehouse, sources, workday, nightly_run_time(workday))
+    attributes = {
+        DIM_CURRENCY: ["currency_id"],
+        DIM_EMPLOYEE: ["employee_id"],
+        DIM_CUSTOMER: ["customer_id", "city_id", "is_active"],
+        DIM_ACCOUNT: ["account_id", "coalesce(allowed_overdraft, 0) AS allowed_overdraft"],
+    }
+    return read_star(warehouse, ["current_balance"], attributes).select(
+        *ACCOUNT_MONTH,
+        "customer_id",
+        "currency_id",
+        "employee_id",
+        "allowed_overdraft",
+        "city_id",
+        "is_active",
+        "current_balance",
+    )
+
+
 def refresh_fact_five_key_match(
     spark: SparkSession,
     source_dir: str,

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.bank.accounts import accounts_on, all_accounts
 from ledgerstar.bank.schedule import INITIAL_LOAD_DAY
-from ledgerstar.bank.snapshot import posted_after, posted_through
+from ledgerstar.bank.snapshot import ACCOUNT_MONTH, FLOW_AMOUNTS, posted_after, posted_through
+from ledgerstar.bank.star import FACT_ACCOUNT_MONTH
 from ledgerstar.functions.columns import named
 from ledgerstar.functions.money import total
+from ledgerstar.operators.splitting import split_at, split_evenly
+from ledgerstar.plans.dimensions import load_missing_dimensions
 from ledgerstar.plans.postings import (
     DELIVERED_POSTINGS,
     FACT_TRANSACTION,
     KEYED_LEDGER,
+    LANDED_LEDGER,
     LEDGER_ARCHIVE,
     LEDGER_COPY,
     REJECTED_LINES,
@@ -22,8 +26,11 @@ from ledgerstar.plans.postings import (
     archive_accounts,
     backfill_channels,
     ingest_lines,
+    land_postings,
+    load_delivery,
     load_transaction_fact,
 )
+from ledgerstar.plans.restate import ACCOUNT_MONTH_ACTIVITY, apply_postings
 from ledgerstar.sources.ledger_lines import FIELDS
 from ledgerstar.sources.tables import open_sources
 from ledgerstar.storage.tables import Warehouse
@@ -40,6 +47,40 @@ def ingest_ledger_files(
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
+def load_fact_from_deliveries(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
+    """Load the fact from the ledger, then carry the delivered lines into it, a part at a time.
+
+    Resent and unreadable lines are left out. The others restate their month and later balances.
+    """
+    warehouse, sources = Warehouse(spark, warehouse_dir), open_sources(spark, source_dir)
+    load_missing_dimensions(warehouse, sources)
+    if warehouse.table(ACCOUNT_MONTH_ACTIVITY).is_empty:
+        apply_postings(warehouse, sources, sources.ledger, marks={})
+    for lines in split_evenly(sources.ledger_lines, "line_id", deliveries):
+        load_delivery(warehouse, sources, lines)
+    fact = warehouse.read(FACT_ACCOUNT_MONTH)
+    return fact.select(*ACCOUNT_MONTH, "current_balance", *FLOW_AMOUNTS)
+
+
+def land_ledger_by_arrival_day(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    cut: datetime = datetime(2019, 4, 1, 12),
+) -> DataFrame:
+    """Copy the ledger into one folder per day of arrival, and return the stored rows.
+
+    What was posted before ``cut`` lands first. The rest lands twice, as it would after a retry.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    earlier, later = split_at(open_sources(spark, source_dir).ledger, "posted_at", [cut])
+    for postings in (earlier, later, later):
+        land_postings(warehouse, postings)
+    return warehouse.read(LANDED_LEDGER)
+
+
 def assign_ledger_keys(
     spark: SparkSession,
     source_dir: str,

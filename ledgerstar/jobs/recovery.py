@@ -14,16 +14,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.audits.star import star_figures
-from ledgerstar.bank.accounts import accounts_on
+from ledgerstar.bank.accounts import accounts_on, latest_accounts
 from ledgerstar.bank.schedule import END_OF_APRIL, INITIAL_LOAD_DAY, MID_APRIL
 from ledgerstar.bank.snapshot import ACCOUNT_MONTH, FLOW_AMOUNTS
 from ledgerstar.bank.star import ACCOUNT, DIM_ACCOUNT, FACT_ACCOUNT_MONTH
+from ledgerstar.operators.joins import lookup
 from ledgerstar.plans.dimensions import load_dimension
 from ledgerstar.plans.history import merge_accounts
 from ledgerstar.plans.initial import run_initial_load
+from ledgerstar.plans.names import publish_names
 from ledgerstar.plans.refresh import go_live, refresh_fact
 from ledgerstar.plans.watermark import LOAD_WATERMARK, read_watermark
 from ledgerstar.sources.tables import open_sources
+from ledgerstar.storage.scratch import stage
 from ledgerstar.storage.tables import Draft, TableSpec, Warehouse
 
 
@@ -50,12 +53,32 @@ def run_until(table: TableSpec, warehouse: Warehouse, load: Callable[[Warehouse]
     return False
 
 
+def drill(warehouse: Warehouse, load: Callable[[Warehouse], object], *stops: TableSpec) -> None:
+    """Stop a load before each of the tables in turn, then let it finish."""
+    for table in stops:
+        stop_before(table, warehouse, load)
+    load(warehouse)
+
+
+def stop_before(
+    table: TableSpec, warehouse: Warehouse, load: Callable[[Warehouse], object]
+) -> None:
+    """Like :func:`run_until`, but fail if the load stored rows of the table and was not stopped."""
+
+    def folders() -> set[str]:
+        version = warehouse.table(table).version
+        return {*version.folders, *version.changes}
+
+    before = folders()
+    if not run_until(table, warehouse, load) and folders() - before:
+        raise RuntimeError(f"The drill did not stop the load before it published {table.name}")
+
+
 def initial_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop the initial load between dimensions and fact, resume it, and check all six tables."""
     warehouse = Warehouse(spark)
     load = partial(run_initial_load, sources=open_sources(spark, source_dir), load_id="drill")
-    run_until(FACT_ACCOUNT_MONTH, warehouse, load)
-    load(warehouse)
+    drill(warehouse, load, FACT_ACCOUNT_MONTH)
     return star_figures(warehouse)
 
 
@@ -70,8 +93,7 @@ def merge_dim_account_restart(
     load_dimension(warehouse, ACCOUNT, sources)
     merge_accounts(warehouse, accounts_on(sources, previous_workday), previous_workday)
     merge = partial(merge_accounts, accounts=accounts_on(sources, workday), workday=workday)
-    run_until(DIM_ACCOUNT, warehouse, merge)
-    merge(warehouse)
+    drill(warehouse, merge, DIM_ACCOUNT)
     return warehouse.read(DIM_ACCOUNT).drop("modified_date")
 
 
@@ -90,12 +112,60 @@ def refresh_fact_restart(
     go_live(warehouse, sources, load_day)
     refresh_fact(warehouse, sources, previous_workday)
     refresh = partial(refresh_fact, sources=sources, workday=workday)
-    run_until(FACT_ACCOUNT_MONTH, warehouse, refresh)
-    run_until(LOAD_WATERMARK, warehouse, refresh)
-    refresh(warehouse)
+    drill(warehouse, refresh, FACT_ACCOUNT_MONTH, LOAD_WATERMARK)
     return warehouse.read(FACT_ACCOUNT_MONTH).selectExpr(
         *ACCOUNT_MONTH,
         "current_balance",
         *FLOW_AMOUNTS,
         f"DATE'{read_watermark(warehouse)}' AS last_aggregation",
     )
+
+
+def publish_star_by_name(
+    spark: SparkSession, source_dir: str, load_day: date = INITIAL_LOAD_DAY
+) -> DataFrame:
+    """Publish the star by name and reload it, with a reader looking on who knows only the names.
+
+    The reload takes the latest extract as its accounts, and the whole ledger. The first reading
+    (``load_no`` 1) is taken while it is stopped between dimensions and fact, and the second after
+    it has finished. The names in the session's catalog end up pointing at the drill's warehouse.
+    """
+    warehouse, sources = Warehouse(spark), open_sources(spark, source_dir)
+    later = sources.with_tables(src_account=latest_accounts(sources))
+
+    def reload(target: Warehouse) -> None:
+        run_initial_load(target, later, load_id="reload")
+
+    run_initial_load(warehouse, sources, load_day)
+    publish_names(warehouse)
+    stop_before(FACT_ACCOUNT_MONTH, warehouse, reload)
+    first = _read_by_name(spark, load_no=1)
+    reload(warehouse)
+    publish_names(warehouse)
+    return first.union(_read_by_name(spark, load_no=2))
+
+
+def _read_by_name(spark: SparkSession, load_no: int) -> DataFrame:
+    """What the named tables hold at this moment."""
+    attributes = {
+        "dimension.Date": ("date_key",),
+        "dimension.Currency": ("currency_key", "currency_id"),
+        "dimension.Employee": ("employee_key", "employee_id"),
+        "dimension.Customer": ("customer_key", "customer_id"),
+        "dimension.Account": ("account_key", "account_id", "account_number"),
+    }
+    rows = fact = spark.table("fact.AccountDetails").drop("account_id")
+    for name, (key, *columns) in attributes.items():
+        members = spark.table(name).select(key, *columns)
+        rows = lookup(rows, members, key, "inner", spread_by="account_details_key", skew_from=fact)
+    reading = rows.selectExpr(
+        f"{load_no} AS load_no",
+        *ACCOUNT_MONTH,
+        "account_key",
+        "account_number",
+        "customer_id",
+        "currency_id",
+        "employee_id",
+        "current_balance",
+    )
+    return stage(reading).rows

@@ -2,6 +2,7 @@
 
 from ledgerstar.bank.sql import (
     BALANCE_AND_FLOWS,
+    CALENDAR,
     COMPLETE_ACCOUNT,
     COMPLETE_EXTRACT,
     FIRST_DAY,
@@ -352,3 +353,68 @@ SELECT account_id, strftime(date_key, '%Y%m%d') AS period,
        first_name || ' ' || last_name AS addressee,
        concat('****', right(account_number, 4)) AS masked_number, current_balance AS closing_balance
 FROM fact JOIN complete_account a ON a.id = account_id JOIN src_customer c ON c.id = customer_id"""
+
+LAND_LEDGER_BY_ARRIVAL_DAY_SQL = "SELECT *, posted_at::DATE AS posted_on FROM src_ledger"
+
+LOAD_FACT_FROM_DELIVERIES_SQL = f"""
+WITH {PARSED_LINE}, {COMPLETE_ACCOUNT},
+delivered AS (
+    SELECT DISTINCT ON (id) *, TIMESTAMP '2019-07-31' AS posted_at
+    FROM parsed_line WHERE status = 'ok' AND id NOT IN (SELECT id FROM src_ledger)
+    ORDER BY line_id),
+whole_ledger AS (FROM src_ledger UNION ALL BY NAME FROM delivered),
+{POSTING.replace("src_ledger", "whole_ledger")}, {snapshot("fact")}
+SELECT account_id, date_key, {BALANCE_AND_FLOWS} FROM fact WHERE {_IS_COMPLETE}"""
+
+PUBLISH_STAR_BY_NAME_SQL = f"""
+WITH {POSTING}, {snapshot("first_load", posted="2019-03-31")}, {snapshot("second_load")},
+account AS (
+    SELECT *, row_number() OVER (PARTITION BY load_no ORDER BY id) AS account_key
+    FROM (SELECT *, 1 AS load_no FROM src_account
+          UNION SELECT * EXCLUDE workday, 2 FROM src_account_extract
+                WHERE workday = (SELECT max(workday) FROM src_account_extract)))
+SELECT f.load_no, account_id, date_key, account_key, account_number, customer_id, currency_id,
+       employee_id, current_balance::DECIMAL(18,2) AS current_balance
+FROM (SELECT *, 1 AS load_no FROM first_load UNION ALL SELECT *, 2 FROM second_load) f
+JOIN account a ON a.id = account_id AND a.load_no = f.load_no
+WHERE customer_id IN (SELECT id FROM src_customer) AND currency_id IN (SELECT id FROM src_currency)
+  AND employee_id IN (SELECT id FROM src_employee)"""
+
+# A month is written by the first night that sees it and has its members, on or after each load
+# that touches it.
+RUN_NIGHTLY_WAREHOUSE_SQL = f"""
+WITH night AS (
+    SELECT workday, lag(workday, 1, DATE '2019-03-31') OVER (ORDER BY workday) AS since,
+           workday AS dated_through
+    FROM (SELECT DISTINCT workday FROM src_account_extract)
+    UNION ALL SELECT DATE '2019-03-31', DATE '1999-12-31', {OPEN_END}),
+customer AS (
+    SELECT DISTINCT ON (workday, customer_id) workday, customer_id, city_id, is_active
+    FROM night
+    JOIN (SELECT * RENAME (id AS customer_id) FROM src_customer
+          UNION ALL BY NAME FROM src_customer_update)
+      ON changed_at IS NULL OR (changed_at::DATE <= workday AND dated_through = workday)
+    WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND is_active IS NOT NULL
+    ORDER BY changed_at DESC NULLS LAST, update_id DESC),
+account AS (
+    SELECT * RENAME (id AS account_id),
+           coalesce(is_active IS NOT NULL AND currency_id IN (SELECT id FROM src_currency)
+                    AND employee_id IN (SELECT id FROM src_employee), false) AS is_complete
+    FROM (SELECT *, DATE '2019-03-31' AS workday FROM src_account
+          UNION BY NAME FROM src_account_extract)
+    LEFT JOIN customer USING (workday, customer_id)),
+seen AS (
+    SELECT workday, account_id, last_day(transaction_date) AS date_key,
+           bool_or(transaction_date > since) AS is_touched,
+           sum(sum(amount)) OVER (PARTITION BY workday, account_id ORDER BY date_key) AS balance
+    FROM night JOIN src_ledger ON posted_at::DATE <= workday AND transaction_date <= dated_through
+    GROUP BY workday, account_id, date_key),
+offered AS (
+    SELECT *, max(workday) FILTER (is_touched)
+                  OVER (PARTITION BY account_id, date_key ORDER BY workday) AS touched_on
+    FROM seen JOIN account USING (workday, account_id) WHERE date_key {CALENDAR})
+SELECT DISTINCT ON (account_id, date_key)
+       account_id, date_key, customer_id, currency_id, employee_id,
+       coalesce(allowed_overdraft, 0) AS allowed_overdraft, city_id, is_active,
+       round(balance, 2)::DECIMAL(18,2) AS current_balance
+FROM offered WHERE is_complete AND touched_on IS NOT NULL ORDER BY touched_on DESC, workday"""

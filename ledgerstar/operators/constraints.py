@@ -6,7 +6,7 @@ length limit in code points.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -152,9 +152,15 @@ def foreign_key_violations(rows: DataFrame, parents: DataFrame, key: str) -> Dat
     )
 
 
-def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A ``(rule, value)`` row for each row that lacks a required value, for :func:`enforce`."""
-    return incomplete_rows(rows, columns).selectExpr("'null in' AS rule", "null_columns AS value")
+def unknown_references(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`foreign_key_violations` of several keys, in one pass over the rows."""
+
+    def references(table: DataFrame, keys: Iterable[str]) -> DataFrame:
+        pairs = [f"struct('unknown {key}' AS rule, string({key}) AS value)" for key in keys]
+        return table.selectExpr(f"inline(array({', '.join(pairs)}))")
+
+    known = reduce(DataFrame.union, (references(table, [key]) for key, table in parents.items()))
+    return references(rows, parents).dropna().distinct().join(known, ["rule", "value"], "left_anti")
 
 
 def enforce(subject: str, *violations: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """Slowly changing dimensions: overwritten (Type 1) and versioned (Type 2) attributes.
 
-A version is valid from ``valid_from`` up to, but not including, ``valid_to``.
+A version is valid from ``valid_from`` up to, but not including, ``valid_to``. Versions are never
+deleted, since facts point to them. One that a correction overturns keeps an empty interval.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from ledgerstar.operators.constraints import primary_key_violations
 BEGINNING_OF_TIME = "DATE'1753-01-01'"
 END_OF_TIME = "DATE'9999-12-31'"
 IS_OPEN = f"valid_to = {END_OF_TIME}"
+WAS_VALID = "valid_from < valid_to"
 HISTORY_COLUMNS = "valid_from date, valid_to date, modified_date timestamp_ntz"
 
 
@@ -45,6 +47,12 @@ class HistoryRules:
         null_as = {**self.overwritten, **self.versioned}[attribute] or "NULL"
         return f"(coalesce({old}, {null_as}) IS DISTINCT FROM coalesce({new}, {null_as}))"
 
+    @property
+    def has_blank(self) -> str:
+        """SQL that says whether an overwritten attribute is null or counts as null."""
+        blanks = [name for name, null_as in self.overwritten.items() if null_as]
+        return _any([f"NOT {self.differs(name, name, 'NULL')}" for name in blanks])
+
 
 def with_open_history(members: DataFrame) -> DataFrame:
     """Add the history columns, making each row a version that has always been valid."""
@@ -77,6 +85,17 @@ def versions_on(dimension: DataFrame, day: date | None) -> DataFrame:
     return dimension.where(IS_OPEN if day is None else valid_on(f"DATE'{day}'"))
 
 
+def reaching_back(dimension: DataFrame, member: str) -> DataFrame:
+    """The versions that were ever valid, with each member's first one valid from the beginning."""
+    if "valid_to" not in dimension.columns:
+        return with_open_history(dimension)
+    versions = dimension.where(WAS_VALID)
+    closed = versions.where(f"NOT {IS_OPEN}")
+    ends = closed.selectExpr(member, "valid_to AS valid_from", "true AS _end")
+    followed = versions.join(ends, [member, "valid_from"], "left")
+    return update_where(followed, "_end IS NULL", {"valid_from": BEGINNING_OF_TIME}).drop("_end")
+
+
 def detect_changes(old: DataFrame, new: DataFrame, rules: HistoryRules) -> DataFrame:
     """Pair two snapshots, each with one row per member, and keep the members that differ.
 
@@ -133,15 +152,23 @@ def history_violations(dimension: DataFrame, rules: HistoryRules) -> DataFrame:
     """``(rule, value)`` rows for repeated keys and for members whose versions don't form a chain.
 
     A sound member's intervals neither overlap nor leave gaps, and exactly the last one is open.
+    An empty interval may lie anywhere.
     """
-    in_order = f"PARTITION BY {rules.natural_key} ORDER BY valid_from, valid_to"
+    member = f"PARTITION BY {rules.natural_key}"
+    is_empty = f"(valid_from = valid_to AND NOT {IS_OPEN})"
+    following = f"lead(IF({is_empty}, NULL, valid_from)) IGNORE NULLS"
     fault = f"""CASE WHEN (valid_from <= valid_to) IS NOT TRUE THEN 'invalid interval'
+                     WHEN {is_empty} THEN IF(_all_empty, 'no open version', NULL)
                      WHEN _next_from IS NULL THEN IF({IS_OPEN}, NULL, 'no open version')
                      WHEN {IS_OPEN} THEN 'open version is not the last'
                      WHEN valid_to > _next_from THEN 'versions overlap'
                      WHEN valid_to < _next_from THEN 'gap between versions' END"""
     broken_chains = (
-        dimension.selectExpr("*", f"lead(valid_from) OVER ({in_order}) AS _next_from")
+        dimension.selectExpr(
+            "*",
+            f"{following} OVER ({member} ORDER BY valid_from, valid_to) AS _next_from",
+            f"bool_and({is_empty}) OVER ({member}) AS _all_empty",
+        )
         .selectExpr(f"{fault} AS rule", f"CAST({rules.natural_key} AS string) AS value")
         .where("rule IS NOT NULL")
     )

@@ -47,13 +47,6 @@ def condensed_ledger(warehouse: Warehouse, ledger: DataFrame, first_month: date)
     return posted_after(ledger, month_end).select(*columns).union(table.read())
 
 
-def forget_balances(warehouse: Warehouse) -> None:
-    """Make the next refresh start from the whole ledger, for when old postings were corrected."""
-    table = warehouse.table(BROUGHT_FORWARD)
-    if table.exists:
-        table.set_marks({_SETTLED_THROUGH: None})
-
-
 def _settle(postings: DataFrame, day: date) -> DataFrame:
     """Add up each account's postings dated through ``day``, and keep the later ones."""
     is_ahead = f"transaction_date > DATE'{day}'"

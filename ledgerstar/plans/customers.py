@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgerstar.bank.customers import CUSTOMER_COLUMNS, EDIT_ORDER, with_problems
 from ledgerstar.operators.changes import last_per_group
+from ledgerstar.plans.deliveries import append_unseen
 from ledgerstar.session import run_together
 from ledgerstar.sources.tables import CUSTOMER_ATTRIBUTES
 from ledgerstar.storage.tables import Marks, Table, TableSpec, Warehouse
@@ -31,14 +32,14 @@ CURRENT_CUSTOMERS = TableSpec(
 
 
 def validate_updates(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Store a batch of updates, once each, as valid or else uncut with their problems."""
+    """Add a batch of updates, once each, as valid or else uncut with their problems."""
     checked = with_problems(updates)
     valid = checked.where("size(problems) = 0").drop("problems").distinct()
     invalid = checked.where("size(problems) > 0").distinct()
     run_together(
         warehouse.spark,
-        lambda: warehouse.table(VALID_CUSTOMER_UPDATES).replace(valid),
-        lambda: warehouse.table(REJECTED_CUSTOMER_UPDATES).replace(invalid),
+        lambda: append_unseen(warehouse.table(VALID_CUSTOMER_UPDATES), valid, "update_id"),
+        lambda: append_unseen(warehouse.table(REJECTED_CUSTOMER_UPDATES), invalid, "update_id"),
     )
 
 
@@ -46,7 +47,8 @@ def keep_latest_edits(table: Table, updates: DataFrame, marks: Marks | None = No
     """Upsert edits into a table with one row per customer and ``LAST_EDIT_COLUMNS``.
 
     The stored row competes with the edits, so an older edit never replaces a newer one and
-    applying an edit twice changes nothing.
+    applying an edit twice changes nothing. Only the edited customers are shuffled and written.
     """
-    candidates = table.read().union(table.conform(updates))
-    table.replace(last_per_group(candidates, ["customer_id"], EDIT_ORDER), marks)
+    edited = table.read().join(updates.select("customer_id").distinct(), "customer_id", "left_semi")
+    winners = last_per_group(edited.union(table.conform(updates)), ["customer_id"], EDIT_ORDER)
+    table.upsert(winners, ["customer_id"], marks)

@@ -7,7 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ledgerstar.bank.star import DIM_ACCOUNT, DIM_DATE, DIMENSIONS, Dimension
+from ledgerstar.bank.accounts import all_accounts
+from ledgerstar.bank.star import (
+    ACCOUNT_OWNERSHIP,
+    DIM_ACCOUNT,
+    DIM_DATE,
+    DIMENSIONS,
+    FACT_ACCOUNT_MONTH,
+    Dimension,
+)
 from ledgerstar.functions.columns import named
 from ledgerstar.operators.calendar import build_calendar
 from ledgerstar.operators.constraints import ConstraintViolation, profile_rows
@@ -51,7 +59,12 @@ def draft_dimension(
 def load_dimension(
     warehouse: Warehouse, dimension: Dimension, sources: BankSources, history: bool = True
 ) -> Table:
-    """Replace a dimension with the sources' members, ready for versioning if ``history``."""
+    """Replace a dimension with the sources' members, ready for versioning if ``history``.
+
+    That numbers the members anew, so it is refused while a fact points to the old keys.
+    """
+    if not warehouse.table(FACT_ACCOUNT_MONTH).is_empty:
+        raise RuntimeError(f"The fact points to {dimension.spec.name}; reload the whole star")
     table = warehouse.table(dimension.spec)
     table.publish(draft_dimension(table, dimension, sources, history))
     return table
@@ -64,12 +77,26 @@ def load_calendar(warehouse: Warehouse) -> Table:
     return table
 
 
+def draft_ownership(table: Table, sources: BankSources) -> Draft:
+    """Write the account table's references as having always held. Their keys are only unique."""
+    key = f"monotonically_increasing_id() AS {ACCOUNT_OWNERSHIP.surrogate_key}"
+    accounts = all_accounts(sources).selectExpr("*", key)
+    return table.write(with_open_history(accounts))
+
+
+def load_missing_ownership(warehouse: Warehouse, sources: BankSources) -> None:
+    """Start the accounts' ownership history, unless the warehouse has one."""
+    table = warehouse.table(ACCOUNT_OWNERSHIP)
+    if not table.exists:
+        table.publish(draft_ownership(table, sources))
+
+
 def load_missing_dimensions(warehouse: Warehouse, sources: BankSources) -> None:
     """Load those of the five dimensions that the warehouse does not have yet, side by side."""
     loads = {d.spec: partial(load_dimension, warehouse, d, sources) for d in DIMENSIONS}
     loads[DIM_DATE] = partial(load_calendar, warehouse)
     missing = [load for spec, load in loads.items() if not warehouse.table(spec).exists]
-    run_together(warehouse.spark, *missing)
+    run_together(warehouse.spark, *missing, partial(load_missing_ownership, warehouse, sources))
 
 
 def enable_history(table: Table) -> None:

@@ -8,17 +8,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from ledgerstar.bank.accounts import OWNERSHIP_HISTORY
 from ledgerstar.bank.snapshot import ACCOUNT_MONTH, MEASURES
 from ledgerstar.bank.star import DIM_DATE, DIMENSIONS, FACT_ACCOUNT_MONTH, Dimension
-from ledgerstar.operators.changes import delete_matching
-from ledgerstar.operators.constraints import (
-    enforce,
-    foreign_key_violations,
-    null_violations,
-    primary_key_violations,
-    required_columns,
-)
-from ledgerstar.operators.history import versions_on
+from ledgerstar.operators.constraints import enforce, primary_key_violations, unknown_references
+from ledgerstar.operators.history import reaching_back, valid_on, versions_on
 from ledgerstar.operators.joins import lookup
 from ledgerstar.operators.ordering import assign_surrogate_keys
 from ledgerstar.session import run_together
@@ -88,39 +82,52 @@ def stored_dimensions(warehouse: Warehouse) -> DimensionRows:
     return {dimension: table.read() for dimension, table in tables.items()}
 
 
-def lookup_keys(accounts: DataFrame, dimensions: DimensionRows, day: date | None) -> DataFrame:
-    """Each account's four surrogate keys, of the versions valid on ``day`` or else the open ones.
+def with_keys_on(
+    snapshot: DataFrame, accounts: DataFrame, dimensions: DimensionRows, day: date | None = None
+) -> DataFrame:
+    """Add the four surrogate keys, of the versions valid on ``day`` or else of the open ones.
 
-    A key is null if its member is null or unknown. Looking keys up once per account, instead of
-    once per fact row, keeps the skewed joins small.
+    A key is null if its member is null or unknown, and the months of an account that is not in
+    ``accounts`` are left out. Looking keys up once per account, instead of once per fact row, keeps
+    the skewed joins small.
     """
     keyed = ids = accounts.select(*[dimension.natural_key for dimension in DIMENSIONS])
     for dimension in DIMENSIONS:
         members = versions_on(dimensions[dimension], day)
         keys = members.select(dimension.natural_key, dimension.surrogate_key)
-        keyed = lookup(keyed, keys, dimension.natural_key, skew_from=ids)
-    return keyed.select("account_id", *[dimension.surrogate_key for dimension in DIMENSIONS])
-
-
-def stage_change_set(
-    scratch: Scratch,
-    snapshot: DataFrame,
-    accounts: DataFrame,
-    dimensions: DimensionRows,
-    day: date | None = None,
-    keep_unknown_accounts: bool = False,
-) -> ChangeSet:
-    """Give account-months their keys as of ``day`` and freeze them.
-
-    The months of an account that is not in ``accounts`` are left out, unless
-    ``keep_unknown_accounts`` asks for them to be rejected instead.
+        keyed = lookup(keyed, keys, dimension.natural_key, spread_by="account_id", skew_from=ids)
+    keys = [dimension.surrogate_key for dimension in DIMENSIONS]
+    return snapshot.join(keyed.select("account_id", *keys), "account_id")
+
+
+def with_month_end_keys(
+    snapshot: DataFrame, ownership: DataFrame, dimensions: DimensionRows, skew_from: DataFrame
+) -> DataFrame:
+    """Add the keys of the owner, currency, officer and account version of each month's last day.
+
+    A month before a member's first version takes that version. So the keys follow from the
+    histories alone, and not from when a row was written. ``skew_from`` has the ``account_id`` of
+    the accounts in the snapshot.
     """
+
+    def at_month_end(rows: DataFrame, history: DataFrame, member: str, *wanted: str) -> DataFrame:
+        versions = reaching_back(history, member).select(member, *wanted, "valid_from", "valid_to")
+        options = {"spread_by": ACCOUNT_MONTH, "where": valid_on("date_key"), "skew_from": relevant}
+        return lookup(rows, versions, member, **options).drop("valid_from", "valid_to")
+
+    relevant = ownership.join(skew_from, "account_id", "left_semi")
+    keyed = at_month_end(snapshot, relevant, "account_id", *OWNERSHIP_HISTORY.versioned)
+    for dimension, history in dimensions.items():
+        keyed = at_month_end(keyed, history, dimension.natural_key, dimension.surrogate_key)
+    return keyed
+
+
+def stage_change_set(scratch: Scratch, candidates: DataFrame, day: date | None = None) -> ChangeSet:
+    """Freeze account-months that have been given their keys, those of ``day`` if there is one."""
     keys = [dimension.surrogate_key for dimension in DIMENSIONS]
     lacking = ", ".join(f"IF({k} IS NULL, '{k.removesuffix('_key')}', NULL)" for k in keys)
     reason = f"""IF(account_key IS NULL, 'missing account',
                     'missing ' || nullif(concat_ws(', ', {lacking}), ''))"""
-    how = "left" if keep_unknown_accounts else "inner"
-    candidates = snapshot.join(lookup_keys(accounts, dimensions, day), "account_id", how)
     staged = scratch.stage(
         candidates.selectExpr(
             *ACCOUNT_MONTH,
@@ -141,18 +148,10 @@ def stage_change_set(
 def draft_whole_fact(
     fact: Table, changes: ChangeSet, dimensions: DimensionRows, calendar: DataFrame
 ) -> Draft:
-    """Key the accepted rows from 1, check keys and required columns, and write them."""
-    rows = changes.keyed(after=0)
-    parents = {dimension.surrogate_key: dimensions[dimension] for dimension in DIMENSIONS}
-    parents["date_key"] = calendar
-    required = [name for name in required_columns(fact.schema) if name != fact.spec.surrogate_key]
-    enforce(
-        fact.spec.name,
-        primary_key_violations(rows, [fact.spec.surrogate_key]),
-        null_violations(changes.accepted, required),
-        *[foreign_key_violations(changes.accepted, parents[key], key) for key in parents],
-    )
-    return fact.write(rows)
+    """Key the accepted rows from 1, write them, and check the keys of what was written."""
+    draft = fact.write(changes.keyed(after=0))
+    _check_keys(fact.read_draft(draft), dimensions, calendar)
+    return draft
 
 
 def replace_fact(
@@ -165,7 +164,7 @@ def replace_fact(
     """
     fact, dimensions = warehouse.table(FACT_ACCOUNT_MONTH), stored_dimensions(warehouse)
     with Scratch(warehouse.spark) as scratch:
-        changes = stage_change_set(scratch, snapshot, accounts, dimensions)
+        changes = stage_change_set(scratch, with_keys_on(snapshot, accounts, dimensions))
         if not (strict and changes.counts.rejected):
             draft, _ = run_together(
                 warehouse.spark,
@@ -177,23 +176,47 @@ def replace_fact(
 
 
 def upsert_fact(
-    warehouse: Warehouse, changes: ChangeSet, match_on: Sequence[str] = MATCH_ACCOUNT_MONTH
+    warehouse: Warehouse,
+    changes: ChangeSet,
+    match_on: Sequence[str] = MATCH_ACCOUNT_MONTH,
+    *,
+    may_release: bool = True,
+    withdraw_held: bool = False,
 ) -> None:
     """Put the accepted rows in place of their stored matches, and quarantine the rejected ones.
 
-    Only the months that have an accepted row are rewritten. Written rows get new, higher keys.
+    Only the changed rows are written, with new and higher keys. An accepted month leaves the
+    quarantine, which is not even read unless ``may_release``. A rejected month keeps its stored
+    row, unless ``withdraw_held``.
     """
 
     def store_accepted() -> None:
         fact = warehouse.table(FACT_ACCOUNT_MONTH)
-        if changes.months:
-            kept = delete_matching(fact.read(changes.months), changes.accepted, match_on)
-            written = fact.conform(changes.keyed(after=fact.highest_key))
-            fact.replace_partitions(kept.unionByName(written), changes.months)
-
-    def store_rejected() -> None:
-        quarantine = warehouse.table(REJECTED_ACCOUNT_MONTHS)
-        kept = delete_matching(quarantine.read(), changes.candidates, ACCOUNT_MONTH)
-        quarantine.replace(kept.unionByName(quarantine.conform(changes.rejected)))
-
-    run_together(warehouse.spark, store_accepted, store_rejected)
+        withdrawn = changes.rejected if withdraw_held and changes.counts.rejected else None
+        if changes.counts.accepted or withdrawn is not None:
+            draft = fact.write_changes(changes.keyed(after=fact.highest_key), match_on, withdrawn)
+            parents = stored_dimensions(warehouse), warehouse.read(DIM_DATE)
+            _check_keys(fact.read_draft(draft), *parents)
+            fact.publish_changes(draft)
+
+    def write_rejected() -> Draft:
+        released = None
+        if may_release and changes.months:
+            held = quarantine.read().where(f"date_key >= DATE'{min(changes.months)}'")
+            released = held.join(changes.accepted, list(ACCOUNT_MONTH), "left_semi")
+        return quarantine.write_changes(changes.rejected, ACCOUNT_MONTH, released)
+
+    quarantine = warehouse.table(REJECTED_ACCOUNT_MONTHS)
+    # The quarantine comes second, so that no month has left it without being in the fact.
+    _, draft = run_together(warehouse.spark, store_accepted, write_rejected)
+    quarantine.publish_changes(draft)
+
+
+def _check_keys(written: DataFrame, dimensions: DimensionRows, calendar: DataFrame) -> None:
+    """Refuse fact rows with a repeated primary key, or a foreign key that its dimension lacks."""
+    parents = {dimension.surrogate_key: rows for dimension, rows in dimensions.items()}
+    enforce(
+        FACT_ACCOUNT_MONTH.name,
+        primary_key_violations(written, [FACT_ACCOUNT_MONTH.surrogate_key]),
+        unknown_references(written, {**parents, "date_key": calendar}),
+    )

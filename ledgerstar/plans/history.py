@@ -1,26 +1,88 @@
-"""Merging changes into a stored slowly changing dimension."""
+"""Merging changes into stored slowly changing dimensions.
+
+Nightly merges and streams write what they were told to the same logs. A change that arrives after
+later ones can therefore take its proper place, whichever kind of load stored those.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ledgerstar.bank.accounts import ACCOUNT_HISTORY
-from ledgerstar.bank.star import DIM_ACCOUNT
-from ledgerstar.operators.changes import delete_matching
+from ledgerstar.bank.accounts import ACCOUNT_HISTORY, OWNERSHIP_HISTORY
+from ledgerstar.bank.customers import (
+    EDIT_ORDER,
+    NIGHTLY_CUSTOMER_HISTORY,
+    with_city,
+    with_problems,
+)
+from ledgerstar.bank.star import ACCOUNT_OWNERSHIP, DIM_ACCOUNT, DIM_CUSTOMER
+from ledgerstar.functions.columns import named
+from ledgerstar.functions.dates import through
+from ledgerstar.operators.changes import delete_matching, last_per_group, update_from, upsert_by_key
 from ledgerstar.operators.constraints import ConstraintViolation, enforce
 from ledgerstar.operators.history import (
+    BEGINNING_OF_TIME,
+    WAS_VALID,
     HistoryRules,
     apply_changes,
     history_violations,
     versions_on,
-    with_open_history,
 )
 from ledgerstar.operators.ordering import assign_surrogate_keys
+from ledgerstar.plans.customers import REJECTED_CUSTOMER_UPDATES
+from ledgerstar.plans.deliveries import append_unseen
 from ledgerstar.plans.dimensions import enable_history
+from ledgerstar.session import run_together
+from ledgerstar.sources.tables import ACCOUNT_ATTRIBUTES, CUSTOMER_ATTRIBUTES, BankSources
+from ledgerstar.storage.pruning import read_since
 from ledgerstar.storage.scratch import Scratch
-from ledgerstar.storage.tables import Marks, Table, Warehouse
+from ledgerstar.storage.tables import Draft, Marks, Table, TableSpec, Warehouse
+
+_LOGGED = "valid_from date NOT NULL, modified_date timestamp_ntz, load_no int NOT NULL"
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A feed's changes by day. Of a member's rows of one day, the last in ``order`` counts."""
+
+    spec: TableSpec
+    order: Sequence[str]
+
+    def write(self, table: Table, changes: DataFrame) -> Draft:
+        """Write changes to the log's table, unpublished."""
+        return table.write(changes.selectExpr("*", f"{table.version.number} AS load_no"))
+
+    def last_of_day(self, changes: DataFrame) -> DataFrame:
+        """The logged rows that count."""
+        return last_per_group(changes, [self.spec.sort_by, "valid_from"], self.order)
+
+
+ACCOUNT_LOG = ChangeLog(
+    TableSpec(
+        "integration",
+        "account_changes",
+        f"account_id bigint NOT NULL, {ACCOUNT_ATTRIBUTES}, {_LOGGED}",
+        partition_by="valid_from",
+        sort_by="account_id",
+    ),
+    order=("load_no",),
+)
+CUSTOMER_LOG = ChangeLog(
+    TableSpec(
+        "integration",
+        "customer_changes",
+        f"""customer_id bigint NOT NULL, update_id bigint, {CUSTOMER_ATTRIBUTES}, city_name string,
+            region string, population decimal(10,3), {_LOGGED}""",
+        partition_by="valid_from",
+        sort_by="customer_id",
+    ),
+    order=("modified_date", "update_id"),
+)
 
 
 def merge_changes(
@@ -33,32 +95,40 @@ def merge_changes(
     of versions. Closed and opened versions are published together, so no member is ever left
     without an open version.
     """
-    if "valid_to" not in table.schema.names:
-        enable_history(table)
-    outcome = apply_changes(versions_on(table.read(), None), changes, rules)
-    touched = outcome.where("is_changed OR is_ambiguous")
-    return _store_versions(table, touched, rules, rules.surrogate_key, marks)
+    outcome = apply_changes(versions_on(_versions(table), None), changes, rules)
+    return _store_versions(table, outcome.where("is_changed OR is_ambiguous"), rules, marks)
 
 
-def rebuild_members(
+def merge_in_any_order(
     table: Table,
-    originals: DataFrame,
     changes: DataFrame,
     rules: HistoryRules,
+    log: ChangeLog,
+    logged: Table,
+    originals: DataFrame,
     marks: Marks | None = None,
 ) -> int:
-    """Replace the history of the members in ``changes``, which holds all that they ever had.
+    """Merge changes that may be older than some in ``logged``, the table of ``log``.
 
-    This is how a change that arrives after later ones takes its proper place. ``originals`` are
-    the members as they were before any change. A version that still begins on the same day keeps
-    its key. Returns how many versions were added.
+    Each member's history is worked out again from its earliest new change on, which for most
+    members is just that change. A version that still begins on the same day keeps its key, and one
+    that no longer does stays with an empty interval. ``originals`` are the members as first loaded.
+    Returns how many versions were added.
     """
     member, key = rules.natural_key, rules.surrogate_key
-    starts = with_open_history(originals.join(changes, member, "left_semi"))
-    rebuilt = apply_changes(starts.selectExpr("*", f"0 AS {key}"), changes, rules).drop(key)
-    stored_keys = table.read().where("valid_from < valid_to").select(member, "valid_from", key)
-    versions = rebuilt.join(stored_keys, [member, "valid_from"], "left")
-    return _store_versions(table, versions, rules, member, marks)
+    with Scratch(table.spark) as scratch:
+        starts = _starts(scratch, changes, rules, logged)
+        told = log.last_of_day(read_since(logged, starts).union(changes))
+        affected = _versions(table).where(WAS_VALID).join(starts, member).where("since <= valid_to")
+        stored = scratch.stage(affected).rows
+        # A version that no logged change accounts for stands for the change that opened it.
+        later = stored.where("valid_from >= since")
+        unlogged = delete_matching(later, told, [member, "valid_from"])
+        replayed = _as_first_loaded(unlogged, originals, rules).unionByName(
+            told, allowMissingColumns=True
+        )
+        rebuilt = apply_changes(stored.where("valid_from < since"), replayed, rules).drop(key)
+        return _store_versions(table, _differences(stored, rebuilt, rules), rules, marks)
 
 
 def merge_accounts(
@@ -68,29 +138,123 @@ def merge_accounts(
 
     A changed number is overwritten, a changed overdraft opens a version, and a new account is
     added. Accounts missing from the snapshot stay open. Touched rows are stamped with
-    ``run_time``, by default the present. Returns how many versions were added.
+    ``run_time``, by default the present. Owners, currencies and officers are kept for the fact
+    loads, if the warehouse is set up for those. Returns how many account versions were added.
     """
     changes = accounts.selectExpr(
         "*",
         f"DATE'{workday}' AS valid_from",
         f"TIMESTAMP_NTZ'{run_time or datetime.now()}' AS modified_date",
     )
-    return merge_changes(warehouse.table(DIM_ACCOUNT), changes, ACCOUNT_HISTORY)
+    logged, ownership = warehouse.table(ACCOUNT_LOG.spec), warehouse.table(ACCOUNT_OWNERSHIP)
+    draft = ACCOUNT_LOG.write(logged, changes)
+    changes = logged.read_draft(draft)
+    merges = [partial(merge_changes, warehouse.table(DIM_ACCOUNT), changes, ACCOUNT_HISTORY)]
+    if ownership.exists:
+        merges.append(partial(merge_changes, ownership, changes, OWNERSHIP_HISTORY))
+    added, *_ = run_together(warehouse.spark, *merges)
+    logged.append_draft(draft)
+    return added
+
+
+def merge_customers(warehouse: Warehouse, sources: BankSources, workday: date) -> int:
+    """Bring each customer up to their latest edit through ``workday``, effective on that day.
+
+    A changed city or active flag opens a version, and the other columns are overwritten. Edits
+    that lack a required value are quarantined and never count. The whole feed is searched, since
+    an edit can arrive weeks after it was made. Returns how many versions were added.
+    """
+    edits = with_problems(sources.customer_updates.where(through("changed_at", workday)))
+    is_incomplete = "exists(problems, found -> found.problem = 'null')"
+    logged = warehouse.table(CUSTOMER_LOG.spec)
+    usable = edits.where(f"NOT {is_incomplete}").drop("problems")
+    latest = last_per_group(usable, ["customer_id"], EDIT_ORDER)
+    changes = with_city(delete_matching(latest, logged.read(), ["update_id"]), sources.cities)
+    dated = changes.selectExpr("*", f"DATE'{workday}' AS valid_from", "changed_at AS modified_date")
+    quarantine = warehouse.table(REJECTED_CUSTOMER_UPDATES)
+    draft, _ = run_together(
+        warehouse.spark,
+        lambda: CUSTOMER_LOG.write(logged, dated),
+        lambda: append_unseen(quarantine, edits.where(is_incomplete).distinct(), "update_id"),
+    )
+    dimension = warehouse.table(DIM_CUSTOMER)
+    added = merge_changes(dimension, logged.read_draft(draft), NIGHTLY_CUSTOMER_HISTORY)
+    logged.append_draft(draft)
+    return added
+
+
+def accounts_merged_on(warehouse: Warehouse, workday: date) -> DataFrame | None:
+    """The extract that was merged for a workday, if there was one."""
+    logged = warehouse.table(ACCOUNT_LOG.spec)
+    return ACCOUNT_LOG.last_of_day(logged.read({workday})) if workday in logged.partitions else None
+
+
+def _versions(table: Table) -> DataFrame:
+    if "valid_to" not in table.schema.names:
+        enable_history(table)
+    return table.read()
+
+
+def _starts(scratch: Scratch, changes: DataFrame, rules: HistoryRules, logged: Table) -> DataFrame:
+    """The day ``since`` which each changed member's history has to be worked out again.
+
+    A blank does not overwrite a blank, so whether null or empty text is stored depends on all that
+    came before. A late member with a blank therefore starts from the beginning.
+    """
+    member, blank = rules.natural_key, f"bool_or({rules.has_blank})"
+    earliest = changes.groupBy(member).agg(*named(since="min(valid_from)", is_blank=blank))
+    starts = scratch.stage(earliest, first_day="min(since)")
+    if not rules.overwritten or all(day < starts.figures["first_day"] for day in logged.partitions):
+        return starts.rows.drop("is_blank")
+    late = read_since(logged, starts.rows).groupBy(member).agg(*named(was_blank=blank))
+    since = f"IF(was_blank IS NOT NULL AND (is_blank OR was_blank), {BEGINNING_OF_TIME}, since)"
+    widened = starts.rows.join(late, member, "left").select(member, *named(since=since))
+    return scratch.stage(widened).rows
+
+
+def _as_first_loaded(versions: DataFrame, originals: DataFrame, rules: HistoryRules) -> DataFrame:
+    """Undo what has been overwritten in the versions of the initial load."""
+    if not rules.overwritten:
+        return versions
+    is_first = f"valid_from = {BEGINNING_OF_TIME}"
+    values = originals.select(rules.natural_key, *rules.overwritten)
+    restored = update_from(versions.where(is_first), values, rules.natural_key)
+    return restored.unionByName(versions.where(f"NOT {is_first}"))
+
+
+def _differences(stored: DataFrame, rebuilt: DataFrame, rules: HistoryRules) -> DataFrame:
+    """The rows to write so that the stored versions become the rebuilt ones."""
+    start = [rules.natural_key, "valid_from"]
+    values = f"struct({', '.join(rules.attributes)}, modified_date, valid_to)"
+    return (
+        stored.selectExpr(*start, rules.surrogate_key, f"{values} AS old")
+        .join(rebuilt.selectExpr(*start, "is_new_member", f"{values} AS new"), start, "full")
+        .where("old IS DISTINCT FROM new")
+        .selectExpr(
+            *start,
+            rules.surrogate_key,
+            *(f"coalesce(new, old).{name} AS {name}" for name in rules.attributes),
+            "coalesce(new, old).modified_date AS modified_date",
+            "coalesce(new.valid_to, valid_from) AS valid_to",
+            "is_new_member",
+            "false AS is_ambiguous",
+        )
+    )
 
 
 def _store_versions(
-    table: Table, versions: DataFrame, rules: HistoryRules, replace_by: str, marks: Marks | None
+    table: Table, versions: DataFrame, rules: HistoryRules, marks: Marks | None
 ) -> int:
-    """Key the versions that have no key, replace the stored rows they match, check and publish."""
-    key, stored = rules.surrogate_key, table.read()
+    """Key the versions that have no key, check their members' histories, and upsert them."""
+    member, key, stored = rules.natural_key, rules.surrogate_key, table.read()
     with Scratch(table.spark) as scratch:
         staged = scratch.stage(
             versions,
             added=f"count_if({key} IS NULL)",
-            ambiguous=f"min(IF(is_ambiguous, {rules.natural_key}, NULL))",
+            ambiguous=f"min(IF(is_ambiguous, {member}, NULL))",
         )
-        if (member := staged.figures["ambiguous"]) is not None:
-            problem = f"several source rows for {rules.natural_key} {member} on one day"
+        if (repeated := staged.figures["ambiguous"]) is not None:
+            problem = f"several source rows for {member} {repeated} on one day"
             raise ConstraintViolation(f"{table.spec.name}: {problem}")
         if not staged.row_count:
             table.set_marks(marks)
@@ -98,18 +262,16 @@ def _store_versions(
         added = assign_surrogate_keys(
             staged.rows.where(f"{key} IS NULL"),
             key,
-            order_by=["valid_from", "is_new_member", rules.natural_key],
+            order_by=["valid_from", "is_new_member", member],
             after=table.highest_key,
             row_count=staged.figures["added"],
         )
         updated = staged.rows.where(f"{key} IS NOT NULL")
         if untracked := [name for name in stored.columns if name not in versions.columns]:
             updated = updated.join(stored.select(key, *untracked), key)
-        draft = table.write(
-            delete_matching(stored, staged.rows, [replace_by])
-            .unionByName(updated, allowMissingColumns=True)
-            .unionByName(added, allowMissingColumns=True)
-        )
-    enforce(table.spec.name, history_violations(table.read_draft(draft), rules))
-    table.publish(draft, marks=marks)
+        draft = table.write_changes(updated.unionByName(added, allowMissingColumns=True), [key])
+    written = table.read_draft(draft)
+    histories = upsert_by_key(stored.join(written, member, "left_semi"), written, [key])
+    enforce(table.spec.name, history_violations(histories, rules))
+    table.publish_changes(draft, marks)
     return staged.figures["added"]

@@ -3,31 +3,38 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from ledgerstar.bank.accounts import all_accounts
 from ledgerstar.bank.channels import with_atm_flag
 from ledgerstar.bank.snapshot import monthly_snapshot, posted_through
-from ledgerstar.bank.star import DIM_DATE, DIMENSIONS, FACT_ACCOUNT_MONTH, STAR_TABLES
+from ledgerstar.bank.star import (
+    ACCOUNT_OWNERSHIP,
+    DIM_DATE,
+    DIMENSIONS,
+    FACT_ACCOUNT_MONTH,
+    LOAD_ID,
+    STAR_TABLES,
+)
 from ledgerstar.operators.calendar import build_calendar
-from ledgerstar.plans.dimensions import draft_dimension
-from ledgerstar.plans.facts import REJECTED_ACCOUNT_MONTHS, draft_whole_fact, stage_change_set
+from ledgerstar.plans.brought_forward import BROUGHT_FORWARD
+from ledgerstar.plans.dimensions import draft_dimension, draft_ownership
+from ledgerstar.plans.facts import replace_fact
+from ledgerstar.plans.history import ACCOUNT_LOG, CUSTOMER_LOG
+from ledgerstar.plans.restate import ACCOUNT_MONTH_ACTIVITY
 from ledgerstar.session import run_together
 from ledgerstar.sources.tables import BankSources
-from ledgerstar.storage.scratch import Scratch
 from ledgerstar.storage.tables import Draft, Table, TableSpec, Warehouse
 
-LOAD_ID = "initial_load_id"
+# What incremental loads have gathered about the star that a reload replaces.
+LOAD_STATE = (BROUGHT_FORWARD, ACCOUNT_MONTH_ACTIVITY, ACCOUNT_LOG.spec, CUSTOMER_LOG.spec)
 
 
-def create_star_schema(warehouse: Warehouse) -> dict[TableSpec, Table]:
-    """Create the three namespaces with their typed, empty tables. Existing tables stay."""
-    tables = {spec: warehouse.table(spec) for spec in (REJECTED_ACCOUNT_MONTHS, *STAR_TABLES)}
-    run_together(warehouse.spark, *[table.create for table in tables.values()])
-    return tables
+def create_star_schema(warehouse: Warehouse) -> None:
+    """Create the star's typed, empty tables. Existing tables stay."""
+    run_together(warehouse.spark, *[warehouse.table(spec).create for spec in STAR_TABLES])
 
 
 def run_initial_load(
@@ -35,52 +42,43 @@ def run_initial_load(
     sources: BankSources,
     load_day: date | None = None,
     load_id: str | None = None,
+    alongside: Sequence[Callable[[Warehouse], object]] = (),
 ) -> None:
     """Replace the star with one built from the ledger as posted through ``load_day``, or all of it.
 
-    All six tables are written and checked before the first is published, so a load that is
-    refused leaves the earlier star whole. The fact is published last. To resume a load that
-    stopped while publishing, repeat its ``load_id``: the tables that it finished are kept.
+    The tables, and whatever the steps ``alongside`` store, are published as one unit. Until its
+    commit everybody else sees the earlier star whole, even if the load stops or is refused. To
+    resume a load that stopped, repeat its ``load_id``: the dimensions that it finished are kept.
     """
     load_id = load_id or uuid.uuid4().hex
-    tables = create_star_schema(warehouse)
-    unfinished = {spec: table for spec, table in tables.items() if table.mark(LOAD_ID) != load_id}
-    if FACT_ACCOUNT_MONTH not in unfinished:
+    unit = warehouse.as_unit(load_id)
+    if unit.is_committed:
         return
-    drafts = _draft_dimensions(unfinished, sources)
-
-    def rows_of(spec: TableSpec) -> DataFrame:
-        return tables[spec].read_draft(drafts[spec]) if spec in drafts else tables[spec].read()
-
-    dimensions = {dimension: rows_of(dimension.spec) for dimension in DIMENSIONS}
+    create_star_schema(unit)
+    for table in map(unit.table, LOAD_STATE):
+        if table.exists:
+            table.clear()
+
+    def store(spec: TableSpec, write: Callable[[Table], Draft]) -> None:
+        table = unit.table(spec)
+        if table.mark(LOAD_ID) != load_id:
+            table.publish(write(table), marks={LOAD_ID: load_id})
+
+    writers = {d.spec: partial(draft_dimension, dimension=d, sources=sources) for d in DIMENSIONS}
+    writers[DIM_DATE] = lambda table: table.write(build_calendar(unit.spark))
+    run_together(unit.spark, *[partial(store, spec, write) for spec, write in writers.items()])
     snapshot = monthly_snapshot(with_atm_flag(posted_through(sources.ledger, load_day), sources))
-    fact, calendar = tables[FACT_ACCOUNT_MONTH], rows_of(DIM_DATE)
-    with Scratch(warehouse.spark) as scratch:
-        changes = stage_change_set(scratch, snapshot, all_accounts(sources), dimensions)
-        drafts[REJECTED_ACCOUNT_MONTHS], drafts[FACT_ACCOUNT_MONTH] = run_together(
-            warehouse.spark,
-            lambda: tables[REJECTED_ACCOUNT_MONTHS].write(changes.rejected),
-            lambda: draft_whole_fact(fact, changes, dimensions, calendar),
-        )
-    for spec, draft in drafts.items():
-        tables[spec].publish(draft, marks={LOAD_ID: load_id})
+    run_together(
+        unit.spark,
+        partial(replace_fact, unit, snapshot, all_accounts(sources)),
+        partial(store, ACCOUNT_OWNERSHIP, partial(draft_ownership, sources=sources)),
+        *[partial(step, unit) for step in alongside],
+    )
+    unit.table(FACT_ACCOUNT_MONTH).set_marks({LOAD_ID: load_id})
+    unit.commit()
 
 
 def ensure_loaded(warehouse: Warehouse, sources: BankSources) -> None:
     """Run the initial load, unless the warehouse already has fact rows."""
-    if not warehouse.table(FACT_ACCOUNT_MONTH).partitions:
+    if warehouse.table(FACT_ACCOUNT_MONTH).is_empty:
         run_initial_load(warehouse, sources)
-
-
-def _draft_dimensions(
-    tables: dict[TableSpec, Table], sources: BankSources
-) -> dict[TableSpec, Draft]:
-    """Write the dimensions that are among ``tables``, side by side."""
-    steps = {
-        dimension.spec: partial(draft_dimension, tables[dimension.spec], dimension, sources)
-        for dimension in DIMENSIONS
-        if dimension.spec in tables
-    }
-    if DIM_DATE in tables:
-        steps[DIM_DATE] = lambda: tables[DIM_DATE].write(build_calendar(sources.spark))
-    return dict(zip(steps, run_together(sources.spark, *steps.values()), strict=True))

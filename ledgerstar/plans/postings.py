@@ -9,18 +9,26 @@ from ledgerstar.bank.channels import IS_ATM_CHANNEL, location_channels, with_cha
 from ledgerstar.bank.snapshot import dated_in_calendar
 from ledgerstar.functions.columns import named
 from ledgerstar.operators.calendar import in_calendar
-from ledgerstar.operators.changes import delete_matching, update_from
+from ledgerstar.operators.changes import delete_matching, first_per_group, update_from
 from ledgerstar.operators.history import END_OF_TIME, valid_on
 from ledgerstar.operators.joins import lookup
 from ledgerstar.operators.ordering import assign_surrogate_keys
+from ledgerstar.plans.deliveries import append_unseen, id_filter
+from ledgerstar.plans.restate import ACCOUNT_MONTH_ACTIVITY, apply_postings, require_activity
 from ledgerstar.session import run_together
 from ledgerstar.sources.ledger_lines import FIELDS, parse_ledger_lines
-from ledgerstar.sources.tables import SOURCE_SCHEMAS, BankSources
+from ledgerstar.sources.tables import ARRIVAL_PARTITION, SOURCE_SCHEMAS, BankSources
 from ledgerstar.storage.scratch import Scratch
 from ledgerstar.storage.tables import TableSpec, Warehouse
 
 LEDGER_COPY = TableSpec("integration", "ledger", SOURCE_SCHEMAS["src_ledger"])
 LEDGER_ARCHIVE = TableSpec("integration", "ledger_archive", SOURCE_SCHEMAS["src_ledger"])
+LANDED_LEDGER = TableSpec(
+    "integration",
+    "landed_ledger",
+    f"{SOURCE_SCHEMAS['src_ledger']}, {ARRIVAL_PARTITION} date NOT NULL",
+    partition_by=ARRIVAL_PARTITION,
+)
 KEYED_LEDGER = TableSpec(
     "integration",
     "keyed_ledger",
@@ -33,6 +41,10 @@ DELIVERED_POSTING_COLUMNS = """
 REJECTED_LINE_COLUMNS = f"{SOURCE_SCHEMAS['src_ledger_line']}, status string NOT NULL"
 DELIVERED_POSTINGS = TableSpec("integration", "delivered_postings", DELIVERED_POSTING_COLUMNS)
 REJECTED_LINES = TableSpec("integration", "rejected_ledger_lines", REJECTED_LINE_COLUMNS)
+ADDED_POSTINGS = TableSpec(
+    "integration", "added_postings", f"{DELIVERED_POSTING_COLUMNS}, delivery int NOT NULL"
+)
+_DELIVERY = "delivery"
 FACT_TRANSACTION = TableSpec(
     "fact",
     "fact_transaction",
@@ -50,16 +62,79 @@ REJECTED_POSTINGS = TableSpec(
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Store a delivery's readable lines as typed postings, and the others with their raw text."""
+    """Add a delivery's readable lines as typed postings, and the others with their raw text.
+
+    Earlier deliveries stay, and a line that is already stored adds nothing.
+    """
+    accepted, rejected = warehouse.table(DELIVERED_POSTINGS), warehouse.table(REJECTED_LINES)
     with Scratch(warehouse.spark) as scratch:
         parsed = scratch.stage(parse_for_storage(lines)).rows
         run_together(
             warehouse.spark,
-            lambda: warehouse.table(DELIVERED_POSTINGS).replace(parsed.where("status = 'ok'")),
-            lambda: warehouse.table(REJECTED_LINES).replace(parsed.where("status <> 'ok'")),
+            lambda: append_unseen(accepted, parsed.where("status = 'ok'"), "line_id"),
+            lambda: append_unseen(rejected, parsed.where("status <> 'ok'"), "line_id"),
         )
 
 
+def load_delivery(warehouse: Warehouse, sources: BankSources, lines: DataFrame) -> int:
+    """Carry one delivery of lines into the monthly fact; returns how many fact rows were written.
+
+    Unreadable lines are quarantined. Of the others, the first for each id counts, unless the ledger
+    or an earlier delivery has that id. The new postings are stored under a number, and the fact
+    records the last number that it has. So a delivery that comes again changes nothing, and one
+    that stopped partway is completed by the next call.
+    """
+    require_activity(warehouse)
+    added, quarantine = warehouse.table(ADDED_POSTINGS), warehouse.table(REJECTED_LINES)
+    number = added.mark(_DELIVERY, 0) + 1
+    with Scratch(warehouse.spark) as scratch:
+        parsed = scratch.stage(parse_for_storage(lines)).rows
+        valid = parsed.where("status = 'ok'").selectExpr("*", f"{number} AS delivery")
+        known = sources.ledger.select("id").union(added.read().select("id"))
+        resent = id_filter(scratch, valid, "id")(known)
+        unseen = delete_matching(first_per_group(valid, ["id"], ["line_id"]), resent, ["id"])
+        draft, _ = run_together(
+            warehouse.spark,
+            lambda: added.write(unseen),
+            lambda: append_unseen(quarantine, parsed.where("status <> 'ok'"), "line_id"),
+        )
+    if draft.row_count:
+        added.append_draft(draft, {_DELIVERY: number})
+    stored = added.mark(_DELIVERY, 0)
+    applied = warehouse.table(ACCOUNT_MONTH_ACTIVITY).mark(_DELIVERY, 0)
+    if applied == stored:
+        return 0
+    waiting = added.read().where(f"delivery > {applied}")
+    return apply_postings(warehouse, sources, waiting, {_DELIVERY: stored})
+
+
+def land_postings(warehouse: Warehouse, postings: DataFrame) -> int:
+    """Add postings to the ledger copy that has one folder per day of arrival; returns how many.
+
+    A posting that is already there is passed over. Only the days that gain one are rewritten.
+    """
+    table = warehouse.table(LANDED_LEDGER)
+    day = f"CAST(posted_at AS date) AS {ARRIVAL_PARTITION}"
+    arriving = postings.selectExpr(*FIELDS, "posted_at", day)
+    if table.is_empty:
+        return table.replace(arriving)
+    with Scratch(warehouse.spark) as scratch:
+        days = f"collect_set({ARRIVAL_PARTITION})"
+        landed = table.read(set(arriving.selectExpr(days).first()[0]))
+        new = scratch.stage(delete_matching(arriving, landed, ["id"]), days=days)
+        if touched := set(new.figures["days"]):
+            table.replace_partitions(table.read(touched).union(new.rows), touched)
+        return new.row_count
+
+
+def with_landed_ledger(warehouse: Warehouse, sources: BankSources) -> BankSources:
+    """The sources with the landed copy as their ledger, so that loads skip days already seen."""
+    table = warehouse.table(LANDED_LEDGER)
+    if not table.exists:
+        raise FileNotFoundError(f"Land the ledger first: {table.path}")
+    return sources.with_tables(src_ledger=table.read())
+
+
 def parse_for_storage(lines: DataFrame) -> DataFrame:
     """Parsed lines, with the raw text kept only where it could not be read."""
     return parse_ledger_lines(lines).selectExpr(
@@ -122,6 +197,7 @@ def load_transaction_fact(warehouse: Warehouse, sources: BankSources) -> None:
                 versions,
                 "account_id",
                 "inner",
+                spread_by="id",
                 where=valid_on("transaction_date"),
                 skew_from=ledger,
             )
@@ -151,5 +227,5 @@ def _unversioned(ledger: DataFrame, versions: DataFrame, scratch: Scratch) -> Da
                       WHEN transaction_date IS NULL THEN 'no date'
                       WHEN NOT {in_calendar("transaction_date")} THEN 'outside calendar'
                       WHEN transaction_date < opened_on THEN 'no account version' END"""
-    checked = lookup(ledger, used_early.rows, "account_id").selectExpr("*", f"{reason} AS reason")
-    return checked.where("reason IS NOT NULL")
+    checked = lookup(ledger, used_early.rows, "account_id", spread_by="id")
+    return checked.selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL")

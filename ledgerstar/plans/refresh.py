@@ -4,25 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ledgerstar.bank.accounts import accounts_on, all_accounts
+from ledgerstar.bank.accounts import accounts_on
 from ledgerstar.bank.channels import with_atm_flag
-from ledgerstar.bank.snapshot import dated_through, monthly_snapshot, posted_through
+from ledgerstar.bank.snapshot import ACCOUNT_MONTH, dated_through, monthly_snapshot, posted_through
+from ledgerstar.bank.star import ACCOUNT_OWNERSHIP
 from ledgerstar.functions.columns import named
 from ledgerstar.functions.dates import ONE_DAY
 from ledgerstar.operators.calendar import CALENDAR_START
-from ledgerstar.plans.brought_forward import condensed_ledger, forget_balances
+from ledgerstar.operators.history import versions_on
+from ledgerstar.operators.joins import lookup
+from ledgerstar.plans.brought_forward import condensed_ledger
+from ledgerstar.plans.dimensions import load_missing_ownership
 from ledgerstar.plans.facts import (
     MATCH_ACCOUNT_MONTH,
+    REJECTED_ACCOUNT_MONTHS,
     stage_change_set,
     stored_dimensions,
     upsert_fact,
+    with_keys_on,
 )
-from ledgerstar.plans.history import merge_accounts
+from ledgerstar.plans.history import accounts_merged_on, merge_accounts, merge_customers
 from ledgerstar.plans.initial import run_initial_load
 from ledgerstar.plans.watermark import read_watermark, set_watermark
+from ledgerstar.session import run_together
 from ledgerstar.sources.tables import BankSources
 from ledgerstar.storage.scratch import Scratch
 from ledgerstar.storage.tables import Warehouse
@@ -32,9 +40,11 @@ def go_live(
     warehouse: Warehouse, sources: BankSources, load_day: date, load_id: str | None = None
 ) -> None:
     """Load the star from what was posted through ``load_day``, and start refreshing from there."""
-    run_initial_load(warehouse, sources, load_day, load_id)
-    forget_balances(warehouse)
-    set_watermark(warehouse, load_day)
+    first_steps = [
+        partial(condensed_ledger, ledger=sources.ledger, first_month=_month_after(load_day)),
+        partial(set_watermark, day=load_day),
+    ]
+    run_initial_load(warehouse, sources, load_day, load_id, first_steps)
 
 
 def touched_months(ledger: DataFrame, watermark: date, workday: date) -> DataFrame:
@@ -63,17 +73,19 @@ def refresh_fact(
     sources: BankSources,
     workday: date,
     *,
-    accounts: DataFrame | None = None,
     watermark: date | None = None,
     see_later_postings: bool = False,
+    release_held: bool = False,
     match_on: Sequence[str] = MATCH_ACCOUNT_MONTH,
 ) -> int:
     """Recompute the account-months that have a posting dated after the watermark.
 
     The refresh sees the postings both dated and posted through ``workday``; with
     ``see_later_postings``, also those posted since. Each touched month is recomputed whole and
-    points to the dimension versions valid on ``workday``. ``accounts`` says who owns and serves
-    each account, by default the account table.
+    points to the dimension versions valid on ``workday``. If that day's extract has been merged,
+    its accounts are refreshed. Otherwise, and in a repair, all accounts are, with the owners that
+    they had on that day. With ``release_held``, quarantined months whose members now all exist are
+    recomputed too.
 
     A ``watermark`` overrides the stored one, to repair closed months. Without any, everything is
     loaded. A workday on or before the watermark does nothing. The stored watermark moves last and
@@ -96,14 +108,21 @@ def refresh_fact(
     snapshot = monthly_snapshot(
         with_atm_flag(seen, sources), first_month, last_date="max(transaction_date)"
     )
+    accounts = None if watermark else accounts_merged_on(warehouse, workday)
+    if accounts is None:
+        load_missing_ownership(warehouse, sources)
+        accounts = versions_on(warehouse.read(ACCOUNT_OWNERSHIP), workday)
+    with_keys = partial(with_keys_on, accounts=accounts, dimensions=dimensions, day=workday)
+    is_touched = f"last_date > DATE'{since}'"
+    months = snapshot.where(is_touched)
     with Scratch(warehouse.spark) as scratch:
-        changes = stage_change_set(
-            scratch,
-            snapshot.where(f"last_date > DATE'{since}'"),
-            all_accounts(sources) if accounts is None else accounts,
-            dimensions,
-            workday,
-        )
+        if release_held:
+            held = warehouse.read(REJECTED_ACCOUNT_MONTHS).select(*ACCOUNT_MONTH)
+            ready = scratch.stage(with_keys(held).dropna().select(*ACCOUNT_MONTH))
+            if ready.row_count:
+                released = _recomputed(ready.rows, dated_through(arrived, workday), sources)
+                months = months.unionByName(released.where(f"NOT {is_touched}"))
+        changes = stage_change_set(scratch, with_keys(months), workday)
         upsert_fact(warehouse, changes, match_on)
     if stored is None or stored < workday:
         set_watermark(warehouse, workday)
@@ -124,7 +143,34 @@ def run_workday(
     """
     accounts = accounts_on(sources, workday)
     merge_accounts(warehouse, accounts, workday, run_time)
-    return refresh_fact(warehouse, sources, workday, accounts=accounts, match_on=match_on)
+    if accounts_merged_on(warehouse, workday) is None:
+        set_watermark(warehouse, max(workday, read_watermark(warehouse) or workday))
+        return 0
+    return refresh_fact(warehouse, sources, workday, match_on=match_on)
+
+
+def run_night(
+    warehouse: Warehouse, sources: BankSources, workday: date, run_time: datetime | None = None
+) -> int:
+    """The whole nightly load: merge customers and accounts, refresh, and release held months.
+
+    The steps share only what is stored, so a scheduler can just as well run them one by one.
+    Returns how many fact rows were written.
+    """
+    run_together(
+        warehouse.spark,
+        partial(merge_customers, warehouse, sources, workday),
+        partial(merge_accounts, warehouse, accounts_on(sources, workday), workday, run_time),
+    )
+    return refresh_fact(warehouse, sources, workday, release_held=True)
+
+
+def _recomputed(months: DataFrame, ledger: DataFrame, sources: BankSources) -> DataFrame:
+    """The measures of some account-months, from the whole history of just their accounts."""
+    accounts = months.select("account_id").distinct()
+    postings = lookup(ledger, accounts, "account_id", "left_semi", spread_by="id")
+    snapshot = monthly_snapshot(with_atm_flag(postings, sources), last_date="max(transaction_date)")
+    return snapshot.join(months, list(ACCOUNT_MONTH), "left_semi")
 
 
 def _month_after(watermark: date) -> date:

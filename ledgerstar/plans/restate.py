@@ -2,47 +2,67 @@
 
 A late posting changes its own month and every later balance of its account. To restate those
 without going back to the ledger, the warehouse keeps the additive measures of all postings
-applied so far. Each load adds its own, and fact rows are always recomputed from the sum.
+applied so far, by month and in total. A balance is the account's total less the months after it, so
+a load reads no month before the earliest that it changes, and writes only the rows that change.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from ledgerstar.bank.accounts import all_accounts
 from ledgerstar.bank.channels import with_atm_flag
 from ledgerstar.bank.snapshot import (
-    ACCOUNT_MONTH,
-    close_months,
     combine_activity,
     monthly_activity,
     posted_after,
     posted_through,
 )
+from ledgerstar.bank.star import ACCOUNT_OWNERSHIP, CUSTOMER, DIMENSIONS, FACT_ACCOUNT_MONTH
 from ledgerstar.functions.columns import named
+from ledgerstar.functions.money import to_cents
+from ledgerstar.operators.calendar import in_calendar
+from ledgerstar.operators.history import END_OF_TIME, WAS_VALID, reaching_back
+from ledgerstar.operators.joins import lookup
+from ledgerstar.plans.dimensions import load_missing_ownership
 from ledgerstar.plans.facts import (
-    REJECTED_ACCOUNT_MONTHS,
     stage_change_set,
     stored_dimensions,
     upsert_fact,
+    with_month_end_keys,
 )
 from ledgerstar.sources.tables import BankSources
+from ledgerstar.storage.pruning import read_since
 from ledgerstar.storage.scratch import Scratch
-from ledgerstar.storage.tables import Marks, TableSpec, Warehouse
+from ledgerstar.storage.tables import Marks, Table, TableSpec, Warehouse
 
+# An account's totals over all months are filed under the end of time.
 ACCOUNT_MONTH_ACTIVITY = TableSpec(
     "integration",
-    "account_month_activity",
+    "account_activity",
     """account_id bigint NOT NULL, date_key date NOT NULL, known_amounts bigint,
        inflow_transactions_quantity bigint, inflow_amount decimal(28,6),
        outflow_transactions_quantity bigint, outflow_amount decimal(28,6),
        outflow_transactions_quantity_atm bigint, outflow_amount_atm decimal(28,6)""",
+    partition_by="date_key",
+    sort_by="account_id",
 )
 ARRIVAL_WATERMARK = "posted_through"
 # An account-month has one activity row per load, until this many loads are added up into one.
 LOADS_BEFORE_COMPACTION = 16
+# The highest key that each versioned table had when the fact was last restated.
+_KEYS_SEEN = "keys_seen"
+_MEMBERS = {ACCOUNT_OWNERSHIP: "account_id", **{d.spec: d.natural_key for d in DIMENSIONS}}
+
+
+def require_activity(warehouse: Warehouse) -> None:
+    """Refuse to add postings to a fact whose balances could not be continued."""
+    is_loaded = not warehouse.table(FACT_ACCOUNT_MONTH).is_empty
+    if is_loaded and warehouse.table(ACCOUNT_MONTH_ACTIVITY).is_empty:
+        raise RuntimeError("Restate the fact through the day before these postings begin first")
 
 
 def apply_postings(
@@ -50,41 +70,48 @@ def apply_postings(
     sources: BankSources,
     postings: DataFrame,
     marks: Marks,
-    accounts: DataFrame | None = None,
+    edited_customers: DataFrame | None = None,
 ) -> int:
     """Add postings to the fact, restating each account from its earliest affected month on.
 
-    Months whose account, customer, currency or employee is missing wait in quarantine, and every
-    later call tries them again. ``marks`` are published on the activity table in the last write.
-    A caller uses them to tell whether these postings are already in; until then it is safe to
-    apply them again. Returns how many fact rows were written.
+    A month points to the owner, currency, officer and versions of its last day. If one of them is
+    missing, the month waits in quarantine and has no fact row. The months that versions added
+    since the last call bear on are restated too, and so are those of versions that the
+    ``edited_customers`` have lost. The outcome is thus the same however postings and changes were
+    cut into batches.
+
+    ``marks`` are published on the activity table in the last write. A caller uses them to tell
+    whether these postings are already in; until then it is safe to apply them again. Returns how
+    many fact rows were written.
     """
+    dimensions = stored_dimensions(warehouse)
+    load_missing_ownership(warehouse, sources)
+    histories = {spec: warehouse.table(spec) for spec in _MEMBERS}
+    ownership = histories[ACCOUNT_OWNERSHIP].read()
     activity = warehouse.table(ACCOUNT_MONTH_ACTIVITY)
-    if len(activity.version.folders) >= LOADS_BEFORE_COMPACTION:
-        activity.replace(combine_activity(activity.read()))
-    draft = activity.write(monthly_activity(with_atm_flag(postings, sources)))
+    if crowded := activity.partitions_with(LOADS_BEFORE_COMPACTION):
+        activity.replace_partitions(combine_activity(activity.read(crowded)), crowded)
+    draft = activity.write(_with_totals(monthly_activity(with_atm_flag(postings, sources))))
     added = activity.read_draft(draft)
 
-    waiting = warehouse.read(REJECTED_ACCOUNT_MONTHS).select(*ACCOUNT_MONTH)
-    affected = (
-        added.select(*ACCOUNT_MONTH)
-        .union(waiting)
-        .groupBy("account_id")
-        .agg(*named(restate_from="min(date_key)"))
-    )
-    earlier = activity.read().join(affected, "account_id", "left_semi")
-    history = combine_activity(earlier.union(added).repartition("account_id"))
-    restated = close_months(history).join(affected, "account_id").where("date_key >= restate_from")
+    versions = [] if activity.is_empty else list(_added_versions(histories, activity))
+    # Only an added version can move a month into or out of the quarantine.
+    may_move = bool(versions)
+    if edited_customers is not None:
+        lost = dimensions[CUSTOMER].where(f"NOT {WAS_VALID}").select("customer_id", "valid_from")
+        versions.append(lost.join(edited_customers, "customer_id", "left_semi"))
+    reasons = [added.select("account_id", "date_key"), *(_accounts(v, ownership) for v in versions)]
     with Scratch(warehouse.spark) as scratch:
-        changes = stage_change_set(
-            scratch,
-            restated,
-            all_accounts(sources) if accounts is None else accounts,
-            stored_dimensions(warehouse),
-            keep_unknown_accounts=True,
-        )
-        upsert_fact(warehouse, changes)
-    activity.publish(draft, activity.version.folders, {ARRIVAL_WATERMARK: None, **marks})
+        firsts = reduce(DataFrame.union, reasons).groupBy("account_id")
+        affected = scratch.stage(firsts.agg(*named(since="min(date_key)"))).rows
+        recent = read_since(activity, affected).union(added).repartition("account_id")
+        months = _close_backwards(combine_activity(recent))
+        keyed = with_month_end_keys(months, ownership, dimensions, affected)
+        changes = stage_change_set(scratch, keyed)
+        upsert_fact(warehouse, changes, may_release=may_move, withdraw_held=may_move)
+    seen = {spec.name: table.highest_key for spec, table in histories.items()}
+    marks = {ARRIVAL_WATERMARK: None, _KEYS_SEEN: seen, **marks}
+    activity.publish(draft, activity.version.folders, marks)
     return changes.counts.accepted
 
 
@@ -96,9 +123,50 @@ def restate_by_arrival(warehouse: Warehouse, sources: BankSources, workday: date
     """
     activity = warehouse.table(ACCOUNT_MONTH_ACTIVITY)
     watermark = activity.day_mark(ARRIVAL_WATERMARK)
-    if activity.exists and not watermark:
-        raise RuntimeError("A stream has added postings, which a restatement would count again")
+    if not (activity.is_empty or watermark):
+        raise RuntimeError("Postings were added in another way, which this would count again")
     if watermark and workday <= watermark:
         return 0
     postings = posted_through(posted_after(sources.ledger, watermark), workday)
     return apply_postings(warehouse, sources, postings, {ARRIVAL_WATERMARK: workday.isoformat()})
+
+
+def _with_totals(activity: DataFrame) -> DataFrame:
+    twice = f"explode(array(date_key, {END_OF_TIME})) AS date_key"
+    return combine_activity(activity.selectExpr("* EXCEPT (date_key)", twice))
+
+
+def _close_backwards(activity: DataFrame) -> DataFrame:
+    """Add ``current_balance`` to each account's months, which must run up to its totals.
+
+    The exact balance is rounded to cents last. It is null while all amounts so far are null.
+    """
+
+    def so_far(measure: str) -> str:
+        later = "ORDER BY date_key DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        signed = f"IF(date_key = {END_OF_TIME}, {measure}, -({measure}))"
+        return f"sum({signed}) OVER (PARTITION BY account_id {later})"
+
+    balance = to_cents(so_far("inflow_amount + outflow_amount"))
+    known = f"IF({so_far('known_amounts')} > 0, {balance}, NULL) AS current_balance"
+    return activity.selectExpr("*", known).where(in_calendar("date_key"))
+
+
+def _added_versions(histories: dict[TableSpec, Table], activity: Table) -> Iterator[DataFrame]:
+    """For each table that has gained versions, their members and the days that they hold from."""
+    for spec, table in histories.items():
+        seen, member = activity.mark(_KEYS_SEEN)[spec.name], _MEMBERS[spec]
+        if table.highest_key > seen:
+            added = reaching_back(table.read(), member).where(f"{spec.surrogate_key} > {seen}")
+            yield added.select(member, "valid_from")
+
+
+def _accounts(versions: DataFrame, ownership: DataFrame) -> DataFrame:
+    """The accounts that some members' versions bear on, and from which day."""
+    member = versions.columns[0]
+    if member == "account_id":
+        return versions
+    firsts = versions.groupBy(member).agg(*named(since="min(valid_from)"))
+    overlap = {"spread_by": "account_id", "where": "since < valid_to"}
+    served = lookup(ownership, firsts, member, "inner", **overlap)
+    return served.select("account_id", "since")

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_ACCOUNT_ATTRIBUTES = """
+ACCOUNT_ATTRIBUTES = """
     account_number string, allowed_overdraft decimal(18,2),
     customer_id bigint, currency_id bigint, employee_id bigint"""
 CUSTOMER_ATTRIBUTES = """
@@ -27,9 +27,9 @@ SOURCE_SCHEMAS = {
         job_title string, date_of_birth date, marital_status string, gender string,
         hire_date date, city_id bigint""",
     "src_customer": f"id bigint, {CUSTOMER_ATTRIBUTES}",
-    "src_account": f"id bigint, {_ACCOUNT_ATTRIBUTES}",
+    "src_account": f"id bigint, {ACCOUNT_ATTRIBUTES}",
     "src_ledger": f"{POSTING_COLUMNS}, posted_at timestamp_ntz",
-    "src_account_extract": f"id bigint, workday date, {_ACCOUNT_ATTRIBUTES}",
+    "src_account_extract": f"id bigint, workday date, {ACCOUNT_ATTRIBUTES}",
     "src_customer_update": f"""
         update_id bigint, customer_id bigint, changed_at timestamp_ntz, {CUSTOMER_ATTRIBUTES}""",
     "src_ledger_line": "line_id bigint, file_name string, raw_line string",
@@ -70,6 +70,10 @@ class BankSources:
             self._opened[name] = self._open_table(name)
         return self._opened[name]
 
+    def with_tables(self, **tables: DataFrame) -> BankSources:
+        """The same sources, except for the given tables."""
+        return BankSources(self.spark, lambda n: tables[n] if n in tables else self.table(n))
+
 
 def open_sources(spark: SparkSession, source_dir: str) -> BankSources:
     """Sources kept as one Parquet file or folder each: ``<source_dir>/<table>.parquet``."""

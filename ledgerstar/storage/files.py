@@ -25,6 +25,10 @@ class Folder:
         """Create the folder, unless it exists."""
         self._fs.mkdirs(self._new_path(self.path))
 
+    def has(self, name: str) -> bool:
+        """Whether a file of this name exists."""
+        return self._fs.exists(self._child(name))
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files matching a glob pattern, if there is one."""
         matches = self._fs.globStatus(self._child(pattern))

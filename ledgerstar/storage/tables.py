@@ -8,6 +8,9 @@ lists the folders that now make up the table::
 
 So a reader never sees half a load, a failed job leaves the table as it was, and a job can read a
 table while it replaces it. Nothing is overwritten or removed. A table has one writer at a time.
+
+An upsert writes only its own rows. Readers lay them over the stored ones until enough have come
+together to be worth folding in.
 """
 
 from __future__ import annotations
@@ -15,16 +18,18 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import cache
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from ledgerstar.operators.changes import upsert_by_key
+from ledgerstar.operators.changes import delete_matching, last_per_group
 from ledgerstar.operators.constraints import (
     ConstraintViolation,
     conform_schema,
@@ -38,7 +43,11 @@ from ledgerstar.storage.scratch import new_shared_folder
 Marks = Mapping[str, Any]
 
 FOLDERS_PER_MERGE = 100
+UPSERTS_PER_MERGE = 16
+# Upserted rows are folded in once that rewrites at most this many stored rows for each of them.
+ROWS_REWRITTEN_PER_CHANGE = 10
 _MERGED = "merged_folders"
+_CHANGE_COLUMNS = "_version int, _deleted boolean"
 
 
 @dataclass(frozen=True)
@@ -46,7 +55,8 @@ class TableSpec:
     """A table's declaration.
 
     ``ddl`` lists the columns, with ``NOT NULL`` and ``varchar(n)`` where they apply.
-    ``partition_by`` names a required date column.
+    ``partition_by`` names a required date column. Files are sorted by ``sort_by``, so that Parquet
+    can skip rows by it.
     """
 
     namespace: str
@@ -54,6 +64,7 @@ class TableSpec:
     ddl: str
     surrogate_key: str | None = None
     partition_by: str | None = None
+    sort_by: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -71,6 +82,8 @@ class Version:
 
     ``highest_key`` never falls, so the key of a deleted row is not given out again. ``marks`` are
     notes that a job publishes together with its rows, such as the last stream batch applied.
+    ``changes`` are the folders of upserts on ``change_keys`` that are not folded in yet, each with
+    the partitions that it touches. A version of a ``unit`` counts once that unit is committed.
     """
 
     number: int
@@ -78,6 +91,9 @@ class Version:
     folders: Sequence[str] = ()
     highest_key: int = 0
     marks: Marks = field(default_factory=dict)
+    changes: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    change_keys: Sequence[str] = ()
+    unit: str | None = None
 
 
 @dataclass(frozen=True)
@@ -89,6 +105,8 @@ class Draft:
     row_count: int = 0
     highest_key: int = 0
     figures: Mapping[str, Any] = field(default_factory=dict)
+    partitions: Sequence[str] = ()
+    change_keys: Sequence[str] = ()
 
 
 class Table:
@@ -101,20 +119,26 @@ class Table:
         self.spark = warehouse.spark
         self.spec = spec
         self.path = posixpath.join(warehouse.root, spec.namespace, spec.name)
-        self._before_publish = warehouse.before_publish
+        self._warehouse = warehouse
         self._versions = Folder(self.spark, posixpath.join(self.path, "_versions"))
-        latest = self._versions.last_name("*.json")
-        self.version = (
-            Version(**json.loads(self._versions.read_text(latest)))
-            if latest
-            else Version(0, spec.ddl)
+        self._last_number = int((self._versions.last_name("*.json") or "0").removesuffix(".json"))
+        newest_first = (
+            Version(**json.loads(self._versions.read_text(_version_file(number))))
+            for number in range(self._last_number, 0, -1)
         )
+        visible = (version for version in newest_first if warehouse.sees(version.unit))
+        self.version = next(visible, Version(0, spec.ddl))
 
     @property
     def exists(self) -> bool:
         """Whether anything has been published, if only the empty table."""
         return self.version.number > 0
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether no rows are stored."""
+        return not (self.version.folders or self.version.changes)
+
     @property
     def schema(self) -> StructType:
         """The table's current columns, constraints included."""
@@ -128,11 +152,17 @@ class Table:
     @property
     def partitions(self) -> set[date]:
         """The values of the partition column that have rows."""
-        return {_partition_of(folder) for folder in self.version.folders}
+        return {_partition_of(folder) for folder in self.version.folders} | self._changed_partitions
+
+    def partitions_with(self, loads: int) -> set[date]:
+        """The partitions to which at least so many loads have added a folder."""
+        folders = Counter(map(_partition_of, self.version.folders))
+        return {partition for partition, count in folders.items() if count >= loads}
 
     def mark(self, name: str, default: Any = None) -> Any:
         """A note published with the table's rows."""
-        return self.version.marks.get(name, default)
+        value = self.version.marks.get(name)
+        return default if value is None else value
 
     def day_mark(self, name: str) -> date | None:
         """A note that holds an ISO date."""
@@ -140,10 +170,15 @@ class Table:
 
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions without listing the others' files."""
-        folders = self.version.folders
+        stored = self._read_folded(partitions)
+        if not self.version.changes:
+            return stored
+        changes = self._read_changes()
         if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self.read_draft(Draft(self.version.ddl, folders))
+            days = ", ".join(["NULL", *(f"DATE'{day}'" for day in partitions)])
+            changes = changes.where(f"{self.spec.partition_by} IN ({days})")
+        latest = self._latest(changes).where("NOT _deleted").select(stored.columns)
+        return delete_matching(stored, changes, self.version.change_keys).union(latest)
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """A draft's rows, for checks before it is published."""
@@ -164,57 +199,57 @@ class Table:
         Each keyword is an aggregate SQL expression, evaluated during the write at no extra pass.
         Raises :class:`ConstraintViolation` if a required column holds a null.
         """
-        ddl = ddl or self.version.ddl
-        schema, partition = _parse_ddl(ddl), self.spec.partition_by
-        rows = conform_schema(rows, schema)
-        if partition:
-            # Large partitions are split over many tasks, and small ones make a single file.
-            rows = rows.hint("rebalance", partition)
-        required = required_columns(schema)
-        measures = {
-            "_rows": "count(*)",
-            "_highest_key": f"coalesce(max({self.spec.surrogate_key or 0}), 0)",
-            "_partitions": f"collect_set({partition or 0})",
-            **{f"_null_{name}": f"count_if({name} IS NULL)" for name in required},
-            **figures,
-        }
-        load = f"load={uuid.uuid4()}"
-        seen = write_and_measure(rows, posixpath.join(self.path, load), measures, partition)
-        if nulls := {name: seen[f"_null_{name}"] for name in required if seen[f"_null_{name}"]}:
-            raise ConstraintViolation(f"{self.spec.name}: nulls in required columns: {nulls}")
-        if partition:
-            folders = [f"{load}/{partition}={day}" for day in seen["_partitions"]]
-        else:
-            folders = [load] if seen["_rows"] else []
-        asked_for = {name: seen[name] for name in figures}
-        return Draft(ddl, sorted(folders), seen["_rows"], seen["_highest_key"], asked_for)
+        return self._write(rows, ddl or self.version.ddl, figures)
+
+    def write_changes(
+        self, changes: DataFrame, keys: Sequence[str], deletions: DataFrame | None = None
+    ) -> Draft:
+        """Write the rows of an :meth:`upsert` without publishing them."""
+        if self.spec.partition_by not in (None, *keys):
+            raise ValueError(f"{self.spec.name}: the keys must include the partition column")
+        if self.is_empty:
+            return self.write(changes)
+        rows = self.conform(changes).selectExpr("*", "false AS _deleted")
+        if deletions is not None:
+            gone = self.conform(delete_matching(deletions.select(*keys), changes, keys))
+            rows = rows.union(gone.selectExpr("*", "true"))
+        numbered = rows.selectExpr("*", f"{self._last_number + 1} AS _version")
+        return self._write(numbered, f"{self.version.ddl}, {_CHANGE_COLUMNS}", {}, keys)
 
     def publish(self, draft: Draft, keep: Sequence[str] = (), marks: Marks | None = None) -> None:
         """Make the draft and the folders in ``keep`` the table's contents, all at once.
 
         Raises :class:`FileExistsError` if another job has published since the table was opened.
         """
-        if self._before_publish:
-            self._before_publish(self.spec, draft)
-        version = Version(
-            self.version.number + 1,
-            draft.ddl,
-            [*keep, *draft.folders],
-            max(self.highest_key, draft.highest_key),
-            {**self.version.marks, **(marks or {})},
-        )
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
-        self.version = version
+        self._publish(draft, marks, ddl=draft.ddl, folders=[*keep, *draft.folders], changes={})
+
+    def publish_changes(self, draft: Draft, marks: Marks | None = None) -> None:
+        """Publish what :meth:`write_changes` has written."""
+        if not draft.change_keys:
+            self.publish(draft, marks=marks)
+        elif not draft.row_count:
+            self.set_marks(marks)
+        else:
+            if set(draft.change_keys) != set(self.version.change_keys):
+                self.fold()
+            elif len(self.version.changes) >= UPSERTS_PER_MERGE:
+                self._merge_changes()
+            changes = {**self.version.changes, **dict.fromkeys(draft.folders, draft.partitions)}
+            self._publish(draft, marks, changes=changes, change_keys=draft.change_keys)
 
     def create(self) -> None:
         """Publish the empty table, unless it exists."""
         if not self.exists:
             self.publish(Draft(self.version.ddl))
 
+    def clear(self) -> None:
+        """Publish the table without rows or marks."""
+        self.publish(Draft(self.spec.ddl), marks=dict.fromkeys(self.version.marks))
+
     def set_marks(self, marks: Marks | None) -> None:
         """Publish notes without changing any row."""
         if marks:
-            self.publish(Draft(self.version.ddl), self.version.folders, marks)
+            self._publish(Draft(self.version.ddl), marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Replace all rows; returns how many were written."""
@@ -232,9 +267,10 @@ class Table:
         So that a stream does not leave a folder per batch, recent folders are merged once there
         are many. A merged folder is never merged again.
         """
+        self.fold()
         merged = [name for name in self.mark(_MERGED, []) if name in self.version.folders]
         recent = [name for name in self.version.folders if name not in merged]
-        if len(recent) >= FOLDERS_PER_MERGE:
+        if len({_load_of(name) for name in recent}) >= FOLDERS_PER_MERGE:
             combined = self.write(self.read_draft(Draft(self.version.ddl, recent)))
             self.publish(combined, merged, {_MERGED: [*merged, *combined.folders]})
         self.publish(draft, self.version.folders, marks)
@@ -243,25 +279,31 @@ class Table:
         self, rows: DataFrame, partitions: Collection[date], marks: Marks | None = None
     ) -> int:
         """Empty some partitions and add rows; returns how many were written."""
-        keep = [f for f in self.version.folders if _partition_of(f) not in partitions]
-        return self._store(rows, keep, marks)
+        self.fold()
+        return self._store(rows, self._folders_outside(partitions), marks)
 
     def upsert(
         self,
         changes: DataFrame,
         keys: Sequence[str],
-        partitions: Collection[date] | None = None,
         marks: Marks | None = None,
+        deletions: DataFrame | None = None,
     ) -> None:
         """Replace the stored rows that match ``changes`` on ``keys``, and add the other changes.
 
-        If ``partitions`` says where matches can lie, only those partitions are rewritten.
+        Stored rows that only match ``deletions`` go. No stored row is read or rewritten.
         """
-        merged = upsert_by_key(self.read(partitions), self.conform(changes), keys)
-        if partitions is None:
-            self.replace(merged, marks)
+        self.publish_changes(self.write_changes(changes, keys, deletions), marks)
+
+    def fold(self) -> None:
+        """Rewrite the partitions that have upserted rows, so that readers need not merge them."""
+        if not self.version.changes:
+            return
+        if self.spec.partition_by:
+            touched = self._changed_partitions
+            self._store(self.read(touched), self._folders_outside(touched), None)
         else:
-            self.replace_partitions(merged, partitions, marks)
+            self.replace(self.read())
 
     def add_columns(self, ddl: str) -> None:
         """Add the nullable columns that the table lacks. Stored rows read as null in them."""
@@ -285,8 +327,8 @@ class Table:
         They can be expired once no job is writing to the table or reading an older version.
         """
         folder = Folder(self.spark, self.path)
-        needed = set(self.version.folders)
-        needed_loads = {name.partition("/")[0] for name in needed}
+        needed = {*self.version.folders, *self.version.changes}
+        needed_loads = {_load_of(name) for name in needed}
         unused = [load for load in folder.names("load=*") if load not in needed_loads]
         for load in needed_loads - needed:
             unused += [name for name in folder.names(f"{load}/*=*") if name not in needed]
@@ -294,13 +336,92 @@ class Table:
 
     def _alter(self, schema: StructType) -> None:
         if schema != self.schema:
-            self.publish(Draft(schema.toDDL()), self.version.folders)
+            self._publish(Draft(schema.toDDL()), None, ddl=schema.toDDL())
 
     def _store(self, rows: DataFrame, keep: Sequence[str], marks: Marks | None) -> int:
         draft = self.write(rows)
         self.publish(draft, keep, marks)
         return draft.row_count
 
+    def _write(
+        self, rows: DataFrame, ddl: str, figures: Mapping[str, str], change_keys: Sequence[str] = ()
+    ) -> Draft:
+        schema, partition = _parse_ddl(ddl), self.spec.partition_by
+        # An upsert goes into one folder, however many partitions it touches.
+        folder_by, is_row = (None, "NOT _deleted") if change_keys else (partition, "true")
+        rows = conform_schema(rows, schema)
+        if folder_by:
+            # Large partitions are split over many tasks, and small ones make a single file.
+            rows = rows.hint("rebalance", folder_by)
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [folder_by, self.spec.sort_by]))
+        required = required_columns(schema)
+        measures = {
+            "_rows": "count(*)",
+            "_highest_key": f"coalesce(max({self.spec.surrogate_key or 0}), 0)",
+            "_partitions": f"collect_set(string({partition or 'NULL'}))",
+            **{f"_null_{name}": f"count_if({name} IS NULL AND {is_row})" for name in required},
+            **figures,
+        }
+        load = f"load={uuid.uuid4()}"
+        seen = write_and_measure(rows, posixpath.join(self.path, load), measures, folder_by)
+        if nulls := {name: seen[f"_null_{name}"] for name in required if seen[f"_null_{name}"]}:
+            raise ConstraintViolation(f"{self.spec.name}: nulls in required columns: {nulls}")
+        days = sorted(seen["_partitions"])
+        if folder_by:
+            folders = [f"{load}/{folder_by}={day}" for day in days]
+        else:
+            folders = [load] if seen["_rows"] else []
+        asked = {name: seen[name] for name in figures}
+        return Draft(ddl, folders, seen["_rows"], seen["_highest_key"], asked, days, change_keys)
+
+    def _publish(self, draft: Draft, marks: Marks | None, **contents: Any) -> None:
+        if self._warehouse.before_publish:
+            self._warehouse.before_publish(self.spec, draft)
+        version = replace(
+            self.version,
+            number=self._last_number + 1,
+            highest_key=max(self.highest_key, draft.highest_key),
+            marks={**self.version.marks, **(marks or {})},
+            unit=self._warehouse.unit,
+            **contents,
+        )
+        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self.version, self._last_number = version, version.number
+
+    @property
+    def _changed_partitions(self) -> set[date]:
+        return {date.fromisoformat(day) for days in self.version.changes.values() for day in days}
+
+    def _folders_outside(self, partitions: Collection[date]) -> list[str]:
+        return [name for name in self.version.folders if _partition_of(name) not in partitions]
+
+    def _read_folded(self, partitions: Collection[date] | None) -> DataFrame:
+        folders = self.version.folders
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        return self.read_draft(Draft(self.version.ddl, folders))
+
+    def _read_changes(self) -> DataFrame:
+        ddl = f"{self.version.ddl}, {_CHANGE_COLUMNS}"
+        return self.read_draft(Draft(ddl, list(self.version.changes)))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        if len(self.version.changes) == 1:
+            return changes
+        return last_per_group(changes, self.version.change_keys, ["_version"])
+
+    def _merge_changes(self) -> None:
+        """Make one folder of all upserts, or fold them in if they have become many enough."""
+        changes, keys = self._read_changes(), self.version.change_keys
+        touched = self._read_folded(self._changed_partitions if self.spec.partition_by else None)
+        if touched.count() <= ROWS_REWRITTEN_PER_CHANGE * changes.count():
+            self.fold()
+        else:
+            ddl = f"{self.version.ddl}, {_CHANGE_COLUMNS}"
+            merged = self._write(self._latest(changes), ddl, {}, keys)
+            self._publish(merged, None, changes=dict.fromkeys(merged.folders, merged.partitions))
+
 
 class Warehouse:
     """A root folder with one subfolder per namespace, by default a new one in scratch space.
@@ -313,10 +434,30 @@ class Warehouse:
         spark: SparkSession,
         root: str | None = None,
         before_publish: Callable[[TableSpec, Draft], None] | None = None,
+        unit: str | None = None,
     ):
         self.spark = spark
         self.root = str(root) if root else new_shared_folder(spark, "warehouse")
         self.before_publish = before_publish
+        self.unit = unit
+        self._units = Folder(spark, posixpath.join(self.root, "integration", "_units"))
+
+    def as_unit(self, name: str) -> Warehouse:
+        """The same warehouse, except that others see what it publishes only after its commit."""
+        return Warehouse(self.spark, self.root, self.before_publish, quote(name, safe=""))
+
+    @property
+    def is_committed(self) -> bool:
+        """Whether this unit has been committed."""
+        return self._units.has(self.unit)
+
+    def commit(self) -> None:
+        """Show all tables of this unit at once, by creating one file."""
+        self._units.create_text(self.unit, "")
+
+    def sees(self, unit: str | None) -> bool:
+        """Whether the versions that a unit has published count here."""
+        return unit in (None, self.unit) or self._units.has(unit)
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table at its latest version."""
@@ -326,11 +467,14 @@ class Warehouse:
         """A table's stored rows; none if it has never been published."""
         return self.table(spec).read()
 
+    def tables(self) -> list[Table]:
+        """Every table that has been published, for upkeep that needs no declaration."""
+        stored = [name.split("/") for name in Folder(self.spark, self.root).names("*/*/_versions")]
+        return [self.table(TableSpec(namespace, name, ddl="")) for namespace, name, _ in stored]
+
     def unused_folders(self) -> list[str]:
         """:meth:`Table.unused_folders` of every table that has been published."""
-        stored = [name.split("/") for name in Folder(self.spark, self.root).names("*/*/_versions")]
-        tables = [self.table(TableSpec(namespace, name, ddl="")) for namespace, name, _ in stored]
-        return [folder for table in tables for folder in table.unused_folders()]
+        return [folder for table in self.tables() for folder in table.unused_folders()]
 
 
 @cache
@@ -338,5 +482,13 @@ def _parse_ddl(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])

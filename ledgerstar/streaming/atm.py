@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.bank.channels import atm_withdrawals
@@ -11,8 +9,9 @@ from ledgerstar.functions.columns import named
 from ledgerstar.functions.money import total
 from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.tables import open_sources
-from ledgerstar.storage.scratch import Scratch, Staged
-from ledgerstar.storage.tables import Table, TableSpec, Warehouse
+from ledgerstar.storage.pruning import read_since
+from ledgerstar.storage.scratch import Scratch
+from ledgerstar.storage.tables import TableSpec, Warehouse
 from ledgerstar.streaming.job import StreamJob
 from ledgerstar.streaming.replay import replay_in_order
 
@@ -20,7 +19,8 @@ ATM_VISITS = TableSpec(
     "integration",
     "atm_visits",
     """location_id bigint NOT NULL, hour_start timestamp_ntz NOT NULL, account_id bigint,
-       withdrawals bigint NOT NULL""",
+       withdrawals bigint NOT NULL, date_key date NOT NULL""",
+    partition_by="date_key",
 )
 ATM_HOURLY = TableSpec(
     "fact",
@@ -29,16 +29,18 @@ ATM_HOURLY = TableSpec(
        accounts bigint NOT NULL, date_key date NOT NULL""",
     partition_by="date_key",
 )
+_ATM_HOUR = ("location_id", "hour_start", "date_key")
 
 _RUN_COLUMNS = """
     account_id bigint NOT NULL, first_posted_at timestamp_ntz NOT NULL,
     last_posted_at timestamp_ntz NOT NULL, withdrawals bigint NOT NULL"""
-# Runs of any length, with one row per ATM used. Both tables are filed by the month a run ends in.
+# Runs of any length, with one row per ATM used. Both tables are filed by the day a run ends on.
 ATM_RUNS = TableSpec(
     "integration",
     "atm_runs",
     f"{_RUN_COLUMNS}, location_id bigint, cash_out decimal(28,6), date_key date NOT NULL",
     partition_by="date_key",
+    sort_by="account_id",
 )
 ATM_BURSTS = TableSpec(
     "fact",
@@ -56,7 +58,7 @@ class AtmHourlyStream(StreamJob):
     """Counts withdrawals and, exactly, distinct accounts per ATM and clock hour.
 
     Distinct counts don't add up, so the job keeps who withdrew in which hour, and counts the
-    hours that a batch touches again.
+    hours that a batch touches again. It opens only their days.
     """
 
     name = "atm_hourly"
@@ -69,25 +71,20 @@ class AtmHourlyStream(StreamJob):
         draft = visits.write(
             atm_withdrawals(postings, self.sources)
             .groupBy("location_id", *named(hour_start=_floor("posted_at", 60)), "account_id")
-            .agg(*named(withdrawals="count(*)")),
-            first_hour="string(min(hour_start))",
-            months=f"collect_set({_month_end('hour_start')})",
+            .agg(*named(withdrawals="count(*)"))
+            .selectExpr("*", "CAST(hour_start AS date) AS date_key"),
+            days="collect_set(date_key)",
         )
         if not draft.row_count:
             return
-        added = visits.read_draft(draft)
-        recent = visits.read().where(f"hour_start >= TIMESTAMP_NTZ'{draft.figures['first_hour']}'")
-        earlier = lookup(recent, added.select("hour_start").distinct(), "hour_start", "left_semi")
+        added, same_days = visits.read_draft(draft), visits.read(set(draft.figures["days"]))
+        touched = added.select("hour_start").distinct()
         hours = (
-            added.union(earlier)
-            .groupBy("location_id", "hour_start")
+            added.union(lookup(same_days, touched, "hour_start", "left_semi"))
+            .groupBy(*_ATM_HOUR)
             .agg(*named(withdrawals="sum(withdrawals)", accounts="count(DISTINCT account_id)"))
-            .selectExpr("*", f"{_month_end('hour_start')} AS date_key")
         )
-        hourly = self.warehouse.table(ATM_HOURLY)
-        with Scratch(self.spark) as scratch:
-            counted = scratch.stage(hours).rows
-            hourly.upsert(counted, ["location_id", "hour_start"], draft.figures["months"])
+        self.warehouse.table(ATM_HOURLY).upsert(hours, _ATM_HOUR)
         visits.append_draft(draft, self.marks(batch_id))
 
     def result(self) -> DataFrame:
@@ -97,8 +94,8 @@ class AtmHourlyStream(StreamJob):
 class AtmBurstStream(StreamJob):
     """Finds runs of quick withdrawals on one account.
 
-    A batch reopens the stored runs that end late enough for it to extend or bridge them. Runs
-    that are still open are reported as they stand.
+    A batch reopens those runs of its own accounts that end late enough for it to extend or bridge
+    them. Runs that are still open are reported as they stand.
     """
 
     name = "atm_bursts"
@@ -111,31 +108,21 @@ class AtmBurstStream(StreamJob):
         withdrawals = atm_withdrawals(postings.where("account_id IS NOT NULL"), self.sources)
         reach = f"min(first_posted_at) - {_PAUSE}"
         with Scratch(self.spark) as scratch:
-            singles = scratch.stage(
-                _as_runs(withdrawals), since=f"string({reach})", first_month=_month_end(reach)
-            )
-            if singles.row_count:
-                self._extend_runs(batch_id, runs, singles, scratch)
+            singles = scratch.stage(_as_runs(withdrawals))
+            if not singles.row_count:
+                return
+            by_account = singles.rows.groupBy("account_id")
+            starts = scratch.stage(by_account.agg(*named(since=f"CAST({reach} AS date)"))).rows
+            reopened = scratch.stage(read_since(runs, starts)).rows
+            pieces = reopened.drop("date_key").unionByName(singles.rows)
+            merged = scratch.stage(merge_runs(pieces)).rows
+            bursts = self.warehouse.table(ATM_BURSTS)
+            bursts.upsert(_bursts(merged), _RUN, deletions=_bursts(reopened))
+            runs.upsert(merged, [*_RUN, "location_id"], self.marks(batch_id), deletions=reopened)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(ATM_BURSTS).drop("date_key")
 
-    def _extend_runs(self, batch_id: int, runs: Table, singles: Staged, scratch: Scratch) -> None:
-        is_reopened = f"last_posted_at >= TIMESTAMP_NTZ'{singles.figures['since']}'"
-
-        def reopened_months(table: Table) -> set[date]:
-            return {month for month in table.partitions if month >= singles.figures["first_month"]}
-
-        def replace_reopened(table: Table, rows: DataFrame) -> None:
-            months = reopened_months(table)
-            kept = table.read(months).where(f"NOT {is_reopened}")
-            table.replace_partitions(kept.union(table.conform(rows)), months, self.marks(batch_id))
-
-        reopened = runs.read(reopened_months(runs)).where(is_reopened).drop("date_key")
-        merged = scratch.stage(merge_runs(reopened.unionByName(singles.rows))).rows
-        replace_reopened(self.warehouse.table(ATM_BURSTS), _bursts(merged))
-        replace_reopened(runs, merged)
-
 
 def merge_runs(pieces: DataFrame) -> DataFrame:
     """Join an account's pieces of runs that overlap or are at most the longest pause apart.
@@ -154,7 +141,7 @@ def merge_runs(pieces: DataFrame) -> DataFrame:
         .selectExpr(
             "*", "max(slot_last) OVER (PARTITION BY account_id, first_posted_at) AS last_posted_at"
         )
-        .selectExpr("*", f"{_month_end('last_posted_at')} AS date_key")
+        .selectExpr("*", "CAST(last_posted_at AS date) AS date_key")
     )
     return (
         slotted.groupBy("account_id", "slot", "location_id")
@@ -196,7 +183,3 @@ def _floor(timestamp: str, minutes: int) -> str:
     day = f"CAST(CAST({timestamp} AS date) AS timestamp_ntz)"
     minute = f"int(minute({timestamp}) div {minutes} * {minutes})"
     return f"({day} + make_dt_interval(0, hour({timestamp}), {minute}))"
-
-
-def _month_end(timestamp: str) -> str:
-    return f"last_day(CAST({timestamp} AS date))"

@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstar.bank.accounts import ACCOUNT_HISTORY, extract_changes
+from ledgerstar.bank.accounts import ACCOUNT_HISTORY, OWNERSHIP_HISTORY, extract_changes
 from ledgerstar.bank.customers import CUSTOMER_HISTORY, EDIT_ORDER, daily_changes, with_city
-from ledgerstar.bank.star import ACCOUNT, CUSTOMER, Dimension
+from ledgerstar.bank.star import (
+    ACCOUNT,
+    ACCOUNT_OWNERSHIP,
+    CUSTOMER,
+    DIM_ACCOUNT,
+    DIM_CUSTOMER,
+    Dimension,
+)
 from ledgerstar.operators.changes import last_per_group
-from ledgerstar.operators.history import HistoryRules
+from ledgerstar.operators.history import WAS_VALID, HistoryRules
 from ledgerstar.plans.customers import LAST_EDIT_COLUMNS, keep_latest_edits
-from ledgerstar.plans.dimensions import load_dimension
-from ledgerstar.plans.history import merge_changes, rebuild_members
-from ledgerstar.sources.tables import SOURCE_SCHEMAS, open_sources
+from ledgerstar.plans.dimensions import load_dimension, load_missing_ownership
+from ledgerstar.plans.history import ACCOUNT_LOG, CUSTOMER_LOG, ChangeLog, merge_in_any_order
+from ledgerstar.session import run_together
+from ledgerstar.sources.tables import open_sources
 from ledgerstar.storage.tables import TableSpec, Warehouse
 from ledgerstar.streaming.job import StreamJob
 from ledgerstar.streaming.replay import replay_in_order
 
-CHANGES_THROUGH = "changes_through"
-
 DIM_CURRENT_CUSTOMER = TableSpec(
     "dimension",
     "dim_current_customer",
@@ -32,59 +40,56 @@ DIM_CURRENT_CUSTOMER = TableSpec(
 class HistoryStream(StreamJob):
     """Keeps a dimension's versions from a feed whose rows may arrive in any order.
 
-    A batch that only has days after those already applied is merged. Otherwise the batch's
-    members are rebuilt from a log of the whole feed.
+    It shares its log with the nightly merges, so it can take over a warehouse that they loaded.
+    ``targets`` are the tables that the feed keeps, the dimension among them.
     """
 
     dimension: Dimension
-    rules: HistoryRules
-    effective_day: str
+    log: ChangeLog
+    targets: Mapping[TableSpec, HistoryRules]
 
     @abstractmethod
     def changes(self, feed_rows: DataFrame) -> DataFrame:
-        """Rows of the feed as changes for ``rules``, at most one per member and day."""
+        """Rows of the feed as changes, at most one per member and day."""
 
     def prepare(self) -> None:
-        if not self.warehouse.table(self.dimension.spec).exists:
+        spec = self.dimension.spec
+        if not self.warehouse.table(spec).exists:
             load_dimension(self.warehouse, self.dimension, self.sources)
-        self.warehouse.table(self.dimension.spec).allow_nulls(self.rules.attributes)
+        self.warehouse.table(spec).allow_nulls(self.targets[spec].attributes)
 
     def apply(self, batch_id: int, batch: DataFrame) -> None:
-        (feed,) = self.feeds
-        table = self.warehouse.table(self.dimension.spec)
-        if not self.lacks(table, batch_id):
+        logged, marks = self.warehouse.table(self.log.spec), self.marks(batch_id)
+        if not self.lacks(logged, batch_id):
             return
-        log = self.warehouse.table(TableSpec("integration", f"{feed}_log", SOURCE_SCHEMAS[feed]))
-        day = f"string({self.effective_day})"
-        draft = log.write(batch, first_day=f"min({day})", last_day=f"max({day})")
+        draft = self.log.write(logged, self.changes(batch))
         if not draft.row_count:
             return
-        if self.lacks(log, batch_id):
-            log.append_draft(draft, self.marks(batch_id))
-
-        changes = self.changes(log.read_draft(draft))
-        applied_through = table.mark(CHANGES_THROUGH, "")
-        through = max(applied_through, draft.figures["last_day"])
-        marks = {**self.marks(batch_id), CHANGES_THROUGH: through}
-        if draft.figures["first_day"] > applied_through:
-            merge_changes(table, changes, self.rules, marks)
-        else:
-            history = self.changes(log.read()).join(changes, self.rules.natural_key, "left_semi")
-            originals = self.dimension.source_rows(self.sources)
-            rebuild_members(table, originals, history, self.rules, marks)
+        changes, originals = logged.read_draft(draft), self.dimension.source_rows(self.sources)
+
+        def merge(spec: TableSpec, rules: HistoryRules) -> None:
+            if self.lacks(table := self.warehouse.table(spec), batch_id):
+                merge_in_any_order(table, changes, rules, self.log, logged, originals, marks)
+
+        run_together(self.spark, *[partial(merge, *target) for target in self.targets.items()])
+        logged.append_draft(draft, marks)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(self.dimension.spec)
+        return self.warehouse.read(self.dimension.spec).where(WAS_VALID)
 
 
 class AccountHistoryStream(HistoryStream):
-    """Keeps the account dimension from a stream of extracts."""
+    """Keeps the account dimension, and who owns and serves each account, from extracts."""
 
     name = "account_history"
     feeds = ("src_account_extract",)
     dimension = ACCOUNT
-    rules = ACCOUNT_HISTORY
-    effective_day = "workday"
+    log = ACCOUNT_LOG
+    targets = {DIM_ACCOUNT: ACCOUNT_HISTORY, ACCOUNT_OWNERSHIP: OWNERSHIP_HISTORY}
+
+    def prepare(self) -> None:
+        super().prepare()
+        load_missing_ownership(self.warehouse, self.sources)
 
     def changes(self, feed_rows: DataFrame) -> DataFrame:
         return extract_changes(feed_rows)
@@ -96,8 +101,8 @@ class CustomerHistoryStream(HistoryStream):
     name = "customer_history"
     feeds = ("src_customer_update",)
     dimension = CUSTOMER
-    rules = CUSTOMER_HISTORY
-    effective_day = "CAST(changed_at AS date)"
+    log = CUSTOMER_LOG
+    targets = {DIM_CUSTOMER: CUSTOMER_HISTORY}
 
     def changes(self, feed_rows: DataFrame) -> DataFrame:
         return daily_changes(feed_rows, self.sources.cities)

@@ -2,36 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstar.bank.accounts import all_accounts
 from ledgerstar.bank.snapshot import ACCOUNT_MONTH, FLOW_AMOUNTS, MEASURES
-from ledgerstar.bank.star import FACT_ACCOUNT_MONTH
-from ledgerstar.operators.changes import last_per_group, upsert_by_key
+from ledgerstar.bank.star import (
+    DIM_CURRENCY,
+    DIM_CUSTOMER,
+    DIM_EMPLOYEE,
+    FACT_ACCOUNT_MONTH,
+    read_star,
+)
 from ledgerstar.plans.dimensions import load_missing_dimensions
 from ledgerstar.plans.facts import REJECTED_ACCOUNT_MONTHS
-from ledgerstar.plans.restate import ACCOUNT_MONTH_ACTIVITY, apply_postings
+from ledgerstar.plans.restate import ACCOUNT_MONTH_ACTIVITY, apply_postings, require_activity
 from ledgerstar.session import run_together
 from ledgerstar.sources.tables import BankSources, open_sources
-from ledgerstar.storage.tables import TableSpec, Warehouse
+from ledgerstar.storage.tables import Warehouse
 from ledgerstar.streaming.dimensions import AccountHistoryStream, CustomerHistoryStream
 from ledgerstar.streaming.job import StreamJob
-from ledgerstar.streaming.replay import replay, replay_in_order, split_at
-
-# Who owns and serves each account, by its latest extract; workday is null before the first.
-CURRENT_ACCOUNTS = TableSpec(
-    "integration",
-    "current_accounts",
-    """account_id bigint NOT NULL, workday date, customer_id bigint, currency_id bigint,
-       employee_id bigint""",
-)
-
-# Days between extracts, so that a replay delivers some postings ahead of their account.
-DELIVERY_DAYS = (date(2019, 4, 25), date(2019, 5, 25))
+from ledgerstar.streaming.replay import replay_in_order
 
 
 class FactStream(StreamJob):
@@ -41,7 +32,8 @@ class FactStream(StreamJob):
     feeds = ("src_ledger",)
 
     def prepare(self) -> None:
-        _prepare_star(self.warehouse, self.sources)
+        require_activity(self.warehouse)
+        load_missing_dimensions(self.warehouse, self.sources)
 
     def apply(self, batch_id: int, postings: DataFrame) -> None:
         if self.lacks(self.warehouse.table(ACCOUNT_MONTH_ACTIVITY), batch_id):
@@ -56,7 +48,8 @@ class WarehouseStream(StreamJob):
 
     The feeds share one query, so every table has one writer and a batch's dimensions are merged
     before its postings. A posting whose account or customer has not arrived is held back, and
-    enters the fact in the first batch that has them.
+    enters the fact in the first batch that has them. A month belongs to the owner, currency and
+    officer of its last day, so the fact does not depend on how the feeds were cut into batches.
     """
 
     name = "whole_warehouse"
@@ -68,12 +61,9 @@ class WarehouseStream(StreamJob):
         self._accounts = AccountHistoryStream(warehouse, sources, part_of=self)
 
     def prepare(self) -> None:
-        _prepare_star(self.warehouse, self.sources)
+        FactStream(self.warehouse, self.sources).prepare()
         self._customers.prepare()
         self._accounts.prepare()
-        owners = self.warehouse.table(CURRENT_ACCOUNTS)
-        if not owners.exists:
-            owners.replace(all_accounts(self.sources))
 
     def apply(
         self, batch_id: int, updates: DataFrame, extracts: DataFrame, postings: DataFrame
@@ -84,24 +74,23 @@ class WarehouseStream(StreamJob):
             self.spark,
             partial(self._customers.apply, batch_id, updates),
             partial(self._accounts.apply, batch_id, extracts),
-            partial(self._keep_latest_extracts, extracts),
         )
-        accounts = self.warehouse.read(CURRENT_ACCOUNTS)
-        apply_postings(self.warehouse, self.sources, postings, self.marks(batch_id), accounts)
+        edited = updates.select("customer_id").distinct()
+        apply_postings(self.warehouse, self.sources, postings, self.marks(batch_id), edited)
 
     def result(self) -> DataFrame:
-        """Every account-month's latest figures: 'loaded', or 'held' with the reason."""
-        figures = [*ACCOUNT_MONTH, "current_balance", *FLOW_AMOUNTS]
-        loaded = self.warehouse.read(FACT_ACCOUNT_MONTH).selectExpr(
-            *figures, "'loaded' AS status", "CAST(NULL AS string) AS reason"
+        """Every account-month: 'loaded' with the members it points to, or 'held' with a reason."""
+        figures = ["current_balance", *FLOW_AMOUNTS]
+        members = {
+            DIM_CUSTOMER: ["customer_id"],
+            DIM_CURRENCY: ["currency_id"],
+            DIM_EMPLOYEE: ["employee_id"],
+        }
+        loaded = read_star(self.warehouse, ["account_id", *figures], members)
+        held = self.warehouse.read(REJECTED_ACCOUNT_MONTHS)
+        return held.selectExpr(*ACCOUNT_MONTH, *figures, "'held' AS status", "reason").unionByName(
+            loaded.selectExpr("*", "'loaded' AS status"), allowMissingColumns=True
         )
-        held = self.warehouse.read(REJECTED_ACCOUNT_MONTHS).selectExpr("*", "'held' AS status")
-        return upsert_by_key(loaded, held, ACCOUNT_MONTH)
-
-    def _keep_latest_extracts(self, extracts: DataFrame) -> None:
-        table = self.warehouse.table(CURRENT_ACCOUNTS)
-        known = table.read().union(table.conform(extracts.withColumnRenamed("id", "account_id")))
-        table.replace(last_per_group(known, ["account_id"], ["workday"]))
 
 
 def stream_fact_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,28 +98,10 @@ def stream_fact_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return replay_in_order(FactStream(Warehouse(spark), open_sources(spark, source_dir)))
 
 
-def stream_whole_warehouse(
-    spark: SparkSession, source_dir: str, delivery_days: Sequence[date] = DELIVERY_DAYS
-) -> DataFrame:
-    """Stream customer edits, account extracts and postings together, cut at the given days.
+def stream_whole_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream customer edits, account extracts and postings together, each in order of arrival.
 
     Returns the balance and flows of every account-month, and whether it is 'loaded' in the fact
     or still 'held' for want of a dimension member.
     """
-    sources = open_sources(spark, source_dir)
-    deliveries = zip(
-        split_at(sources.customer_updates, "changed_at", delivery_days),
-        split_at(sources.account_extracts, "workday", delivery_days),
-        split_at(sources.ledger, "posted_at", delivery_days),
-        strict=True,
-    )
-    return replay(WarehouseStream(Warehouse(spark), sources), deliveries)
-
-
-def _prepare_star(warehouse: Warehouse, sources: BankSources) -> None:
-    """Load missing dimensions, and refuse a fact whose balances a stream could not continue."""
-    is_loaded = warehouse.table(FACT_ACCOUNT_MONTH).partitions
-    if is_loaded and not warehouse.table(ACCOUNT_MONTH_ACTIVITY).exists:
-        raise RuntimeError("Restate the fact through the day before the stream begins first")
-    warehouse.table(ACCOUNT_MONTH_ACTIVITY).create()
-    load_missing_dimensions(warehouse, sources)
+    return replay_in_order(WarehouseStream(Warehouse(spark), open_sources(spark, source_dir)))

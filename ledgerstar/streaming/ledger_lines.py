@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.operators.changes import first_per_group
-from ledgerstar.operators.joins import fits_broadcast
+from ledgerstar.plans.deliveries import id_filter
 from ledgerstar.plans.postings import (
     DELIVERED_POSTING_COLUMNS,
     REJECTED_LINE_COLUMNS,
@@ -22,7 +20,6 @@ from ledgerstar.streaming.replay import replay_in_order
 
 NEW_POSTINGS = TableSpec("integration", "new_postings", DELIVERED_POSTING_COLUMNS)
 UNREADABLE_LINES = TableSpec("integration", "unreadable_lines", REJECTED_LINE_COLUMNS)
-IDS_PER_BLOCK = 100_000
 
 
 class LedgerLineStream(StreamJob):
@@ -33,7 +30,7 @@ class LedgerLineStream(StreamJob):
 
     def apply(self, batch_id: int, lines: DataFrame) -> None:
         with Scratch(self.spark) as scratch:
-            parsed = scratch.stage(parse_for_storage(lines), lowest="min(id)", highest="max(id)")
+            parsed = scratch.stage(parse_for_storage(lines), postings="count(id)")
             run_together(
                 self.spark,
                 lambda: self._quarantine(batch_id, parsed),
@@ -50,10 +47,10 @@ class LedgerLineStream(StreamJob):
 
     def _keep_new_postings(self, batch_id: int, parsed: Staged, scratch: Scratch) -> None:
         table = self.warehouse.table(NEW_POSTINGS)
-        if parsed.figures["lowest"] is None or not self.lacks(table, batch_id):
+        if not parsed.figures["postings"] or not self.lacks(table, batch_id):
             return
         valid = table.conform(parsed.rows.where("status = 'ok'"))
-        with_same_id = _id_filter(parsed, scratch)
+        with_same_id = id_filter(scratch, valid, "id")
         stored = with_same_id(table.read()).selectExpr("id", "line_id AS stored_line_id")
         winners = scratch.stage(
             first_per_group(valid, ["id"], ["line_id"])
@@ -71,23 +68,3 @@ class LedgerLineStream(StreamJob):
 def stream_append_ledger_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream all delivered lines, and return the new postings with the line that each came from."""
     return replay_in_order(LedgerLineStream(Warehouse(spark), open_sources(spark, source_dir)))
-
-
-def _id_filter(parsed: Staged, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
-    """A function that finds a batch's ids in a far larger table without shuffling all of it.
-
-    Ids tend to rise with time. Their range lets Parquet skip data, and where a stray id widens it,
-    the few blocks of ids that the batch touches still rule out nearly every row.
-    """
-    in_range = f"id BETWEEN {parsed.figures['lowest']} AND {parsed.figures['highest']}"
-    block = f"id div {IDS_PER_BLOCK} AS block"
-    ids = parsed.rows.select("id").dropna().distinct()
-    blocks = None if fits_broadcast(ids) else scratch.stage(ids.selectExpr(block).distinct())
-
-    def with_same_id(postings: DataFrame) -> DataFrame:
-        nearby = postings.where(in_range)
-        if blocks:
-            nearby = nearby.selectExpr("*", block).join(blocks.rows, "block", "left_semi")
-        return nearby.join(ids, "id", "left_semi")
-
-    return with_same_id

@@ -3,26 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerstar.bank.accounts import all_accounts
 from ledgerstar.functions.columns import named
+from ledgerstar.functions.money import total
 from ledgerstar.operators.joins import lookup
 from ledgerstar.operators.ordering import running_totals
 from ledgerstar.sources.tables import open_sources
+from ledgerstar.storage.pruning import read_since
 from ledgerstar.storage.scratch import Scratch, Staged
 from ledgerstar.storage.tables import Draft, Table, TableSpec, Warehouse
 from ledgerstar.streaming.job import StreamJob
 from ledgerstar.streaming.replay import replay_in_order
 
 _POSTING = "id bigint NOT NULL, account_id bigint NOT NULL, posted_at timestamp_ntz NOT NULL"
+_DAY = "CAST(posted_at AS date)"
 
 OVERDRAFT_ALERTS = TableSpec(
     "fact",
     "overdraft_alerts",
-    f"{_POSTING}, balance_after decimal(28,6) NOT NULL, allowed_overdraft decimal(18,2) NOT NULL",
+    f"""{_POSTING}, balance_after decimal(28,6) NOT NULL, allowed_overdraft decimal(18,2) NOT NULL,
+        month_end date NOT NULL""",
+    partition_by="month_end",
+    sort_by="account_id",
 )
 MOVEMENT_LOG = TableSpec(
-    "integration", "movement_log", f"{_POSTING}, amount decimal(18,6) NOT NULL"
+    "integration",
+    "movement_log",
+    f"{_POSTING}, amount decimal(18,6) NOT NULL, posted_on date NOT NULL",
+    partition_by="posted_on",
+    sort_by="account_id",
 )
 LIVE_BALANCES = TableSpec(
     "integration",
@@ -37,7 +48,8 @@ class OverdraftAlertStream(StreamJob):
 
     Postings count in order of ``posted_at``, then id. A batch continues from the stored balances.
     An account with a posting that belongs before one already counted is worked through again from
-    a log of its movements, and its alerts are replaced.
+    that posting's day on, and its alerts from that day on are replaced. Other accounts and earlier
+    days are neither read from the log nor rewritten.
     """
 
     name = "overdraft_alerts"
@@ -47,22 +59,24 @@ class OverdraftAlertStream(StreamJob):
         balances, log = self.warehouse.table(LIVE_BALANCES), self.warehouse.table(MOVEMENT_LOG)
         if not self.lacks(balances, batch_id):
             return
-        movements = log.write(postings.where("account_id IS NOT NULL AND amount <> 0"))
+        moving = postings.where("account_id IS NOT NULL AND amount <> 0")
+        movements = log.write(moving.withColumn("posted_on", F.expr(_DAY)))
+        if not movements.row_count:
+            return
         with Scratch(self.spark) as scratch:
             positions = scratch.stage(
-                self._positions(log.read_draft(movements), balances.read()),
-                out_of_order="count_if(is_out_of_order)",
+                self._positions(log.read_draft(movements), balances.read()), late="count(since)"
             )
-            self._store_alerts(batch_id, log, movements, positions)
+            self._store_alerts(batch_id, log, movements, positions, scratch)
             if self.lacks(log, batch_id):
                 log.append_draft(movements, self.marks(batch_id))
-            balances.replace(positions.rows, self.marks(batch_id))
+            balances.upsert(positions.rows, ["account_id"], self.marks(batch_id))
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(OVERDRAFT_ALERTS)
+        return self.warehouse.read(OVERDRAFT_ALERTS).drop("month_end")
 
     def _positions(self, movements: DataFrame, balances: DataFrame) -> DataFrame:
-        """Each account's state after the batch, and what its alerts are worked out from."""
+        """The state of the batch's accounts after it, and ``since`` when to redo the late ones."""
         moved = movements.groupBy("account_id").agg(
             *named(
                 net="sum(amount)",
@@ -73,32 +87,39 @@ class OverdraftAlertStream(StreamJob):
         limits = all_accounts(self.sources).selectExpr(
             "account_id", "coalesce(allowed_overdraft, 0) AS allowed_overdraft"
         )
+        # The semi joins let a small batch filter the large tables before they are shuffled.
         return (
-            balances.join(moved, "account_id", "full")
-            .join(limits, "account_id", "left")
+            moved.join(balances.join(moved, "account_id", "left_semi"), "account_id", "left")
+            .join(limits.join(moved, "account_id", "left_semi"), "account_id", "left")
             .selectExpr(
                 "account_id",
                 "allowed_overdraft",
-                "(first < latest) IS TRUE AS is_out_of_order",
-                "IF(first < latest, 0, coalesce(balance, 0)) AS opening",
-                "coalesce(balance, 0) + coalesce(net, 0) AS balance",
+                "IF(first < latest, CAST(first.posted_at AS date), NULL) AS since",
+                "coalesce(balance, 0) AS opening",
+                "coalesce(balance, 0) + net AS balance",
                 "greatest(latest, last) AS latest",
             )
         )
 
-    def _store_alerts(self, batch_id: int, log: Table, movements: Draft, positions: Staged) -> None:
-        alerts, marks = self.warehouse.table(OVERDRAFT_ALERTS), self.marks(batch_id)
+    def _store_alerts(
+        self, batch_id: int, log: Table, movements: Draft, positions: Staged, scratch: Scratch
+    ) -> None:
+        alerts = self.warehouse.table(OVERDRAFT_ALERTS)
         if not self.lacks(alerts, batch_id):
             return
-        added = log.read_draft(movements)
-        if not positions.figures["out_of_order"]:
-            alerts.append(_crossings(added, positions.rows, movements.row_count), marks)
-            return
-        redone = positions.rows.where("is_out_of_order").select("account_id")
-        earlier = lookup(log.read(), redone, "account_id", "left_semi")
-        kept = lookup(alerts.read(), redone, "account_id", "left_anti")
-        found = _crossings(added.union(earlier), positions.rows)
-        alerts.replace(kept.union(alerts.conform(found)), marks)
+        rows, count = log.read_draft(movements), movements.row_count
+        starts, outdated = positions.rows, None
+        if positions.figures["late"]:
+            late = starts.where("since IS NOT NULL").select("account_id", "since")
+            redone = scratch.stage(read_since(log, late))
+            undone = redone.rows.groupBy("account_id").agg(*named(undone=total("amount")))
+            opening = F.expr("opening - coalesce(undone, 0)")
+            starts = starts.join(undone, "account_id", "left").withColumn("opening", opening)
+            rows, count = rows.union(redone.rows), count + redone.row_count
+            recent = read_since(alerts, late)
+            outdated = lookup(recent, late, "account_id", "left_semi", where=f"{_DAY} >= since")
+        found = _crossings(rows, starts, count).selectExpr("*", f"last_day({_DAY}) AS month_end")
+        alerts.upsert(found, ["id", "month_end"], self.marks(batch_id), outdated)
 
 
 def stream_overdraft_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,9 +127,7 @@ def stream_overdraft_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return replay_in_order(OverdraftAlertStream(Warehouse(spark), open_sources(spark, source_dir)))
 
 
-def _crossings(
-    movements: DataFrame, positions: DataFrame, row_count: int | None = None
-) -> DataFrame:
+def _crossings(movements: DataFrame, positions: DataFrame, row_count: int) -> DataFrame:
     totals = running_totals(movements, "account_id", ["posted_at", "id"], "amount", row_count)
     starts = positions.select("account_id", "opening", "allowed_overdraft")
     return (

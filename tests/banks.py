@@ -95,6 +95,12 @@ def tiny_bank():
     }
 
 
+def customer_edit(number, customer, changed_at, city=1, first_name="Ana"):
+    """A row of the customer feed that equals the tiny bank's customer, but for what is given."""
+    person = first_name, "Client", "F", "C1", date(1980, 1, 1), "555-1", True, city
+    return number, customer, datetime.fromisoformat(changed_at), *person
+
+
 def awkward_bank(seed):
     """A random bank in which nulls, ties, copies, unknown ids and boundary values are common."""
     chance = random.Random(seed)
@@ -201,6 +207,9 @@ def _awkward_lines(chance):
             field(amounts, bad_amounts),
             field(["", 2], bad_ids),
         ]
+        # The largest amount that fits a posting would overflow any month that it is booked in.
+        if "999999999999." in fields[3] and fields[1].strip() == "1":
+            fields[1] = ""
         whole = ",".join(fields)
         return pick([whole] * 30 + [None, "", "  ", " id ,x", ",,,,", whole + ",", f'"{whole}"'])
 

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from ledgerstar.session import build_session
+from ledgerstar.sources.tables import open_sources
 from ledgerstar.storage.tables import Warehouse
-from tests.banks import awkward_bank, write_bank
+from tests.banks import awkward_bank, tiny_bank, write_bank
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,6 +43,18 @@ def awkward_dir(spark, tmp_path_factory):
     return write_bank(tmp_path_factory.mktemp("awkward"), awkward_bank(seed=7))
 
 
+@pytest.fixture(scope="session")
+def bank(spark, tmp_path_factory):
+    """Opens the tiny bank with further rows in some tables."""
+
+    def with_rows(**further):
+        tables = tiny_bank()
+        tables |= {name: tables.get(name, []) + rows for name, rows in further.items()}
+        return open_sources(spark, write_bank(tmp_path_factory.mktemp("bank"), tables))
+
+    return with_rows
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

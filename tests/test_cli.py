@@ -1,13 +1,19 @@
 """The command line, from the first load to a stream."""
 
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from ledgerstar.bank.star import STAR_TABLES
+from ledgerstar.bank.star import DIM_CUSTOMER, STAR_TABLES, read_star
 from ledgerstar.cli import main
+from ledgerstar.session import run_together
+from ledgerstar.sources.tables import SOURCE_SCHEMAS
+from ledgerstar.storage.tables import Warehouse
 from ledgerstar.streaming.atm import ATM_HOURLY
-from tests.banks import tiny_bank, write_bank
+from tests.banks import customer_edit, tiny_bank, write_bank
+from tests.support import tuples
 
 
 @pytest.fixture
@@ -22,6 +28,8 @@ def test_load_workday_and_check(source_dir, warehouse, capsys):
     assert main(["workday", *places, "--workday", "2019-04-30"]) == 0
     assert main(["check", "--warehouse", warehouse.root]) == 0
     assert capsys.readouterr().out == "1 fact rows written\n3 fact rows written\n"
+    assert main(["publish", "--warehouse", warehouse.root]) == 0
+    assert warehouse.spark.table("fact.AccountDetails").count() == 8
     main(["unused", "--warehouse", warehouse.root])
     unused = capsys.readouterr().out.splitlines()
     assert {Path(folder).parent.name for folder in unused} >= {"dim_account", "fact_account_month"}
@@ -29,6 +37,45 @@ def test_load_workday_and_check(source_dir, warehouse, capsys):
     assert not [folder for folder in unused for file in needed if folder in file]
 
 
+def test_separate_steps_equal_a_workday_and_later_loads_keep_its_accounts(spark, tmp_path):
+    april, tables = date(2019, 4, 30), tiny_bank()
+    tables["src_customer_update"] = [customer_edit(1, 2, "2019-04-20")]
+    tables["src_account_extract"][0] = (1, april, "A-001", None, 2, 1, 1)
+    source_dir = write_bank(tmp_path / "bank", tables)
+    whole, stepwise = (Warehouse(spark, str(tmp_path / name)) for name in ("whole", "stepwise"))
+
+    def run(warehouse, *commands):
+        places = ["--sources", source_dir, "--warehouse", warehouse.root, "--workday", str(april)]
+        for name, *options in map(str.split, commands):
+            main([name, *places, *options])
+
+    load, stamp = "initial-load --workday 2019-03-31", "--run-time 2019-05-01"
+    run_together(
+        spark,
+        partial(run, whole, load, f"workday {stamp}"),
+        partial(run, stepwise, load, "merge-customers", f"merge-accounts {stamp}", "refresh"),
+    )
+    for spec in STAR_TABLES:
+        assert tuples(stepwise.read(spec)) == tuples(whole.read(spec))
+
+    repair = "refresh --watermark 2019-03-31"
+    run_together(spark, partial(run, whole, repair), partial(run, stepwise, "restate"))
+    for warehouse in (whole, stepwise):
+        owners = read_star(warehouse, ["account_id"], {DIM_CUSTOMER: ["customer_id"]})
+        assert [row[1:] for row in tuples(owners) if row[0] == april] == [(1, 2), (3, 1), (6, 1)]
+
+
+def test_loads_take_a_source_database_and_the_landed_ledger(spark, source_dir, warehouse, capsys):
+    spark.sql("CREATE DATABASE operations")
+    for name in SOURCE_SCHEMAS:
+        spark.catalog.createTable(f"operations.{name}", f"{source_dir}/{name}.parquet")
+    places = ["--source-database", "operations", "--warehouse", warehouse.root]
+    main(["land-ledger", *places])
+    main(["initial-load", *places, "--landed-ledger", "--workday", "2019-03-31"])
+    main(["refresh", *places, "--landed-ledger", "--workday", "2019-04-15"])
+    assert capsys.readouterr().out == "16 postings landed\n1 fact rows written\n"
+
+
 def test_a_workday_waits_for_its_extract(source_dir, warehouse):
     places = ["--sources", source_dir, "--warehouse", warehouse.root]
     with pytest.raises(SystemExit, match="has not arrived"):

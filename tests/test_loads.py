@@ -34,8 +34,6 @@ from ledgerstar.plans.initial import run_initial_load
 from ledgerstar.plans.refresh import go_live, refresh_fact, run_workday
 from ledgerstar.plans.restate import restate_by_arrival
 from ledgerstar.plans.watermark import LOAD_WATERMARK, read_watermark, seed_watermark, set_watermark
-from ledgerstar.sources.tables import open_sources
-from tests.banks import tiny_bank, write_bank
 from tests.support import tuples
 
 JAN, FEB, MAR, APR = date(2019, 1, 31), date(2019, 2, 28), date(2019, 3, 31), date(2019, 4, 30)
@@ -68,17 +66,6 @@ MERGED_ACCOUNTS = [
 ]
 
 
-@pytest.fixture
-def bank(spark, tmp_path_factory):
-    """Opens the tiny bank with further rows in some tables."""
-
-    def with_rows(**further):
-        tables = {name: rows + further.get(name, []) for name, rows in tiny_bank().items()}
-        return open_sources(spark, write_bank(tmp_path_factory.mktemp("bank"), tables))
-
-    return with_rows
-
-
 def fact_rows(warehouse):
     keys = ["account_details_key", "account_id", "account_key", "date_key"]
     return tuples(warehouse.read(FACT_ACCOUNT_MONTH).select(*keys, *MEASURES))
@@ -151,8 +138,9 @@ def test_a_stopped_refresh_shows_whole_states_only(warehouse, bank):
 def test_a_resumed_initial_load_keeps_finished_tables(spark, warehouse, bank):
     load = partial(run_initial_load, sources=bank(), load_day=MAR, load_id="first")
     assert run_until(FACT_ACCOUNT_MONTH, warehouse, load)
-    account_files = warehouse.read(DIM_ACCOUNT).inputFiles()
+    account_files = warehouse.as_unit("first").read(DIM_ACCOUNT).inputFiles()
     assert account_files and not fact_rows(warehouse)
+    assert not warehouse.table(DIM_ACCOUNT).exists
     load(warehouse)
     assert fact_rows(warehouse) == FIRST_FACT
     assert warehouse.read(DIM_ACCOUNT).inputFiles() == account_files

@@ -1,17 +1,21 @@
 """Jobs on postings and customers can be repeated or resumed without losing or doubling rows."""
 
+from datetime import date
 from functools import partial
 
 import pytest
 
+from ledgerstar.bank.star import FACT_ACCOUNT_MONTH
 from ledgerstar.jobs.customers import upsert_customers
 from ledgerstar.jobs.postings import (
     archive_vanished_accounts,
     assign_ledger_keys,
     backfill_ledger_channel,
 )
-from ledgerstar.jobs.recovery import run_until
+from ledgerstar.jobs.recovery import run_until, stop_before
 from ledgerstar.plans import customers, postings
+from ledgerstar.plans.dimensions import load_missing_dimensions
+from ledgerstar.plans.restate import restate_by_arrival
 from ledgerstar.sources.tables import open_sources
 from tests.support import tuples
 
@@ -52,14 +56,17 @@ def test_every_posting_is_loaded_or_quarantined(warehouse, sources):
 
 
 def test_unreadable_lines_are_quarantined_as_delivered(warehouse, sources):
-    postings.ingest_lines(warehouse, sources.ledger_lines)
+    for delivery in ("line_id % 3 < 2", "line_id % 3 > 0"):
+        postings.ingest_lines(warehouse, sources.ledger_lines.where(delivery))
     accepted = warehouse.read(postings.DELIVERED_POSTINGS)
+    assert accepted.count() == accepted.distinct().count()
     others = sources.ledger_lines.join(accepted, "line_id", "left_anti")
     assert tuples(warehouse.read(postings.REJECTED_LINES).drop("status")) == tuples(others)
 
 
 def test_customer_edits_are_split_uncut_and_apply_once(spark, awkward_dir, warehouse, sources):
     upsert_customers(spark, awkward_dir, warehouse.root)
+    customers.validate_updates(warehouse, sources.customer_updates.where("update_id % 2 = 0"))
     valid = warehouse.read(customers.VALID_CUSTOMER_UPDATES)
     invalid = warehouse.read(customers.REJECTED_CUSTOMER_UPDATES).drop("problems")
     assert tuples(valid.union(invalid)) == tuples(sources.customer_updates.distinct())
@@ -67,3 +74,45 @@ def test_customer_edits_are_split_uncut_and_apply_once(spark, awkward_dir, wareh
     before = tuples(table.read())
     customers.keep_latest_edits(table, valid)
     assert tuples(table.read()) == before
+
+
+def test_a_landing_rewrites_only_the_days_that_gain_postings(warehouse, bank):
+    ledger = bank().ledger
+    folders = []
+    for landing, added in (("id <= 3", 3), ("id >= 2", 13), ("id >= 2", 0)):
+        assert postings.land_postings(warehouse, ledger.where(landing)) == added
+        folders.append(set(warehouse.table(postings.LANDED_LEDGER).version.folders))
+    (rewritten,) = folders[0] - folders[1]
+    assert rewritten.endswith("posted_on=2019-01-15")
+    assert folders[2] == folders[1]
+    assert len(folders[2]) == len(warehouse.table(postings.LANDED_LEDGER).partitions)
+
+
+def test_a_delivery_reaches_the_fact_once(warehouse, bank):
+    # A resent posting, a late one, the same with another amount, and a line made up to be broken.
+    texts = ["9,3,2019-03-20,-10,2", "30,3,20190301,5,1", "30,3,20190301,7,1", "31;3"]
+    sources = bank(src_ledger_line=[(n, "july.csv", text) for n, text in enumerate(texts)])
+    load_missing_dimensions(warehouse, sources)
+    restate_by_arrival(warehouse, sources, date(2019, 6, 30))
+    deliver = partial(postings.load_delivery, sources=sources, lines=sources.ledger_lines)
+    assert run_until(FACT_ACCOUNT_MONTH, warehouse, deliver)
+    assert deliver(warehouse) == 2
+    versions = [table.version for table in warehouse.tables()]
+    assert deliver(warehouse) == 0
+    assert [table.version for table in warehouse.tables()] == versions
+    months = warehouse.read(FACT_ACCOUNT_MONTH).where("account_id = 3")
+    assert tuples(months.selectExpr("month(date_key)", "current_balance")) == [(3, 55), (4, 54)]
+    quarantine = warehouse.read(postings.REJECTED_LINES)
+    assert tuples(quarantine) == [(3, "july.csv", "31;3", "bad_field_count")]
+    huge = sources.ledger_lines.replace("31;3", "32,3,20190301,999999999999,1")
+    with pytest.raises(Exception, match="does not fit"):
+        deliver(warehouse, lines=huge)
+    assert warehouse.table(FACT_ACCOUNT_MONTH).version in versions
+
+
+def test_a_drill_that_stops_nothing_fails(warehouse, sources):
+    def bypass_the_stop(_):
+        warehouse.table(postings.LEDGER_COPY).replace(sources.ledger)
+
+    with pytest.raises(RuntimeError, match="did not stop"):
+        stop_before(postings.LEDGER_COPY, warehouse, bypass_the_stop)

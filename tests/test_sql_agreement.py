@@ -1,13 +1,14 @@
 """Every job that has a DuckDB statement returns exactly that statement's rows and types."""
 
 import importlib
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 from pyspark import inheritable_thread_target
 
 from ledgerstar.catalog import find_jobs
-from tests.support import assert_same, plan_of, run_sql
+from tests.events import EventLog
+from tests.support import assert_same, run_sql
 
 JOBS = find_jobs()
 STATEMENTS = {
@@ -25,17 +26,23 @@ def folders(data_dir, awkward_dir):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
+def events(spark, tmp_path_factory):
+    with EventLog(spark, tmp_path_factory.mktemp("events")) as log:
+        yield log
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders, events):
     """Runs the selected jobs a few at a time, since on small data they mostly wait."""
 
     def run(name, bank):
-        result = JOBS[name](spark, folders[bank])
-        return result.toArrow(), plan_of(result)
+        with events.labelled(f"{name} {bank}"):
+            return JOBS[name](spark, folders[bank]).toArrow()
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["bank"])
         for item in request.session.items
-        if "outcomes" in item.fixturenames
+        if "outcomes" in item.fixturenames and hasattr(item, "callspec")
     ]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {case: pool.submit(inheritable_thread_target(spark)(run), *case) for case in cases}
@@ -45,7 +52,15 @@ def outcomes(request, spark, folders):
 @pytest.mark.parametrize("bank", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_agrees_with_its_sql(name, bank, folders, outcomes):
-    rows, plan = outcomes[name, bank].result()
+    rows = outcomes[name, bank].result()
     assert rows.num_rows > 0
     assert_same(rows, run_sql(folders[bank], STATEMENTS[name]))
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+
+
+def test_no_step_of_any_job_has_an_unwanted_operator(outcomes, events):
+    wait(outcomes.values())
+    work = events.read()
+    for name, bank in outcomes:
+        operators = "".join(work[f"{name} {bank}"].operators)
+        assert "Scan" in operators
+        assert not [unwanted for unwanted in UNWANTED_OPERATORS if unwanted in operators], name

@@ -1,19 +1,21 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they fail."""
 
+from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerstar.audits.star import constraint_report
-from ledgerstar.bank.schedule import END_OF_APRIL, INITIAL_LOAD_DAY
+from ledgerstar.bank.schedule import END_OF_APRIL, INITIAL_LOAD_DAY, MID_APRIL, MID_MAY
 from ledgerstar.bank.snapshot import posted_after
 from ledgerstar.bank.sql import POSTING, snapshot
-from ledgerstar.bank.star import DIM_ACCOUNT, FACT_ACCOUNT_MONTH
+from ledgerstar.bank.star import DIM_ACCOUNT, DIM_CUSTOMER, FACT_ACCOUNT_MONTH
 from ledgerstar.jobs.recovery import Interruption
 from ledgerstar.jobs.sql import MERGE_DIM_CUSTOMER_SQL
 from ledgerstar.operators.ordering import ROWS_PER_SLICE_SETTING
 from ledgerstar.plans.initial import run_initial_load
+from ledgerstar.plans.refresh import go_live, run_workday
 from ledgerstar.plans.restate import restate_by_arrival
 from ledgerstar.session import run_together
 from ledgerstar.sources.tables import open_sources
@@ -28,7 +30,7 @@ from ledgerstar.streaming.dimensions import (
 from ledgerstar.streaming.facts import FactStream, WarehouseStream, stream_whole_warehouse
 from ledgerstar.streaming.ledger_lines import LedgerLineStream
 from ledgerstar.streaming.overdrafts import OverdraftAlertStream
-from tests.banks import tiny_bank, write_bank
+from tests.banks import customer_edit, tiny_bank, write_bank
 from tests.support import assert_same, run_sql, tuples
 
 # Generated keys depend on the order of arrival, so they are left out here.
@@ -104,8 +106,61 @@ def test_a_stored_version_keeps_its_key(spark, awkward_dir, warehouse):
     assert len(set(keys.values())) == len(keys)
 
 
-def test_whole_warehouse_accounts_for_every_month(spark, awkward_dir):
-    result = stream_whole_warehouse(spark, awkward_dir)
+def test_a_stream_keeps_the_versions_that_nightly_loads_stored(warehouse, bank):
+    may = [(n, MID_MAY, "M", overdraft, 1, 1, 1) for n, overdraft in ((1, 2500), (4, 9), (6, 50))]
+    late = (3, MID_APRIL, "A-003", 900, 1, 1, 1)
+    sources = bank(src_account_extract=[*may, late])
+    go_live(warehouse, sources, INITIAL_LOAD_DAY)
+    run_workday(warehouse, sources, END_OF_APRIL)
+    columns = ["account_key", "account_id", "valid_from", "allowed_overdraft"]
+    before = tuples(warehouse.read(DIM_ACCOUNT).select(columns))
+
+    job = AccountHistoryStream(warehouse, sources)
+    job.prepare()
+    streamed = sources.account_extracts.where(f"workday <> DATE'{END_OF_APRIL}'")
+    for batch_id, part in enumerate(("id = 6", "id <> 6")):
+        job.apply(batch_id, streamed.where(part))
+    added = [(9, 3, MID_APRIL, 900), (10, 3, END_OF_APRIL, 500), (11, 4, MID_MAY, 9)]
+    assert tuples(job.result().select(columns)) == before + added
+    assert constraint_report(warehouse).where("violations > 0").isEmpty()
+
+
+def test_a_month_follows_late_changes_of_its_owner(warehouse, bank):
+    moved = customer_edit(1, 1, "2019-04-10 09:00", city=2)
+    moved_back = customer_edit(2, 1, "2019-04-10 17:00")
+    sold = (3, date(2019, 3, 25), "A-003", 500, 404, 1, 1)
+    sources = bank(src_customer_update=[moved, moved_back], src_account_extract=[sold])
+    job = WarehouseStream(warehouse, sources)
+    job.prepare()
+
+    def customer_keys_after(batch_id, *conditions):
+        feeds = (sources.table(f).where(c) for f, c in zip(job.feeds, conditions, strict=True))
+        job.apply(batch_id, *feeds)
+        fact = warehouse.read(FACT_ACCOUNT_MONTH)
+        return tuples(fact.selectExpr("month(date_key)", "customer_key"))
+
+    assert customer_keys_after(0, "update_id = 1", "false", "account_id = 3") == [(3, 1), (4, 2)]
+    assert customer_keys_after(1, "update_id = 2", "false", "false") == [(3, 1), (4, 1)]
+    overturned = warehouse.read(DIM_CUSTOMER).where("customer_key = 2").first()
+    assert overturned.valid_from == overturned.valid_to
+    assert customer_keys_after(2, "false", "id = 3", "false") == [(4, 1)]
+    states = job.result().selectExpr("month(date_key)", "status", "current_balance")
+    assert tuples(states) == [(3, "held", 50), (4, "loaded", 49)]
+
+
+def test_whole_warehouse_accounts_for_every_month_in_any_batches(spark, awkward_dir, warehouse):
+    def in_arbitrary_batches():
+        job = WarehouseStream(warehouse, open_sources(spark, awkward_dir))
+        job.prepare()
+        for part in range(3):
+            in_part = f"pmod(hash(*), 3) = {part}"
+            job.apply(part, *(job.sources.table(feed).where(in_part) for feed in job.feeds))
+        return job.result()
+
+    in_order = partial(stream_whole_warehouse, spark, awkward_dir)
+    result, other = run_together(spark, in_order, in_arbitrary_batches)
+    assert tuples(other) == tuples(result)
+    assert constraint_report(warehouse).where("violations > 0 AND rule <> 'text length'").isEmpty()
     columns = ["account_id", "date_key", "current_balance", "inflow_amount", "outflow_amount"]
     expected = f"WITH {POSTING}, {snapshot('fact')} SELECT {', '.join(columns)} FROM fact"
     assert_same(result.select(*columns).toArrow(), run_sql(awkward_dir, expected))

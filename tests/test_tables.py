@@ -47,14 +47,40 @@ def test_a_draft_is_invisible_until_published(warehouse, table, rows):
     assert tuples(earlier_reader) == FIRST_ROWS
 
 
-def test_upsert_rewrites_only_the_named_partitions(table, rows):
+def test_folding_an_upsert_rewrites_only_its_partitions(table, rows):
     march_files = table.read({MARCH}).inputFiles()
-    table.upsert(rows((4, "b", APRIL)), ["name", "month"], partitions={APRIL})
+    table.upsert(rows((4, "b", APRIL)), ["name", "month"])
+    assert table.unused_folders() == []
+    table.fold()
     assert tuples(table.read()) == [(1, "a", MARCH), (2, "a", APRIL), (4, "b", APRIL)]
     assert table.read({MARCH}).inputFiles() == march_files
-    (replaced,) = table.unused_folders()
+    upserted, replaced = sorted(table.unused_folders(), key=len)
     assert replaced.endswith(f"month={APRIL}")
-    assert not any(replaced in file for file in table.read().inputFiles())
+    assert not any(replaced in file or upserted in file for file in table.read().inputFiles())
+
+
+@pytest.mark.parametrize("rows_per_change", [0, 100])
+def test_upserts_and_deletions_apply_in_order(warehouse, table, rows, monkeypatch, rows_per_change):
+    monkeypatch.setattr("ledgerstar.storage.tables.UPSERTS_PER_MERGE", 2)
+    monkeypatch.setattr("ledgerstar.storage.tables.ROWS_REWRITTEN_PER_CHANGE", rows_per_change)
+    keys, first_folders = ["name", "month"], table.version.folders
+    table.upsert(rows((4, "a", MARCH)), keys, deletions=rows(*FIRST_ROWS))
+    table.upsert(rows((5, "a", MARCH), (6, "c", APRIL)), keys)
+    table.upsert(rows((7, "b", APRIL)), keys, deletions=rows((None, "c", APRIL)))
+    assert tuples(warehouse.read(SPEC)) == [(5, "a", MARCH), (7, "b", APRIL)]
+    assert tuples(table.read({APRIL})) == [(7, "b", APRIL)]
+    assert (table.version.folders == first_folders) == (rows_per_change == 0)
+    table.append(rows((8, "c", APRIL)))
+    assert tuples(table.read({APRIL})) == [(7, "b", APRIL), (8, "c", APRIL)]
+
+
+def test_a_unit_is_seen_by_others_only_after_its_commit(warehouse, table, rows):
+    abandoned, finished = warehouse.as_unit("one"), warehouse.as_unit("two: 2/2")
+    abandoned.table(SPEC).replace(rows((8, "y", MARCH)))
+    finished.table(SPEC).append(rows((9, "z", MARCH)))
+    assert tuples(warehouse.read(SPEC)) == FIRST_ROWS
+    finished.commit()
+    assert tuples(warehouse.read(SPEC)) == [*FIRST_ROWS, (9, "z", MARCH)]
 
 
 def test_many_appends_are_merged_once(warehouse, rows, monkeypatch):

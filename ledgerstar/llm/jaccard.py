@@ -35,7 +35,7 @@ from ledgerstar.storage.scratch import stage
 CLIMBS = 2
 BITS_PER_VALUE = 4
 MAX_DEPTH = 16
-LEAVES_PER_TASK = 2_000_000
+LEAVES_PER_TASK = 10_000_000
 # However short its texts are, a block holds about this many at most.
 TEXTS_PER_BLOCK = 1024
 SHINGLES_PER_PRODUCT = 2048

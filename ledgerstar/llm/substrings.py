@@ -9,8 +9,8 @@ starts, covers a whole anchor of the document that it repeats. So:
    anchor that a third of the corpus shares costs no more per hit than any other.
 3. Matched extensions that overlap are chained into maximal repeats, and cut out.
 
-The first two steps shuffle entries in packets, one row of arrays for each bucket. What repeats
-inside a block of documents is settled there, so no fingerprint is sent twice from one block.
+What repeats inside a block of documents is settled there, so no fingerprint is shuffled twice from
+one block, however common its words are.
 """
 
 from __future__ import annotations
@@ -21,21 +21,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.arrays import first_of_run, list_array, offsets_of, run_starts
+from ledgerstar.llm.arrays import first_of_run, offsets_of, run_starts
 from ledgerstar.llm.inputs import one_row_per_id, whole_text
-from ledgerstar.llm.tasks import MEGABYTE, Columns, Workspace, map_blocks, map_groups, task_count
+from ledgerstar.llm.packets import Buckets, as_lists
+from ledgerstar.llm.tasks import MEGABYTE, Columns, Workspace, map_blocks
 from ledgerstar.llm.words import MULTIPLIER, Words
 from ledgerstar.storage.scratch import stage
 
 TEXT_PER_BLOCK = 4 * MEGABYTE
 TEXT_PER_BUCKET = 8 * MEGABYTE
 
-_PLACES = "bucket int, doc_id array<bigint>, position array<int>"
-_PROBES = f"{_PLACES}, settled array<boolean>, key array<int>"
-_EXTENSIONS = f"{_PLACES}, settled array<boolean>, high array<bigint>, low array<bigint>"
+_PLACE = {"doc_id": "bigint", "position": "int"}
+_PROBE = {**_PLACE, "settled": "boolean", "key": "int"}
+_EXTENSION = {**_PLACE, "settled": "boolean", "high": "bigint", "low": "bigint"}
 _MARKS = "doc_id bigint, _positions array<int>"
 _RESULT = "text string, n_words bigint, n_removed bigint, repeats array<struct<start:int,end:int>>"
 
@@ -58,14 +59,15 @@ def remove_repeats(documents: DataFrame, window: int = 13, carry: Sequence[str]
     rows = one_row_per_id(documents, "doc_id", whole_text(), *carry)
     texts = rows.select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    search = _Search(window, task_count(spark, size, TEXT_PER_BUCKET))
+    buckets = Buckets.sized(spark, size, TEXT_PER_BUCKET)
+    search = _Search(window, buckets)
     with Workspace(spark) as work:
         probes = map_blocks(
-            texts, search.probes, _PROBES, sized_by="text", block_size=TEXT_PER_BLOCK
+            texts, search.probes, buckets.ddl(**_PROBE), sized_by="text", block_size=TEXT_PER_BLOCK
         )
         hits = work.stage(search.resolve(probes, search.hit_anchors)).rows
         with_hits = texts.join(hits, "doc_id")
-        extended = map_blocks(with_hits, search.extend, _EXTENSIONS, sized_by="text")
+        extended = map_blocks(with_hits, search.extend, buckets.ddl(**_EXTENSION), sized_by="text")
         matches = stage(search.resolve(extended, search.match_extensions)).rows
     marked = rows.join(matches, "doc_id", "left")
     return map_blocks(marked, search.cut, _RESULT, carry=["doc_id", *carry], sized_by="text")
@@ -76,7 +78,7 @@ class _Search:
     """The steps of the search. There are more buckets for more text, so a bucket stays small."""
 
     window: int
-    buckets: int
+    buckets: Buckets
 
     @property
     def anchor(self) -> int:
@@ -86,16 +88,15 @@ class _Search:
     def resolve(self, packets: DataFrame, judge: Callable[[Columns], np.ndarray]) -> DataFrame:
         """Per document, the ``_positions`` that were settled or that ``judge`` picks."""
 
-        def answer(bucket: pa.Table) -> Columns:
-            entries = _unpack(bucket)
-            picked = entries.pop("settled").copy()
+        def answer(entries: Columns) -> Columns:
+            picked = entries["settled"].copy()
             asked = np.flatnonzero(~picked)
             picked[asked[judge({name: values[asked] for name, values in entries.items()})]] = True
             doc_id, position = entries["doc_id"][picked], entries["position"][picked]
-            return self._packets(_spread(doc_id), doc_id=doc_id, position=position)
+            return self.buckets.pack(_spread(doc_id), doc_id=doc_id, position=position)
 
-        answers = map_groups(self._by_bucket(packets), answer, _PLACES)
-        return map_groups(self._by_bucket(answers), _by_document, _MARKS)
+        answers = self.buckets.apply(packets, answer, self.buckets.ddl(**_PLACE))
+        return self.buckets.apply(answers, _by_document, _MARKS)
 
     def probes(self, block: pa.RecordBatch) -> Columns:
         """Every rolling run of an anchor's length. Runs that repeat in the block count as hits."""
@@ -173,7 +174,7 @@ class _Search:
         """Packets of the entries to ask about, by fingerprint, and of the settled ones."""
         asked, settled = np.sort(asked), np.sort(settled)
         doc_id, position = (values[np.append(asked, settled)] for values in places)
-        return self._packets(
+        return self.buckets.pack(
             np.append(prints[asked], _spread(doc_id[len(asked) :])),
             doc_id=doc_id,
             position=position.astype(np.int32),
@@ -181,34 +182,13 @@ class _Search:
             **{name: np.pad(values[asked], (0, len(settled))) for name, values in keys.items()},
         )
 
-    def _packets(self, hashes: np.ndarray, **entries: np.ndarray) -> Columns:
-        bucket = ((hashes >> 32) % self.buckets).astype(np.min_scalar_type(self.buckets))
-        return _grouped("bucket", bucket, entries)
-
-    def _by_bucket(self, packets: DataFrame) -> GroupedData:
-        return packets.repartitionById(self.buckets, "bucket").groupBy("bucket")
-
 
 def _spread(doc_id: np.ndarray) -> np.ndarray:
     return doc_id.view(np.uint64) * MULTIPLIER
 
 
-def _grouped(name: str, keys: np.ndarray, entries: Columns) -> Columns:
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(run_starts(keys[order]))
-    offsets = np.append(starts, len(order))
-    lists = {column: list_array(offsets, values[order]) for column, values in entries.items()}
-    return {name: keys[order[starts]], **lists}
-
-
-def _unpack(packets: pa.Table) -> dict[str, np.ndarray]:
-    names = [name for name in packets.column_names if name != "bucket"]
-    return {name: pc.list_flatten(packets[name]).to_numpy() for name in names}
-
-
-def _by_document(packets: pa.Table) -> Columns:
-    entries = _unpack(packets)
-    return _grouped("doc_id", entries["doc_id"], {"_positions": entries["position"]})
+def _by_document(entries: Columns) -> Columns:
+    return as_lists("doc_id", entries["doc_id"], {"_positions": entries["position"]})
 
 
 def _earliest_and_later(

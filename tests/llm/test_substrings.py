@@ -27,8 +27,11 @@ def brute_force(texts, window):
     return removed
 
 
-@pytest.mark.parametrize("window", [4, 13])
-def test_repeats_of_every_length_and_alignment(spark, window):
+@pytest.mark.parametrize(("window", "through_relays"), [(4, False), (13, False), (13, True)])
+def test_repeats_of_every_length_and_alignment(spark, monkeypatch, window, through_relays):
+    if through_relays:
+        monkeypatch.setattr("ledgerstar.llm.substrings.TEXT_PER_BUCKET", 5000)
+        monkeypatch.setattr("ledgerstar.llm.packets.MAX_ADDRESSES", 10)
     random = Random(window)
     passage, book, word_lists = prose(random, 60), prose(random, 30_000), []
     for length in (window - 1, window, window + 1):

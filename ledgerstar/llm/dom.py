@@ -45,6 +45,7 @@ FURNITURE_WORDS = frozenset(
     sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 
+_DESCRIBING = ("class", "id", "role", "itemprop", "hidden", "aria-hidden", "style")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -138,23 +139,29 @@ class _TreeBuilder(HTMLParser):
         self._in_link &= tag != "a"
         if tag in BLOCK_TAGS:
             self._end_block()
-            if any(node.tag == tag for node in self._open):
+            if self._is_open(tag):
                 while self._close().tag != tag:
                     pass
 
     def _stays_silent(self, tag: str, opens: bool) -> bool:
-        """Follow the tags inside a silenced element. An inline one ends with its block at last."""
+        """Follow the tags inside a silenced element. Left open, it ends with its block."""
         if not self._silenced_by:
             return False
-        if tag in BLOCK_TAGS and self._silenced_by[0] not in SILENT_TAGS:
+        if not opens and tag in self._silenced_by:
+            while self._silenced_by.pop() != tag:
+                pass
+            return True
+        ends_block = (tag == "p" == self._open[-1].tag) if opens else self._is_open(tag)
+        if ends_block:
             self._silenced_by = []
             return False
-        if tag == self._silenced_by[0] and opens:
+        if opens and len(self._silenced_by) < MAX_DEPTH:
             self._silenced_by.append(tag)
-        elif tag == self._silenced_by[0]:
-            self._silenced_by.pop()
         return True
 
+    def _is_open(self, tag: str) -> bool:
+        return any(node.tag == tag for node in self._open)
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
             self._open[-1].blocks.append(Block(self._blocks, text, min(self._linked, len(text))))
@@ -174,9 +181,6 @@ class _TreeBuilder(HTMLParser):
         return node
 
 
-_DESCRIBING = ("class", "id", "role", "itemprop", "hidden", "aria-hidden", "style")
-
-
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: tuple[tuple[str, str | None], ...]) -> tuple[str, str]:
     """An element's label and role."""

@@ -6,10 +6,10 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ Columns = Mapping[str, Any]
 
 MEGABYTE = 1 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_has_library: WeakSet[SparkContext] = WeakSet()
 
 
 class Workspace(Scratch):
@@ -67,7 +68,7 @@ def map_blocks(
                 columns = {**{name: block[name] for name in carried}, **step(block)}
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -81,7 +82,7 @@ def map_partitions(
     def run(batches):
         return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in step(batches))
 
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -89,7 +90,7 @@ def map_groups(groups: GroupedData, step: Callable[[pa.Table], Columns], ddl: st
     """Apply ``step`` to each group. The caller sees to it that no group is large."""
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
-    _ship_library(groups.session.sparkContext)
+    _ship_library(groups.session)
     return groups.applyInArrow(lambda rows: pa.Table.from_pydict(step(rows), arrow_schema), schema)
 
 
@@ -105,18 +106,17 @@ def _cut(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBat
         yield batch.slice(start, stop - start)
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors, unless it was submitted as an archive."""
     package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
+    if spark.sparkContext in _has_library or not package.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.getActiveSession() or SparkSession(context)
     folder = Folder(spark, new_shared_folder(spark, "library"))
     name = f"{posixpath.basename(folder.path)}.zip"
     folder.create(name, content.getvalue())
-    context.addPyFile(posixpath.join(folder.uri, name))
+    spark.sparkContext.addPyFile(posixpath.join(folder.uri, name))
+    _has_library.add(spark.sparkContext)

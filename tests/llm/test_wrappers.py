@@ -35,6 +35,7 @@ SINGLE_PAGES = [
     ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c --><p>seen", "seen"),
     ("<article>one<p>two</p>three<ul><li>four<li>four</ul>", "one\ntwo\nthree\nfour\nfour"),
     ("<p>a <span hidden>x</span><button>y</button> <a href=/>b</a> c d</p>", "a b c d"),
+    ("<article><div><button>open</div><a class=ad><div>buy</div></a><p>one", "one"),
     ("</div></p><![bad]><p>kept", "kept"),
     ("<div>" * 5000 + "deep", "deep"),
     ("<article>" + "<p>word</p><h2>head</h2>" * 20_000, "\n".join(["word\nhead"] * 20_000)),

@@ -92,7 +92,7 @@ class Version:
     highest_key: int = 0
     marks: Marks = field(default_factory=dict)
     changes: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    change_keys: Sequence[str] = ()
+    change_keys: Sequence[str] = field(default_factory=list)
     unit: str | None = None
 
 
@@ -235,7 +235,7 @@ class Table:
             elif len(self.version.changes) >= UPSERTS_PER_MERGE:
                 self._merge_changes()
             changes = {**self.version.changes, **dict.fromkeys(draft.folders, draft.partitions)}
-            self._publish(draft, marks, changes=changes, change_keys=draft.change_keys)
+            self._publish(draft, marks, changes=changes, change_keys=list(draft.change_keys))
 
     def create(self) -> None:
         """Publish the empty table, unless it exists."""

@@ -66,10 +66,10 @@ def test_separate_steps_equal_a_workday_and_later_loads_keep_its_accounts(spark,
 
 
 def test_loads_take_a_source_database_and_the_landed_ledger(spark, source_dir, warehouse, capsys):
-    spark.sql("CREATE DATABASE operations")
+    spark.sql("CREATE DATABASE head_office")
     for name in SOURCE_SCHEMAS:
-        spark.catalog.createTable(f"operations.{name}", f"{source_dir}/{name}.parquet")
-    places = ["--source-database", "operations", "--warehouse", warehouse.root]
+        spark.catalog.createTable(f"head_office.{name}", f"{source_dir}/{name}.parquet")
+    places = ["--source-database", "head_office", "--warehouse", warehouse.root]
     main(["land-ledger", *places])
     main(["initial-load", *places, "--landed-ledger", "--workday", "2019-03-31"])
     main(["refresh", *places, "--landed-ledger", "--workday", "2019-04-15"])

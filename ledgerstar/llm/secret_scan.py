@@ -54,6 +54,7 @@ _PUBLIC = re.compile(
 _NAME_PART = re.compile(r"(?:[a-z]*+(?:[A-Z][a-z]{2,}+)*+|[A-Z]++)[0-9]*+")
 _DIGEST_LABEL = re.compile(r"(?i:md5|sha-?\d+|checksum|digest|commit|etag|base64)\W{1,4}\Z")
 _LABEL_LENGTH = 16
+_STRETCH = 1024
 
 
 class Span(NamedTuple):
@@ -97,7 +98,7 @@ def scan_secrets(
             text = texts[row].as_py()
             found = list(_known_forms(text))
             for match in list(_unexplained(candidates, text, found)):
-                if len(match[0]) <= max_chars_per_token * len(encoding.encode_ordinary(match[0])):
+                if len(match[0]) <= max_chars_per_token * _token_count(encoding, match[0]):
                     found.append(Span(RANDOM, *match.span(), match.start()))
             spans[row] = sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
             redacted.append(_redact(text, found))
@@ -120,6 +121,12 @@ def _encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=_SPLIT, mergeable_ranks=tokens, special_tokens={})
 
 
+def _token_count(encoding: tiktoken.Encoding, text: str) -> int:
+    """Counted in stretches, since tokenizing one unbroken word can take quadratic time."""
+    stretches = (text[start : start + _STRETCH] for start in range(0, len(text), _STRETCH))
+    return sum(map(len, map(encoding.encode_ordinary, stretches)))
+
+
 def _known_forms(text: str) -> Iterator[Span]:
     for kind, (pattern, least) in KNOWN_FORMS.items():
         for match in pattern.finditer(text):

@@ -56,3 +56,7 @@ def test_too_few_labels_to_learn_from(spark, known, kept):
     table = documents(spark, [(1, "one"), (2, None)])
     scores = score_quality(table, labels_of(spark, known), exchanges=1)
     assert [row.kept for row in scores.collect()] == [kept, kept]
+
+
+def test_no_documents_give_no_rows(spark):
+    assert score_quality(documents(spark, []), labels_of(spark, [(1, 1)])).count() == 0

@@ -57,7 +57,9 @@ def test_random_strings_are_found_and_names_digests_and_identifiers_are_not(spar
     random = Random(7)
     keys = ["".join(random.choices(string.ascii_letters + string.digits, k=32)) for _ in range(300)]
     texts = [*enumerate(f"é use {key}, please" for key in keys), (-1, HARMLESS)]
-    result = by_id(scan_secrets(documents(spark, texts)))
+    unbroken = "".join(random.choices(string.ascii_letters, k=500_000))
+    result = by_id(scan_secrets(documents(spark, [*texts, (-2, unbroken)])))
+    assert result.pop(-2).redacted == "[SECRET]"
     assert result.pop(-1)[1:] == ([], HARMLESS)
     caught = [row for row in result.values() if row.spans == [("random", 6, 38, 6)]]
     assert len(caught) >= 0.98 * len(keys)

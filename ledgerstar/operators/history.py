@@ -89,11 +89,8 @@ def reaching_back(dimension: DataFrame, member: str) -> DataFrame:
     """The versions that were ever valid, with each member's first one valid from the beginning."""
     if "valid_to" not in dimension.columns:
         return with_open_history(dimension)
-    versions = dimension.where(WAS_VALID)
-    closed = versions.where(f"NOT {IS_OPEN}")
-    ends = closed.selectExpr(member, "valid_to AS valid_from", "true AS _end")
-    followed = versions.join(ends, [member, "valid_from"], "left")
-    return update_where(followed, "_end IS NULL", {"valid_from": BEGINNING_OF_TIME}).drop("_end")
+    is_first = f"valid_from = min(valid_from) OVER (PARTITION BY {member})"
+    return update_where(dimension.where(WAS_VALID), is_first, {"valid_from": BEGINNING_OF_TIME})
 
 
 def detect_changes(old: DataFrame, new: DataFrame, rules: HistoryRules) -> DataFrame:

@@ -101,24 +101,26 @@ def with_keys_on(
 
 
 def with_month_end_keys(
-    snapshot: DataFrame, ownership: DataFrame, dimensions: DimensionRows, skew_from: DataFrame
+    snapshot: DataFrame, ownership: DataFrame, dimensions: DimensionRows
 ) -> DataFrame:
     """Add the keys of the owner, currency, officer and account version of each month's last day.
 
     A month before a member's first version takes that version. So the keys follow from the
-    histories alone, and not from when a row was written. ``skew_from`` has the ``account_id`` of
-    the accounts in the snapshot.
+    histories alone, and not from when a row was written. ``ownership`` should be staged and hold
+    only the snapshot's accounts; each dimension is cut down to the members that it names.
     """
 
     def at_month_end(rows: DataFrame, history: DataFrame, member: str, *wanted: str) -> DataFrame:
         versions = reaching_back(history, member).select(member, *wanted, "valid_from", "valid_to")
-        options = {"spread_by": ACCOUNT_MONTH, "where": valid_on("date_key"), "skew_from": relevant}
-        return lookup(rows, versions, member, **options).drop("valid_from", "valid_to")
+        spread = {"spread_by": ACCOUNT_MONTH, "skew_from": ownership}
+        found = lookup(rows, versions, member, where=valid_on("date_key"), **spread)
+        return found.drop("valid_from", "valid_to")
 
-    relevant = ownership.join(skew_from, "account_id", "left_semi")
-    keyed = at_month_end(snapshot, relevant, "account_id", *OWNERSHIP_HISTORY.versioned)
+    keyed = at_month_end(snapshot, ownership, "account_id", *OWNERSHIP_HISTORY.versioned)
     for dimension, history in dimensions.items():
-        keyed = at_month_end(keyed, history, dimension.natural_key, dimension.surrogate_key)
+        member = dimension.natural_key
+        named = history.join(ownership.select(member).distinct(), member, "left_semi")
+        keyed = at_month_end(keyed, named, member, dimension.surrogate_key)
     return keyed
 
 

@@ -169,7 +169,10 @@ def merge_customers(warehouse: Warehouse, sources: BankSources, workday: date) -
     logged = warehouse.table(CUSTOMER_LOG.spec)
     usable = edits.where(f"NOT {is_incomplete}").drop("problems")
     latest = last_per_group(usable, ["customer_id"], EDIT_ORDER)
-    changes = with_city(delete_matching(latest, logged.read(), ["update_id"]), sources.cities)
+    newest = named(merged="max(struct(modified_date AS changed_at, update_id))")
+    merged = logged.read().groupBy("customer_id").agg(*newest)
+    is_new = "merged IS NULL OR struct(changed_at, update_id) > merged"
+    changes = with_city(latest.join(merged, "customer_id", "left").where(is_new), sources.cities)
     dated = changes.selectExpr("*", f"DATE'{workday}' AS valid_from", "changed_at AS modified_date")
     quarantine = warehouse.table(REJECTED_CUSTOMER_UPDATES)
     draft, _ = run_together(

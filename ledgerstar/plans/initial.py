@@ -17,6 +17,7 @@ from ledgerstar.bank.star import (
     FACT_ACCOUNT_MONTH,
     LOAD_ID,
     STAR_TABLES,
+    open_star,
 )
 from ledgerstar.operators.calendar import build_calendar
 from ledgerstar.plans.brought_forward import BROUGHT_FORWARD
@@ -75,6 +76,8 @@ def run_initial_load(
         *[partial(step, unit) for step in alongside],
     )
     unit.table(FACT_ACCOUNT_MONTH).set_marks({LOAD_ID: load_id})
+    # This fails if another job has published over one of the tables in the meantime.
+    open_star(unit)
     unit.commit()
 
 

@@ -24,7 +24,7 @@ from ledgerstar.bank.star import (
 )
 from ledgerstar.operators.constraints import without_constraints
 from ledgerstar.session import run_together
-from ledgerstar.storage.tables import Table, Warehouse
+from ledgerstar.storage.tables import PINNED_FOLDERS, Table, Warehouse
 
 PUBLIC_NAMES = {
     DIM_CUSTOMER: "dimension.Customer",
@@ -43,7 +43,7 @@ def publish_names(warehouse: Warehouse) -> None:
 
     They go on showing that state, whatever loads do, until the next call. No data is copied, but
     upserted rows are folded in first. The folders of the release before stay registered, for
-    queries that are still running.
+    queries that are still running, and none of them is listed as unused.
     """
     spark, star = warehouse.spark, open_star(warehouse)
     if missing := [table.path for table in star.values() if not table.exists]:
@@ -75,6 +75,8 @@ def _register_folders(table: Table, released: set[str]) -> None:
     if added := [column for column in schema if column.name not in known]:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
     registered, needed = _partitions(spark, name), set(table.version.folders)
+    if (pinned := sorted(needed | (registered & released))) != table.mark(PINNED_FOLDERS):
+        table.set_marks({PINNED_FOLDERS: pinned})
     if new := needed - registered:
         paths = {folder: _literal(posixpath.join(table.path, folder)) for folder in new}
         places = (f"{_partition(folder)} LOCATION {path}" for folder, path in paths.items())

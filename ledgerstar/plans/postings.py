@@ -105,7 +105,12 @@ def load_delivery(warehouse: Warehouse, sources: BankSources, lines: DataFrame)
     if applied == stored:
         return 0
     waiting = added.read().where(f"delivery > {applied}")
-    return apply_postings(warehouse, sources, waiting, {_DELIVERY: stored})
+    with Scratch(warehouse.spark) as scratch:
+        if applied + 1 < number:
+            # The fact lacks earlier deliveries, as after a reload. The ledger may have them by now.
+            in_ledger = id_filter(scratch, waiting, "id")(sources.ledger)
+            waiting = delete_matching(waiting, in_ledger, ["id"])
+        return apply_postings(warehouse, sources, waiting, {_DELIVERY: stored})
 
 
 def land_postings(warehouse: Warehouse, postings: DataFrame) -> int:

@@ -29,6 +29,7 @@ from ledgerstar.operators.history import END_OF_TIME, WAS_VALID, reaching_back
 from ledgerstar.operators.joins import lookup
 from ledgerstar.plans.dimensions import load_missing_ownership
 from ledgerstar.plans.facts import (
+    REJECTED_ACCOUNT_MONTHS,
     stage_change_set,
     stored_dimensions,
     upsert_fact,
@@ -53,8 +54,9 @@ ACCOUNT_MONTH_ACTIVITY = TableSpec(
 ARRIVAL_WATERMARK = "posted_through"
 # An account-month has one activity row per load, until this many loads are added up into one.
 LOADS_BEFORE_COMPACTION = 16
-# The highest key that each versioned table had when the fact was last restated.
+# After the last restatement: each versioned table's highest key, and the versions of its outputs.
 _KEYS_SEEN = "keys_seen"
+_LEFT_AT = "left_at"
 _MEMBERS = {ACCOUNT_OWNERSHIP: "account_id", **{d.spec: d.natural_key for d in DIMENSIONS}}
 
 
@@ -95,8 +97,8 @@ def apply_postings(
     added = activity.read_draft(draft)
 
     versions = [] if activity.is_empty else list(_added_versions(histories, activity))
-    # Only an added version can move a month into or out of the quarantine.
-    may_move = bool(versions)
+    # Only an added version or another kind of load can move a month into or out of quarantine.
+    may_move = bool(versions) or activity.mark(_LEFT_AT) != _output_versions(warehouse)
     if edited_customers is not None:
         lost = dimensions[CUSTOMER].where(f"NOT {WAS_VALID}").select("customer_id", "valid_from")
         versions.append(lost.join(edited_customers, "customer_id", "left_semi"))
@@ -106,12 +108,12 @@ def apply_postings(
         affected = scratch.stage(firsts.agg(*named(since="min(date_key)"))).rows
         recent = read_since(activity, affected).union(added).repartition("account_id")
         months = _close_backwards(combine_activity(recent))
-        keyed = with_month_end_keys(months, ownership, dimensions, affected)
-        changes = stage_change_set(scratch, keyed)
+        owners = scratch.stage(ownership.join(affected, "account_id", "left_semi")).rows
+        changes = stage_change_set(scratch, with_month_end_keys(months, owners, dimensions))
         upsert_fact(warehouse, changes, may_release=may_move, withdraw_held=may_move)
     seen = {spec.name: table.highest_key for spec, table in histories.items()}
-    marks = {ARRIVAL_WATERMARK: None, _KEYS_SEEN: seen, **marks}
-    activity.publish(draft, activity.version.folders, marks)
+    state = {ARRIVAL_WATERMARK: None, _KEYS_SEEN: seen, _LEFT_AT: _output_versions(warehouse)}
+    activity.publish(draft, activity.version.folders, {**state, **marks})
     return changes.counts.accepted
 
 
@@ -131,6 +133,11 @@ def restate_by_arrival(warehouse: Warehouse, sources: BankSources, workday: date
     return apply_postings(warehouse, sources, postings, {ARRIVAL_WATERMARK: workday.isoformat()})
 
 
+def _output_versions(warehouse: Warehouse) -> list[int]:
+    outputs = FACT_ACCOUNT_MONTH, REJECTED_ACCOUNT_MONTHS
+    return [warehouse.table(spec).version.number for spec in outputs]
+
+
 def _with_totals(activity: DataFrame) -> DataFrame:
     twice = f"explode(array(date_key, {END_OF_TIME})) AS date_key"
     return combine_activity(activity.selectExpr("* EXCEPT (date_key)", twice))

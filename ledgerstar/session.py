@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 # Tuning only: every job gives the same result on a session without these settings.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew at every adaptive step, and the long form is slow to make.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     # A load runs many short queries, whose generated code outgrows the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",

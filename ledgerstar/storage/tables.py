@@ -46,6 +46,8 @@ FOLDERS_PER_MERGE = 100
 UPSERTS_PER_MERGE = 16
 # Upserted rows are folded in once that rewrites at most this many stored rows for each of them.
 ROWS_REWRITTEN_PER_CHANGE = 10
+# The mark that lists folders which readers outside this library still use.
+PINNED_FOLDERS = "pinned_folders"
 _MERGED = "merged_folders"
 _CHANGE_COLUMNS = "_version int, _deleted boolean"
 
@@ -268,8 +270,9 @@ class Table:
         are many. A merged folder is never merged again.
         """
         self.fold()
-        merged = [name for name in self.mark(_MERGED, []) if name in self.version.folders]
-        recent = [name for name in self.version.folders if name not in merged]
+        done = set(self.mark(_MERGED, []))
+        merged = [name for name in self.version.folders if name in done]
+        recent = [name for name in self.version.folders if name not in done]
         if len({_load_of(name) for name in recent}) >= FOLDERS_PER_MERGE:
             combined = self.write(self.read_draft(Draft(self.version.ddl, recent)))
             self.publish(combined, merged, {_MERGED: [*merged, *combined.folders]})
@@ -327,7 +330,7 @@ class Table:
         They can be expired once no job is writing to the table or reading an older version.
         """
         folder = Folder(self.spark, self.path)
-        needed = {*self.version.folders, *self.version.changes}
+        needed = {*self.version.folders, *self.version.changes, *self.mark(PINNED_FOLDERS, [])}
         needed_loads = {_load_of(name) for name in needed}
         unused = [load for load in folder.names("load=*") if load not in needed_loads]
         for load in needed_loads - needed:

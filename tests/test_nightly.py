@@ -20,6 +20,7 @@ from ledgerstar.jobs.recovery import run_until
 from ledgerstar.plans.customers import REJECTED_CUSTOMER_UPDATES
 from ledgerstar.plans.dimensions import load_dimension
 from ledgerstar.plans.facts import REJECTED_ACCOUNT_MONTHS
+from ledgerstar.plans.history import merge_customers
 from ledgerstar.plans.names import publish_names
 from ledgerstar.plans.refresh import go_live, run_night
 from ledgerstar.plans.watermark import LOAD_WATERMARK, read_watermark
@@ -60,6 +61,7 @@ def test_held_months_are_released_on_the_night_their_owner_arrives(warehouse, ba
     assert held() == [(2, "missing customer", 5), (4, "missing customer", 36)]
     assert [run_night(warehouse, sources, MID_MAY) for _ in range(2)] == [2, 0]
     assert held() == []
+    assert merge_customers(warehouse, sources, date(2019, 5, 2)) == 0
 
     star = read_star(warehouse, ["account_id", "current_balance"], {DIM_CUSTOMER: ["first_name"]})
     released = [(date(2019, 2, 28), 7, 6, "Bo"), (APR, 7, 36, "Bo")]
@@ -95,6 +97,7 @@ def test_readers_never_see_a_mix_of_two_loads(spark, warehouse, bank):
 
     assert read_watermark(warehouse) == APR
     assert tuples(reader.sql(OWNERS_BY_NAME)) == [(1, 1)]
+    assert not [folder for folder in warehouse.unused_folders() if old[0].folders[0] in folder]
     publish_names(warehouse)
     assert tuples(reader.sql(OWNERS_BY_NAME)) == [(2, 1)]
     assert tuples(reader.table("fact.AccountDetails")) == tuples(warehouse.read(FACT_ACCOUNT_MONTH))

@@ -1,6 +1,6 @@
 """Jobs on postings and customers can be repeated or resumed without losing or doubling rows."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -15,6 +15,7 @@ from ledgerstar.jobs.postings import (
 from ledgerstar.jobs.recovery import run_until, stop_before
 from ledgerstar.plans import customers, postings
 from ledgerstar.plans.dimensions import load_missing_dimensions
+from ledgerstar.plans.initial import run_initial_load
 from ledgerstar.plans.restate import restate_by_arrival
 from ledgerstar.sources.tables import open_sources
 from tests.support import tuples
@@ -110,6 +111,18 @@ def test_a_delivery_reaches_the_fact_once(warehouse, bank):
     assert warehouse.table(FACT_ACCOUNT_MONTH).version in versions
 
 
+def test_after_a_reload_deliveries_add_only_what_the_ledger_still_lacks(warehouse, bank):
+    lines = [(1, "july.csv", "30,5,20190701,5,1"), (2, "july.csv", "31,5,20190701,70,1")]
+    caught_up = [(30, 5, date(2019, 7, 1), 5, 1, datetime(2019, 7, 1))]
+    for postings_in_ledger in ([], caught_up):
+        sources = bank(src_ledger_line=lines, src_ledger=postings_in_ledger)
+        run_initial_load(warehouse, sources)
+        restate_by_arrival(warehouse, sources, date(2019, 7, 31))
+        postings.load_delivery(warehouse, sources, sources.ledger_lines)
+        july = warehouse.read(FACT_ACCOUNT_MONTH).where("account_id = 5")
+        assert tuples(july.select("current_balance")) == [(75,)]
+
+
 def test_a_drill_that_stops_nothing_fails(warehouse, sources):
     def bypass_the_stop(_):
         warehouse.table(postings.LEDGER_COPY).replace(sources.ledger)

@@ -2,6 +2,8 @@
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 from pyspark import inheritable_thread_target
@@ -34,9 +36,11 @@ def events(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folders, events):
     """Runs the selected jobs a few at a time, since on small data they mostly wait."""
+    catalog = Lock()
 
     def run(name, bank):
-        with events.labelled(f"{name} {bank}"):
+        turn = catalog if name == "publish_star_by_name" else nullcontext()
+        with turn, events.labelled(f"{name} {bank}"):
             return JOBS[name](spark, folders[bank]).toArrow()
 
     cases = [

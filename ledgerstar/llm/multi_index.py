@@ -154,6 +154,8 @@ def near_duplicate_vectors(
         members = work.stage(with_originals(work.stage(placed).rows, "vec_id")).rows
         originals = members.where("vec_id = original").drop("original")
         visits = originals.selectExpr("*", "posexplode(cells) AS (step, cell)")
+        # Away from home, a vector only has to say where it lives.
+        visits = visits.withColumn("cells", F.expr("IF(step = 0, cells, slice(cells, 1, 1))"))
         tiles = _tiles(visits, work.stage(_cuts(visits, tile_size)).rows)
         verified = map_groups(tiles.groupBy("cell", "row", "column"), index.verify, LINK_SUMMARY)
         linked = link_classes(members, "vec_id", work.stage(verified).rows)

@@ -6,11 +6,14 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
+from itertools import batched
 from typing import NamedTuple
 
 # Elements nested deeper than this give their text to the ancestor at this depth.
 MAX_DEPTH = 100
+# Containers without a class are told apart by position, until so many alike make a list.
+NAMELESS_RUN = 8
 
 # Elements that end a block of text.
 BLOCK_TAGS = frozenset(
@@ -20,8 +23,7 @@ BLOCK_TAGS = frozenset(
 )
 # Elements whose content is no text for reading.
 SILENT_TAGS = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
+    "audio button canvas iframe noscript object select svg template video".split()
 )
 # Elements without an end tag, and those that only frame the page.
 IGNORED_TAGS = frozenset(
@@ -45,7 +47,21 @@ FURNITURE_WORDS = frozenset(
     sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 
-_DESCRIBING = ("class", "id", "role", "itemprop", "hidden", "aria-hidden", "style")
+# Every form also matches when it is cut off, so no stretch of a broken page is scanned twice.
+_MARKUP = re.compile(
+    r"""
+      <!--.*?(?:-->|\Z)                                   # comments
+    | <(?:[!?]|/(?![a-z]))[^>]*+>?                        # declarations
+    | <(script|style|textarea|title)(?=[\s/>]).*?         # elements that hold no markup
+      (?:</\1(?=[\s/>])[^>]*+>?|\Z)
+    | <(/?)([a-z][^\s/>]*+)                               # other tags, and their attributes
+      ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to convert very long numbers, and eight digits are already beyond Unicode.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -88,17 +104,21 @@ class Node:
 
 
 def parse(html: str) -> Node:
-    """The tree of any text, however broken its markup is."""
+    """The tree of any text, in time linear in its length however broken its markup is."""
     builder = _TreeBuilder()
-    # Marked sections and overlong numeric references are errors to some versions of the parser.
-    builder.feed(re.sub(r"&#[0-9]{1000,}", "&#0", html.replace("<![", "<! [")))
-    builder.close()
+    lead, *rest = _MARKUP.split(html)
+    builder.add_text(lead)
+    for _, slash, tag, attributes, text in batched(rest, _MARKUP.groups + 1):
+        if slash:
+            builder.end(tag.lower())
+        elif tag:
+            builder.start(tag.lower(), attributes)
+        builder.add_text(text)
     return builder.finish()
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self._open = [Node("html")]
         self._text: list[str] = []
         self._blocks = self._linked = 0
@@ -111,15 +131,15 @@ class _TreeBuilder(HTMLParser):
             self._close()
         return self._open[0]
 
-    def handle_data(self, data: str) -> None:
-        if not self._silenced_by:
-            self._text.append(data)
-            self._linked += len(data.strip()) * self._in_link
+    def add_text(self, text: str) -> None:
+        if text and not self._silenced_by:
+            self._text.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)))
+            self._linked += len(self._text[-1].strip()) * self._in_link
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag in IGNORED_TAGS or self._stays_silent(tag, opens=True):
             return
-        label, role = _describe(tag, tuple(pair for pair in attrs if pair[0] in _DESCRIBING))
+        label, role = _describe(tag, attributes)
         if tag in BLOCK_TAGS:
             self._end_block()
             while self._open[-1].tag in ("p", *IMPLIED_ENDS.get(tag, ())):
@@ -129,11 +149,11 @@ class _TreeBuilder(HTMLParser):
         elif tag == "br":
             self._text.append(" ")
         elif tag in SILENT_TAGS or role in ("hidden", "furniture") and self._open[-1].tag != "pre":
-            self._silenced_by = [tag]
+            self._silenced_by = [] if attributes.endswith("/") else [tag]
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = "href" in attributes.lower()
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if self._stays_silent(tag, opens=False):
             return
         self._in_link &= tag != "a"
@@ -171,9 +191,8 @@ class _TreeBuilder(HTMLParser):
     def _close(self) -> Node:
         node = self._open.pop()
         siblings = self._open[-1].children
-        # Nameless containers are told apart only by their position, so they are never folded.
-        can_repeat = siblings and node.label not in ("div", "section", "td")
-        if can_repeat and node.is_built_like(siblings[-1]):
+        run = NAMELESS_RUN if node.label in ("div", "section", "td") else 1
+        if len(siblings) >= run and all(map(node.is_built_like, siblings[-run:])):
             for earlier, later in zip(siblings[-1].walk(), node.walk(), strict=True):
                 earlier.blocks += later.blocks
         elif node.blocks or node.children:
@@ -182,9 +201,9 @@ class _TreeBuilder(HTMLParser):
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: tuple[tuple[str, str | None], ...]) -> tuple[str, str]:
+def _describe(tag: str, attributes: str) -> tuple[str, str]:
     """An element's label and role."""
-    values = {name: value or "" for name, value in attributes}
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = sorted({word.lower() for word in _WORD.findall(names)})
     kinds = (tag, values.get("role"), values.get("itemprop"))

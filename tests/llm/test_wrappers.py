@@ -37,6 +37,8 @@ SINGLE_PAGES = [
     ("<p>a <span hidden>x</span><button>y</button> <a href=/>b</a> c d</p>", "a b c d"),
     ("<article><div><button>open</div><a class=ad><div>buy</div></a><p>one", "one"),
     ("</div></p><![bad]><p>kept", "kept"),
+    ("<p>cut off" + "<a" * 300_000, "cut off"),
+    (f"<p>&#{'0' * 5000}233;&#{'9' * 5000};", "é\N{REPLACEMENT CHARACTER}"),
     ("<div>" * 5000 + "deep", "deep"),
     ("<article>" + "<p>word</p><h2>head</h2>" * 20_000, "\n".join(["word\nhead"] * 20_000)),
 ]

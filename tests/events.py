@@ -1,10 +1,13 @@
 """What Spark really did for a piece of work, taken from an event log."""
 
 import json
+import re
 from collections import defaultdict
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+_IS_NEEDED = re.compile(r'{"Event":"[\w.]*SparkListener(JobStart|TaskEnd|SQLExecutionStart)"')
+
 
 @dataclass
 class Work:
@@ -51,7 +54,7 @@ class EventLog:
         self._context.listenerBus().waitUntilEmpty(300_000)
         work, labels = defaultdict(Work), {}
         with next(self._folder.glob("events*")).open() as lines:
-            for event in map(json.loads, lines):
+            for event in map(json.loads, filter(_IS_NEEDED.match, lines)):
                 kind = event["Event"].rpartition("SparkListener")[2]
                 if kind == "JobStart":
                     label = event["Properties"].get("spark.jobGroup.id")

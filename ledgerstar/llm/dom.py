@@ -21,6 +21,7 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
     pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose content is no text for reading.
 SILENT_TAGS = frozenset(
     "audio button canvas iframe noscript object select svg template video".split()
@@ -63,6 +64,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 # Python refuses to convert very long numbers, and eight digits are already beyond Unicode.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Class names such as 'tag-cookies' or 'has-comments' tell a topic or state, not what an element is.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S*")
+_TO_SAME_PAGE = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -79,12 +83,13 @@ class Node:
     """An element, or a run of equally built sibling elements such as an article's paragraphs.
 
     ``label`` is the tag with the words of its class and id. ``role`` is 'furniture', 'hidden',
-    'header', 'article', 'main' or empty.
+    'header', 'article', 'main' or empty. It ``repeats`` if the element beside it is built alike.
     """
 
     tag: str
     label: str = ""
     role: str = ""
+    repeats: bool = False
     blocks: list[Block] = field(default_factory=list)
     children: list[Node] = field(default_factory=list)
 
@@ -94,6 +99,10 @@ class Node:
         for child in self.children:
             yield from child.walk()
 
+    def holds(self, *tags: str) -> bool:
+        """Whether this node or one below it has one of the tags."""
+        return any(node.tag in tags for node in self.walk())
+
     def is_built_like(self, other: Node) -> bool:
         """Whether the two subtrees differ only in their text."""
         return (
@@ -151,7 +160,8 @@ class _TreeBuilder:
         elif tag in SILENT_TAGS or role in ("hidden", "furniture") and self._open[-1].tag != "pre":
             self._silenced_by = [] if attributes.endswith("/") else [tag]
         elif tag == "a":
-            self._in_link = "href" in attributes.lower()
+            is_anchor = self._open[-1].tag in HEADINGS and _TO_SAME_PAGE.search(attributes)
+            self._in_link = "href" in attributes.lower() and not is_anchor
 
     def end(self, tag: str) -> None:
         if self._stays_silent(tag, opens=False):
@@ -192,7 +202,9 @@ class _TreeBuilder:
         node = self._open.pop()
         siblings = self._open[-1].children
         run = NAMELESS_RUN if node.label in ("div", "section", "td") else 1
-        if len(siblings) >= run and all(map(node.is_built_like, siblings[-run:])):
+        if siblings and node.is_built_like(siblings[-1]):
+            node.repeats = siblings[-1].repeats = True
+        if node.repeats and len(siblings) >= run and all(map(node.is_built_like, siblings[-run:])):
             for earlier, later in zip(siblings[-1].walk(), node.walk(), strict=True):
                 earlier.blocks += later.blocks
         elif node.blocks or node.children:
@@ -204,7 +216,9 @@ class _TreeBuilder:
 def _describe(tag: str, attributes: str) -> tuple[str, str]:
     """An element's label and role."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    # A heading's id is usually made from its text.
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = _MODIFIER.sub("", " ".join(values.get(name, "") for name in naming))
     words = sorted({word.lower() for word in _WORD.findall(names)})
     kinds = (tag, values.get("role"), values.get("itemprop"))
     is_marked_hidden = "hidden" in values or values.get("aria-hidden") == "true"

@@ -5,6 +5,10 @@ spread like any other. Within a cohort each page's tree is aligned with one grow
 wrapper, by simple tree matching (Yang, 1991). Text that stays the same in a slot of the wrapper
 from page to page is template. The slots whose text varies are content, except for menus and for
 what the markup itself calls furniture, since adverts and comments vary too.
+
+Where the markup names nothing, the wrapper also says where the article lies: in the slots that hold
+most of the varying text over all pages. Slots that repeat a record, such as a name with a comment,
+do not count towards that, so a short article is not lost beside a long discussion.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.columns import named
-from ledgerstar.llm.dom import Block, Node, parse
+from ledgerstar.llm.dom import HEADINGS, Block, Node, parse
 from ledgerstar.llm.inputs import whole_text
 from ledgerstar.llm.tasks import MEGABYTE, Columns, map_groups
 from ledgerstar.operators.joins import lookup
@@ -32,11 +36,15 @@ TEMPLATE_EVIDENCE_IN_ARTICLE = (5, 0.9)
 MENU_SHARE = 0.7
 # Where no element is marked as the article, it is the smallest with this share of the content.
 ARTICLE_SHARE = 0.7
+# For an element that holds the headline, this share is enough.
+HEADLINED_SHARE = 0.5
 # Long lists of siblings are aligned in stretches, which keeps the cost linear.
 SIBLINGS_PER_STRETCH = 64
 
 _HOST = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _CONTAINERS = ("article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr")
+# Siblings with one of these labels are unrelated. With any other, they are sections of one text.
+_LAYOUT_LABELS = ("div", "table", "td", "tr")
 
 # For each matched child of a node: its slot's position among the children, and the match below.
 type Match = dict[Node, tuple[int, Match]]
@@ -85,6 +93,7 @@ class Slot:
     pages: int = 0
     characters: int = 0
     linked: int = 0
+    repeats: bool = False
 
     def record(self, blocks: list[Block]) -> None:
         """Count one more page's text."""
@@ -98,6 +107,11 @@ class Slot:
         pages, share = evidence
         return self.texts[text] >= max(pages, share * self.pages)
 
+    def usual_content(self) -> float:
+        """The mean length of the varying text on the pages that fill this slot."""
+        varying = (text for text in self.texts if not self.holds_template(text, TEMPLATE_EVIDENCE))
+        return sum(len(text) * self.texts[text] for text in varying) / max(self.pages, 1)
+
 
 class Wrapper:
     """The common layout of some pages' trees, with the slot of each of their nodes."""
@@ -109,26 +123,25 @@ class Wrapper:
             content = tuple(block.text for node in tree.walk() for block in node.blocks)
             self._absorb(tree, root, match_trees(tree, root)[1], is_witness=content not in seen)
             seen.add(content)
+        self._usual = {slot: slot.usual_content() for slot in set(self._slots.values())}
 
     def main_text(self, tree: Node) -> str:
         """The varying text inside the article of one of the trees."""
-        if articles := list(_outermost(tree, "article")):
+        if articles := self._marked_articles(tree):
             evidence = TEMPLATE_EVIDENCE_IN_ARTICLE
-            blocks = [block for node in articles for block in self._content(node, evidence)]
-            whole = [block for node in articles for block in self._content(node, None)]
+            blocks = [block for node in articles for block in self._content(node.walk(), evidence)]
+            whole = [block for node in articles for block in self._content(node.walk(), None)]
             # An article that is mostly constant is a near copy of the others, and not their frame.
             blocks = blocks if 2 * _length(blocks) > _length(whole) else whole
-        elif mains := list(_outermost(tree, "main")):
-            blocks = [block for node in mains for block in self._content(node, TEMPLATE_EVIDENCE)]
         else:
-            headlines = (node for node in tree.walk() if node.tag == "h1")
-            parts = [self._densest(tree), *headlines]
-            blocks = {block for node in parts for block in self._content(node, TEMPLATE_EVIDENCE)}
+            tops = list(_outermost(tree, "main")) or [tree]
+            blocks = [block for top in tops for block in self._unmarked_article(top)]
         return "\n".join(block.text for block in sorted(blocks))
 
     def _absorb(self, node: Node, slot: Slot, match: Match, is_witness: bool) -> None:
         """Put a node into its slot. Its unmatched children get new slots between the old ones."""
         self._slots[node] = slot
+        slot.repeats |= node.repeats
         if is_witness and node.blocks:
             slot.record(node.blocks)
         added = position = 0
@@ -142,28 +155,70 @@ class Wrapper:
             self._absorb(child, slot.children[position], below, is_witness)
             position += 1
 
-    def _content(self, top: Node, evidence: tuple[int, float] | None) -> Iterator[Block]:
-        """The blocks below a node that are neither menu nor, by the evidence given, template."""
-        for node in top.walk():
+    def _content(
+        self, nodes: Iterable[Node], evidence: tuple[int, float] | None = TEMPLATE_EVIDENCE
+    ) -> Iterator[Block]:
+        """The nodes' own blocks that are neither menu nor, by the evidence given, template."""
+        for node in nodes:
             slot = self._slots[node]
             if slot.linked <= MENU_SHARE * slot.characters or node.tag == "h1":
                 for block in node.blocks:
                     if not (evidence and slot.holds_template(block.text, evidence)):
                         yield block
 
-    def _densest(self, tree: Node) -> Node:
-        needed = ARTICLE_SHARE * _length(self._content(tree, TEMPLATE_EVIDENCE))
-        node = tree
-        while inner := [
-            child
-            for child in node.children
-            if child.tag in _CONTAINERS
-            and (child.children or child.label != "div")
-            and _length(self._content(child, TEMPLATE_EVIDENCE)) > needed
-        ]:
+    def _marked_articles(self, tree: Node) -> list[Node]:
+        """The elements marked as an article, less the comments and teasers that are marked so."""
+        articles = list(_outermost(tree, "article"))
+        headlined = [node for node in articles if node.holds("h1")]
+        single = [node for node in articles if not self._is_record(node)]
+        return headlined or single or ([] if tree.holds("h1") else articles)
+
+    def _unmarked_article(self, top: Node) -> set[Block]:
+        """The heaviest part below a node, the headline, and the paragraphs between the two."""
+        body = set(self._content(self._heaviest(top).walk()))
+        headlines = set(self._content(node for node in top.walk() if node.tag == "h1"))
+        if body and headlines:
+            start, end = min(headlines), min(body)
+            leads = self._content(node for node in top.walk() if node.tag in ("p", "h2"))
+            body.update(block for block in leads if start < block < end)
+        return body | headlines
+
+    def _heaviest(self, top: Node) -> Node:
+        weights: dict[Node, float] = {}
+        total = self._weigh(top, weights)
+
+        def holds_article(node: Node, siblings: list[Node]) -> bool:
+            if node.tag not in _CONTAINERS or weights[node] <= HEADLINED_SHARE * total:
+                return False
+            if node.label == "div" and not node.children:
+                return False
+            alike = [other for other in siblings if other.label == node.label and weights[other]]
+            if len(alike) > 1 and node.label not in _LAYOUT_LABELS:
+                return False
+            is_large, is_headlined = weights[node] > ARTICLE_SHARE * total, node.holds("h1")
+            return (is_large and is_headlined) if top.role == "main" else (is_large or is_headlined)
+
+        node = top
+        while inner := [child for child in node.children if holds_article(child, node.children)]:
             node = inner[0]
         return node
 
+    def _weigh(self, node: Node, weights: dict[Node, float]) -> float:
+        """Note how much running text the slots of each subtree usually hold."""
+        weight = 0.0
+        if node.tag not in HEADINGS and not self._is_record(node):
+            own = self._usual[self._slots[node]] if any(self._content([node])) else 0
+            weight = own + sum(self._weigh(child, weights) for child in node.children)
+        weights[node] = weight
+        return weight
+
+    def _is_record(self, node: Node) -> bool:
+        """Whether a node is an entry of a list: an article, or several fields without a title."""
+        if not self._slots[node].repeats or node.tag not in ("article", "div", "li"):
+            return False
+        fields = {inner.label for inner in node.walk() if inner.blocks}
+        return node.tag == "article" or (len(fields) > 1 and not node.holds("h1", "h2", "h3"))
+
 
 def match_trees(node: Node, slot: Slot) -> tuple[int, Match]:
     """The heaviest match that keeps both ancestry and order, and its weight.
@@ -188,28 +243,47 @@ def match_trees(node: Node, slot: Slot) -> tuple[int, Match]:
     return weight, match
 
 
-def _without_furniture(
-    node: Node, page_length: int | None = None, in_content: bool = False
-) -> Node:
-    """Prune a tree. A header inside the content holds the headline, and stays."""
-    page_length = _text_below(node) if page_length is None else page_length
-    in_content = in_content or node.role in ("article", "main")
-    unwanted = ("furniture", "hidden") if in_content else ("furniture", "hidden", "header")
-    node.children = [
-        _without_furniture(child, page_length, in_content)
-        for child in node.children
-        if child.role not in unwanted or _frames_the_page(child, page_length)
-    ]
-    return node
+def _without_furniture(tree: Node) -> Node:
+    """Prune a tree. A header stays if it is inside the content or holds the page's headline."""
+    page_length = _text_below(tree)
+    headlines = [node for node in tree.walk() if node.tag == "h1"]
+
+    def prune(node: Node, inside: frozenset[str]) -> None:
+        inside, kept, has_text = inside | {node.role}, [], bool(node.blocks)
+        for child in node.children:
+            is_unwanted = child.role in ("furniture", "hidden")
+            if child.role == "header" and inside.isdisjoint(("article", "main")):
+                is_unwanted = node is tree or not headlines or headlines[-1] not in child.walk()
+            if is_unwanted and not _frames_the_page(child, page_length):
+                continue
+            prune(child, inside)
+            if not ("article" in inside and has_text and _holds_only_replies(child)):
+                kept.append(child)
+                has_text = has_text or (child.role != "header" and child.holds("p"))
+        node.children = kept
+
+    prune(tree, frozenset())
+    return tree
 
 
 def _frames_the_page(node: Node, page_length: int) -> bool:
-    """Whether an element named like furniture, such as 'with-sidebar', holds the article."""
-    return any(inner.role == "main" for inner in node.walk()) or (
-        any(inner.tag == "h1" for inner in node.walk())
-        and any(inner.tag == "p" for inner in node.walk())
-        and 2 * _text_below(node) > page_length
-    )
+    """Whether an element that looks like furniture, such as 'sidebar-layout', holds the article."""
+    if any(_outermost(node, "main")):
+        return True
+    if node.tag == "div" and node.role == "furniture":
+        if any(article.holds("h1") for article in _outermost(node, "article")):
+            return True
+    is_layout = node.tag == "form" and sum(child.tag in _CONTAINERS for child in node.children) > 1
+    has_title = node.holds(*HEADINGS) if is_layout else node.holds("h1")
+    return has_title and node.holds("p") and 2 * _text_below(node) > page_length
+
+
+def _holds_only_replies(node: Node) -> bool:
+    """Articles that follow the text of the article around them are comments on it."""
+    if node.role == "article":
+        return not node.holds("h1")
+    parts = [child for child in node.children if child.tag not in HEADINGS]
+    return bool(parts) and all(map(_holds_only_replies, parts))
 
 
 def _outermost(node: Node, role: str) -> Iterator[Node]:

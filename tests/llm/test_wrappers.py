@@ -27,6 +27,32 @@ LAYOUTS = {
     "table": """<form><div class="with-sidebar"><table><tr><td>Shop hours: nine to five
         <td><h1>{title}</h1>{body}<td><ul><li><a href=/x>{noise}</a></ul></table></div></form>""",
 }
+# Pages whose markup does not name their comments and sidebars, or whose names mislead.
+MENU = "<div class=k1><a href=/>Home</a> <a href=/a>About</a></div>"
+LAYOUTS |= {
+    name: f"{MENU}{layout}<div class=k9>All rights reserved</div>"
+    for name, layout in {
+        "unnamed comments": """<div class=w><div class=text><h1>{title}</h1>{body}</div>
+            <div class=talk><h3>Responses</h3>{records}</div></div>""",
+        "unnamed comments in main": """<main><div class=text><h1>{title}</h1>{body}</div>
+            <div class=talk>{records}</div></main>""",
+        "replies beside": "<article><h1>{title}</h1>{body}</article><section>{replies}</section>",
+        "replies within": """<article><h1>{title}</h1>{body}
+            <section><h3>{noise}</h3>{replies}<article><p>{noise}</article></section></article>""",
+        "only replies marked": "<div><h1>{title}</h1>{body}</div><section>{replies}</section>",
+        "topics as classes": """<article class="post category-social tag-cookies has-comments">
+            <h1 id=social-life>{title}</h1>{body}</article><div id=comments>{records}</div>""",
+        "frame named like a sidebar": """<div class=sidebar-layout><article><h1>{title}</h1>{body}
+            </article></div><div id=comments>{records}</div>""",
+        "varying column": "<table><tr><td><p>{teaser}<td><h1>{title}</h1>{body}</table>",
+        "varying boxes": """<div class=z>{noise}</div><div class=text><h1>{title}</h1>{body}</div>
+            <div class=y><p>{teaser}</p></div>""",
+        "headline in a header": """<div class=post><div class=post-header><h1>{title}</h1></div>
+            <div class=post-body>{body}</div></div>""",
+        "page in a form": """<form><div>Search</div><div class=text><h2>{title}</h2>{body}</div>
+            </form>""",
+    }.items()
+}
 SINGLE_PAGES = [
     (None, ""),
     ("", ""),
@@ -36,6 +62,12 @@ SINGLE_PAGES = [
     ("<article>one<p>two</p>three<ul><li>four<li>four</ul>", "one\ntwo\nthree\nfour\nfour"),
     ("<p>a <span hidden>x</span><button>y</button> <a href=/>b</a> c d</p>", "a b c d"),
     ("<article><div><button>open</div><a class=ad><div>buy</div></a><p>one", "one"),
+    ("<article><h2><a href='#part'>Part</a></h2><p>one", "Part\none"),
+    ("<article><h1>Title</h1><article><p>one</article></article>", "Title\none"),
+    ("<h1>Title</h1><p>lead<div class=text><p>the rest of it", "Title\nlead\nthe rest of it"),
+    ("<section><h1>A</h1><p>a long part</section><section><p>end", "A\na long part\nend"),
+    ("<article><p>one</article><article><p>two</article>", "one\ntwo"),
+    ("<header><h1>Site</h1></header><form><h2>Log in</h2><p>Please give your name</form>", ""),
     ("</div></p><![bad]><p>kept", "kept"),
     ("<p>cut off" + "<a" * 300_000, "cut off"),
     (f"<p>&#{'0' * 5000}233;&#{'9' * 5000};", "é\N{REPLACEMENT CHARACTER}"),
@@ -55,7 +87,14 @@ def test_the_template_goes_and_the_article_stays(spark, layout):
         title, noise = (" ".join(prose(random, 6)) for _ in range(2))
         paragraphs = [" ".join(prose(random, 30)) for _ in range(random.randint(1, 6))]
         paragraphs += ["A line that some articles quote."] * (page_id % 9 == 0)
+        comments = [prose(random, 40) for _ in range(random.randrange(9))]
         page = LAYOUTS[layout].format(
+            teaser=" ".join(prose(random, 60)),
+            replies="".join(f"<article><p>{' '.join(words)}</article>" for words in comments),
+            records="".join(
+                f"<div class=entry><div class=who>{name}</div><p>{' '.join(words)}</div>"
+                for name, *words in comments
+            ),
             title=title,
             noise=noise,
             body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),

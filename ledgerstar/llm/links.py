@@ -16,6 +16,8 @@ from ledgerstar.operators.components import connected_components
 from ledgerstar.operators.joins import lookup
 
 LINK_SUMMARY = "original bigint, links bigint, root bigint"
+# A core ends this much short of its radius, so that rounding never lets a false link in.
+ROUNDING = 1e-9
 
 
 def with_originals(items: DataFrame, key: str) -> DataFrame:
@@ -44,6 +46,13 @@ def summarise_links(
     return {"original": originals[linked], "links": links[linked], "root": roots[linked]}
 
 
+def core_links(members: DataFrame, key: str) -> DataFrame:
+    """The summary for originals that are known to link with all others of the same ``core``."""
+    cores = members.groupBy("core").agg(*named(root=f"min({key})", items="sum(copies)"))
+    linked = lookup(members, cores, "core", "inner", spread_by=key)
+    return linked.selectExpr(f"{key} AS original", "items - copies AS links", "root")
+
+
 def link_classes(members: DataFrame, key: str, summaries: DataFrame) -> DataFrame:
     """``key``, ``n_links``, ``component_id`` and ``kept`` for the rows of :func:`with_originals`.
 

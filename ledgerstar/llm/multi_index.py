@@ -5,6 +5,10 @@ and every vector lives in its nearest cell. It also visits the next nearest ones
 the multi-sequence algorithm, and is compared exactly with the vectors that live there. The number
 of cells to visit is raised until the wanted recall is measured. A crowded cell is cut into tiles.
 
+A crowd of near copies would cost the square of its size, and draw many codewords to itself. So the
+crowds that show in the sample are replaced there by their centres. The vectors within half the
+linking angle of a centre are its *core*: they all link with each other, and need only be counted.
+
 The index is from Babenko and Lempitsky, "The Inverted Multi-Index" (2012).
 """
 
@@ -23,7 +27,14 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.columns import named
 from ledgerstar.llm.arrays import list_array
 from ledgerstar.llm.inputs import one_row_per_id
-from ledgerstar.llm.links import LINK_SUMMARY, link_classes, summarise_links, with_originals
+from ledgerstar.llm.links import (
+    LINK_SUMMARY,
+    ROUNDING,
+    core_links,
+    link_classes,
+    summarise_links,
+    with_originals,
+)
 from ledgerstar.llm.tasks import Columns, Workspace, map_blocks, map_groups
 from ledgerstar.llm.vectors import IS_USABLE, Vectors, as_matrix, squared_distances, squared_norms
 from ledgerstar.operators.joins import lookup
@@ -34,21 +45,28 @@ log = logging.getLogger(__name__)
 KMEANS_STEPS = 15
 SAMPLES_PER_CENTROID = 8
 VECTORS_PER_BLOCK = 2048
+# Crowds are looked for around so many sampled vectors, which also bounds their number.
+CROWD_SEEDS = 1024
 
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Two codebooks, the cosine from which vectors link, and how many cells a vector visits."""
+    """Two codebooks, the crowds' centres, the cosine that links, and the cells to visit."""
 
     codebooks: tuple[np.ndarray, ...]
+    centres: np.ndarray
     threshold: float
     visits: int = 1
 
     @classmethod
-    def fit(cls, sample: np.ndarray, centroids: int, threshold: float) -> MultiIndex:
-        """Cluster each half of the sample's unit vectors on its own."""
-        halves = np.array_split(_units(sample), 2, axis=1)
-        return cls(tuple(_k_means(half, centroids) for half in halves), threshold)
+    def fit(
+        cls, sample: np.ndarray, centroids: int, threshold: float, crowd_share: float = 0
+    ) -> MultiIndex:
+        """Cluster each half of the sample on its own. A crowd of ``crowd_share`` counts once."""
+        least = max(crowd_share * len(sample), SAMPLES_PER_CENTROID)
+        centres, others = _crowds(_units(sample), threshold, least)
+        halves = np.array_split(np.vstack([centres, others]), 2, axis=1)
+        return cls(tuple(_k_means(half, centroids) for half in halves), centres, threshold)
 
     @property
     def dimension(self) -> int:
@@ -83,12 +101,19 @@ class MultiIndex:
             costs[each, row] = row_costs[each, row] + column_costs[each, column + 1]
         return np.stack(cells, axis=1)
 
+    def cores(self, units: np.ndarray) -> np.ndarray:
+        """The number of each vector's core, from 1, or 0 if it is in none."""
+        is_near = units @ self.centres.T > math.sqrt((1 + self.threshold) / 2) + ROUNDING
+        return (is_near * np.arange(1, len(self.centres) + 1)).max(axis=1, initial=0)
+
     def place(self, block: pa.RecordBatch) -> Columns:
-        """Each vector's cells, and a digest that only its copies share."""
+        """Each vector's cells and core, and a digest that only its copies share."""
         matrix = as_matrix(block["embedding"], self.dimension)
-        cells = self.traverse(_units(matrix)).ravel()
+        units = _units(matrix)
+        cells = self.traverse(units).ravel()
         return {
             "cells": list_array(np.arange(len(block) + 1) * self.visits, cells),
+            "core": self.cores(units),
             "digest": [hashlib.sha256(vector).digest() for vector in matrix],
         }
 
@@ -138,7 +163,8 @@ def near_duplicate_vectors(
         return unusable
     ids, sample = vectors.sample(sample_size)
     wanted = math.ceil(math.sqrt(vectors.count / vectors_per_cell))
-    index = MultiIndex.fit(sample, min(wanted, len(sample) // SAMPLES_PER_CENTROID + 1), threshold)
+    centroids = min(wanted, len(sample) // SAMPLES_PER_CENTROID + 1)
+    index = MultiIndex.fit(sample, centroids, threshold, tile_size / vectors.count)
     probes = ids[:tuning_vectors], _units(sample[:tuning_vectors])
     index = _tuned(index, vectors, *probes, target_recall)
 
@@ -146,7 +172,7 @@ def near_duplicate_vectors(
         placed = map_blocks(
             vectors.rows,
             index.place,
-            "cells array<bigint>, digest binary",
+            "cells array<bigint>, core int, digest binary",
             carry=["vec_id", "embedding"],
             sized_by="embedding",
             block_size=VECTORS_PER_BLOCK * index.dimension,
@@ -157,8 +183,10 @@ def near_duplicate_vectors(
         # Away from home, a vector only has to say where it lives.
         visits = visits.withColumn("cells", F.expr("IF(step = 0, cells, slice(cells, 1, 1))"))
         tiles = _tiles(visits, work.stage(_cuts(visits, tile_size)).rows)
-        verified = map_groups(tiles.groupBy("cell", "row", "column"), index.verify, LINK_SUMMARY)
-        linked = link_classes(members, "vec_id", work.stage(verified).rows)
+        grouped = tiles.groupBy("cell", "ward", "row", "column")
+        verified = map_groups(grouped, index.verify, LINK_SUMMARY)
+        summaries = work.stage(verified.union(core_links(originals.where("core > 0"), "vec_id")))
+        linked = link_classes(members, "vec_id", summaries.rows)
         return stage(linked.union(unusable)).rows
 
 
@@ -180,13 +208,17 @@ def _tuned(
 def _measured_recall(
     index: MultiIndex, vectors: Vectors, ids: np.ndarray, units: np.ndarray
 ) -> float:
-    """Of the links that brute force finds for some vectors, the share that the index finds."""
-    cells = index.traverse(units)
+    """Of the links that brute force finds for some vectors, the share that the index finds.
+
+    Links within a core are left out, since they cannot be missed and would drown the others.
+    """
+    cells, cores = index.traverse(units), index.cores(units)[:, None]
 
     def count(block: pa.RecordBatch) -> Columns:
         others = _units(as_matrix(block["embedding"], index.dimension))
         is_other = ids[:, None] != block["vec_id"].to_numpy()
-        linked = is_other & (units @ others.T >= index.threshold)
+        is_apart = (cores == 0) | (cores != index.cores(others))
+        linked = is_other & is_apart & (units @ others.T >= index.threshold)
         has_link = linked.any(axis=0)
         left, right = np.nonzero(linked[:, has_link])
         found = _meet(cells, left, index.traverse(others[has_link]), right)
@@ -205,22 +237,44 @@ def _measured_recall(
 
 
 def _cuts(visits: DataFrame, tile_size: int) -> DataFrame:
-    """Into how many ``rows`` each cell's residents are cut, and ``columns`` its visitors."""
+    """Into how many ``rows`` each ward's residents are cut, and ``columns`` its visitors.
+
+    A cell has a ``ward`` for each core that lives there, and ward 0 for its other residents.
+    """
+    counts = named(residents="count_if(step = 0)", visitors="count(*)")
+    strangers = "sum(visitors) OVER (PARTITION BY cell) - IF(core > 0, visitors, 0)"
     sizes = named(
-        rows=f"ceil(count_if(step = 0) / {tile_size})", columns=f"ceil(count(*) / {tile_size})"
+        rows=f"ceil(residents / {tile_size})", columns=f"ceil(({strangers}) / {tile_size})"
     )
-    return visits.groupBy("cell").agg(*sizes).where("rows > 0")
+    wards = visits.groupBy("cell", "core").agg(*counts).select("cell", *named(ward="core"), *sizes)
+    return wards.where("rows > 0 AND columns > 0")
 
 
 def _tiles(visits: DataFrame, cuts: DataFrame) -> DataFrame:
-    """A visitor goes to every tile of its column, and a resident to every tile of its row."""
+    """A visitor goes to every tile of its column, and a resident to every tile of its row.
+
+    No vector visits the ward of its own core.
+    """
     seats = """concat(
-        transform(sequence(0L, rows - 1), n -> named_struct(
-            'row', n, 'column', pmod(xxhash64(vec_id), columns), 'is_resident', false)),
-        IF(step > 0, array(), transform(sequence(0L, columns - 1), n -> named_struct(
-            'row', pmod(xxhash64(vec_id), rows), 'column', n, 'is_resident', true))))"""
-    cut = lookup(visits, cuts, "cell", "inner", spread_by="vec_id")
-    return cut.selectExpr("cell", f"inline({seats})", "vec_id", "copies", "cells", "embedding")
+        IF(core > 0 AND core = ward, array(), transform(sequence(0L, rows - 1), n -> named_struct(
+            'row', n, 'column', pmod(xxhash64(vec_id), columns), 'is_resident', false))),
+        IF(step > 0 OR core <> ward, array(), transform(sequence(0L, columns - 1), n ->
+            named_struct('row', pmod(xxhash64(vec_id), rows), 'column', n, 'is_resident', true))))
+    """
+    return lookup(visits, cuts, "cell", "inner", spread_by="vec_id").selectExpr(
+        "cell", "ward", f"inline({seats})", "vec_id", "copies", "cells", "embedding"
+    )
+
+
+def _crowds(units: np.ndarray, threshold: float, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The centres of groups in which at least so many vectors link with one, and the rest."""
+    centres, is_free = [units[:0]], np.ones(len(units), bool)
+    for seed in units[:CROWD_SEEDS]:
+        is_near = is_free & (units @ seed >= threshold)
+        if is_near.sum() >= least:
+            centres.append(_units(units[is_near].mean(axis=0, keepdims=True)))
+            is_free &= ~is_near
+    return np.vstack(centres), units[is_free]
 
 
 def _visits(cells: np.ndarray, vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -57,6 +57,18 @@ def classes(ids, links):
     return [(item, len(neighbours[item]), roots[item], item == roots[item]) for item in sorted(ids)]
 
 
+def count_grouped_rows(monkeypatch, module):
+    """A list that receives, for each grouped step of a module, how many rows its tasks read."""
+    counts, map_groups = [], module.map_groups
+
+    def counting(groups, step, ddl):
+        counts.append(sum(row["count"] for row in groups.count().collect()))
+        return map_groups(groups, step, ddl)
+
+    monkeypatch.setattr(module, "map_groups", counting)
+    return counts
+
+
 def run_sql(source_dir, table, statement):
     """The result of DuckDB SQL over one table of a folder."""
     with duckdb.connect() as connection:

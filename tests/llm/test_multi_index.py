@@ -4,8 +4,9 @@ from dataclasses import replace
 
 import numpy as np
 
+from ledgerstar.llm import multi_index
 from ledgerstar.llm.multi_index import MultiIndex, near_duplicate_vectors
-from tests.llm.corpus import classes, embeddings
+from tests.llm.corpus import classes, count_grouped_rows, embeddings
 from tests.llm.test_neighbours import UNUSABLE
 from tests.support import tuples
 
@@ -40,6 +41,20 @@ def test_links_are_true_counted_once_and_nearly_all_found(spark):
     assert found[1000:] == truth[1000:]
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    noise = np.repeat([0.05, 0.3], [3000, 20])[:, None] * random.normal(size=(3020, 32))
+    matrix = (random.normal(size=32) + noise).astype("f4")
+    matrix[1] = matrix[0]
+    units = unit_rows(matrix.astype(float))
+    rows_read = count_grouped_rows(monkeypatch, multi_index)
+    table = embeddings(spark, enumerate(matrix.tolist()))
+    found = tuples(near_duplicate_vectors(table, target_recall=1, tile_size=50))
+    assert [row[1] for row in found] == ((units @ units.T >= 0.95).sum(axis=1) - 1).tolist()
+    assert {row[2] for row in found[:3000]} == {0}
+    assert sum(rows_read) < 15 * len(matrix)
+
+
 def test_odd_vectors_link_with_nothing_and_chains_form_one_class(spark):
     chain = [(5, [1.0, 0.0]), (6, [10.0, 3.0]), (4, [10.0, 6.5]), (4, [10.0, 6.5]), (8, [2.0])]
     table = embeddings(spark, [*chain, (None, [1.0, 0.0]), *enumerate(UNUSABLE * 2, 100)])

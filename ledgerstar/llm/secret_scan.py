@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -42,7 +42,6 @@ _PUBLIC = re.compile(
     r"""
       (?:0x)?(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})
     | (?i:md5|sha1|sha256|sha384|sha512)-.+                        # integrity attributes
-    | (?:.*[/_-])?(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})/?  # UUIDs
     | [0-7][0-9A-HJKMNP-TV-Z]{25}                                  # ULIDs
     | Qm[1-9A-HJ-NP-Za-km-z]{44}                                   # content addresses
     | [A-Z]{2}[0-9]{2}[A-Z]{0,4}[0-9]{10,}                         # bank account numbers
@@ -50,8 +49,10 @@ _PUBLIC = re.compile(
     """,
     re.VERBOSE,
 )
+_UUID = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
 # One part of a name or path: a word in one case or words in camel case, and then a number.
-_NAME_PART = re.compile(r"(?:[a-z]*+(?:[A-Z][a-z]{2,}+)*+|[A-Z]++)[0-9]*+")
+# A longer run of letters is not taken for a word, and has to pass the test.
+_NAME_PART = re.compile(r"(?:[a-z]{,23}+(?:[A-Z][a-z]{2,}+)*+|[A-Z]{1,23}+)[0-9]*+")
 _DIGEST_LABEL = re.compile(r"(?i:md5|sha-?\d+|checksum|digest|commit|etag|base64)\W{1,4}\Z")
 _LABEL_LENGTH = 16
 _STRETCH = 1024
@@ -78,8 +79,10 @@ def scan_secrets(
 
     Spans are ordered by start, then as in ``KINDS``, and have exclusive ends. Those of different
     known forms may overlap. A string of at least ``min_length`` that no known form covers is of
-    the kind 'random' if its tokens average at most ``max_chars_per_token``. ``ranks_path`` is a
-    .tiktoken file, by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
+    the kind 'random' if its tokens average at most ``max_chars_per_token``. Otherwise its parts are
+    tested, so the words of a path or name do not hide a key. Such strings consist of letters,
+    digits and ``+/_-``. ``ranks_path`` is a .tiktoken file, by default ``byte_bpe_50k.tiktoken`` in
+    ``$TOKENIZER_DIR``.
 
     Each row is scanned whole and on its own, so repeated rows and null ids come back as they are.
     A null text is empty. Other columns are ignored, and no documents give no rows.
@@ -87,19 +90,24 @@ def scan_secrets(
     context = documents.sparkSession.sparkContext
     ranks = context.broadcast(read_vocabulary(ranks_path, "byte_bpe_50k.tiktoken"))
     candidates = re.compile(f"{_KEY_CHARACTER}{{{min_length},}}={{0,2}}")
+    unbroken = re.compile(f"[A-Za-z0-9]{{{min_length},}}")
     # Every finding contains one of these, and Arrow rules them out far faster than Python can.
     trace = f"{_ASSIGNMENT}|{_KEY_CHARACTER}{{{min(min_length, KNOWN_FORMS['access'][1])}}}"
 
     def scan(block: pa.RecordBatch) -> Columns:
-        encoding, texts = _encoding(ranks.value), block["text"]
+        texts = block["text"]
+        is_random = partial(_is_random, _encoding(ranks.value), max_chars_per_token)
         suspect = pc.match_substring_regex(texts, trace)
         spans, redacted = [[]] * len(block), []
         for row in np.flatnonzero(suspect.to_numpy(zero_copy_only=False)):
             text = texts[row].as_py()
             found = list(_known_forms(text))
-            for match in list(_unexplained(candidates, text, found)):
-                if len(match[0]) <= max_chars_per_token * _token_count(encoding, match[0]):
-                    found.append(Span(RANDOM, *match.span(), match.start()))
+            covered = _covered(text, found)
+            for match in filter(_is_unexplained, candidates.finditer(text)):
+                parts = unbroken.finditer(text, *match.span())
+                for key in [match] if is_random(match) else filter(is_random, parts):
+                    if not covered[slice(*key.span())].all():
+                        found.append(Span(RANDOM, *key.span(), key.start()))
             spans[row] = sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
             redacted.append(_redact(text, found))
         cleaned = pc.replace_with_mask(texts, suspect, pa.array(redacted, texts.type))
@@ -121,6 +129,14 @@ def _encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=_SPLIT, mergeable_ranks=tokens, special_tokens={})
 
 
+def _is_random(encoding: tiktoken.Encoding, max_chars_per_token: float, match: re.Match) -> bool:
+    """Whether a string tokenizes badly, and is not put together from words and identifiers."""
+    parts = re.split("[+/_=-]", _UUID.sub("", match[0]))
+    if all(_NAME_PART.fullmatch(part) or _PUBLIC.fullmatch(part) for part in parts):
+        return False
+    return len(match[0]) <= max_chars_per_token * _token_count(encoding, match[0])
+
+
 def _token_count(encoding: tiktoken.Encoding, text: str) -> int:
     """Counted in stretches, since tokenizing one unbroken word can take quadratic time."""
     stretches = (text[start : start + _STRETCH] for start in range(0, len(text), _STRETCH))
@@ -134,20 +150,17 @@ def _known_forms(text: str) -> Iterator[Span]:
                 yield Span(kind, *match.span(), match.start(1))
 
 
-def _unexplained(candidates: re.Pattern, text: str, known: list[Span]) -> Iterator[re.Match]:
-    """The candidates that are neither known secrets nor digests, identifiers, names or paths."""
+def _covered(text: str, spans: list[Span]) -> np.ndarray:
     covered = np.zeros(len(text), bool)
-    for span in known:
+    for span in spans:
         covered[span.start : span.end] = True
-    for match in candidates.finditer(text):
-        start, end = match.span()
-        if not (
-            covered[start:end].all()
-            or _PUBLIC.fullmatch(match[0])
-            or _DIGEST_LABEL.search(text, max(start - _LABEL_LENGTH, 0), start)
-            or all(map(_NAME_PART.fullmatch, re.split("[+/_=-]", match[0])))
-        ):
-            yield match
+    return covered
+
+
+def _is_unexplained(match: re.Match) -> bool:
+    """Whether a string is no digest or identifier, by its form or by the word before it."""
+    before = max(match.start() - _LABEL_LENGTH, 0), match.start()
+    return not (_PUBLIC.fullmatch(match[0]) or _DIGEST_LABEL.search(match.string, *before))
 
 
 def _redact(text: str, spans: list[Span]) -> str:

@@ -5,6 +5,8 @@ import re
 import string
 from random import Random
 
+import pytest
+
 from ledgerstar.llm.queries import find_secrets
 from ledgerstar.llm.secret_scan import scan_secrets
 from tests.llm.corpus import by_id, documents
@@ -23,6 +25,8 @@ HARMLESS = """internationalization_and_localization Donaudampfschifffahrtsgesell
     AbstractSingletonProxyFactoryBean /usr/lib/x86_64-linux-gnu/libxml2 MAX_TCP_RX_BUFFER_SZ_1024
     123e4567-e89b-12d3-a456-426614174000 01ARZ3NDEKTSV4RRFFQ69G5FAV 31415926535897932384
     9233A8ECF7C5B09FE5949719B6B82BC439E9329B sha384-oqVuAfXRKap7fdgcCY5uykM6R9GqQ8Kuxy9rx7HNQ
+    /files/123e4567-e89b-12d3-a456-426614174000/v2 /orders/01ARZ3NDEKTSV4RRFFQ69G5FAV
+    lentokonesuihkuturbiinimoottoriapumekaanikko ANTIDISESTABLISHMENTARIANISM
     checksum: Q2hlY2sgSW50ZWdyaXR5IQzX9k"""
 
 
@@ -66,6 +70,22 @@ def test_random_strings_are_found_and_names_digests_and_identifiers_are_not(spar
     assert {row.redacted for row in caught} == {"é use [SECRET], please"}
 
 
+@pytest.mark.parametrize(
+    ("before", "alphabet"),
+    [
+        ("https://hooks.example.com/services/notifications/incoming/", string.ascii_letters),
+        ("production_service_account_", string.ascii_letters + string.digits),
+        ("use ", string.ascii_lowercase),
+        ("use ", string.ascii_uppercase),
+    ],
+)
+def test_keys_are_found_behind_words_and_in_one_case(spark, before, alphabet):
+    random = Random(14)
+    keys = ["".join(random.choices(alphabet, k=32)) for _ in range(200)]
+    result = scan_secrets(documents(spark, enumerate(before + key for key in keys))).collect()
+    assert sum(row.redacted.endswith("[SECRET]") for row in result) >= 0.9 * len(keys)
+
+
 def test_overlapping_findings_are_redacted_once_and_rows_stay_as_they_are(spark):
     text = f'a token = "{"0f" * 20}" b'
     result = scan_secrets(documents(spark, [(None, text), (1, text), (1, text)])).collect()

@@ -9,6 +9,10 @@
 4. Texts that meet in a node are compared exactly. This is done between blocks of texts, so no
    list of pairs is ever made, and a node of any size is spread over tasks of bounded size.
 
+A crowd of near copies would still cost the square of its size. So its texts are first compared with
+their consensus. Those within half the linking distance of it are the crowd's *core*. By the
+triangle inequality they all link with each other, so these links need only be counted.
+
 The forest is from Bawa, Condie and Ganesan, "LSH Forest" (2005).
 """
 
@@ -19,13 +23,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.columns import named
 from ledgerstar.llm.arrays import list_array, run_starts
 from ledgerstar.llm.inputs import one_row_per_id, whole_text
-from ledgerstar.llm.links import LINK_SUMMARY, link_classes, summarise_links, with_originals
+from ledgerstar.llm.links import (
+    LINK_SUMMARY,
+    ROUNDING,
+    core_links,
+    link_classes,
+    summarise_links,
+    with_originals,
+)
 from ledgerstar.llm.tasks import MEGABYTE, Columns, Workspace, map_blocks, map_groups, task_count
 from ledgerstar.llm.words import MULTIPLIER, Words
 from ledgerstar.operators.joins import lookup
@@ -39,6 +50,8 @@ LEAVES_PER_TASK = 10_000_000
 # However short its texts are, a block holds about this many at most.
 TEXTS_PER_BLOCK = 1024
 SHINGLES_PER_PRODUCT = 2048
+# A crowd's consensus is the shingles that most of so many of its texts have.
+VOTERS = 7
 
 
 @dataclass(frozen=True)
@@ -130,7 +143,7 @@ def jaccard_join(
         leaves = work.stage(_shared_leaves(originals, forest, members.row_count)).rows
         trie = work.stage(_node_sizes(leaves, climbs)).rows
         climbed = _climb(leaves, trie, forest).join(originals.drop("paths", "original"), "doc_id")
-        placed = work.stage(_in_blocks(work.stage(climbed).rows, block_shingles)).rows
+        placed = _place(work, work.stage(climbed).rows, texts, forest, block_shingles)
         pairs = work.stage(_block_pairs(leaves, placed, climbs)).rows
         seats = work.stage(_seats(pairs, block_shingles)).rows
         seated = placed.join(seats, "block").join(texts, "doc_id")
@@ -139,7 +152,9 @@ def jaccard_join(
             partial(_verify, forest=forest),
             LINK_SUMMARY,
         )
-        return stage(link_classes(members.rows, "doc_id", work.stage(verified).rows)).rows
+        cores = placed.where("block.is_core").selectExpr("doc_id", "copies", "block.leader AS core")
+        summaries = work.stage(verified.union(core_links(cores, "doc_id"))).rows
+        return stage(link_classes(members.rows, "doc_id", summaries)).rows
 
 
 def _signed(texts: DataFrame, forest: Forest) -> DataFrame:
@@ -203,23 +218,58 @@ def _climb(leaves: DataFrame, trie: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
+def _place(
+    work: Workspace, climbed: DataFrame, texts: DataFrame, forest: Forest, block_shingles: int
+) -> DataFrame:
+    """Each text's block. Where a leader's followers fill several, their core gets its own."""
+    plain = _in_blocks(climbed.withColumn("is_core", F.lit(False)), block_shingles)
+    dealt = work.stage(plain, crowded="count_if(block.parts > 1)")
+    if not dealt.figures["crowded"]:
+        return dealt.rows
+    crowds = dealt.rows.where("block.parts > 1").select("doc_id", "block.*")
+    voters = (
+        crowds.groupBy("leader", "parts", F.pmod(F.hash("doc_id"), F.lit(VOTERS)))
+        .agg(*named(doc_id="min(doc_id)"))
+        .selectExpr("doc_id", "leader", "explode(sequence(0L, parts - 1)) AS part", "true AS votes")
+    )
+    seats = work.stage(voters.union(crowds.selectExpr("doc_id", "leader", "part", "false"))).rows
+    seated = seats.join(texts, "doc_id").groupBy("leader", "part")
+    judged = map_groups(seated, partial(_find_core, forest=forest), "doc_id long, is_core boolean")
+    marked = climbed.join(work.stage(judged).rows, "doc_id", "left").fillna({"is_core": False})
+    return work.stage(_in_blocks(marked, block_shingles)).rows
+
+
+def _find_core(seated: pa.Table, forest: Forest) -> Columns:
+    """Compare a part of a crowd with the consensus of its voters, who sit in every part."""
+    votes = seated["votes"].to_numpy()
+    text, shingle = _shingle_sets(seated["text"].combine_chunks(), forest.shingle_words)
+    is_agreed = 2 * np.bincount(shingle, votes[text]) > votes.sum()
+    common = np.bincount(text, is_agreed[shingle])
+    similarity = common / (np.bincount(text) + is_agreed.sum() - common)
+    is_core = similarity > (1 + forest.threshold) / 2 + ROUNDING
+    return {"doc_id": seated["doc_id"].to_numpy()[~votes], "is_core": is_core[~votes]}
+
+
 def _in_blocks(climbed: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal each leader's followers into blocks, whose ``weight`` is at most ``block_shingles``."""
+    """Deal each leader's core, and its other followers, into blocks of ``block_shingles``."""
     weight = f"sum(greatest(shingles, {block_shingles // TEXTS_PER_BLOCK}))"
-    groups = climbed.groupBy("leader").agg(
+    groups = climbed.groupBy("leader", *named(of_core="is_core")).agg(
         *named(total=weight, parts=f"ceil({weight} / {block_shingles})")
     )
-    return lookup(climbed, groups, "leader", "inner", spread_by="doc_id").selectExpr(
-        "doc_id",
-        "copies",
-        "climb",
-        "struct(total div parts AS weight, leader, pmod(xxhash64(doc_id), parts) AS part) AS block",
-    )
+    block = """struct(total div parts AS weight, leader, is_core, parts,
+                      pmod(xxhash64(doc_id), parts) AS part)"""
+    return lookup(
+        climbed, groups, "leader", "inner", spread_by="doc_id", where="is_core = of_core"
+    ).select("doc_id", "copies", "climb", *named(block=block))
 
 
 def _block_pairs(leaves: DataFrame, placed: DataFrame, climbs: range) -> DataFrame:
-    """The blocks that meet in a node, the heavier one as ``host``. Every block meets itself."""
-    paths = leaves.join(placed, "doc_id").select("path", "climb", "block").distinct()
+    """The blocks that meet in a node, the heavier one as ``host``.
+
+    A core meets others as a whole, and does not meet itself. Every other block does.
+    """
+    whole = F.col("block").withField("part", F.expr("IF(block.is_core, 0, block.part)"))
+    paths = leaves.join(placed, "doc_id").select("path", "climb", whole.alias("block")).distinct()
     asking = paths.selectExpr("climb", f"{_prefix('climb')} AS node", "block AS asker")
     present = paths.withColumn("climb", F.explode(F.lit(list(climbs)))).selectExpr(
         "climb", f"{_prefix('climb')} AS node", "block"
@@ -228,10 +278,18 @@ def _block_pairs(leaves: DataFrame, placed: DataFrame, climbs: range) -> DataFra
         asking.distinct()
         .join(present.distinct(), ["climb", "node"])
         .selectExpr("greatest(asker, block) AS host", "least(asker, block) AS guest")
+        .where("host <> guest OR NOT host.is_core")
         .distinct()
+        .withColumn("host", _each_part("host"))
+        .withColumn("guest", _each_part("guest"))
     )
 
 
+def _each_part(block: str) -> Column:
+    parts = F.expr(f"IF({block}.is_core, sequence(0L, {block}.parts - 1), array({block}.part))")
+    return F.explode(F.transform(parts, lambda part: F.col(block).withField("part", part)))
+
+
 def _seats(pairs: DataFrame, block_shingles: int) -> DataFrame:
     """Which blocks each task reads. A host takes its guests in turns of a block's weight."""
     before = "sum(guest.weight) OVER (PARTITION BY host ORDER BY guest) - guest.weight"
@@ -250,8 +308,8 @@ def _verify(seated: pa.Table, forest: Forest) -> Columns:
     sizes = np.bincount(text, minlength=len(seated))
     common = _intersections(text, shingle, hosts, len(seated))
     similar = common / (sizes[hosts, None] + sizes - common) >= forest.threshold
-    is_first_turn = seated["turn"][0].as_py() == 0
-    similar[:, hosts] &= (hosts[:, None] < hosts) & is_first_turn
+    meets_itself = seated["turn"][0].as_py() == 0 and not seated["host"][0]["is_core"].as_py()
+    similar[:, hosts] &= (hosts[:, None] < hosts) & meets_itself
     left, right = np.nonzero(similar)
     ids, copies = seated["doc_id"].to_numpy(), seated["copies"].to_numpy()
     return summarise_links(ids, copies, hosts[left], right)

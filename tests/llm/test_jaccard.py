@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgerstar.llm import jaccard
 from ledgerstar.llm.jaccard import BITS_PER_VALUE, Forest, jaccard_join
-from tests.llm.corpus import classes, documents, prose
+from tests.llm.corpus import classes, count_grouped_rows, documents, prose
 from tests.support import tuples
 
 
@@ -51,6 +52,17 @@ def test_links_and_classes_equal_brute_force(spark, setting):
     assert tuples(jaccard_join(table, block_shingles=4000)) == brute_force(texts)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random = Random(15)
+    base = prose(random, 120)
+    texts = dict(enumerate(" ".join(edited(random, base, 1)) for _ in range(900)))
+    texts |= {900: texts[0], 901: " ".join(base[:103])}
+    rows_read = count_grouped_rows(monkeypatch, jaccard)
+    found = jaccard_join(documents(spark, texts.items()), block_shingles=4000)
+    assert tuples(found) == brute_force(texts)
+    assert sum(rows_read) < 3 * len(texts)
+
+
 def test_shorter_prefixes_match_as_often_as_the_forest_expects():
     random, forest = Random(4), Forest(5, 0.8, 40, 0.9999)
     pairs = [(words := prose(random, 104), words[:84]) for _ in range(300)]

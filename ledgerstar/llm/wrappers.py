@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.columns import named
 from ledgerstar.llm.dom import HEADINGS, Block, Node, parse
 from ledgerstar.llm.inputs import whole_text
-from ledgerstar.llm.tasks import MEGABYTE, Columns, map_groups
+from ledgerstar.llm.tasks import MEGABYTE, Columns, map_groups, task_count
 from ledgerstar.operators.joins import lookup
 from ledgerstar.storage.scratch import stage
 
@@ -40,6 +40,7 @@ ARTICLE_SHARE = 0.7
 HEADLINED_SHARE = 0.5
 # Long lists of siblings are aligned in stretches, which keeps the cost linear.
 SIBLINGS_PER_STRETCH = 64
+HTML_PER_TASK = 128 * MEGABYTE
 
 _HOST = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _CONTAINERS = ("article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr")
@@ -68,10 +69,13 @@ def extract_main_text(
     identity = F.col("page_id").cast("long"), F.col("url").cast("string")
     rows = pages.select(*identity, whole_text("html"), host)
     share = f"greatest(octet_length(html), {cohort_bytes // cohort_pages})"
-    cohorts = rows.groupBy("host").agg(*named(cohorts=f"ceil(sum({share}) / {cohort_bytes})"))
-    dealt = lookup(rows, stage(cohorts.where("cohorts > 1")).rows, "host", spread_by="page_id")
+    sizes = named(cohorts=f"ceil(sum({share}) / {cohort_bytes})", size="sum(octet_length(html))")
+    hosts = stage(rows.groupBy("host").agg(*sizes), size="coalesce(sum(size), 0)")
+    large = stage(hosts.rows.where("cohorts > 1").drop("size")).rows
     cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
-    grouped = dealt.withColumn("cohort", cohort).drop("cohorts").groupBy("host", "cohort")
+    dealt = lookup(rows, large, "host", spread_by="page_id").withColumn("cohort", cohort)
+    tasks = task_count(pages.sparkSession, hosts.figures["size"], HTML_PER_TASK)
+    grouped = dealt.drop("cohorts").repartition(tasks, "host", "cohort").groupBy("host", "cohort")
     return map_groups(grouped, _extract_cohort, "page_id bigint, url string, text string")
 
 

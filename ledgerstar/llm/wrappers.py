@@ -72,8 +72,10 @@ def extract_main_text(
     sizes = named(cohorts=f"ceil(sum({share}) / {cohort_bytes})", size="sum(octet_length(html))")
     hosts = stage(rows.groupBy("host").agg(*sizes), size="coalesce(sum(size), 0)")
     large = stage(hosts.rows.where("cohorts > 1").drop("size")).rows
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
-    dealt = lookup(rows, large, "host", spread_by="page_id").withColumn("cohort", cohort)
+    # Pages without an id may share their url too, so their html tells them apart.
+    lot = F.expr("xxhash64(page_id, url, IF(page_id IS NULL, html, NULL))")
+    drawn = lookup(rows.withColumn("lot", lot), large, "host", spread_by="lot")
+    dealt = drawn.withColumn("cohort", F.expr("pmod(lot, coalesce(cohorts, 1))")).drop("lot")
     tasks = task_count(pages.sparkSession, hosts.figures["size"], HTML_PER_TASK)
     grouped = dealt.drop("cohorts").repartition(tasks, "host", "cohort").groupBy("host", "cohort")
     return map_groups(grouped, _extract_cohort, "page_id bigint, url string, text string")

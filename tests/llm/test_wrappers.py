@@ -7,6 +7,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerstar.llm import wrappers
 from ledgerstar.llm.queries import extract_articles
 from ledgerstar.llm.wrappers import extract_main_text
 from ledgerstar.session import small_table
@@ -119,6 +120,14 @@ def test_copies_of_a_page_do_not_turn_it_into_template(spark):
     assert extract_main_text(pages(spark, [])).count() == 0
 
 
+def test_pages_without_id_or_url_are_spread_over_cohorts(spark, monkeypatch):
+    monkeypatch.setattr(wrappers, "map_groups", lambda groups, *_: groups.count())
+    rows = [(None, None, f"<p>story {number}</p>") for number in range(300)]
+    sizes = [row[-1] for row in tuples(extract_main_text(pages(spark, rows), cohort_pages=30))]
+    assert sum(sizes) == len(rows)
+    assert max(sizes) < 60
+
+
 def test_the_query_returns_each_sample_article_whole(spark, data_dir):
     found = by_id(extract_articles(spark, str(data_dir / "sf0.1")), "page_id")
     for page in pq.read_table(data_dir / "sf0.1" / "pages.parquet").to_pylist():

@@ -4,6 +4,7 @@ The two halves of the unit vectors get a k-means codebook each. Their product is
 and every vector lives in its nearest cell. It also visits the next nearest ones, in the order of
 the multi-sequence algorithm, and is compared exactly with the vectors that live there. The number
 of cells to visit is raised until the wanted recall is measured. A crowded cell is cut into tiles.
+Every visit shuffles a copy of the vector, so the grid is worked through a share of cells at a time.
 
 A crowd of near copies would cost the square of its size, and draw many codewords to itself. So the
 crowds that show in the sample are replaced there by their centres. The vectors within half the
@@ -38,7 +39,7 @@ from ledgerstar.llm.links import (
 from ledgerstar.llm.tasks import Columns, Workspace, map_blocks, map_groups
 from ledgerstar.llm.vectors import IS_USABLE, Vectors, as_matrix, squared_distances, squared_norms
 from ledgerstar.operators.joins import lookup
-from ledgerstar.storage.scratch import stage
+from ledgerstar.storage.scratch import Scratch, stage
 
 log = logging.getLogger(__name__)
 
@@ -177,16 +178,23 @@ def near_duplicate_vectors(
             sized_by="embedding",
             block_size=VECTORS_PER_BLOCK * index.dimension,
         )
-        members = work.stage(with_originals(work.stage(placed).rows, "vec_id")).rows
+        with Scratch(embeddings.sparkSession) as brief:
+            members = work.stage(with_originals(brief.stage(placed).rows, "vec_id")).rows
         originals = members.where("vec_id = original").drop("original")
         visits = originals.selectExpr("*", "posexplode(cells) AS (step, cell)")
         # Away from home, a vector only has to say where it lives.
         visits = visits.withColumn("cells", F.expr("IF(step = 0, cells, slice(cells, 1, 1))"))
-        tiles = _tiles(visits, work.stage(_cuts(visits, tile_size)).rows)
-        grouped = tiles.groupBy("cell", "ward", "row", "column")
-        verified = map_groups(grouped, index.verify, LINK_SUMMARY)
-        summaries = work.stage(verified.union(core_links(originals.where("core > 0"), "vec_id")))
-        linked = link_classes(members, "vec_id", summaries.rows)
+        cuts, passes = work.stage(_cuts(visits, tile_size)).rows, vectors.passes(index.visits + 1)
+
+        def verify_cells(turn: int) -> DataFrame:
+            is_due = f"pmod(xxhash64(cell), {passes}) = {turn}"
+            tiles = _tiles(visits.where(is_due), cuts.where(is_due))
+            grouped = tiles.groupBy("cell", "ward", "row", "column")
+            return map_groups(grouped, index.verify, LINK_SUMMARY)
+
+        counted = core_links(originals.where("core > 0"), "vec_id")
+        summaries = work.stage_in_turn([counted, *map(verify_cells, range(passes))])
+        linked = link_classes(members, "vec_id", summaries)
         return stage(linked.union(unusable)).rows
 
 

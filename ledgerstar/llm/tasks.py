@@ -6,6 +6,7 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import reduce
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -43,6 +44,10 @@ class Workspace(Scratch):
         self._spark.conf.set(_RELEASE_SHUFFLES, self._earlier_setting)
         super().__exit__(*exception)
 
+    def stage_in_turn(self, parts: Iterable[DataFrame]) -> DataFrame:
+        """The union of parts that are written one by one, so their shuffles never add up."""
+        return reduce(DataFrame.union, [self.stage(part).rows for part in parts])
+
 
 def map_blocks(
     rows: DataFrame,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,10 @@ from ledgerstar.llm.inputs import bounded_sample
 # Spark orders NaN above infinity, so one comparison rules out both.
 IS_USABLE = """coalesce(forall(embedding, x -> abs(x) < double('inf'))
                         AND exists(embedding, x -> x <> 0), false)"""
+# A search that sends every vector to many tasks shuffles about this many copies at a time.
+COPIES_PER_PASS = 2
+# A pass over fewer components than this costs more to schedule than to run.
+SMALLEST_PASS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -36,6 +41,11 @@ class Vectors:
         matrix = as_matrix(chosen["embedding"], dimension or self.dimension)
         return chosen["vec_id"].to_numpy(), matrix
 
+    def passes(self, copies: int) -> int:
+        """In how many passes to shuffle so many copies of the vectors without filling the disks."""
+        size = self.count * self.dimension
+        return math.ceil(copies * size / max(COPIES_PER_PASS * size, SMALLEST_PASS))
+
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int, dtype: type = float) -> np.ndarray:
     """One row per list. Lists shorter than ``width`` end in zeros."""

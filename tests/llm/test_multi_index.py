@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 
-from ledgerstar.llm import multi_index
+from ledgerstar.llm import multi_index, vectors
 from ledgerstar.llm.multi_index import MultiIndex, near_duplicate_vectors
 from tests.llm.corpus import classes, count_grouped_rows, embeddings
 from tests.llm.test_neighbours import UNUSABLE
@@ -55,6 +55,20 @@ def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, mo
     assert sum(rows_read) < 15 * len(matrix)
 
 
+def test_visiting_few_cells_at_a_time_shuffles_less_and_links_the_same(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    alone = random.normal(size=(400, 32))
+    matrix = np.vstack([alone, alone + 0.3 * random.normal(size=alone.shape)])
+    table = embeddings(spark, enumerate(matrix.tolist()))
+    rows_read = count_grouped_rows(monkeypatch, multi_index)
+    at_once = tuples(near_duplicate_vectors(table, vectors_per_cell=16))
+    monkeypatch.setattr(vectors, "SMALLEST_PASS", 1)
+    assert tuples(near_duplicate_vectors(table, vectors_per_cell=16)) == at_once
+    whole, *passes = rows_read
+    assert sum(passes) == whole
+    assert max(passes) < 3 * len(matrix) < whole
+
+
 def test_odd_vectors_link_with_nothing_and_chains_form_one_class(spark):
     chain = [(5, [1.0, 0.0]), (6, [10.0, 3.0]), (4, [10.0, 6.5]), (4, [10.0, 6.5]), (8, [2.0])]
     table = embeddings(spark, [*chain, (None, [1.0, 0.0]), *enumerate(UNUSABLE * 2, 100)])

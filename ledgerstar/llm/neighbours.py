@@ -7,6 +7,8 @@ ranked by exact distance. Neighbours that one curve cuts apart lie together on a
 
 How wide a window must be depends on the data, so it is measured: some queries are answered by brute
 force, and the window is made just wide enough to hold the wanted share of their true neighbours.
+
+Every curve needs its own shuffled copy of the vectors, so the curves are searched a few at a time.
 """
 
 from __future__ import annotations
@@ -128,10 +130,14 @@ def nearest_neighbours(
         places = work.stage(_places(keyed.rows, keyed.row_count)).rows
         truth = _brute_force(stored.rows, *asked.sample(tuning_queries, dimension), k)
         reach = max(_reach(places, work.stage(truth).rows, target_recall), k)
-        tiles = _tiles(places, reach, stored.count).join(both, ["vec_id", "stored"])
-        search = partial(_search_tile, dimension=dimension, k=k)
-        found = map_groups(tiles.groupBy("curve", "page", "team"), search, _FOUND)
-        return stage(_best(found, k)).rows
+        passes, search = stored.passes(curves), partial(_search_tile, dimension=dimension, k=k)
+
+        def search_curves(turn: int) -> DataFrame:
+            due = places.where(f"curve % {passes} = {turn}")
+            tiles = _tiles(due, reach, stored.count).join(both, ["vec_id", "stored"])
+            return _best(map_groups(tiles.groupBy("curve", "page", "team"), search, _FOUND), k)
+
+        return stage(_best(work.stage_in_turn(map(search_curves, range(passes))), k)).rows
 
 
 def _keyed(vectors: DataFrame, curves: list[Curve], dimension: int) -> DataFrame:

@@ -6,10 +6,10 @@ from itertools import product
 import numpy as np
 import pytest
 
-from ledgerstar.llm import neighbours
+from ledgerstar.llm import neighbours, vectors
 from ledgerstar.llm.neighbours import hilbert_keys, nearest_neighbours
 from ledgerstar.operators.ordering import ROWS_PER_SLICE_SETTING
-from tests.llm.corpus import embeddings
+from tests.llm.corpus import count_grouped_rows, embeddings
 from tests.support import tuples
 
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
@@ -50,6 +50,18 @@ def test_narrow_windows_reach_the_recall_despite_a_crowd_of_copies(
     assert reach < len(matrix) / 50
 
 
+def test_searching_few_curves_at_a_time_shuffles_less_and_finds_the_same(spark, monkeypatch):
+    matrix = np.random.default_rng(4).normal(size=(600, 8))
+    table = embeddings(spark, enumerate(matrix.tolist()))
+    queries, rows_read = table.where("vec_id % 20 = 0"), count_grouped_rows(monkeypatch, neighbours)
+    at_once = tuples(nearest_neighbours(table, queries, curves=4))
+    monkeypatch.setattr(vectors, "SMALLEST_PASS", 1)
+    assert tuples(nearest_neighbours(table, queries, curves=4)) == at_once
+    whole, *passes = rows_read
+    assert sum(passes) == whole
+    assert max(passes) < 3 * len(matrix) < whole
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (7, [1.0, 1.0]), (3, [1.0, -1.0]), (3, [1.0, -1.0]), (9, [4.0])]
     table = embeddings(spark, [*usable, (None, [1.0, 0.0]), *enumerate(UNUSABLE, 100)])
@@ -58,7 +70,7 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
 
 
-@pytest.mark.parametrize("vectors", [[], [(0, [1.0, 2.0])]])
-def test_nothing_is_found_without_other_vectors(spark, vectors):
-    table = embeddings(spark, vectors)
+@pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
+def test_nothing_is_found_without_other_vectors(spark, rows):
+    table = embeddings(spark, rows)
     assert tuples(nearest_neighbours(table, table)) == []

@@ -181,15 +181,13 @@ def near_duplicate_vectors(
         with Scratch(embeddings.sparkSession) as brief:
             members = work.stage(with_originals(brief.stage(placed).rows, "vec_id")).rows
         originals = members.where("vec_id = original").drop("original")
-        visits = originals.selectExpr("*", "posexplode(cells) AS (step, cell)")
-        # Away from home, a vector only has to say where it lives.
-        visits = visits.withColumn("cells", F.expr("IF(step = 0, cells, slice(cells, 1, 1))"))
-        cuts, passes = work.stage(_cuts(visits, tile_size)).rows, vectors.passes(index.visits + 1)
+        cuts = work.stage(_cuts(_by_visit(originals, "cells"), tile_size)).rows
+        passes = vectors.passes(index.visits + 1)
 
         def verify_cells(turn: int) -> DataFrame:
             is_due = f"pmod(xxhash64(cell), {passes}) = {turn}"
-            tiles = _tiles(visits.where(is_due), cuts.where(is_due))
-            grouped = tiles.groupBy("cell", "ward", "row", "column")
+            visits = _by_visit(originals, f"filter(cells, cell -> {is_due})")
+            grouped = _tiles(visits, cuts.where(is_due)).groupBy("cell", "ward", "row", "column")
             return map_groups(grouped, index.verify, LINK_SUMMARY)
 
         counted = core_links(originals.where("core > 0"), "vec_id")
@@ -244,12 +242,19 @@ def _measured_recall(
     return found / links if links else 1.0
 
 
+def _by_visit(vectors: DataFrame, cells: str) -> DataFrame:
+    """A row for each ``cell`` in an expression. Away from home, ``cells`` holds only the home."""
+    visits = vectors.selectExpr("*", f"explode({cells}) AS cell")
+    marked = visits.withColumn("is_home", F.expr("cell = cells[0]"))
+    return marked.withColumn("cells", F.expr("IF(is_home, cells, slice(cells, 1, 1))"))
+
+
 def _cuts(visits: DataFrame, tile_size: int) -> DataFrame:
     """Into how many ``rows`` each ward's residents are cut, and ``columns`` its visitors.
 
     A cell has a ``ward`` for each core that lives there, and ward 0 for its other residents.
     """
-    counts = named(residents="count_if(step = 0)", visitors="count(*)")
+    counts = named(residents="count_if(is_home)", visitors="count(*)")
     strangers = "sum(visitors) OVER (PARTITION BY cell) - IF(core > 0, visitors, 0)"
     sizes = named(
         rows=f"ceil(residents / {tile_size})", columns=f"ceil(({strangers}) / {tile_size})"
@@ -266,7 +271,7 @@ def _tiles(visits: DataFrame, cuts: DataFrame) -> DataFrame:
     seats = """concat(
         IF(core > 0 AND core = ward, array(), transform(sequence(0L, rows - 1), n -> named_struct(
             'row', n, 'column', pmod(xxhash64(vec_id), columns), 'is_resident', false))),
-        IF(step > 0 OR core <> ward, array(), transform(sequence(0L, columns - 1), n ->
+        IF(NOT is_home OR core <> ward, array(), transform(sequence(0L, columns - 1), n ->
             named_struct('row', pmod(xxhash64(vec_id), rows), 'column', n, 'is_resident', true))))
     """
     return lookup(visits, cuts, "cell", "inner", spread_by="vec_id").selectExpr(

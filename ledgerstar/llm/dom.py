@@ -93,6 +93,11 @@ class Node:
     blocks: list[Block] = field(default_factory=list)
     children: list[Node] = field(default_factory=list)
 
+    @property
+    def texts(self) -> set[str]:
+        """The texts of this node's own blocks."""
+        return {block.text for block in self.blocks}
+
     def walk(self) -> Iterator[Node]:
         """This node and all below it."""
         yield self

@@ -13,15 +13,18 @@ do not count towards that, so a short article is not lost beside a long discussi
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.columns import named
+from ledgerstar.llm.alignment import heaviest_chain
 from ledgerstar.llm.dom import HEADINGS, Block, Node, parse
 from ledgerstar.llm.inputs import whole_text
 from ledgerstar.llm.tasks import MEGABYTE, Columns, map_groups, task_count
@@ -38,8 +41,8 @@ MENU_SHARE = 0.7
 ARTICLE_SHARE = 0.7
 # For an element that holds the headline, this share is enough.
 HEADLINED_SHARE = 0.5
-# Long lists of siblings are aligned in stretches, which keeps the cost linear.
-SIBLINGS_PER_STRETCH = 64
+# Lists of siblings that are both longer than this are aligned with arrays. The match is the same.
+FEW_SIBLINGS = 24
 HTML_PER_TASK = 128 * MEGABYTE
 
 _HOST = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -230,23 +233,107 @@ def match_trees(node: Node, slot: Slot) -> tuple[int, Match]:
     """The heaviest match that keeps both ancestry and order, and its weight.
 
     Matched nodes have the same label and weigh 1, or 2 if the slot has held their text before.
+    Lists of siblings are aligned whole, so the time grows with the product of their lengths.
     """
-    weight, match = 1 + any(block.text in slot.texts for block in node.blocks), {}
-    for start in range(0, len(node.children), SIBLINGS_PER_STRETCH):
-        stop = start + SIBLINGS_PER_STRETCH
-        # best[j] is the heaviest chain of pairs between the children so far and the first j slots.
-        best = [(0, ())] * (len(slot.children[start:stop]) + 1)
-        for child in node.children[start:stop]:
+    return _Matcher().match(node, slot, by_text=True)
+
+
+class _Matcher:
+    """Simple tree matching against slots that do not change meanwhile."""
+
+    def __init__(self):
+        # A long list asks for a pair more than once, which must not multiply from level to level.
+        self._long: dict[tuple[Node, Slot, bool], tuple[int, Match]] = {}
+
+    def match(self, node: Node, slot: Slot, by_text: bool) -> tuple[int, Match]:
+        weight = 1 + (by_text and any(block.text in slot.texts for block in node.blocks))
+        if not (node.children and slot.children):
+            return weight, {}
+        if min(len(node.children), len(slot.children)) <= FEW_SIBLINGS:
+            below, match = self._align_short(node.children, slot.children, by_text)
+        else:
+            if (key := (node, slot, by_text)) not in self._long:
+                self._long[key] = self._align_long(node.children, slot.children, by_text)
+            below, match = self._long[key]
+        return weight + below, match
+
+    def _align_short(
+        self, nodes: list[Node], slots: list[Slot], by_text: bool
+    ) -> tuple[int, Match]:
+        # best[j] is the heaviest chain of pairs between the nodes so far and the first j slots.
+        best = [(0, ())] * (len(slots) + 1)
+        for node in nodes:
             above, best = best, best[:1]
-            for j, other in enumerate(slot.children[start:stop]):
+            for j, slot in enumerate(slots):
                 best.append(best[j] if best[j][0] > above[j + 1][0] else above[j + 1])
-                if child.label == other.label:
-                    gain, below = match_trees(child, other)
+                if node.label == slot.label:
+                    gain, below = self.match(node, slot, by_text)
                     if above[j][0] + gain > best[-1][0]:
-                        best[-1] = above[j][0] + gain, (*above[j][1], (child, (start + j, below)))
-        weight += best[-1][0]
-        match.update(best[-1][1])
-    return weight, match
+                        best[-1] = above[j][0] + gain, (*above[j][1], (node, (j, below)))
+        return best[-1][0], dict(best[-1][1])
+
+    def _align_long(self, nodes: list[Node], slots: list[Slot], by_text: bool) -> tuple[int, Match]:
+        weight, match = 0, {}
+        for i, j in heaviest_chain(len(nodes), len(slots), self._gains(nodes, slots, by_text)):
+            gain, below = self.match(nodes[i], slots[j], by_text)
+            weight += gain
+            match[nodes[i]] = j, below
+        return weight, match
+
+    def _gains(
+        self, nodes: list[Node], slots: list[Slot], by_text: bool
+    ) -> Callable[[int], np.ndarray]:
+        """For a node's position, the weight of its match with each slot.
+
+        Subtrees that differ only in text which the other side lacks are of one kind, and weigh the
+        same. A pair without any text in common weighs what its two shapes do.
+        """
+        shared = _texts_within(nodes) & _texts_within(slots) if by_text else set()
+        node_kinds, kind_of_node = _kinds(nodes, shared)
+        slot_kinds, kind_of_slot = _kinds(slots, shared)
+        node_shapes, shape_of_node_kind = _kinds(node_kinds, set())
+        slot_shapes, shape_of_slot_kind = _kinds(slot_kinds, set())
+        holders = defaultdict(list)
+        for kind, slot in enumerate(slot_kinds):
+            for text in _texts_within([slot]) & shared:
+                holders[slot.label, text].append(kind)
+
+        @lru_cache
+        def of_shape(shape: int) -> np.ndarray:
+            node, gains = node_shapes[shape], np.zeros(len(slot_shapes), np.int32)
+            for j, slot in enumerate(slot_shapes):
+                if node.label == slot.label:
+                    gains[j] = self.match(node, slot, by_text=False)[0]
+            return gains[shape_of_slot_kind]
+
+        @lru_cache
+        def of_kind(kind: int) -> np.ndarray:
+            node, gains = node_kinds[kind], of_shape(shape_of_node_kind[kind]).copy()
+            for j in {j for text in _texts_within([node]) for j in holders[node.label, text]}:
+                gains[j] = self.match(node, slot_kinds[j], by_text=True)[0]
+            return gains[kind_of_slot]
+
+        return lambda position: of_kind(kind_of_node[position])
+
+
+def _kinds[T: (Node, Slot)](trees: list[T], texts: set[str]) -> tuple[list[T], np.ndarray]:
+    """One tree of each kind, and each tree's kind, judged by its shape and by the given texts."""
+
+    def outline(tree: T) -> tuple:
+        return tree.label, frozenset(texts.intersection(tree.texts)), *map(outline, tree.children)
+
+    numbers: dict[tuple, int] = {}
+    kinds = [numbers.setdefault(outline(tree), len(numbers)) for tree in trees]
+    return list(dict(zip(kinds, trees, strict=True)).values()), np.array(kinds)
+
+
+def _texts_within(trees: Iterable[Node | Slot]) -> set[str]:
+    texts, waiting = set(), list(trees)
+    while waiting:
+        tree = waiting.pop()
+        texts.update(tree.texts)
+        waiting += tree.children
+    return texts
 
 
 def _without_furniture(tree: Node) -> Node:

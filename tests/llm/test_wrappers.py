@@ -2,14 +2,16 @@
 
 import html
 import re
+from collections import Counter
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerstar.llm import wrappers
+from ledgerstar.llm.dom import Block, Node
 from ledgerstar.llm.queries import extract_articles
-from ledgerstar.llm.wrappers import extract_main_text
+from ledgerstar.llm.wrappers import Slot, extract_main_text, match_trees
 from ledgerstar.session import small_table
 from tests.llm.corpus import by_id, prose, with_clashes
 from tests.support import tuples
@@ -107,6 +109,39 @@ def test_the_template_goes_and_the_article_stays(spark, layout):
     assert {page_id: row.text for page_id, row in found.items()} == expected
 
 
+@pytest.mark.parametrize("layout", ["semantic", "nameless"])
+@pytest.mark.parametrize("sections", [{0: 40}, {7: 40}, {3: 40, 5: 1500, 9: 1000}])
+def test_long_pages_among_short_ones_lose_their_template(spark, layout, sections):
+    random, rows, expected = Random(15), [], []
+    for page_id in range(12):
+        title, noise = (" ".join(prose(random, 6)) for _ in range(2))
+        tags = ["h2", "p"] * sections.get(page_id, 1)
+        blocks = [(tag, " ".join(prose(random, 20))) for tag in tags]
+        body = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+        page = LAYOUTS[layout].format(title=title, noise=noise, body=body, optional="")
+        rows.append((page_id, f"https://example.org/{page_id}", page))
+        expected.append("\n".join([title, *(text for _, text in blocks)]))
+    assert [text for *_, text in tuples(extract_main_text(pages(spark, rows)))] == expected
+
+
+def test_arrays_find_the_same_match_as_comparing_pair_by_pair(monkeypatch):
+    random = Random(16)
+
+    def tree(widths):
+        label, width = random.choice("ab"), random.randrange(widths[0]) if widths else 0
+        blocks = [Block(0, str(random.randrange(200)), 0) for _ in range(random.randrange(3))]
+        return Node(label, label, blocks=blocks, children=[tree(widths[1:]) for _ in range(width)])
+
+    def as_slot(node):
+        return Slot(node.label, list(map(as_slot, node.children)), Counter(node.texts))
+
+    pairs = [(tree([100, 4, 3]), as_slot(tree([100, 4, 3]))) for _ in range(10)]
+    monkeypatch.setattr(wrappers, "FEW_SIBLINGS", 100)
+    expected = [match_trees(*pair) for pair in pairs]
+    monkeypatch.setattr(wrappers, "FEW_SIBLINGS", 2)
+    assert [match_trees(*pair) for pair in pairs] == expected
+
+
 def test_odd_pages_alone_on_their_hosts(spark):
     rows = [(n, f"http://host{n}.example", page) for n, (page, _) in enumerate(SINGLE_PAGES)]
     found = tuples(extract_main_text(pages(spark, rows)))

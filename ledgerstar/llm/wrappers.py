@@ -43,6 +43,9 @@ ARTICLE_SHARE = 0.7
 HEADLINED_SHARE = 0.5
 # Lists of siblings that are both longer than this are aligned with arrays. The match is the same.
 FEW_SIBLINGS = 24
+# However large its pages are, a cohort is dealt so many on average. That leaves it a chance of
+# under one in a billion to draw fewer than the evidence for template takes.
+LEAST_COHORT_PAGES = 32
 HTML_PER_TASK = 128 * MEGABYTE
 
 _HOST = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -61,7 +64,7 @@ def extract_main_text(
 
     Character references are decoded, and white space inside a block becomes one space. Every page
     is read whole and helps to induce its cohort's wrapper. A cohort has about ``cohort_pages``
-    pages, or fewer if they exceed ``cohort_bytes``.
+    pages. If they exceed ``cohort_bytes`` it has fewer, but still enough to tell the template.
 
     Each row gives one row, also if it repeats or has no id, and copies of a page count as one
     witness for what is template. A page alone on its host is judged by its markup. Pages without a
@@ -72,7 +75,9 @@ def extract_main_text(
     identity = F.col("page_id").cast("long"), F.col("url").cast("string")
     rows = pages.select(*identity, whole_text("html"), host)
     share = f"greatest(octet_length(html), {cohort_bytes // cohort_pages})"
-    sizes = named(cohorts=f"ceil(sum({share}) / {cohort_bytes})", size="sum(octet_length(html))")
+    by_size = f"ceil(sum({share}) / {cohort_bytes})"
+    by_evidence = f"count(*) DIV {min(cohort_pages, LEAST_COHORT_PAGES)}"
+    sizes = named(cohorts=f"least({by_size}, {by_evidence})", size="sum(octet_length(html))")
     hosts = stage(rows.groupBy("host").agg(*sizes), size="coalesce(sum(size), 0)")
     large = stage(hosts.rows.where("cohorts > 1").drop("size")).rows
     # Pages without an id may share their url too, so their html tells them apart.
@@ -86,7 +91,7 @@ def extract_main_text(
 
 def _extract_cohort(pages: pa.Table) -> Columns:
     pages = pages.sort_by([("page_id", "ascending"), ("html", "ascending")])
-    trees = [_without_furniture(parse(html)) for html in pages["html"].to_pylist()]
+    trees = [_without_furniture(parse(html.as_py())) for html in pages["html"]]
     wrapper = Wrapper(trees)
     texts = [wrapper.main_text(tree) for tree in trees]
     return {"page_id": pages["page_id"], "url": pages["url"], "text": texts}

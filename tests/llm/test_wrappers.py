@@ -142,6 +142,14 @@ def test_arrays_find_the_same_match_as_comparing_pair_by_pair(monkeypatch):
     assert [match_trees(*pair) for pair in pairs] == expected
 
 
+def test_a_host_of_very_large_pages_loses_the_template_inside_its_articles(spark):
+    random, script = Random(17), f"<script>{'x' * 3_000_000}</script>"
+    stories = [" ".join(prose(random, 30)) for _ in range(12)]
+    htmls = [f"{script}<article><h1>{story}</h1><p>Thank you for reading." for story in stories]
+    rows = [(page_id, "https://example.org", page) for page_id, page in enumerate(htmls)]
+    assert [text for *_, text in tuples(extract_main_text(pages(spark, rows)))] == stories
+
+
 def test_odd_pages_alone_on_their_hosts(spark):
     rows = [(n, f"http://host{n}.example", page) for n, (page, _) in enumerate(SINGLE_PAGES)]
     found = tuples(extract_main_text(pages(spark, rows)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -10,8 +11,10 @@ from html import unescape
 from itertools import batched
 from typing import NamedTuple
 
-# Elements nested deeper than this give their text to the ancestor at this depth.
+# From this depth on, the elements inside an element become its siblings, which bounds the height of
+# the tree. One with a role holds them a little longer, and after that hands its silence on to them.
 MAX_DEPTH = 100
+MAX_DEPTH_WITH_ROLE = 120
 # Containers without a class are told apart by position, until so many alike make a list.
 NAMELESS_RUN = 8
 
@@ -134,10 +137,14 @@ def parse(html: str) -> Node:
 class _TreeBuilder:
     def __init__(self):
         self._open = [Node("html")]
+        # For each open element, the node that takes the elements inside it, and that node's depth.
+        self._holders = [(self._open[0], 0)]
+        self._open_tags: dict[str, int] = defaultdict(int, html=1)
         self._text: list[str] = []
         self._blocks = self._linked = 0
         self._in_link = False
         self._silenced_by: list[str] = []
+        self._silenced_tags: dict[str, int] = defaultdict(int)
 
     def finish(self) -> Node:
         self._end_block()
@@ -158,12 +165,13 @@ class _TreeBuilder:
             self._end_block()
             while self._open[-1].tag in ("p", *IMPLIED_ENDS.get(tag, ())):
                 self._close()
-            if tag != "hr" and len(self._open) < MAX_DEPTH:
-                self._open.append(Node(tag, label, role))
+            if tag != "hr":
+                self._enter(Node(tag, label, role))
         elif tag == "br":
             self._text.append(" ")
         elif tag in SILENT_TAGS or role in ("hidden", "furniture") and self._open[-1].tag != "pre":
-            self._silenced_by = [] if attributes.endswith("/") else [tag]
+            if not attributes.endswith("/"):
+                self._silence(tag)
         elif tag == "a":
             is_anchor = self._open[-1].tag in HEADINGS and _TO_SAME_PAGE.search(attributes)
             self._in_link = "href" in attributes.lower() and not is_anchor
@@ -182,20 +190,26 @@ class _TreeBuilder:
         """Follow the tags inside a silenced element. Left open, it ends with its block."""
         if not self._silenced_by:
             return False
-        if not opens and tag in self._silenced_by:
-            while self._silenced_by.pop() != tag:
-                pass
+        if not opens and self._silenced_tags[tag]:
+            while (closed := self._silenced_by.pop()) != tag:
+                self._silenced_tags[closed] -= 1
+            self._silenced_tags[tag] -= 1
             return True
         ends_block = (tag == "p" == self._open[-1].tag) if opens else self._is_open(tag)
         if ends_block:
-            self._silenced_by = []
+            self._silenced_by.clear()
+            self._silenced_tags.clear()
             return False
-        if opens and len(self._silenced_by) < MAX_DEPTH:
-            self._silenced_by.append(tag)
+        if opens:
+            self._silence(tag)
         return True
 
+    def _silence(self, tag: str) -> None:
+        self._silenced_by.append(tag)
+        self._silenced_tags[tag] += 1
+
     def _is_open(self, tag: str) -> bool:
-        return any(node.tag == tag for node in self._open)
+        return self._open_tags[tag] > 0
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
@@ -203,9 +217,20 @@ class _TreeBuilder:
             self._blocks += 1
         self._text, self._linked = [], 0
 
+    def _enter(self, node: Node) -> None:
+        parent, (holder, depth) = self._open[-1], self._holders[-1]
+        if parent is not holder and parent.role in ("hidden", "furniture") and node.role != "main":
+            node.role = parent.role
+        nests = depth + 1 < (MAX_DEPTH_WITH_ROLE if node.role else MAX_DEPTH)
+        self._open.append(node)
+        self._holders.append((node, depth + 1) if nests else (holder, depth))
+        self._open_tags[node.tag] += 1
+
     def _close(self) -> Node:
         node = self._open.pop()
-        siblings = self._open[-1].children
+        self._holders.pop()
+        self._open_tags[node.tag] -= 1
+        siblings = self._holders[-1][0].children
         run = NAMELESS_RUN if node.label in ("div", "section", "td") else 1
         if siblings and node.is_built_like(siblings[-1]):
             node.repeats = siblings[-1].repeats = True

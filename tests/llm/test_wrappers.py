@@ -156,6 +156,20 @@ def test_odd_pages_alone_on_their_hosts(spark):
     assert [text for *_, text in found] == [text for _, text in SINGLE_PAGES]
 
 
+def test_roles_count_at_any_depth(spark):
+    content = """<p>one</p><nav><ul><li>menu</ul></nav><aside><p>aside</aside>
+        <div class=ad><div>buy</div>now</div><div hidden><div><p>unseen</div>too</div><p>two</p>"""
+    htmls = [
+        *("<article>" + "<div>" * depth + content for depth in (0, 97, 98, 99, 150, 5000)),
+        "<div>" * 150 + f"<p>outside</p><form><main>{content}</main></form>",
+        "<main>" * 500 + content,
+        f"<p>one<span hidden>{'<span>' * 150}{'</span>' * 150}unseen</span><p>two",
+    ]
+    rows = [(n, f"http://host{n}.example", page) for n, page in enumerate(htmls)]
+    found = tuples(extract_main_text(pages(spark, rows)))
+    assert [text for *_, text in found] == ["one\ntwo"] * len(htmls)
+
+
 def test_copies_of_a_page_do_not_turn_it_into_template(spark):
     rows = [(page_id, None, "<div><p>same story</p></div>") for page_id in (None, 1, 1, 2, 3, 4)]
     found = extract_main_text(pages(spark, rows)).collect()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -51,8 +51,9 @@ _PUBLIC = re.compile(
 )
 _UUID = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
 # One part of a name or path: a word in one case or words in camel case, and then a number.
-# A longer run of letters is not taken for a word, and has to pass the test.
+# A key can have this shape too, so its letters must also tokenize like words.
 _NAME_PART = re.compile(r"(?:[a-z]{,23}+(?:[A-Z][a-z]{2,}+)*+|[A-Z]{1,23}+)[0-9]*+")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGEST_LABEL = re.compile(r"(?i:md5|sha-?\d+|checksum|digest|commit|etag|base64)\W{1,4}\Z")
 _LABEL_LENGTH = 16
 _STRETCH = 1024
@@ -90,10 +91,18 @@ def scan_secrets(
     context = documents.sparkSession.sparkContext
     ranks = context.broadcast(read_vocabulary(ranks_path, "byte_bpe_50k.tiktoken"))
     candidates = re.compile(f"{_KEY_CHARACTER}{{{min_length},}}={{0,2}}")
+    hyphenated = re.compile(f"[A-Za-z0-9-]{{{min_length},}}")
     unbroken = re.compile(f"[A-Za-z0-9]{{{min_length},}}")
     # Every finding contains one of these, and Arrow rules them out far faster than Python can.
     trace = f"{_ASSIGNMENT}|{_KEY_CHARACTER}{{{min(min_length, KNOWN_FORMS['access'][1])}}}"
 
+    def keys_in(match: re.Match, is_random: Callable[[re.Match], bool]) -> Iterator[re.Match]:
+        for group in hyphenated.finditer(match.string, *match.span()):
+            if keys := list(filter(is_random, unbroken.finditer(match.string, *group.span()))):
+                yield from keys
+            elif _is_unexplained(group) and is_random(group):
+                yield group
+
     def scan(block: pa.RecordBatch) -> Columns:
         texts = block["text"]
         is_random = partial(_is_random, _encoding(ranks.value), max_chars_per_token)
@@ -104,8 +113,7 @@ def scan_secrets(
             found = list(_known_forms(text))
             covered = _covered(text, found)
             for match in filter(_is_unexplained, candidates.finditer(text)):
-                parts = unbroken.finditer(text, *match.span())
-                for key in [match] if is_random(match) else filter(is_random, parts):
+                for key in [match] if is_random(match) else keys_in(match, is_random):
                     if not covered[slice(*key.span())].all():
                         found.append(Span(RANDOM, *key.span(), key.start()))
             spans[row] = sorted(found, key=lambda span: (span.start, KINDS.index(span.kind)))
@@ -132,11 +140,21 @@ def _encoding(ranks: str) -> tiktoken.Encoding:
 def _is_random(encoding: tiktoken.Encoding, max_chars_per_token: float, match: re.Match) -> bool:
     """Whether a string tokenizes badly, and is not put together from words and identifiers."""
     parts = re.split("[+/_=-]", _UUID.sub("", match[0]))
-    if all(_NAME_PART.fullmatch(part) or _PUBLIC.fullmatch(part) for part in parts):
-        return False
+    parts = [part for part in parts if not _PUBLIC.fullmatch(part)]
+    if all(map(_NAME_PART.fullmatch, parts)):
+        words = _WORD.findall(" ".join(parts))
+        tokens = sum(_word_tokens(encoding, word) for word in words)
+        if tokens == len(words) or sum(map(len, words)) > max_chars_per_token * tokens:
+            return False
     return len(match[0]) <= max_chars_per_token * _token_count(encoding, match[0])
 
 
+def _word_tokens(encoding: tiktoken.Encoding, word: str) -> int:
+    """A word that is one token in running text counts as one in capitals too."""
+    is_known = _token_count(encoding, f" {word.lower()}") == 1
+    return 1 if is_known else _token_count(encoding, word)
+
+
 def _token_count(encoding: tiktoken.Encoding, text: str) -> int:
     """Counted in stretches, since tokenizing one unbroken word can take quadratic time."""
     stretches = (text[start : start + _STRETCH] for start in range(0, len(text), _STRETCH))

@@ -86,6 +86,18 @@ def test_keys_are_found_behind_words_and_in_one_case(spark, before, alphabet):
     assert sum(row.redacted.endswith("[SECRET]") for row in result) >= 0.9 * len(keys)
 
 
+@pytest.mark.parametrize("before", ["use ", "https://example.com/services/notifications/incoming/"])
+@pytest.mark.parametrize("groups", [(20,), (23,), (4, 4, 4, 4, 4), (8,) * 8])
+def test_keys_that_are_shaped_like_names_are_found(spark, before, groups):
+    random = Random(19)
+    keys = [
+        "-".join("".join(random.choices(alphabet, k=length)) for length in groups)
+        for alphabet in [string.ascii_lowercase, string.ascii_uppercase] * 500
+    ]
+    result = scan_secrets(documents(spark, enumerate(before + key for key in keys))).collect()
+    assert sum(row.redacted.endswith("[SECRET]") for row in result) >= 0.9 * len(keys)
+
+
 def test_overlapping_findings_are_redacted_once_and_rows_stay_as_they_are(spark):
     text = f'a token = "{"0f" * 20}" b'
     result = scan_secrets(documents(spark, [(None, text), (1, text), (1, text)])).collect()

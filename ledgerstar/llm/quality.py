@@ -1,9 +1,10 @@
 """Scoring the quality of documents by co-training (Blum and Mitchell, 1998).
 
 One classifier sees only a document's text, the other only its metadata. In each exchange Spark
-scores all unlabelled documents with both, and the ones that a classifier is sure of become training
-rows for the other. The two are calibrated on labels that they were not fitted to, and combined by
-the weight that each earns there. So a view that knows nothing cannot spoil the score.
+scores all documents that are neither labelled nor taught yet with both, and a quota of those that a
+classifier is sure of become training rows for the other. The two are calibrated on labels that they
+were not fitted to, and combined by the weight that each earns there. So a view that knows nothing
+cannot spoil the score.
 """
 
 from __future__ import annotations
@@ -65,11 +66,10 @@ def score_quality(
         sample = bounded_sample(labelled, "doc_id", max_labelled, count).toArrow()
         lessons = [sample.slice(0, 0)] * len(_VIEWS)
         model = Ensemble.fit(sample, lessons)
+        quota = round(growth * len(sample))
         for exchange in range(exchanges):
-            # Each exchange draws on its own share of the corpus, so no document is taught twice.
-            is_due = f"pmod(hash(doc_id), {exchanges}) = {exchange}"
-            pool = viewed.rows.where(f"label IS NULL AND {is_due}")
-            taught = _pseudo_labels(work, pool, model, confidence, round(growth * len(sample)))
+            pool = _untaught(viewed.rows.where("label IS NULL"), lessons)
+            taught = _pseudo_labels(work, pool, model, confidence, quota, exchange)
             swapped = zip(lessons, reversed(taught), strict=True)
             lessons = [pa.concat_tables([old, new.cast(old.schema)]) for old, new in swapped]
             model = Ensemble.fit(sample, lessons)
@@ -77,16 +77,24 @@ def score_quality(
         return stage(scored.withColumn("kept", F.col("score") >= threshold)).rows
 
 
+def _untaught(rows: DataFrame, lessons: list[pa.Table]) -> DataFrame:
+    """The rows that neither view has taught the other yet."""
+    ids = pa.concat_tables(lessons).select(["doc_id"]).combine_chunks()
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(ids)), "doc_id", "left_anti")
+
+
 def _pseudo_labels(
-    work: Workspace, pool: DataFrame, model: Ensemble, confidence: float, quota: int
+    work: Workspace, pool: DataFrame, model: Ensemble, confidence: float, quota: int, exchange: int
 ) -> list[pa.Table]:
     """For each view, at most ``quota`` of the documents that it is sure of, with its verdicts."""
     is_sure = {view: f"greatest({view}_score, 1 - {view}_score) >= {confidence}" for view in _VIEWS}
     scored = map_blocks(pool, model.score, _SCORES, carry=pool.columns)
     counts = {view: f"count_if({condition})" for view, condition in is_sure.items()}
     sure = work.stage(scored.where(" OR ".join(is_sure.values())), **counts)
+    # Lots are drawn anew, since earlier exchanges have taken the documents with the lowest ones.
+    drawn = sure.rows.withColumn("lot", F.xxhash64("doc_id", F.lit(exchange)))
     return [
-        bounded_sample(sure.rows.where(condition), "doc_id", quota, sure.figures[view])
+        bounded_sample(drawn.where(condition), "lot", quota, sure.figures[view])
         .withColumn("label", F.round(f"{view}_score"))
         .select(pool.columns)
         .toArrow()

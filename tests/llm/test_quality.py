@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from ledgerstar.llm import quality
 from ledgerstar.llm.inputs import read_table
 from ledgerstar.llm.quality import score_quality
 from ledgerstar.session import small_table
@@ -51,6 +52,29 @@ def test_the_text_teaches_the_metadata_about_sources_without_labels(spark):
     assert untaught[1000].metadata_score == untaught[1001].metadata_score
 
 
+def test_every_exchange_scores_all_documents_that_are_not_taught_yet(spark, monkeypatch):
+    random, pseudo_labels, exchanges = Random(18), quality._pseudo_labels, []
+
+    def recording(work, pool, *settings):
+        taught = pseudo_labels(work, pool, *settings)
+        exchanges.append((by_id(pool).keys(), [view["doc_id"].to_pylist() for view in taught]))
+        return taught
+
+    monkeypatch.setattr(quality, "_pseudo_labels", recording)
+    # The junk is made up for the test.
+    texts = [(" " if doc_id % 2 else "$$$ ").join(prose(random, 40)) for doc_id in range(900)]
+    labels = labels_of(spark, [(doc_id, doc_id % 2) for doc_id in range(200)])
+    score_quality(documents(spark, enumerate(texts)), labels)
+
+    waiting = set(range(200, 900))
+    assert len(exchanges) == 3
+    for scored, (by_content, by_metadata) in exchanges:
+        assert len(scored) == len(waiting)
+        assert scored == waiting
+        assert len(by_content) == 40
+        waiting -= {*by_content, *by_metadata}
+
+
 @pytest.mark.parametrize(("known", "kept"), [([], True), ([(1, 0)], False)])
 def test_too_few_labels_to_learn_from(spark, known, kept):
     table = documents(spark, [(1, "one"), (2, None)])

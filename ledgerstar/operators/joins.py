@@ -15,6 +15,9 @@ SKEW_SAMPLE = 0.01
 MAX_HOT_KEYS = 10_000
 # A frequent key is cut into parts of a quarter of a shuffle partition, so that they even out.
 PARTS_PER_PARTITION = 4
+# Every broadcast passes through the driver. Between tables of like size it saves little, so there
+# a table is only broadcast within this share of the session's limit.
+PEER_SHARE = 1 / 16
 
 
 def lookup(
@@ -26,6 +29,7 @@ def lookup(
     spread_by: str | Sequence[str] | None = None,
     where: str | None = None,
     skew_from: DataFrame | None = None,
+    is_peer: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has one or a few rows for each value of ``key``.
 
@@ -37,11 +41,12 @@ def lookup(
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``where`` is a further join condition
     on the columns of both sides. In a chain of lookups, pass the chain's input as ``skew_from``
-    so that the search for frequent keys does not run the earlier joins.
+    so that the search for frequent keys does not run the earlier joins. ``is_peer`` says that the
+    table may be about as large as ``rows``; see :func:`as_peer`.
     """
     table = table.withColumnRenamed(key, "_table_key")
     condition = f"{key} = _table_key AND ({where or 'true'})"
-    if fits_broadcast(table):
+    if fits_broadcast(table, PEER_SHARE if is_peer else 1):
         return rows.join(F.broadcast(table), F.expr(condition), how).drop("_table_key")
 
     parts = PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -57,6 +62,7 @@ def lookup(
         .withColumn("_table_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
         .drop("_salts")
     )
+    copies = copies.hint("merge") if is_peer else copies
     joined = salted.join(copies, F.expr(f"_salt = _table_salt AND {condition}"), how)
     return joined.drop("_table_key", "_table_salt", "_salt")
 
@@ -79,9 +85,14 @@ def as_of_join(rows: DataFrame, changes: DataFrame, key: str, time: str) -> Data
     return filled.where("_is_row").select(*rows.columns, "_latest.*")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def as_peer(table: DataFrame) -> DataFrame:
+    """A table to be joined to one of like size: by a shuffle, unless it is very small."""
+    return table if fits_broadcast(table, PEER_SHARE) else table.hint("merge")
+
+
+def fits_broadcast(table: DataFrame, share: float = 1) -> bool:
+    """Whether the estimated size is within a share of ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = share * table.sparkSession._jconf.autoBroadcastJoinThreshold()
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= limit
 

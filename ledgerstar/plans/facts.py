@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from ledgerstar.bank.accounts import OWNERSHIP_HISTORY
 from ledgerstar.bank.snapshot import ACCOUNT_MONTH, MEASURES
-from ledgerstar.bank.star import DIM_DATE, DIMENSIONS, FACT_ACCOUNT_MONTH, Dimension
+from ledgerstar.bank.star import ACCOUNT, DIM_DATE, DIMENSIONS, FACT_ACCOUNT_MONTH, Dimension
 from ledgerstar.operators.constraints import enforce, primary_key_violations, unknown_references
 from ledgerstar.operators.history import reaching_back, valid_on, versions_on
-from ledgerstar.operators.joins import lookup
+from ledgerstar.operators.joins import as_peer, lookup
 from ledgerstar.operators.ordering import assign_surrogate_keys
 from ledgerstar.session import run_together
 from ledgerstar.storage.scratch import Scratch
@@ -82,22 +82,34 @@ def stored_dimensions(warehouse: Warehouse) -> DimensionRows:
     return {dimension: table.read() for dimension, table in tables.items()}
 
 
-def with_keys_on(
-    snapshot: DataFrame, accounts: DataFrame, dimensions: DimensionRows, day: date | None = None
-) -> DataFrame:
-    """Add the four surrogate keys, of the versions valid on ``day`` or else of the open ones.
+def keys_on(accounts: DataFrame, dimensions: DimensionRows, day: date | None = None) -> DataFrame:
+    """Each account's four surrogate keys, of the versions valid on ``day`` or else the open ones.
 
-    A key is null if its member is null or unknown, and the months of an account that is not in
-    ``accounts`` are left out. Looking keys up once per account, instead of once per fact row, keeps
-    the skewed joins small.
+    A key is null if its member is null or unknown. Looking keys up once per account, instead of
+    once per fact row, keeps the skewed joins small.
     """
     keyed = ids = accounts.select(*[dimension.natural_key for dimension in DIMENSIONS])
     for dimension in DIMENSIONS:
-        members = versions_on(dimensions[dimension], day)
-        keys = members.select(dimension.natural_key, dimension.surrogate_key)
-        keyed = lookup(keyed, keys, dimension.natural_key, spread_by="account_id", skew_from=ids)
-    keys = [dimension.surrogate_key for dimension in DIMENSIONS]
-    return snapshot.join(keyed.select("account_id", *keys), "account_id")
+        member = dimension.natural_key
+        keys = versions_on(dimensions[dimension], day).select(member, dimension.surrogate_key)
+        if dimension is ACCOUNT:
+            keyed = keyed.join(as_peer(keys), member, "left")
+        else:
+            keyed = lookup(keyed, keys, member, spread_by="account_id", skew_from=ids, is_peer=True)
+    return keyed.select("account_id", *[dimension.surrogate_key for dimension in DIMENSIONS])
+
+
+def with_keys(snapshot: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add the result of :func:`keys_on`, and leave out the months of accounts that it lacks."""
+    # A snapshot is already shuffled and sorted by account, so a broadcast would save nothing.
+    return snapshot.join(keys.hint("merge"), "account_id")
+
+
+def with_keys_on(
+    snapshot: DataFrame, accounts: DataFrame, dimensions: DimensionRows, day: date | None = None
+) -> DataFrame:
+    """The months of ``accounts``, with their :func:`keys_on` the given day."""
+    return with_keys(snapshot, keys_on(accounts, dimensions, day))
 
 
 def with_month_end_keys(
@@ -205,7 +217,8 @@ def upsert_fact(
         released = None
         if may_release and changes.months:
             held = quarantine.read().where(f"date_key >= DATE'{min(changes.months)}'")
-            released = held.join(changes.accepted, list(ACCOUNT_MONTH), "left_semi")
+            accepted = as_peer(changes.accepted.select(*ACCOUNT_MONTH))
+            released = held.join(accepted, list(ACCOUNT_MONTH), "left_semi")
         return quarantine.write_changes(changes.rejected, ACCOUNT_MONTH, released)
 
     quarantine = warehouse.table(REJECTED_ACCOUNT_MONTHS)

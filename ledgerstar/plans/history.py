@@ -33,6 +33,7 @@ from ledgerstar.operators.history import (
     history_violations,
     versions_on,
 )
+from ledgerstar.operators.joins import as_peer
 from ledgerstar.operators.ordering import assign_surrogate_keys
 from ledgerstar.plans.customers import REJECTED_CUSTOMER_UPDATES
 from ledgerstar.plans.deliveries import append_unseen
@@ -94,9 +95,14 @@ def merge_changes(
     a member has several changes on one day, or if the result has a repeated key or a broken chain
     of versions. Closed and opened versions are published together, so no member is ever left
     without an open version.
+
+    The merge goes through every member anyway, so it leaves the dimension folded. The many reads
+    that follow are then plain scans, which need not broadcast the keys of all earlier changes.
     """
     outcome = apply_changes(versions_on(_versions(table), None), changes, rules)
-    return _store_versions(table, outcome.where("is_changed OR is_ambiguous"), rules, marks)
+    added = _store_versions(table, outcome.where("is_changed OR is_ambiguous"), rules, marks)
+    table.fold()
+    return added
 
 
 def merge_in_any_order(
@@ -170,7 +176,7 @@ def merge_customers(warehouse: Warehouse, sources: BankSources, workday: date) -
     usable = edits.where(f"NOT {is_incomplete}").drop("problems")
     latest = last_per_group(usable, ["customer_id"], EDIT_ORDER)
     newest = named(merged="max(struct(modified_date AS changed_at, update_id))")
-    merged = logged.read().groupBy("customer_id").agg(*newest)
+    merged = logged.read().groupBy("customer_id").agg(*newest).hint("merge")
     is_new = "merged IS NULL OR struct(changed_at, update_id) > merged"
     changes = with_city(latest.join(merged, "customer_id", "left").where(is_new), sources.cities)
     dated = changes.selectExpr("*", f"DATE'{workday}' AS valid_from", "changed_at AS modified_date")
@@ -271,7 +277,7 @@ def _store_versions(
         )
         updated = staged.rows.where(f"{key} IS NOT NULL")
         if untracked := [name for name in stored.columns if name not in versions.columns]:
-            updated = updated.join(stored.select(key, *untracked), key)
+            updated = as_peer(updated).join(stored.select(key, *untracked), key)
         draft = table.write_changes(updated.unionByName(added, allowMissingColumns=True), [key])
     written = table.read_draft(draft)
     histories = upsert_by_key(stored.join(written, member, "left_semi"), written, [key])

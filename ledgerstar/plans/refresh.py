@@ -22,10 +22,11 @@ from ledgerstar.plans.dimensions import load_missing_ownership
 from ledgerstar.plans.facts import (
     MATCH_ACCOUNT_MONTH,
     REJECTED_ACCOUNT_MONTHS,
+    keys_on,
     stage_change_set,
     stored_dimensions,
     upsert_fact,
-    with_keys_on,
+    with_keys,
 )
 from ledgerstar.plans.history import accounts_merged_on, merge_accounts, merge_customers
 from ledgerstar.plans.initial import run_initial_load
@@ -112,17 +113,18 @@ def refresh_fact(
     if accounts is None:
         load_missing_ownership(warehouse, sources)
         accounts = versions_on(warehouse.read(ACCOUNT_OWNERSHIP), workday)
-    with_keys = partial(with_keys_on, accounts=accounts, dimensions=dimensions, day=workday)
+    keys = keys_on(accounts, dimensions, workday)
     is_touched = f"last_date > DATE'{since}'"
     months = snapshot.where(is_touched)
     with Scratch(warehouse.spark) as scratch:
         if release_held:
+            keys = scratch.stage(keys).rows
             held = warehouse.read(REJECTED_ACCOUNT_MONTHS).select(*ACCOUNT_MONTH)
-            ready = scratch.stage(with_keys(held).dropna().select(*ACCOUNT_MONTH))
+            ready = scratch.stage(with_keys(held, keys).dropna().select(*ACCOUNT_MONTH))
             if ready.row_count:
                 released = _recomputed(ready.rows, dated_through(arrived, workday), sources)
                 months = months.unionByName(released.where(f"NOT {is_touched}"))
-        changes = stage_change_set(scratch, with_keys(months), workday)
+        changes = stage_change_set(scratch, with_keys(months, keys), workday)
         upsert_fact(warehouse, changes, match_on)
     if stored is None or stored < workday:
         set_watermark(warehouse, workday)

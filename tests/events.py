@@ -11,10 +11,12 @@ _IS_NEEDED = re.compile(r'{"Event":"[\w.]*SparkListener(JobStart|TaskEnd|SQLExec
 
 @dataclass
 class Work:
-    """The rows that tasks read from and wrote to files, and the operators of all plans."""
+    """What tasks read, wrote, shuffled and sent to the driver, and the operators of all plans."""
 
     rows_read: int = 0
     rows_written: int = 0
+    rows_shuffled: int = 0
+    result_bytes: int = 0
     operators: set = field(default_factory=set)
 
 
@@ -63,6 +65,9 @@ class EventLog:
                     done = work[labels.get(event["Stage ID"])]
                     done.rows_read += metrics["Input Metrics"]["Records Read"]
                     done.rows_written += metrics["Output Metrics"]["Records Written"]
+                    shuffled = metrics["Shuffle Write Metrics"]
+                    done.rows_shuffled += shuffled["Shuffle Records Written"]
+                    done.result_bytes += metrics["Result Size"]
                 elif kind == "SQLExecutionStart":
                     work[event.get("jobGroupId")].operators.update(_names(event["sparkPlanInfo"]))
         return work

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerstar.bank.accounts import OWNERSHIP_HISTORY
 from ledgerstar.bank.snapshot import ACCOUNT_MONTH, MEASURES
 from ledgerstar.bank.star import ACCOUNT, DIM_DATE, DIMENSIONS, FACT_ACCOUNT_MONTH, Dimension
 from ledgerstar.operators.constraints import enforce, primary_key_violations, unknown_references
 from ledgerstar.operators.history import reaching_back, valid_on, versions_on
-from ledgerstar.operators.joins import as_peer, lookup
+from ledgerstar.operators.joins import PEER_SHARE, as_peer, fits_broadcast, lookup
 from ledgerstar.operators.ordering import assign_surrogate_keys
 from ledgerstar.session import run_together
 from ledgerstar.storage.scratch import Scratch
@@ -113,27 +114,40 @@ def with_keys_on(
 
 
 def with_month_end_keys(
-    snapshot: DataFrame, ownership: DataFrame, dimensions: DimensionRows
+    snapshot: DataFrame, ownership: DataFrame, dimensions: DimensionRows, tasks: int | None = None
 ) -> DataFrame:
     """Add the keys of the owner, currency, officer and account version of each month's last day.
 
     A month before a member's first version takes that version. So the keys follow from the
     histories alone, and not from when a row was written. ``ownership`` should be staged and hold
     only the snapshot's accounts; each dimension is cut down to the members that it names.
-    """
-
-    def at_month_end(rows: DataFrame, history: DataFrame, member: str, *wanted: str) -> DataFrame:
-        versions = reaching_back(history, member).select(member, *wanted, "valid_from", "valid_to")
-        spread = {"spread_by": ACCOUNT_MONTH, "skew_from": ownership}
-        found = lookup(rows, versions, member, where=valid_on("date_key"), **spread)
-        return found.drop("valid_from", "valid_to")
 
-    keyed = at_month_end(snapshot, ownership, "account_id", *OWNERSHIP_HISTORY.versioned)
+    The histories are first cut into spans in which an account keeps all four keys, so the months
+    are joined once. If they are already shuffled by account to so many ``tasks``, they stay there.
+    """
+    since, until = "greatest(valid_from, _from)", "least(valid_to, _to)"
+    spans = reaching_back(ownership, "account_id")
     for dimension, history in dimensions.items():
-        member = dimension.natural_key
-        named = history.join(ownership.select(member).distinct(), member, "left_semi")
-        keyed = at_month_end(keyed, named, member, dimension.surrogate_key)
-    return keyed
+        member, overlap = dimension.natural_key, f"{since} < {until}"
+        if not fits_broadcast(history, PEER_SHARE):
+            history = history.join(as_peer(ownership.select(member).distinct()), member, "semi")
+        versions = reaching_back(history, member).selectExpr(
+            member, dimension.surrogate_key, "valid_from AS _from", "valid_to AS _to"
+        )
+        spread = {"spread_by": "account_id", "skew_from": ownership, "is_peer": True}
+        found = lookup(spans, versions, member, where=overlap, **spread)
+        spans = found.selectExpr(
+            "* EXCEPT (valid_from, valid_to, _from, _to)",
+            f"{since} AS valid_from",
+            f"{until} AS valid_to",
+        )
+    added = [*OWNERSHIP_HISTORY.versioned, *(dimension.surrogate_key for dimension in dimensions)]
+    spans = spans.selectExpr("account_id AS _account", "valid_from", "valid_to", *added)
+    if tasks:
+        spans = spans.repartition(tasks, "_account")
+    at_month_end = F.expr(f"account_id = _account AND {valid_on('date_key')}")
+    keyed = snapshot.join(spans.hint("merge"), at_month_end, "left")
+    return keyed.select(*snapshot.columns, *added)
 
 
 def stage_change_set(scratch: Scratch, candidates: DataFrame, day: date | None = None) -> ChangeSet:

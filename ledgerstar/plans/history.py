@@ -134,7 +134,10 @@ def merge_in_any_order(
             told, allowMissingColumns=True
         )
         rebuilt = apply_changes(stored.where("valid_from < since"), replayed, rules).drop(key)
-        return _store_versions(table, _differences(stored, rebuilt, rules), rules, marks)
+        added = _store_versions(table, _differences(stored, rebuilt, rules), rules, marks)
+    if table.is_worth_folding():
+        table.fold()
+    return added
 
 
 def merge_accounts(

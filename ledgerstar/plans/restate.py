@@ -26,7 +26,8 @@ from ledgerstar.functions.columns import named
 from ledgerstar.functions.money import to_cents
 from ledgerstar.operators.calendar import in_calendar
 from ledgerstar.operators.history import END_OF_TIME, WAS_VALID, reaching_back
-from ledgerstar.operators.joins import lookup
+from ledgerstar.operators.joins import as_peer, lookup
+from ledgerstar.operators.sizing import tasks_for
 from ledgerstar.plans.dimensions import load_missing_ownership
 from ledgerstar.plans.facts import (
     REJECTED_ACCOUNT_MONTHS,
@@ -106,10 +107,11 @@ def apply_postings(
     with Scratch(warehouse.spark) as scratch:
         firsts = reduce(DataFrame.union, reasons).groupBy("account_id")
         affected = scratch.stage(firsts.agg(*named(since="min(date_key)"))).rows
-        recent = read_since(activity, affected).union(added).repartition("account_id")
-        months = _close_backwards(combine_activity(recent))
-        owners = scratch.stage(ownership.join(affected, "account_id", "left_semi")).rows
-        changes = stage_change_set(scratch, with_month_end_keys(months, owners, dimensions))
+        recent = read_since(activity, affected).union(added)
+        tasks = tasks_for(recent)
+        months = _close_backwards(combine_activity(recent.repartition(tasks, "account_id")))
+        owners = scratch.stage(ownership.join(as_peer(affected), "account_id", "left_semi")).rows
+        changes = stage_change_set(scratch, with_month_end_keys(months, owners, dimensions, tasks))
         upsert_fact(warehouse, changes, may_release=may_move, withdraw_held=may_move)
     seen = {spec.name: table.highest_key for spec, table in histories.items()}
     state = {ARRIVAL_WATERMARK: None, _KEYS_SEEN: seen, _LEFT_AT: _output_versions(warehouse)}

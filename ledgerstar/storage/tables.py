@@ -308,6 +308,13 @@ class Table:
         else:
             self.replace(self.read())
 
+    def is_worth_folding(self) -> bool:
+        """Whether the upserted rows are many, next to the stored ones that a fold would rewrite."""
+        if not self.version.changes:
+            return False
+        touched = self._read_folded(self._changed_partitions if self.spec.partition_by else None)
+        return touched.count() <= ROWS_REWRITTEN_PER_CHANGE * self._read_changes().count()
+
     def add_columns(self, ddl: str) -> None:
         """Add the nullable columns that the table lacks. Stored rows read as null in them."""
         schema = self.schema
@@ -417,8 +424,7 @@ class Table:
     def _merge_changes(self) -> None:
         """Make one folder of all upserts, or fold them in if they have become many enough."""
         changes, keys = self._read_changes(), self.version.change_keys
-        touched = self._read_folded(self._changed_partitions if self.spec.partition_by else None)
-        if touched.count() <= ROWS_REWRITTEN_PER_CHANGE * changes.count():
+        if self.is_worth_folding():
             self.fold()
         else:
             ddl = f"{self.version.ddl}, {_CHANGE_COLUMNS}"

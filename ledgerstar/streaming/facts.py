@@ -19,6 +19,7 @@ from ledgerstar.plans.facts import REJECTED_ACCOUNT_MONTHS
 from ledgerstar.plans.restate import ACCOUNT_MONTH_ACTIVITY, apply_postings, require_activity
 from ledgerstar.session import run_together
 from ledgerstar.sources.tables import BankSources, open_sources
+from ledgerstar.storage.scratch import Scratch
 from ledgerstar.storage.tables import Warehouse
 from ledgerstar.streaming.dimensions import AccountHistoryStream, CustomerHistoryStream
 from ledgerstar.streaming.job import StreamJob
@@ -70,13 +71,16 @@ class WarehouseStream(StreamJob):
     ) -> None:
         if not self.lacks(self.warehouse.table(ACCOUNT_MONTH_ACTIVITY), batch_id):
             return
-        run_together(
-            self.spark,
-            partial(self._customers.apply, batch_id, updates),
-            partial(self._accounts.apply, batch_id, extracts),
-        )
-        edited = updates.select("customer_id").distinct()
-        apply_postings(self.warehouse, self.sources, postings, self.marks(batch_id), edited)
+        with Scratch(self.spark) as scratch:
+            # Each pass over one feed of a batch reads the files of all three.
+            updates = scratch.stage(updates).rows
+            run_together(
+                self.spark,
+                partial(self._customers.apply, batch_id, updates),
+                partial(self._accounts.apply, batch_id, extracts),
+            )
+            edited = updates.select("customer_id").distinct()
+            apply_postings(self.warehouse, self.sources, postings, self.marks(batch_id), edited)
 
     def result(self) -> DataFrame:
         """Every account-month: 'loaded' with the members it points to, or 'held' with a reason."""

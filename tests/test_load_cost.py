@@ -5,11 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerstar.bank.star import DIM_ACCOUNT, DIMENSIONS
-from ledgerstar.plans.facts import with_keys_on
+from ledgerstar.bank.star import ACCOUNT_OWNERSHIP, DIMENSIONS, DIM_ACCOUNT, FACT_ACCOUNT_MONTH
+from ledgerstar.plans.facts import stored_dimensions, with_keys_on, with_month_end_keys
 from ledgerstar.plans.refresh import go_live, run_night
 from tests.events import EventLog
-from tests.support import plan_of
+from tests.support import plan_of, tuples
 
 MAR, APR = date(2019, 3, 31), date(2019, 4, 30)
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -64,3 +64,14 @@ def test_a_dimension_is_read_without_a_join_after_a_night(warehouse, sources):
     accounts = warehouse.read(DIM_ACCOUNT)
     assert accounts.where(f"valid_from = DATE'{APR}'").count() == 3
     assert "Join" not in plan_of(accounts)
+
+
+def test_months_are_shuffled_once_to_get_all_their_keys(warehouse, sources, setting, work_of):
+    go_live(warehouse, sources, MAR)
+    setting(BROADCAST_LIMIT, "-1")
+    months = warehouse.read(FACT_ACCOUNT_MONTH).select("account_id", "date_key")
+    histories = warehouse.read(ACCOUNT_OWNERSHIP), stored_dimensions(warehouse)
+    keyed = with_month_end_keys(months, *histories)
+    assert work_of(lambda: compute(keyed)).rows_shuffled < 2 * ACCOUNT_MONTHS
+    keys = [*months.columns, *(dimension.surrogate_key for dimension in DIMENSIONS)]
+    assert tuples(keyed.select(keys)) == tuples(warehouse.read(FACT_ACCOUNT_MONTH).select(keys))

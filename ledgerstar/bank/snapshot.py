@@ -86,13 +86,17 @@ def monthly_activity(
     )
 
 
-def combine_activity(activity: DataFrame) -> DataFrame:
-    """Add up the :func:`monthly_activity` of several sets of postings."""
-    measures = {
+def activity_sums(activity: DataFrame) -> dict[str, str]:
+    """The aggregates that add up rows of :func:`monthly_activity`."""
+    return {
         name: total(name) if data_type.startswith("decimal") else f"sum({name})"
         for name, data_type in activity.drop(*ACCOUNT_MONTH).dtypes
     }
-    return activity.groupBy(*ACCOUNT_MONTH).agg(*named(**measures))
+
+
+def combine_activity(activity: DataFrame) -> DataFrame:
+    """Add up the :func:`monthly_activity` of several sets of postings."""
+    return activity.groupBy(*ACCOUNT_MONTH).agg(*named(**activity_sums(activity)))
 
 
 def close_months(activity: DataFrame, first_month: date = CALENDAR_START) -> DataFrame:

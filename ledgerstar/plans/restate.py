@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from ledgerstar.bank.channels import with_atm_flag
 from ledgerstar.bank.snapshot import (
+    activity_sums,
     combine_activity,
     monthly_activity,
     posted_after,
@@ -94,7 +95,7 @@ def apply_postings(
     activity = warehouse.table(ACCOUNT_MONTH_ACTIVITY)
     if crowded := activity.partitions_with(LOADS_BEFORE_COMPACTION):
         activity.replace_partitions(combine_activity(activity.read(crowded)), crowded)
-    draft = activity.write(_with_totals(monthly_activity(with_atm_flag(postings, sources))))
+    draft = activity.write(monthly_activity(with_atm_flag(postings, sources)))
     added = activity.read_draft(draft)
 
     versions = [] if activity.is_empty else list(_added_versions(histories, activity))
@@ -103,19 +104,24 @@ def apply_postings(
     if edited_customers is not None:
         lost = dimensions[CUSTOMER].where(f"NOT {WAS_VALID}").select("customer_id", "valid_from")
         versions.append(lost.join(edited_customers, "customer_id", "left_semi"))
-    reasons = [added.select("account_id", "date_key"), *(_accounts(v, ownership) for v in versions)]
     with Scratch(warehouse.spark) as scratch:
-        firsts = reduce(DataFrame.union, reasons).groupBy("account_id")
-        affected = scratch.stage(firsts.agg(*named(since="min(date_key)"))).rows
-        recent = read_since(activity, affected).union(added)
+        totals = scratch.stage(_totals(added)).rows
+        totals_draft = activity.write(totals)
+        affected = totals.select("account_id", "since")
+        if versions:
+            reasons = [affected, *(_accounts(version, ownership) for version in versions)]
+            firsts = reduce(DataFrame.union, reasons).groupBy("account_id")
+            affected = scratch.stage(firsts.agg(*named(since="min(since)"))).rows
+        recent = read_since(activity, affected).union(added).union(activity.conform(totals))
         tasks = tasks_for(recent)
-        months = _close_backwards(combine_activity(recent.repartition(tasks, "account_id")))
+        recent = recent.repartition(tasks, "account_id")
+        months = _close_backwards(recent if activity.is_empty else combine_activity(recent))
         owners = scratch.stage(ownership.join(as_peer(affected), "account_id", "left_semi")).rows
         changes = stage_change_set(scratch, with_month_end_keys(months, owners, dimensions, tasks))
         upsert_fact(warehouse, changes, may_release=may_move, withdraw_held=may_move)
     seen = {spec.name: table.highest_key for spec, table in histories.items()}
     state = {ARRIVAL_WATERMARK: None, _KEYS_SEEN: seen, _LEFT_AT: _output_versions(warehouse)}
-    activity.publish(draft, activity.version.folders, {**state, **marks})
+    activity.publish(draft, [*activity.version.folders, *totals_draft.folders], {**state, **marks})
     return changes.counts.accepted
 
 
@@ -140,9 +146,10 @@ def _output_versions(warehouse: Warehouse) -> list[int]:
     return [warehouse.table(spec).version.number for spec in outputs]
 
 
-def _with_totals(activity: DataFrame) -> DataFrame:
-    twice = f"explode(array(date_key, {END_OF_TIME})) AS date_key"
-    return combine_activity(activity.selectExpr("* EXCEPT (date_key)", twice))
+def _totals(activity: DataFrame) -> DataFrame:
+    """Each account's activity over all months, and the first of them as ``since``."""
+    measures = named(date_key=END_OF_TIME, since="min(date_key)", **activity_sums(activity))
+    return activity.groupBy("account_id").agg(*measures)
 
 
 def _close_backwards(activity: DataFrame) -> DataFrame:

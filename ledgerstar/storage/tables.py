@@ -419,7 +419,9 @@ class Table:
     def _latest(self, changes: DataFrame) -> DataFrame:
         if len(self.version.changes) == 1:
             return changes
-        return last_per_group(changes, self.version.change_keys, ["_version"])
+        # A key has one row per upsert, so choosing before the shuffle too would only add a sort.
+        keys = self.version.change_keys
+        return last_per_group(changes.repartition(*keys), keys, ["_version"])
 
     def _merge_changes(self) -> None:
         """Make one folder of all upserts, or fold them in if they have become many enough."""

@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 
 from ledgerstar.bank.star import ACCOUNT_OWNERSHIP, DIMENSIONS, DIM_ACCOUNT, FACT_ACCOUNT_MONTH
+from ledgerstar.plans.dimensions import load_missing_dimensions
 from ledgerstar.plans.facts import stored_dimensions, with_keys_on, with_month_end_keys
 from ledgerstar.plans.refresh import go_live, run_night
+from ledgerstar.plans.restate import apply_postings
 from tests.events import EventLog
 from tests.support import plan_of, tuples
 
@@ -75,3 +77,12 @@ def test_months_are_shuffled_once_to_get_all_their_keys(warehouse, sources, sett
     assert work_of(lambda: compute(keyed)).rows_shuffled < 2 * ACCOUNT_MONTHS
     keys = [*months.columns, *(dimension.surrogate_key for dimension in DIMENSIONS)]
     assert tuples(keyed.select(keys)) == tuples(warehouse.read(FACT_ACCOUNT_MONTH).select(keys))
+
+
+def test_totals_do_not_shuffle_the_months_again(warehouse, sources, setting, work_of):
+    load_missing_dimensions(warehouse, sources)
+    setting("spark.sql.files.minPartitionNum", "1")
+    work = work_of(lambda: apply_postings(warehouse, sources, sources.ledger, {}))
+    assert work.rows_shuffled < 6.8 * ACCOUNT_MONTHS
+    fact = warehouse.read(FACT_ACCOUNT_MONTH).where("account_id = 100")
+    assert tuples(fact.selectExpr("count(*)", "max(current_balance)")) == [(30, 3000)]

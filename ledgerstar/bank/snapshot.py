@@ -2,6 +2,9 @@
 
 The ledger is read once and aggregated before anything else happens to it. From then on even the
 busiest account has one row per month or day, so windows and joins by account stay balanced.
+
+Most accounts have only a few postings a month, so a task that added up all it reads would hold
+nearly a group per posting. The postings are therefore dealt to tasks of a bounded size first.
 """
 
 from __future__ import annotations
@@ -9,11 +12,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerstar.functions.columns import named
 from ledgerstar.functions.dates import ONE_DAY, through
 from ledgerstar.functions.money import running_total, to_cents, total
 from ledgerstar.operators.calendar import CALENDAR_END, CALENDAR_START, in_calendar
+from ledgerstar.operators.sizing import tasks_for
 from ledgerstar.sources.tables import ARRIVAL_PARTITION
 
 ACCOUNT_MONTH = ("account_id", "date_key")
@@ -79,11 +84,13 @@ def monthly_activity(
     """
     month = f"greatest(last_day(transaction_date), DATE'{first_month - ONE_DAY}')"
     flows = {**_FLOWS, **_ATM_FLOWS} if "is_atm" in postings.columns else _FLOWS
-    return (
-        dated_through(postings.where("account_id IS NOT NULL"), CALENDAR_END)
-        .groupBy("account_id", *named(date_key=month))
-        .agg(*named(known_amounts="count(amount)", **flows, **further))
-    )
+    usable = dated_through(postings.where("account_id IS NOT NULL"), CALENDAR_END)
+    labelled = usable.withColumn("date_key", F.expr(month))
+    # Where a busy account's whole past shares one row, the tasks that read it must add it up.
+    if first_month <= CALENDAR_START:
+        labelled = labelled.repartition(tasks_for(postings), *ACCOUNT_MONTH)
+    measures = named(known_amounts="count(amount)", **flows, **further)
+    return labelled.groupBy(*ACCOUNT_MONTH).agg(*measures)
 
 
 def activity_sums(activity: DataFrame) -> dict[str, str]:

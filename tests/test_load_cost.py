@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerstar.bank.snapshot import monthly_activity
 from ledgerstar.bank.star import ACCOUNT_OWNERSHIP, DIMENSIONS, DIM_ACCOUNT, FACT_ACCOUNT_MONTH
 from ledgerstar.plans.dimensions import load_missing_dimensions
 from ledgerstar.plans.facts import stored_dimensions, with_keys_on, with_month_end_keys
@@ -15,6 +16,7 @@ from tests.support import plan_of, tuples
 
 MAR, APR = date(2019, 3, 31), date(2019, 4, 30)
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 ACCOUNTS, MONTHS = range(100, 300), [date(2016 + n // 12, n % 12 + 1, 5) for n in range(30)]
 ACCOUNT_MONTHS = len(ACCOUNTS) * len(MONTHS)
 
@@ -86,3 +88,20 @@ def test_totals_do_not_shuffle_the_months_again(warehouse, sources, setting, wor
     assert work.rows_shuffled < 6.8 * ACCOUNT_MONTHS
     fact = warehouse.read(FACT_ACCOUNT_MONTH).where("account_id = 100")
     assert tuples(fact.selectExpr("count(*)", "max(current_balance)")) == [(30, 3000)]
+
+
+def postings(spark, count):
+    day = "DATE'2019-01-05' + int(id % 90) AS transaction_date"
+    return spark.range(count).selectExpr("id AS account_id", day, "1.5 AS amount")
+
+
+def assert_tasks_grow_with_the_postings(spark, step):
+    few, many = (step(postings(spark, count)) for count in (4096, 40_960))
+    plan = plan_of(many)
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
+    assert many.rdd.getNumPartitions() == 10 * few.rdd.getNumPartitions()
+
+
+def test_more_postings_are_added_up_by_more_tasks(spark, setting):
+    setting(ADVISED_SIZE, "64k")
+    assert_tasks_grow_with_the_postings(spark, monthly_activity)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,9 @@ from ledgerstar.operators.constraints import enforce, primary_key_violations, un
 from ledgerstar.operators.history import reaching_back, valid_on, versions_on
 from ledgerstar.operators.joins import PEER_SHARE, as_peer, fits_broadcast, lookup
 from ledgerstar.operators.ordering import assign_surrogate_keys
+from ledgerstar.operators.sizing import stored_bytes
 from ledgerstar.session import run_together
+from ledgerstar.storage.files import Folder
 from ledgerstar.storage.scratch import Scratch
 from ledgerstar.storage.tables import Draft, Table, TableSpec, Warehouse
 
@@ -34,6 +37,12 @@ REJECTED_ACCOUNT_MONTHS = TableSpec(
 MATCH_ACCOUNT_MONTH = ACCOUNT_MONTH
 MATCH_FIVE_KEYS = (*(dimension.surrogate_key for dimension in DIMENSIONS), "date_key")
 
+# Numbering leaves each task with all months of some accounts. Up to this many months it writes
+# them itself; with more, its files would be so small that another shuffle pays.
+MONTHS_WRITTEN_DIRECTLY = 48
+# The mark that describes a whole fact which is written and checked, but not yet published.
+_CHECKED = "checked_draft"
+
 DimensionRows = Mapping[Dimension, DataFrame]
 
 
@@ -69,6 +78,11 @@ class ChangeSet:
         """The rows that lack a key, with the ``reason``."""
         return self.candidates.where("reason IS NOT NULL")
 
+    @property
+    def has_many_months(self) -> bool:
+        """Whether the numbered rows should be shuffled by month before they are written."""
+        return len(self.months) > MONTHS_WRITTEN_DIRECTLY
+
     def keyed(self, after: int) -> DataFrame:
         """The accepted rows, numbered by account and month."""
         key = FACT_ACCOUNT_MONTH.surrogate_key
@@ -177,29 +191,48 @@ def draft_whole_fact(
     fact: Table, changes: ChangeSet, dimensions: DimensionRows, calendar: DataFrame
 ) -> Draft:
     """Key the accepted rows from 1, write them, and check the keys of what was written."""
-    draft = fact.write(changes.keyed(after=0))
+    draft = fact.write(changes.keyed(after=0), regroup=changes.has_many_months)
     _check_keys(fact.read_draft(draft), dimensions, calendar)
     return draft
 
 
 def replace_fact(
-    warehouse: Warehouse, snapshot: DataFrame, accounts: DataFrame, strict: bool = False
+    warehouse: Warehouse,
+    snapshot: DataFrame,
+    accounts: DataFrame,
+    strict: bool = False,
+    resume_as: str | None = None,
 ) -> ChangeCounts:
     """Replace the fact with ``snapshot``, keyed by the stored dimensions' open versions.
 
     Rows that lack a member are quarantined. If ``strict``, a single such row refuses the load
     instead, and nothing is written; the returned counts then show ``rejected`` above 0.
+
+    ``resume_as`` names the load. If one of that name stopped after its checks, and the files that
+    it read are still the same, the rows that it wrote are published instead of being built again.
     """
     fact, dimensions = warehouse.table(FACT_ACCOUNT_MONTH), stored_dimensions(warehouse)
+    quarantine = warehouse.table(REJECTED_ACCOUNT_MONTHS)
+    inputs = resume_as and _fingerprint(resume_as, snapshot, accounts, *dimensions.values())
+    checked = fact.mark(_CHECKED)
+    if checked and checked["made_from"] == [inputs, quarantine.version.number]:
+        draft = Draft(**checked["draft"])
+        if all(map(Folder(fact.spark, fact.path).has, draft.folders)):
+            fact.publish(draft, marks={_CHECKED: None})
+            return ChangeCounts(**checked["counts"])
     with Scratch(warehouse.spark) as scratch:
         changes = stage_change_set(scratch, with_keys_on(snapshot, accounts, dimensions))
         if not (strict and changes.counts.rejected):
             draft, _ = run_together(
                 warehouse.spark,
                 lambda: draft_whole_fact(fact, changes, dimensions, warehouse.read(DIM_DATE)),
-                lambda: warehouse.table(REJECTED_ACCOUNT_MONTHS).replace(changes.rejected),
+                lambda: quarantine.replace(changes.rejected),
             )
-            fact.publish(draft)
+            if inputs:
+                checked = {"draft": asdict(draft), "counts": asdict(changes.counts)}
+                made_from = [inputs, quarantine.version.number]
+                fact.set_marks({_CHECKED: {**checked, "made_from": made_from}})
+            fact.publish(draft, marks={_CHECKED: None})
     return changes.counts
 
 
@@ -222,7 +255,8 @@ def upsert_fact(
         fact = warehouse.table(FACT_ACCOUNT_MONTH)
         withdrawn = changes.rejected if withdraw_held and changes.counts.rejected else None
         if changes.counts.accepted or withdrawn is not None:
-            draft = fact.write_changes(changes.keyed(after=fact.highest_key), match_on, withdrawn)
+            keyed = changes.keyed(after=fact.highest_key)
+            draft = fact.write_changes(keyed, match_on, withdrawn, changes.has_many_months)
             parents = stored_dimensions(warehouse), warehouse.read(DIM_DATE)
             _check_keys(fact.read_draft(draft), *parents)
             fact.publish_changes(draft)
@@ -241,6 +275,14 @@ def upsert_fact(
     quarantine.publish_changes(draft)
 
 
+def _fingerprint(name: str, *inputs: DataFrame) -> str | None:
+    """A digest of a load's name and of the names and size of its files, if those are known."""
+    described = [(sorted(rows.inputFiles()), stored_bytes(rows)) for rows in inputs]
+    if not all(files and size for files, size in described):
+        return None
+    return hashlib.sha256(repr((name, described)).encode()).hexdigest()
+
+
 def _check_keys(written: DataFrame, dimensions: DimensionRows, calendar: DataFrame) -> None:
     """Refuse fact rows with a repeated primary key, or a foreign key that its dimension lacks."""
     parents = {dimension.surrogate_key: rows for dimension, rows in dimensions.items()}

@@ -49,7 +49,8 @@ def run_initial_load(
 
     The tables, and whatever the steps ``alongside`` store, are published as one unit. Until its
     commit everybody else sees the earlier star whole, even if the load stops or is refused. To
-    resume a load that stopped, repeat its ``load_id``: the dimensions that it finished are kept.
+    resume a load that stopped, repeat its ``load_id``: the dimensions that it finished are kept,
+    and so is a fact that it had written and checked, unless the sources have changed since.
     """
     load_id = load_id or uuid.uuid4().hex
     unit = warehouse.as_unit(load_id)
@@ -69,9 +70,10 @@ def run_initial_load(
     writers[DIM_DATE] = lambda table: table.write(build_calendar(unit.spark))
     run_together(unit.spark, *[partial(store, spec, write) for spec, write in writers.items()])
     snapshot = monthly_snapshot(with_atm_flag(posted_through(sources.ledger, load_day), sources))
+    accounts = all_accounts(sources)
     run_together(
         unit.spark,
-        partial(replace_fact, unit, snapshot, all_accounts(sources)),
+        partial(replace_fact, unit, snapshot, accounts, resume_as=f"{load_id} {load_day}"),
         partial(store, ACCOUNT_OWNERSHIP, partial(draft_ownership, sources=sources)),
         *[partial(step, unit) for step in alongside],
     )

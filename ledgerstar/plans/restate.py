@@ -106,7 +106,7 @@ def apply_postings(
         versions.append(lost.join(edited_customers, "customer_id", "left_semi"))
     with Scratch(warehouse.spark) as scratch:
         totals = scratch.stage(_totals(added)).rows
-        totals_draft = activity.write(totals)
+        totals_draft = activity.write(totals, regroup=False)
         affected = totals.select("account_id", "since")
         if versions:
             reasons = [affected, *(_accounts(version, ownership) for version in versions)]

@@ -195,22 +195,30 @@ class Table:
         """Rows in the table's columns and types."""
         return conform_schema(rows, self.schema)
 
-    def write(self, rows: DataFrame, ddl: str | None = None, **figures: str) -> Draft:
+    def write(
+        self, rows: DataFrame, ddl: str | None = None, *, regroup: bool = True, **figures: str
+    ) -> Draft:
         """Write rows in the table's types, or in those of ``ddl``, without publishing them.
 
-        Each keyword is an aggregate SQL expression, evaluated during the write at no extra pass.
+        Without ``regroup`` the rows are not shuffled by partition, and each task writes a file to
+        every partition that it has rows of. Each further keyword is an aggregate SQL expression,
+        evaluated during the write at no extra pass.
         Raises :class:`ConstraintViolation` if a required column holds a null.
         """
-        return self._write(rows, ddl or self.version.ddl, figures)
+        return self._write(rows, ddl or self.version.ddl, figures, regroup=regroup)
 
     def write_changes(
-        self, changes: DataFrame, keys: Sequence[str], deletions: DataFrame | None = None
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        deletions: DataFrame | None = None,
+        regroup: bool = True,
     ) -> Draft:
         """Write the rows of an :meth:`upsert` without publishing them."""
         if self.spec.partition_by not in (None, *keys):
             raise ValueError(f"{self.spec.name}: the keys must include the partition column")
         if self.is_empty:
-            return self.write(changes)
+            return self.write(changes, regroup=regroup)
         rows = self.conform(changes).selectExpr("*", "false AS _deleted")
         if deletions is not None:
             gone = self.conform(delete_matching(deletions.select(*keys), changes, keys))
@@ -354,13 +362,18 @@ class Table:
         return draft.row_count
 
     def _write(
-        self, rows: DataFrame, ddl: str, figures: Mapping[str, str], change_keys: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        ddl: str,
+        figures: Mapping[str, str],
+        change_keys: Sequence[str] = (),
+        regroup: bool = True,
     ) -> Draft:
         schema, partition = _parse_ddl(ddl), self.spec.partition_by
         # An upsert goes into one folder, however many partitions it touches.
         folder_by, is_row = (None, "NOT _deleted") if change_keys else (partition, "true")
         rows = conform_schema(rows, schema)
-        if folder_by:
+        if folder_by and regroup:
             # Large partitions are split over many tasks, and small ones make a single file.
             rows = rows.hint("rebalance", folder_by)
         if self.spec.sort_by:

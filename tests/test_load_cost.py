@@ -7,10 +7,13 @@ import pytest
 
 from ledgerstar.bank.snapshot import monthly_activity
 from ledgerstar.bank.star import ACCOUNT_OWNERSHIP, DIMENSIONS, DIM_ACCOUNT, FACT_ACCOUNT_MONTH
+from ledgerstar.jobs.recovery import run_until
 from ledgerstar.plans.dimensions import load_missing_dimensions
 from ledgerstar.plans.facts import stored_dimensions, with_keys_on, with_month_end_keys
+from ledgerstar.plans.initial import run_initial_load
 from ledgerstar.plans.refresh import go_live, run_night
 from ledgerstar.plans.restate import apply_postings
+from ledgerstar.storage.scratch import stage
 from tests.events import EventLog
 from tests.support import plan_of, tuples
 
@@ -105,3 +108,21 @@ def assert_tasks_grow_with_the_postings(spark, step):
 def test_more_postings_are_added_up_by_more_tasks(spark, setting):
     setting(ADVISED_SIZE, "64k")
     assert_tasks_grow_with_the_postings(spark, monthly_activity)
+
+
+def test_a_resumed_load_publishes_the_fact_that_it_had_checked(warehouse, sources, work_of):
+    def load(target):
+        run_initial_load(target, sources, MAR, "first")
+
+    assert run_until(FACT_ACCOUNT_MONTH, warehouse, load)
+    assert work_of(lambda: load(warehouse)).rows_written == 0
+    assert warehouse.read(FACT_ACCOUNT_MONTH).count() == ACCOUNT_MONTHS + 5
+
+
+def test_a_resumed_load_builds_the_fact_again_from_a_changed_ledger(warehouse, sources):
+    def load(target, ledger=sources.ledger):
+        run_initial_load(target, sources.with_tables(src_ledger=ledger), MAR, "first")
+
+    assert run_until(FACT_ACCOUNT_MONTH, warehouse, load)
+    load(warehouse, stage(sources.ledger.where("account_id = 100")).rows)
+    assert warehouse.read(FACT_ACCOUNT_MONTH).count() == len(MONTHS)

@@ -17,8 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerstar.operators.sizing import advised_bytes
+
 ROWS_PER_SLICE_SETTING = "spark.ledgerstar.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 2_000_000
+# Wide rows get smaller slices, whose values fill at most this many advised shuffle partitions.
+PARTITIONS_PER_SLICE = 2
+BYTES_PER_VALUE = 8
 # Below this size a slice costs more to schedule than to sort.
 SMALLEST_USEFUL_SLICE = 50_000
 # Bounds the cut points, the sample they come from and every broadcast in this module.
@@ -42,7 +47,7 @@ def assign_surrogate_keys(
     only sizes the slices.
     """
     row_count = rows.count() if row_count is None else row_count
-    slices = _slice_count(rows.sparkSession, row_count)
+    slices = _slice_count(rows, row_count)
     position = f"{after}L + (monotonically_increasing_id() & {POSITION_MASK}) + 1"
     if slices == 1:
         # The count has shown that all rows fit into one small slice.
@@ -75,7 +80,7 @@ def running_totals(
     while all amounts so far are null.
     """
     row_count = rows.count() if row_count is None else row_count
-    slices = _slice_count(rows.sparkSession, row_count)
+    slices = _slice_count(rows, row_count)
     if slices == 1:
         return _accumulate(rows, [group], order_by, amount)
 
@@ -137,12 +142,15 @@ def _accumulate(
     )
 
 
-def _slice_count(spark: SparkSession, row_count: int) -> int:
+def _slice_count(rows: DataFrame, row_count: int) -> int:
     """Enough slices to keep each one small, and to use the cluster's cores where that pays."""
+    spark = rows.sparkSession
     rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     for_size = math.ceil(row_count / rows_per_slice)
+    row_bytes = BYTES_PER_VALUE * len(rows.columns)
+    for_width = math.ceil(row_count * row_bytes / (PARTITIONS_PER_SLICE * advised_bytes(spark)))
     for_cores = min(spark.sparkContext.defaultParallelism, row_count // SMALLEST_USEFUL_SLICE)
-    return min(max(for_size, for_cores, 1), MAX_SLICES)
+    return min(max(for_size, for_width, for_cores, 1), MAX_SLICES)
 
 
 def _cut_points(rows: DataFrame, order_by: Sequence[str], slices: int, row_count: int) -> list[str]:

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from ledgerstar.bank.accounts import OWNERSHIP_HISTORY
 from ledgerstar.bank.snapshot import ACCOUNT_MONTH, MEASURES
 from ledgerstar.bank.star import ACCOUNT, DIM_DATE, DIMENSIONS, FACT_ACCOUNT_MONTH, Dimension
-from ledgerstar.operators.constraints import enforce, primary_key_violations, unknown_references
+from ledgerstar.operators.constraints import (
+    conform_schema,
+    enforce,
+    primary_key_violations,
+    unknown_references,
+)
 from ledgerstar.operators.history import reaching_back, valid_on, versions_on
 from ledgerstar.operators.joins import PEER_SHARE, as_peer, fits_broadcast, lookup
 from ledgerstar.operators.ordering import assign_surrogate_keys
@@ -84,9 +89,11 @@ class ChangeSet:
         return len(self.months) > MONTHS_WRITTEN_DIRECTLY
 
     def keyed(self, after: int) -> DataFrame:
-        """The accepted rows, numbered by account and month."""
+        """The accepted rows in the fact's types, numbered by account and month."""
         key = FACT_ACCOUNT_MONTH.surrogate_key
-        return assign_surrogate_keys(self.accepted, key, ACCOUNT_MONTH, after, self.counts.accepted)
+        # In a shuffle or a sort, the fact's decimals take a third of the room of the exact totals.
+        rows = conform_schema(self.accepted, FACT_ACCOUNT_MONTH.schema).drop(key)
+        return assign_surrogate_keys(rows, key, ACCOUNT_MONTH, after, self.counts.accepted)
 
 
 def stored_dimensions(warehouse: Warehouse) -> DimensionRows:

@@ -8,6 +8,7 @@ import pytest
 from ledgerstar.bank.snapshot import monthly_activity
 from ledgerstar.bank.star import ACCOUNT_OWNERSHIP, DIMENSIONS, DIM_ACCOUNT, FACT_ACCOUNT_MONTH
 from ledgerstar.jobs.recovery import run_until
+from ledgerstar.operators.ordering import assign_surrogate_keys
 from ledgerstar.plans.dimensions import load_missing_dimensions
 from ledgerstar.plans.facts import stored_dimensions, with_keys_on, with_month_end_keys
 from ledgerstar.plans.initial import run_initial_load
@@ -126,3 +127,13 @@ def test_a_resumed_load_builds_the_fact_again_from_a_changed_ledger(warehouse, s
     assert run_until(FACT_ACCOUNT_MONTH, warehouse, load)
     load(warehouse, stage(sources.ledger.where("account_id = 100")).rows)
     assert warehouse.read(FACT_ACCOUNT_MONTH).count() == len(MONTHS)
+
+
+def test_wide_rows_are_numbered_in_smaller_slices(spark, setting):
+    setting(ADVISED_SIZE, "64k")
+    narrow = spark.range(16_384)
+    wide = narrow.selectExpr("id", *[f"id + {n} AS measure_{n}" for n in range(11)])
+    for rows, slices in ((narrow, 1), (wide, 12)):
+        keyed = assign_surrogate_keys(rows, "key", ["id"])
+        assert keyed.rdd.getNumPartitions() == slices
+        assert keyed.where("key = id + 1").count() == 16_384

@@ -127,7 +127,8 @@ def monthly_snapshot(
 def daily_activity(postings: DataFrame, **measures: str) -> DataFrame:
     """The given aggregates by ``account_id`` and ``transaction_date``, where both are set."""
     usable = postings.where("account_id IS NOT NULL AND transaction_date IS NOT NULL")
-    return usable.groupBy("account_id", "transaction_date").agg(*named(**measures))
+    keys = "account_id", "transaction_date"
+    return usable.repartition(tasks_for(postings), *keys).groupBy(*keys).agg(*named(**measures))
 
 
 def closing_balances(postings: DataFrame) -> DataFrame:
@@ -136,7 +137,8 @@ def closing_balances(postings: DataFrame) -> DataFrame:
     The balance holds until the day before ``next_date``, which is null on the last row.
     """
     days = daily_activity(postings, transactions="count(*)", net_amount=total("amount"))
-    return days.withColumnRenamed("transaction_date", "balance_date").selectExpr(
+    by_account = days.repartition(tasks_for(postings), "account_id")
+    return by_account.withColumnRenamed("transaction_date", "balance_date").selectExpr(
         "*",
         f"{running_total('net_amount', 'account_id', 'balance_date')} AS closing_balance",
         "lead(balance_date) OVER (PARTITION BY account_id ORDER BY balance_date) AS next_date",

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerstar.bank.snapshot import monthly_activity
+from ledgerstar.bank.snapshot import closing_balances, monthly_activity
 from ledgerstar.bank.star import ACCOUNT_OWNERSHIP, DIMENSIONS, DIM_ACCOUNT, FACT_ACCOUNT_MONTH
 from ledgerstar.jobs.recovery import run_until
 from ledgerstar.operators.ordering import assign_surrogate_keys
@@ -137,3 +137,8 @@ def test_wide_rows_are_numbered_in_smaller_slices(spark, setting):
         keyed = assign_surrogate_keys(rows, "key", ["id"])
         assert keyed.rdd.getNumPartitions() == slices
         assert keyed.where("key = id + 1").count() == 16_384
+
+
+def test_more_daily_balances_are_worked_out_by_more_tasks(spark, setting):
+    setting(ADVISED_SIZE, "64k")
+    assert_tasks_grow_with_the_postings(spark, closing_balances)

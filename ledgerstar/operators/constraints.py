@@ -6,7 +6,7 @@ length limit in code points.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 from ledgerstar.functions.columns import named
 from ledgerstar.functions.money import cast_or_fail
-from ledgerstar.operators.joins import fits_broadcast, lookup
+from ledgerstar.operators.joins import PEER_SHARE, fits_broadcast, lookup
 from ledgerstar.storage.scratch import stage
 
 EXAMPLES_IN_ERROR = 5
@@ -153,14 +153,12 @@ def foreign_key_violations(rows: DataFrame, parents: DataFrame, key: str) -> Dat
 
 
 def unknown_references(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """:func:`foreign_key_violations` of several keys, in one pass over the rows."""
+    """:func:`foreign_key_violations` of several keys.
 
-    def references(table: DataFrame, keys: Iterable[str]) -> DataFrame:
-        pairs = [f"struct('unknown {key}' AS rule, string({key}) AS value)" for key in keys]
-        return table.selectExpr(f"inline(array({', '.join(pairs)}))")
-
-    known = reduce(DataFrame.union, (references(table, [key]) for key, table in parents.items()))
-    return references(rows, parents).dropna().distinct().join(known, ["rule", "value"], "left_anti")
+    Each check reads one column in its own type, so ``rows`` should be stored or staged.
+    """
+    checks = (foreign_key_violations(rows, table, key) for key, table in parents.items())
+    return reduce(DataFrame.union, checks)
 
 
 def enforce(subject: str, *violations: DataFrame) -> None:
@@ -172,4 +170,9 @@ def enforce(subject: str, *violations: DataFrame) -> None:
 
 
 def _unknown_values(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    return rows.select(key).dropna().distinct().join(parents.select(key), key, "left_anti")
+    values, known = rows.select(key).dropna().distinct(), parents.select(key)
+    if fits_broadcast(known, PEER_SHARE):
+        return values.join(known, key, "left_anti")
+    # Spark may run an anti join before the distinct, and so send a frequent value to one task.
+    matched = values.join(known.withColumn("_known", F.lit(True)).hint("merge"), key, "left")
+    return matched.where("_known IS NULL").select(key)

@@ -172,15 +172,20 @@ class Table:
 
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions without listing the others' files."""
-        stored = self._read_folded(partitions)
         if not self.version.changes:
-            return stored
-        changes = self._read_changes()
+            return self._read_folded(partitions)
+        changes, touched, untouched = self._read_changes(), None, set()
+        if self.spec.partition_by:
+            wanted = self.partitions if partitions is None else set(partitions)
+            touched = wanted & self._changed_partitions
+            untouched = wanted - touched
+        stored = self._read_folded(touched)
         if partitions is not None:
             days = ", ".join(["NULL", *(f"DATE'{day}'" for day in partitions)])
             changes = changes.where(f"{self.spec.partition_by} IN ({days})")
         latest = self._latest(changes).where("NOT _deleted").select(stored.columns)
-        return delete_matching(stored, changes, self.version.change_keys).union(latest)
+        rows = delete_matching(stored, changes, self.version.change_keys).union(latest)
+        return rows.union(self._read_folded(untouched)) if untouched else rows
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """A draft's rows, for checks before it is published."""

@@ -8,11 +8,12 @@ import pytest
 from ledgerstar.bank.snapshot import closing_balances, monthly_activity
 from ledgerstar.bank.star import ACCOUNT_OWNERSHIP, DIMENSIONS, DIM_ACCOUNT, FACT_ACCOUNT_MONTH
 from ledgerstar.jobs.recovery import run_until
+from ledgerstar.operators.constraints import unknown_references
 from ledgerstar.operators.ordering import assign_surrogate_keys
 from ledgerstar.plans.dimensions import load_missing_dimensions
 from ledgerstar.plans.facts import stored_dimensions, with_keys_on, with_month_end_keys
 from ledgerstar.plans.initial import run_initial_load
-from ledgerstar.plans.refresh import go_live, run_night
+from ledgerstar.plans.refresh import go_live, run_night, run_workday
 from ledgerstar.plans.restate import apply_postings
 from ledgerstar.storage.scratch import stage
 from tests.events import EventLog
@@ -142,3 +143,20 @@ def test_wide_rows_are_numbered_in_smaller_slices(spark, setting):
 def test_more_daily_balances_are_worked_out_by_more_tasks(spark, setting):
     setting(ADVISED_SIZE, "64k")
     assert_tasks_grow_with_the_postings(spark, closing_balances)
+
+
+def test_references_are_checked_without_a_row_for_each(spark):
+    rows = spark.range(10).selectExpr("id AS first_key", "nullif(id % 4, 0) AS second_key")
+    parents = {"first_key": spark.range(9), "second_key": spark.range(1, 3)}
+    unknown = unknown_references(rows, {key: ids.toDF(key) for key, ids in parents.items()})
+    assert "Generate" not in plan_of(unknown)
+    assert tuples(unknown) == [("unknown first_key", "9"), ("unknown second_key", "3")]
+
+
+def test_months_without_upserts_are_read_without_a_shuffle(warehouse, sources, setting, work_of):
+    go_live(warehouse, sources, MAR)
+    assert run_workday(warehouse, sources, APR) == 3
+    setting(BROADCAST_LIMIT, "-1")
+    fact = warehouse.read(FACT_ACCOUNT_MONTH)
+    assert work_of(lambda: compute(fact)).rows_shuffled < 10
+    assert fact.count() == ACCOUNT_MONTHS + 8

@@ -24,6 +24,7 @@ from ledgerstar.bank.star import (
 )
 from ledgerstar.operators.constraints import without_constraints
 from ledgerstar.session import run_together
+from ledgerstar.storage.files import Folder
 from ledgerstar.storage.tables import PINNED_FOLDERS, Table, Warehouse
 
 PUBLIC_NAMES = {
@@ -75,7 +76,9 @@ def _register_folders(table: Table, released: set[str]) -> None:
     if added := [column for column in schema if column.name not in known]:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
     registered, needed = _partitions(spark, name), set(table.version.folders)
-    if (pinned := sorted(needed | (registered & released))) != table.mark(PINNED_FOLDERS):
+    # The release before may have been another warehouse's.
+    still_read = filter(Folder(spark, table.path).has, (registered & released) - needed)
+    if (pinned := sorted(needed.union(still_read))) != table.mark(PINNED_FOLDERS):
         table.set_marks({PINNED_FOLDERS: pinned})
     if new := needed - registered:
         paths = {folder: _literal(posixpath.join(table.path, folder)) for folder in new}

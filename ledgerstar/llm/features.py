@@ -53,7 +53,7 @@ def with_views(documents: DataFrame) -> DataFrame:
 
 def view_matrices(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The content view and the metadata view of rows from :func:`with_views`."""
-    one_hot = np.zeros((len(rows), METADATA_BUCKETS), np.float32)
+    one_hot = np.zeros((len(rows), METADATA_BUCKETS), np.uint8)
     row = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["metadata"]).to_numpy())
     one_hot[row, pc.list_flatten(rows["metadata"]).to_numpy()] = 1
     return as_matrix(rows["content"], TEXT_FEATURES, np.float32), one_hot

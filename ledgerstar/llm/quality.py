@@ -25,6 +25,8 @@ FOLDS = 4
 NEWTON_STEPS = 30
 PENALTY = 1.0
 PSEUDO_LABEL_WEIGHT = 0.25
+# Only so many training rows are held in double precision at a time.
+ROWS_PER_BLOCK = 512
 
 _VIEWS = ("content", "metadata")
 _SCORES = "content_score double, metadata_score double, score double"
@@ -113,15 +115,25 @@ class Linear:
     def fit(
         cls, features: np.ndarray, labels: np.ndarray, weights: np.ndarray | float = 1
     ) -> Linear:
-        """Logistic regression with a ridge penalty, by Newton's method."""
-        centre = features.mean(axis=0, dtype=float)
-        design = np.hstack([features - centre, np.ones((len(labels), 1))])
-        theta = np.zeros(design.shape[1])
+        """Logistic regression with a ridge penalty, by Newton's method.
+
+        Rows of weight 0 take no part. The derivatives are added up block by block, so the features
+        are never copied whole.
+        """
+        weights = np.broadcast_to(weights, labels.shape)
+        used = np.flatnonzero(weights)
+        blocks = np.split(used, range(ROWS_PER_BLOCK, len(used), ROWS_PER_BLOCK))
+        centre = sum(features[rows].sum(axis=0, dtype=float) for rows in blocks) / len(used)
+        theta = np.zeros(len(centre) + 1)
         for _ in range(NEWTON_STEPS):
-            chances = _chance(design @ theta)
-            gradient = design.T @ (weights * (chances - labels)) + PENALTY * theta
-            scaled = design * np.sqrt(weights * chances * (1 - chances))[:, None]
-            step = np.linalg.solve(scaled.T @ scaled + PENALTY * np.eye(len(theta)), gradient)
+            gradient, hessian = PENALTY * theta, PENALTY * np.eye(len(theta))
+            for rows in blocks:
+                design = np.hstack([features[rows] - centre, np.ones((len(rows), 1))])
+                chances = _chance(design @ theta)
+                gradient += design.T @ (weights[rows] * (chances - labels[rows]))
+                design *= np.sqrt(weights[rows] * chances * (1 - chances))[:, None]
+                hessian += design.T @ design
+            step = np.linalg.solve(hessian, gradient)
             theta -= step
             if np.abs(step).max() < 1e-3:
                 break
@@ -129,7 +141,8 @@ class Linear:
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         """The value for each row."""
-        return features @ self.slopes + self.intercept
+        # A matrix product would first copy all features to double precision.
+        return np.einsum("ij,j->i", features, self.slopes) + self.intercept
 
 
 @dataclass(frozen=True)
@@ -142,15 +155,12 @@ class Ensemble:
     @classmethod
     def fit(cls, sample: pa.Table, lessons: list[pa.Table]) -> Ensemble:
         """Fit each view to the labelled sample and to what the other view has taught it."""
-        labels, matrices = sample["label"].to_numpy(), view_matrices(sample)
+        labels = sample["label"].to_numpy()
         if len(np.unique(labels)) < 2:
             prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-            blind = [Linear(np.zeros(matrix.shape[1]), prior) for matrix in matrices]
+            blind = [Linear(np.zeros(matrix.shape[1]), prior) for matrix in view_matrices(sample)]
             return cls(tuple(blind), Linear(np.zeros(len(_VIEWS)), prior))
-        fitted = [
-            _calibrated(matrix, labels, view_matrices(taught)[view], taught["label"].to_numpy())
-            for view, (matrix, taught) in enumerate(zip(matrices, lessons, strict=True))
-        ]
+        fitted = [_calibrated(view, sample, taught) for view, taught in enumerate(lessons)]
         views, held_out = zip(*fitted, strict=True)
         return cls(views, Linear.fit(np.stack(held_out, axis=1), labels))
 
@@ -162,15 +172,14 @@ class Ensemble:
         return {name: _chance(values) for name, values in log_odds.items()}
 
 
-def _calibrated(
-    features: np.ndarray, labels: np.ndarray, taught: np.ndarray, verdicts: np.ndarray
-) -> tuple[Linear, np.ndarray]:
+def _calibrated(view: int, sample: pa.Table, taught: pa.Table) -> tuple[Linear, np.ndarray]:
     """One view's classifier after Platt scaling, and its held-out log-odds for the true labels."""
+    labels, verdicts = sample["label"].to_numpy(), taught["label"].to_numpy()
     fold = np.append(np.arange(len(labels)) % FOLDS, np.full(len(verdicts), FOLDS))
-    rows, targets = np.vstack([features, taught]), np.append(labels, verdicts)
+    rows = _view_matrix(view, pa.concat_tables([sample, taught]))
+    features, targets = rows[: len(labels)], np.append(labels, verdicts)
     weights = np.where(fold < FOLDS, 1, PSEUDO_LABEL_WEIGHT)
-    others = (fold != n for n in range(FOLDS))
-    fits = [Linear.fit(rows[used], targets[used], weights[used]) for used in others]
+    fits = [Linear.fit(rows, targets, weights * (fold != n)) for n in range(FOLDS)]
     held_out = np.choose(fold[: len(labels)], [fit.log_odds(features) for fit in fits])[:, None]
     scale = Linear.fit(held_out, labels)
     if scale.slopes[0] < 0:
@@ -181,5 +190,15 @@ def _calibrated(
     return Linear(slopes, intercept), scale.log_odds(held_out)
 
 
+def _view_matrix(view: int, rows: pa.Table) -> np.ndarray:
+    """One view of the rows, filled in block by block so that it is the only copy."""
+    empty = view_matrices(rows.slice(0, 0))[view]
+    matrix = np.empty((len(rows), empty.shape[1]), empty.dtype)
+    for start in range(0, len(rows), ROWS_PER_BLOCK):
+        block = slice(start, start + ROWS_PER_BLOCK)
+        matrix[block] = view_matrices(rows[block])[view]
+    return matrix
+
+
 def _chance(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2

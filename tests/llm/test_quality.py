@@ -1,13 +1,16 @@
 """The co-trained quality classifier, on labels that it has not seen."""
 
+import tracemalloc
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerstar.llm import quality
+from ledgerstar.llm.features import METADATA_BUCKETS, TEXT_FEATURES
 from ledgerstar.llm.inputs import read_table
-from ledgerstar.llm.quality import score_quality
+from ledgerstar.llm.quality import PENALTY, Ensemble, Linear, score_quality
 from ledgerstar.session import small_table
 from tests.llm.corpus import DOCUMENTS, by_id, documents, prose, with_clashes
 
@@ -75,6 +78,35 @@ def test_every_exchange_scores_all_documents_that_are_not_taught_yet(spark, monk
         waiting -= {*by_content, *by_metadata}
 
 
+def test_fitting_takes_little_more_memory_than_the_training_rows():
+    random, labelled, taught = np.random.default_rng(21), 20_000, 12_000
+    content = random.random((labelled + taught, TEXT_FEATURES), np.float32)
+    metadata = random.integers(METADATA_BUCKETS, size=(len(content), 3), dtype=np.int32)
+    labels = (content[:, 0] > 0.5).astype(float)
+    rows = pa.table({"content": list(content), "metadata": list(metadata), "label": labels})
+    tracemalloc.start()
+    try:
+        model = Ensemble.fit(rows[:labelled], [rows[labelled:]] * 2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * rows.nbytes
+    assert (model.score(rows)["score"].round() == labels).mean() > 0.98
+
+
+def test_a_fit_reaches_the_optimum_over_all_rows_that_have_a_weight():
+    random = np.random.default_rng(22)
+    features, weights = random.normal(size=(5000, 6)), random.choice([0, 0.25, 1], 5000)
+    labels = (features[:, 0] + random.normal(size=5000) > 1).astype(float)
+    features[weights == 0] += 100
+    fit = Linear.fit(features, labels, weights)
+
+    centre = features[weights > 0].mean(axis=0)
+    errors = weights * (labels - 1 / (1 + np.exp(-fit.log_odds(features))))
+    assert (features - centre).T @ errors == pytest.approx(PENALTY * fit.slopes, abs=1e-3)
+    assert errors.sum() == pytest.approx(PENALTY * (fit.intercept + centre @ fit.slopes), abs=1e-3)
+
+
 @pytest.mark.parametrize(("known", "kept"), [([], True), ([(1, 0)], False)])
 def test_too_few_labels_to_learn_from(spark, known, kept):
     table = documents(spark, [(1, "one"), (2, None)])

run_nightly_warehouse: scan the ledger once a night

Symptom: A night scanned the whole ledger up to three times: to move the balances on, to add up the new months, and to recompute released months.
Evidence: At sf0.01, 14 ledger scans gave 841,638 of the 1,350,742 rows read. Parquet cannot skip rows by posted_at, so each scan reads all history.
Fix: When several steps need the ledger, one scan stages the unsettled postings and the history of the released accounts, and the steps read that. A ledger in folders by arrival, or a release too large to broadcast, is read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3129 -> 3156 s, shuffle 7.72 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 18.55 -> 12.76 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 11099 -> 10932 s, shuffle 53.47 -> 49.42 GB, spill 0.72 -> 0.72 GB, read 112.77 -> 77.34 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 705 -> 940 MB; with hot keys, at 1 GB of input CPU 3256 -> 3904 s, shuffle 7.61 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 18.98 -> 13.32 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 537 -> 604 MB.

@@ -46,12 +46,12 @@ FLOW_TOTALS = {name: total(name) for name in FLOW_AMOUNTS}
 
 def posted_through(ledger: DataFrame, day: date | None) -> DataFrame:
     """The ledger as it stood at the end of ``day``, or all of it if ``day`` is None."""
-    return ledger if day is None else ledger.where(_arrived_by(ledger, day))
+    return ledger if day is None else ledger.where(arrived_by(ledger, day))
 
 
 def posted_after(ledger: DataFrame, day: date | None) -> DataFrame:
     """The postings that arrived after ``day``, or all of them if ``day`` is None."""
-    return ledger if day is None else ledger.where(f"NOT {_arrived_by(ledger, day)}")
+    return ledger if day is None else ledger.where(f"NOT {arrived_by(ledger, day)}")
 
 
 def dated_through(ledger: DataFrame, day: date) -> DataFrame:
@@ -145,7 +145,8 @@ def closing_balances(postings: DataFrame) -> DataFrame:
     )
 
 
-def _arrived_by(ledger: DataFrame, day: date) -> str:
+def arrived_by(ledger: DataFrame, day: date) -> str:
+    """SQL that says whether a posting was in the ledger at the end of ``day``."""
     if ARRIVAL_PARTITION in ledger.columns:
         return f"{ARRIVAL_PARTITION} <= DATE'{day}'"
     return through("posted_at", day)

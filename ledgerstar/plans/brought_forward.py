@@ -28,6 +28,11 @@ BROUGHT_FORWARD = TableSpec(
 _SETTLED_THROUGH = "settled_through"
 
 
+def settled_through(warehouse: Warehouse) -> date | None:
+    """The last day of arrival that the stored balances cover, if there are any."""
+    return warehouse.table(BROUGHT_FORWARD).day_mark(_SETTLED_THROUGH)
+
+
 def condensed_ledger(warehouse: Warehouse, ledger: DataFrame, first_month: date) -> DataFrame:
     """A short ledger with the same balances and flows as ``ledger`` from ``first_month`` on.
 

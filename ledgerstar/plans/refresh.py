@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame
 
 from ledgerstar.bank.accounts import accounts_on
 from ledgerstar.bank.channels import with_atm_flag
-from ledgerstar.bank.snapshot import ACCOUNT_MONTH, dated_through, monthly_snapshot, posted_through
+from ledgerstar.bank.snapshot import (
+    ACCOUNT_MONTH,
+    arrived_by,
+    dated_through,
+    monthly_snapshot,
+    posted_after,
+    posted_through,
+)
 from ledgerstar.bank.star import ACCOUNT_OWNERSHIP
 from ledgerstar.functions.columns import named
 from ledgerstar.functions.dates import ONE_DAY
 from ledgerstar.operators.calendar import CALENDAR_START
 from ledgerstar.operators.history import versions_on
-from ledgerstar.operators.joins import lookup
-from ledgerstar.plans.brought_forward import condensed_ledger
+from ledgerstar.operators.joins import fits_broadcast, lookup
+from ledgerstar.plans.brought_forward import condensed_ledger, settled_through
 from ledgerstar.plans.dimensions import load_missing_ownership
 from ledgerstar.plans.facts import (
     MATCH_ACCOUNT_MONTH,
@@ -32,7 +39,7 @@ from ledgerstar.plans.history import accounts_merged_on, merge_accounts, merge_c
 from ledgerstar.plans.initial import run_initial_load
 from ledgerstar.plans.watermark import read_watermark, set_watermark
 from ledgerstar.session import run_together
-from ledgerstar.sources.tables import BankSources
+from ledgerstar.sources.tables import ARRIVAL_PARTITION, BankSources
 from ledgerstar.storage.scratch import Scratch
 from ledgerstar.storage.tables import Warehouse
 
@@ -103,27 +110,33 @@ def refresh_fact(
 
     dimensions, first_month = stored_dimensions(warehouse), _month_after(since)
     arrived = posted_through(sources.ledger, None if see_later_postings else workday)
-    # A repair goes back to the ledger itself, and leaves the balances brought forward alone.
-    postings = arrived if watermark else condensed_ledger(warehouse, arrived, first_month)
-    seen = dated_through(postings, workday)
-    snapshot = monthly_snapshot(
-        with_atm_flag(seen, sources), first_month, last_date="max(transaction_date)"
-    )
     accounts = None if watermark else accounts_merged_on(warehouse, workday)
     if accounts is None:
         load_missing_ownership(warehouse, sources)
         accounts = versions_on(warehouse.read(ACCOUNT_OWNERSHIP), workday)
     keys = keys_on(accounts, dimensions, workday)
     is_touched = f"last_date > DATE'{since}'"
-    months = snapshot.where(is_touched)
     with Scratch(warehouse.spark) as scratch:
+        ready = None
         if release_held:
             keys = scratch.stage(keys).rows
             held = warehouse.read(REJECTED_ACCOUNT_MONTHS).select(*ACCOUNT_MONTH)
-            ready = scratch.stage(with_keys(held, keys).dropna().select(*ACCOUNT_MONTH))
-            if ready.row_count:
-                released = _recomputed(ready.rows, dated_through(arrived, workday), sources)
-                months = months.unionByName(released.where(f"NOT {is_touched}"))
+            complete = scratch.stage(with_keys(held, keys).dropna().select(*ACCOUNT_MONTH))
+            ready = complete.rows if complete.row_count else None
+        if watermark:
+            # A repair goes back to the ledger, and leaves the balances brought forward alone.
+            postings = arrived
+        else:
+            arrived = _needed_postings(scratch, warehouse, arrived, first_month, ready)
+            postings = condensed_ledger(warehouse, arrived, first_month)
+        seen = dated_through(postings, workday)
+        snapshot = monthly_snapshot(
+            with_atm_flag(seen, sources), first_month, last_date="max(transaction_date)"
+        )
+        months = snapshot.where(is_touched)
+        if ready is not None:
+            released = _recomputed(ready, dated_through(arrived, workday), sources)
+            months = months.unionByName(released.where(f"NOT {is_touched}"))
         changes = stage_change_set(scratch, with_keys(months, keys), workday)
         upsert_fact(warehouse, changes, match_on)
     if stored is None or stored < workday:
@@ -167,6 +180,34 @@ def run_night(
     return refresh_fact(warehouse, sources, workday, release_held=True)
 
 
+def _needed_postings(
+    scratch: Scratch,
+    warehouse: Warehouse,
+    ledger: DataFrame,
+    first_month: date,
+    released: DataFrame | None,
+) -> DataFrame:
+    """The part of the ledger that a refresh needs, staged if several steps would scan for it.
+
+    Moving the balances on and adding up the new months need what has arrived since the balances
+    were settled. ``released`` months need the whole history of their accounts.
+    """
+    settled = settled_through(warehouse)
+    # Without usable balances all of it is needed. Folders by arrival already keep the steps apart.
+    if not settled or settled >= first_month or ARRIVAL_PARTITION in ledger.columns:
+        return ledger
+    if released is None:
+        balances_move = settled < first_month - ONE_DAY
+        return scratch.stage(posted_after(ledger, settled)).rows if balances_move else ledger
+    accounts = released.selectExpr("account_id", "true AS _is_released").distinct()
+    # Taking every column of the ledger through a shuffle would cost more than the scans it saves.
+    if not fits_broadcast(accounts):
+        return ledger
+    marked = lookup(ledger, accounts, "account_id")
+    needed = marked.where(f"_is_released OR NOT {arrived_by(ledger, settled)}")
+    return scratch.stage(needed.select(ledger.columns)).rows
+
+
 def _recomputed(months: DataFrame, ledger: DataFrame, sources: BankSources) -> DataFrame:
     """The measures of some account-months, from the whole history of just their accounts."""
     accounts = months.select("account_id").distinct()

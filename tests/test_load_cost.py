@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -16,10 +17,11 @@ from ledgerstar.plans.initial import run_initial_load
 from ledgerstar.plans.refresh import go_live, run_night, run_workday
 from ledgerstar.plans.restate import apply_postings
 from ledgerstar.storage.scratch import stage
+from tests.banks import customer_edit
 from tests.events import EventLog
 from tests.support import plan_of, tuples
 
-MAR, APR = date(2019, 3, 31), date(2019, 4, 30)
+MAR, APR, MAY = date(2019, 3, 31), date(2019, 4, 30), date(2019, 5, 31)
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 ACCOUNTS, MONTHS = range(100, 300), [date(2016 + n // 12, n % 12 + 1, 5) for n in range(30)]
@@ -160,3 +162,42 @@ def test_months_without_upserts_are_read_without_a_shuffle(warehouse, sources, s
     fact = warehouse.read(FACT_ACCOUNT_MONTH)
     assert work_of(lambda: compute(fact)).rows_shuffled < 10
     assert fact.count() == ACCOUNT_MONTHS + 8
+
+
+@pytest.mark.parametrize("owner_arrives", ["2019-04-02", "2019-05-02"])
+def test_a_night_scans_the_ledger_once(warehouse, bank, work_of, owner_arrives):
+    def posting(number, account, day, amount, posted):
+        day, amount = day and date(2019, *day), amount and Decimal(amount)
+        return number, account, day, amount, None, posted and datetime(2019, *posted)
+
+    # Made up for the test: a long past, and odd postings of an account whose owner comes late.
+    past = [posting(n, 1, (1, 5), 1, (1, 5)) for n in range(100, 30_100)]
+    odd = [
+        posting(20, 7, (1, 2), None, (1, 2)),
+        *[posting(21, 7, (2, 2), 5, (2, 2))] * 2,
+        posting(22, 7, (2, 3), 1, (4, 3)),
+        posting(23, 7, (5, 4), 30, (4, 4)),
+        *[posting(24, 7, (5, 5), 200, (5, 5))] * 2,
+        posting(25, 7, None, 1000, (5, 5)),
+        posting(26, 7, (5, 5), 1000, None),
+        posting(27, None, (5, 5), 1000, (5, 5)),
+        posting(28, 7, (5, 5), 1000, (6, 1)),
+    ]
+    account = ("A-007", None, 2, 1, 1)
+    sources = bank(
+        src_account=[(7, *account)],
+        src_account_extract=[(7, APR, *account), (7, MAY, *account), (1, MAY, "A", None, 1, 1, 1)],
+        src_ledger=past + odd,
+        src_customer_update=[customer_edit(1, 2, owner_arrives)],
+    )
+    go_live(warehouse, sources, MAR)
+    for night in (APR, MAY):
+        assert work_of(partial(run_night, warehouse, sources, night)).rows_read < 2 * len(past)
+    fact = warehouse.read(FACT_ACCOUNT_MONTH).where(f"account_id = 7 OR date_key = DATE'{MAY}'")
+    figures = "account_id", "month(date_key)", "current_balance", "inflow_transactions_quantity"
+    assert tuples(fact.selectExpr(*figures)) == [
+        (1, 5, Decimal("30329.01"), 1),
+        (7, 1, None, 0),
+        (7, 2, 11, 3),
+        (7, 5, 441, 3),
+    ]

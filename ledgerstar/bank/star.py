@@ -125,6 +125,14 @@ def open_star(warehouse: Warehouse) -> dict[TableSpec, Table]:
     return tables
 
 
+def skew_candidates(fact: DataFrame, key: str) -> DataFrame:
+    """The fact rows among which a lookup by ``key`` has to search for frequent values.
+
+    An account has one row a month, however busy it is, so its key needs no search.
+    """
+    return fact.limit(0) if key == DIM_ACCOUNT.surrogate_key else fact
+
+
 def read_star(
     warehouse: Warehouse, measures: Sequence[str], attributes: Mapping[TableSpec, Sequence[str]]
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgerstar.audits.star import star_figures
 from ledgerstar.bank.accounts import accounts_on, latest_accounts
 from ledgerstar.bank.schedule import END_OF_APRIL, INITIAL_LOAD_DAY, MID_APRIL
 from ledgerstar.bank.snapshot import ACCOUNT_MONTH, FLOW_AMOUNTS
-from ledgerstar.bank.star import ACCOUNT, DIM_ACCOUNT, FACT_ACCOUNT_MONTH
+from ledgerstar.bank.star import ACCOUNT, DIM_ACCOUNT, FACT_ACCOUNT_MONTH, skew_candidates
 from ledgerstar.operators.joins import lookup
 from ledgerstar.plans.dimensions import load_dimension
 from ledgerstar.plans.history import merge_accounts
@@ -157,7 +157,8 @@ def _read_by_name(spark: SparkSession, load_no: int) -> DataFrame:
     rows = fact = spark.table("fact.AccountDetails").drop("account_id")
     for name, (key, *columns) in attributes.items():
         members = spark.table(name).select(key, *columns)
-        rows = lookup(rows, members, key, "inner", spread_by="account_details_key", skew_from=fact)
+        spread = {"spread_by": "account_details_key", "skew_from": skew_candidates(fact, key)}
+        rows = lookup(rows, members, key, "inner", **spread)
     reading = rows.selectExpr(
         f"{load_no} AS load_no",
         *ACCOUNT_MONTH,

@@ -6,6 +6,7 @@ length limit in code points.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -153,12 +154,14 @@ def foreign_key_violations(rows: DataFrame, parents: DataFrame, key: str) -> Dat
 
 
 def unknown_references(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """:func:`foreign_key_violations` of several keys.
+    """:func:`foreign_key_violations` of several keys, in one pass for all keys of the same type.
 
-    Each check reads one column in its own type, so ``rows`` should be stored or staged.
+    Values that occur together in many rows are taken apart and looked up only once.
     """
-    checks = (foreign_key_violations(rows, table, key) for key, table in parents.items())
-    return reduce(DataFrame.union, checks)
+    types, by_type = dict(rows.dtypes), defaultdict(dict)
+    for key, table in parents.items():
+        by_type[types[key]][key] = table
+    return reduce(DataFrame.union, (_unknown_of_one_type(rows, same) for same in by_type.values()))
 
 
 def enforce(subject: str, *violations: DataFrame) -> None:
@@ -169,10 +172,18 @@ def enforce(subject: str, *violations: DataFrame) -> None:
         raise ConstraintViolation(f"{subject}: {examples}")
 
 
-def _unknown_values(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    values, known = rows.select(key).dropna().distinct(), parents.select(key)
+def _unknown_of_one_type(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    keys = list(parents)
+    references = rows.select(keys).distinct().unpivot([], keys, "name", "value")
+    known = (parents[key].selectExpr(f"'{key}' AS name", f"{key} AS value") for key in keys)
+    unknown = _unknown_values(references, reduce(DataFrame.union, known), "value", "name")
+    return unknown.selectExpr("'unknown ' || name AS rule", "CAST(value AS string) AS value")
+
+
+def _unknown_values(rows: DataFrame, parents: DataFrame, *key: str) -> DataFrame:
+    values, known = rows.select(*key).dropna().distinct(), parents.select(*key)
     if fits_broadcast(known, PEER_SHARE):
-        return values.join(known, key, "left_anti")
+        return values.join(known, list(key), "left_anti")
     # Spark may run an anti join before the distinct, and so send a frequent value to one task.
-    matched = values.join(known.withColumn("_known", F.lit(True)).hint("merge"), key, "left")
-    return matched.where("_known IS NULL").select(key)
+    matched = values.join(known.withColumn("_known", F.lit(True)).hint("merge"), list(key), "left")
+    return matched.where("_known IS NULL").select(*key)

@@ -16,6 +16,7 @@ from ledgerstar.bank.star import ACCOUNT, DIM_DATE, DIMENSIONS, FACT_ACCOUNT_MON
 from ledgerstar.operators.constraints import (
     conform_schema,
     enforce,
+    foreign_key_violations,
     primary_key_violations,
     unknown_references,
 )
@@ -23,7 +24,7 @@ from ledgerstar.operators.history import reaching_back, valid_on, versions_on
 from ledgerstar.operators.joins import PEER_SHARE, as_peer, fits_broadcast, lookup
 from ledgerstar.operators.ordering import assign_surrogate_keys
 from ledgerstar.operators.sizing import stored_bytes
-from ledgerstar.session import run_together
+from ledgerstar.session import run_together, small_table
 from ledgerstar.storage.files import Folder
 from ledgerstar.storage.scratch import Scratch
 from ledgerstar.storage.tables import Draft, Table, TableSpec, Warehouse
@@ -199,7 +200,7 @@ def draft_whole_fact(
 ) -> Draft:
     """Key the accepted rows from 1, write them, and check the keys of what was written."""
     draft = fact.write(changes.keyed(after=0), regroup=changes.has_many_months)
-    _check_keys(fact.read_draft(draft), dimensions, calendar)
+    _check_keys(fact, draft, dimensions, calendar)
     return draft
 
 
@@ -265,7 +266,7 @@ def upsert_fact(
             keyed = changes.keyed(after=fact.highest_key)
             draft = fact.write_changes(keyed, match_on, withdrawn, changes.has_many_months)
             parents = stored_dimensions(warehouse), warehouse.read(DIM_DATE)
-            _check_keys(fact.read_draft(draft), *parents)
+            _check_keys(fact, draft, *parents)
             fact.publish_changes(draft)
 
     def write_rejected() -> Draft:
@@ -290,11 +291,22 @@ def _fingerprint(name: str, *inputs: DataFrame) -> str | None:
     return hashlib.sha256(repr((name, described)).encode()).hexdigest()
 
 
-def _check_keys(written: DataFrame, dimensions: DimensionRows, calendar: DataFrame) -> None:
+def _check_keys(fact: Table, draft: Draft, dimensions: DimensionRows, calendar: DataFrame) -> None:
     """Refuse fact rows with a repeated primary key, or a foreign key that its dimension lacks."""
     parents = {dimension.surrogate_key: rows for dimension, rows in dimensions.items()}
+    written = fact.read_draft(draft)
+    if draft.change_keys:
+        # An upsert has about one row per account, so a joint check would only make larger tasks.
+        members = [foreign_key_violations(written, rows, key) for key, rows in parents.items()]
+    else:
+        # An account's keys repeat month after month, but only meet once the files are shuffled.
+        members = [unknown_references(written.repartition(ACCOUNT.surrogate_key), parents)]
+    # The write has already listed the months of its rows.
+    days = [(date.fromisoformat(day),) for day in draft.partitions]
+    months = small_table(fact.spark, days, "date_key date")
     enforce(
         FACT_ACCOUNT_MONTH.name,
         primary_key_violations(written, [FACT_ACCOUNT_MONTH.surrogate_key]),
-        unknown_references(written, {**parents, "date_key": calendar}),
+        *members,
+        foreign_key_violations(months, calendar, "date_key"),
     )

@@ -7,13 +7,21 @@ from functools import partial
 import pytest
 
 from ledgerstar.bank.snapshot import closing_balances, monthly_activity
-from ledgerstar.bank.star import ACCOUNT_OWNERSHIP, DIMENSIONS, DIM_ACCOUNT, FACT_ACCOUNT_MONTH
-from ledgerstar.jobs.recovery import run_until
-from ledgerstar.operators.constraints import unknown_references
+from ledgerstar.bank.star import (
+    ACCOUNT,
+    ACCOUNT_OWNERSHIP,
+    DIM_ACCOUNT,
+    DIM_DATE,
+    DIMENSIONS,
+    FACT_ACCOUNT_MONTH,
+)
+from ledgerstar.jobs.recovery import _read_by_name, run_until
+from ledgerstar.operators.constraints import ConstraintViolation, unknown_references
 from ledgerstar.operators.ordering import assign_surrogate_keys
 from ledgerstar.plans.dimensions import load_missing_dimensions
-from ledgerstar.plans.facts import stored_dimensions, with_keys_on, with_month_end_keys
+from ledgerstar.plans.facts import _check_keys, stored_dimensions, with_keys_on, with_month_end_keys
 from ledgerstar.plans.initial import run_initial_load
+from ledgerstar.plans.names import publish_names
 from ledgerstar.plans.refresh import go_live, run_night, run_workday
 from ledgerstar.plans.restate import apply_postings
 from ledgerstar.storage.scratch import stage
@@ -201,3 +209,46 @@ def test_a_night_scans_the_ledger_once(warehouse, bank, work_of, owner_arrives):
         (7, 2, 11, 3),
         (7, 5, 441, 3),
     ]
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_references_checked_together_are_kept_apart(spark, setting, limit):
+    setting(BROADCAST_LIMIT, limit)
+    # Made up for the test: copies, nulls, and values that only the other key's parent has.
+    rows = spark.sql(
+        """VALUES (1L, 2L, 'a'), (2L, 1L, 'b'), (2L, 1L, 'b'), (2L, NULL, NULL), (NULL, 3L, 'a'),
+                  (NULL, NULL, NULL) AS keys(left_key, right_key, code)"""
+    )
+    parents = {
+        "left_key": spark.sql("VALUES 1L, 1L, NULL AS parent(left_key)"),
+        "right_key": spark.sql("VALUES 2L AS parent(right_key)"),
+        "code": spark.sql("VALUES 'a' AS parent(code)"),
+    }
+    assert tuples(unknown_references(rows, parents)) == [
+        ("unknown code", "b"),
+        ("unknown left_key", "2"),
+        ("unknown right_key", "1"),
+        ("unknown right_key", "3"),
+    ]
+    assert unknown_references(rows.limit(0), parents).isEmpty()
+
+
+def test_all_keys_of_a_fact_are_checked_in_two_scans(warehouse, sources, work_of):
+    run_initial_load(warehouse, sources, MAR)
+    fact, calendar = warehouse.table(FACT_ACCOUNT_MONTH), warehouse.read(DIM_DATE)
+    draft, dimensions = fact.write(fact.read()), stored_dimensions(warehouse)
+    work = work_of(lambda: _check_keys(fact, draft, dimensions, calendar))
+    assert work.rows_read - calendar.count() < 2.5 * ACCOUNT_MONTHS
+
+    lacking = {**dimensions, ACCOUNT: dimensions[ACCOUNT].where("account_key <> 1")}
+    with pytest.raises(ConstraintViolation, match=f"account_key: 1; unknown date_key: {MAR}$"):
+        _check_keys(fact, draft, lacking, calendar.where(f"date_key <> DATE'{MAR}'"))
+
+
+def test_a_reading_by_name_does_not_search_for_busy_accounts(warehouse, sources, setting, work_of):
+    run_initial_load(warehouse, sources, MAR)
+    publish_names(warehouse)
+    setting(BROADCAST_LIMIT, "-1")
+    work = work_of(lambda: _read_by_name(warehouse.spark, load_no=1))
+    assert work.rows_read - warehouse.read(DIM_DATE).count() < 5.5 * ACCOUNT_MONTHS
+    assert work.rows_written == ACCOUNT_MONTHS + 5

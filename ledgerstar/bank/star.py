@@ -145,7 +145,8 @@ def read_star(
     rows = fact = star[FACT_ACCOUNT_MONTH].read().select("date_key", *keys, *measures)
     for spec, expressions in attributes.items():
         key = spec.surrogate_key or "date_key"
-        rows = lookup(rows, star[spec].read().selectExpr(key, *expressions), key, skew_from=fact)
+        members = star[spec].read().selectExpr(key, *expressions)
+        rows = lookup(rows, members, key, skew_from=skew_candidates(fact, key))
     return rows.drop(*keys)
 
 

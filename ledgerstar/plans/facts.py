@@ -105,20 +105,27 @@ def stored_dimensions(warehouse: Warehouse) -> DimensionRows:
     return {dimension: table.read() for dimension, table in tables.items()}
 
 
-def keys_on(accounts: DataFrame, dimensions: DimensionRows, day: date | None = None) -> DataFrame:
+def keys_on(
+    accounts: DataFrame,
+    dimensions: DimensionRows,
+    day: date | None = None,
+    skew_from: DataFrame | None = None,
+) -> DataFrame:
     """Each account's four surrogate keys, of the versions valid on ``day`` or else the open ones.
 
     A key is null if its member is null or unknown. Looking keys up once per account, instead of
-    once per fact row, keeps the skewed joins small.
+    once per fact row, keeps the skewed joins small. If ``accounts`` are computed, pass the stored
+    rows behind them as ``skew_from``, or each search for frequent members computes them again.
     """
     keyed = ids = accounts.select(*[dimension.natural_key for dimension in DIMENSIONS])
+    spread = {"spread_by": "account_id", "skew_from": ids if skew_from is None else skew_from}
     for dimension in DIMENSIONS:
         member = dimension.natural_key
         keys = versions_on(dimensions[dimension], day).select(member, dimension.surrogate_key)
         if dimension is ACCOUNT:
             keyed = keyed.join(as_peer(keys), member, "left")
         else:
-            keyed = lookup(keyed, keys, member, spread_by="account_id", skew_from=ids, is_peer=True)
+            keyed = lookup(keyed, keys, member, is_peer=True, **spread)
     return keyed.select("account_id", *[dimension.surrogate_key for dimension in DIMENSIONS])
 
 

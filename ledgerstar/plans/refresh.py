@@ -35,7 +35,12 @@ from ledgerstar.plans.facts import (
     upsert_fact,
     with_keys,
 )
-from ledgerstar.plans.history import accounts_merged_on, merge_accounts, merge_customers
+from ledgerstar.plans.history import (
+    ACCOUNT_LOG,
+    accounts_merged_on,
+    merge_accounts,
+    merge_customers,
+)
 from ledgerstar.plans.initial import run_initial_load
 from ledgerstar.plans.watermark import read_watermark, set_watermark
 from ledgerstar.session import run_together
@@ -113,8 +118,10 @@ def refresh_fact(
     accounts = None if watermark else accounts_merged_on(warehouse, workday)
     if accounts is None:
         load_missing_ownership(warehouse, sources)
-        accounts = versions_on(warehouse.read(ACCOUNT_OWNERSHIP), workday)
-    keys = keys_on(accounts, dimensions, workday)
+        accounts = as_stored = versions_on(warehouse.read(ACCOUNT_OWNERSHIP), workday)
+    else:
+        as_stored = warehouse.table(ACCOUNT_LOG.spec).read({workday})
+    keys = keys_on(accounts, dimensions, workday, skew_from=as_stored)
     is_touched = f"last_date > DATE'{since}'"
     with Scratch(warehouse.spark) as scratch:
         ready = None

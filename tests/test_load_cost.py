@@ -14,12 +14,20 @@ from ledgerstar.bank.star import (
     DIM_DATE,
     DIMENSIONS,
     FACT_ACCOUNT_MONTH,
+    read_star,
 )
 from ledgerstar.jobs.recovery import _read_by_name, run_until
+from ledgerstar.operators import joins
 from ledgerstar.operators.constraints import ConstraintViolation, unknown_references
 from ledgerstar.operators.ordering import assign_surrogate_keys
 from ledgerstar.plans.dimensions import load_missing_dimensions
-from ledgerstar.plans.facts import _check_keys, stored_dimensions, with_keys_on, with_month_end_keys
+from ledgerstar.plans.facts import (
+    REJECTED_ACCOUNT_MONTHS,
+    _check_keys,
+    stored_dimensions,
+    with_keys_on,
+    with_month_end_keys,
+)
 from ledgerstar.plans.initial import run_initial_load
 from ledgerstar.plans.names import publish_names
 from ledgerstar.plans.refresh import go_live, run_night, run_workday
@@ -252,3 +260,33 @@ def test_a_reading_by_name_does_not_search_for_busy_accounts(warehouse, sources,
     work = work_of(lambda: _read_by_name(warehouse.spark, load_no=1))
     assert work.rows_read - warehouse.read(DIM_DATE).count() < 5.5 * ACCOUNT_MONTHS
     assert work.rows_written == ACCOUNT_MONTHS + 5
+
+
+def test_the_fact_is_scanned_once_to_find_its_accounts(warehouse, sources, setting, work_of):
+    def with_accounts():
+        return read_star(warehouse, ["account_id"], {DIM_ACCOUNT: ["account_id AS found"]})
+
+    run_initial_load(warehouse, sources, MAR)
+    setting(BROADCAST_LIMIT, "-1")
+    assert work_of(lambda: compute(with_accounts())).rows_read < 1.5 * ACCOUNT_MONTHS
+    assert with_accounts().where("found = account_id").count() == ACCOUNT_MONTHS + 5
+
+
+def test_a_workday_searches_its_accounts_as_they_are_stored(warehouse, bank, setting, monkeypatch):
+    def noting_the_plan(rows, key, parts):
+        searched[key] = plan_of(rows)
+        return search(rows, key, parts)
+
+    # Made up for the test: an account without any member, which the extract lists twice.
+    sources = bank(
+        src_account_extract=[(7, APR, *[None] * 5)] * 2,
+        src_ledger=[(20, 7, APR, Decimal(5), None, datetime(2019, 4, 30))],
+    )
+    go_live(warehouse, sources, MAR)
+    setting(BROADCAST_LIMIT, "-1")
+    searched, search = {}, joins._hot_keys
+    monkeypatch.setattr(joins, "_hot_keys", noting_the_plan)
+    assert run_workday(warehouse, sources, APR) == 3
+    assert "Aggregate" not in searched["customer_id"] + searched["employee_id"]
+    held = warehouse.read(REJECTED_ACCOUNT_MONTHS).select("account_id", "reason")
+    assert tuples(held) == [(7, "missing customer, currency, employee")]
